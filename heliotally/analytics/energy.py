@@ -42,7 +42,7 @@ def hourly_energy(telemetry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def panel_energy_trace(telemetry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The panel energy of every single reading, with its gap before and after clamping."""
     readings = report_readings(telemetry, rules)
-    cuts = find_cuts(readings)
+    cuts = find_cuts(readings, depth=1)
     traced = with_reading_no(panel_energy(readings, rules, cuts), readings, cuts)
     return traced.select("reading_id", "topic", "reading_no", "gap_s", "step_s", "pv_wh")
 
@@ -150,5 +150,9 @@ def batch_cut_loss(
     both = steps.join(intervals, batch).withColumn(
         "cut_pv_wh", interval_energy(F.col("pv1_power"), step_s)
     )
-    names = [f"{side}_{name}" for side in ("whole", "cut") for name in ENERGIES]
-    return both.groupBy(*DEVICE_DAY).agg(*(total(name).alias(name) for name in names))
+    sums = [
+        total(f"{side}_{name}").alias(f"{side}_{label}_wh")
+        for side in ("whole", "cut")
+        for name, label in zip(ENERGIES, ("pv", "op", "import", "export"), strict=True)
+    ]
+    return both.groupBy(*DEVICE_DAY).agg(*sums)

@@ -22,7 +22,9 @@ def _rounded_totals() -> list[Column]:
 def period_energy_totals(stored: DataFrame) -> DataFrame:
     """Weekly, monthly and yearly energy per device, with self-consumption and self-sufficiency."""
     periods = [
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("report_date", kind).alias("period_start"))
+        F.struct(
+            F.lit(kind).alias("period_kind"), F.trunc("report_date", kind).alias("period_start")
+        )
         for kind in ("week", "month", "year")
     ]
     used_on_site = F.col("pv_to_load_kwh")

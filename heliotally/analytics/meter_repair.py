@@ -2,7 +2,7 @@
 
 One-step differencing loses energy around dips, nulls and midnight. Here a reading is accepted
 if it rose believably from the *base*, the last trusted reading, and then becomes the base
-itself. After ``patience`` rejections in a row the counter is taken to have been reset.
+itself. After three rejections in a row the counter is taken to have been reset.
 
 That rule reads like a loop over a device's whole history, but its only state is the number of
 rejections since the base, which also says how many readings back the base is. So any stretch of
@@ -10,29 +10,53 @@ readings can be summed up as an *effect*: for each state it might begin in, the
 and what it adds. Effects chain associatively, which lets stretches be evaluated in parallel.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotally.functions.energy import capacity_ceiling, to_wh
 from heliotally.functions.times import local_date, seconds_between
 from heliotally.operators.filters import dated_readings, filter_present
-from heliotally.operators.sequence import (
-    ORDER,
-    SEGMENT,
-    along_segment,
-    find_cuts,
-    previous,
-    with_previous,
-)
+from heliotally.operators.sequence import SEGMENT, place, previous, with_previous
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources.schemas import GRID_COUNTERS
 
-_SERIES = ("topic", "counter_name")
+_PATIENCE = 3
+_STATES = range(_PATIENCE)
+_PIECE = ("topic", SEGMENT, "local_date")
 _TALLIES = ("energy_wh", "accepted", "rejected", "resets")
 _BLOCK_READINGS = 4096
 
 
-def _outcome(state: int, energy_wh: Column | float = 0.0, **counts: int) -> Column:
+def _believable_rise(rules: Rules, later: int, earlier: int) -> Column:
+    """The rise between the readings that many steps back, or null if it would be rejected."""
+    rise = to_wh(previous("value", later)) - to_wh(previous("value", earlier))
+    elapsed = seconds_between(previous("created_at", earlier), previous("created_at", later))
+    ceiling = capacity_ceiling(elapsed, rules.capacity_kw, rules.spike_factor)
+    return F.when(rise.between(0, ceiling), rise)
+
+
+def _steps(values: DataFrame, rules: Rules) -> DataFrame:
+    """Each reading's ``rise_<state>`` from the base that it would have in each state.
+
+    A reading that is believable from both of its two predecessors ends in state 0 whatever came
+    before. If the next is like that too, it is *plain*: surely accepted, and without influence
+    on any other. Nearly all readings are, and they are summed into one row with no ``place``.
+    """
+    rises = {f"rise_{state}": _believable_rise(rules, 0, state + 1) for state in _STATES}
+    before = _believable_rise(rules, 1, 2) + _believable_rise(rules, 1, 3)
+    is_plain = (F.col("rise_0") + F.col("rise_1") + before).isNotNull()
+    return (
+        with_previous(values, ["created_at", "value"], _PATIENCE)
+        .withColumns({"place": place(), "local_date": local_date("created_at", rules.zone)})
+        .withColumns({**rises, "is_first": previous("value").isNull()})
+        .groupBy(*_PIECE, F.when(~is_plain, F.col("place")).alias("place"), "is_first")
+        .agg(F.count("*").alias("readings"), *(F.sum(name).alias(name) for name in rises))
+    )
+
+
+def _outcome(state: int, energy_wh: Column | float = 0.0, **counts: Column | int) -> Column:
     return F.struct(
         F.lit(state).alias("state"),
         F.lit(energy_wh).alias("energy_wh"),
@@ -40,20 +64,15 @@ def _outcome(state: int, energy_wh: Column | float = 0.0, **counts: int) -> Colu
     )
 
 
-def _reading_effect(rules: Rules, patience: int) -> Column:
-    """The outcome of one reading for each number of rejections that may precede it."""
-    outcomes = []
-    for back in range(1, patience + 1):
-        rise = to_wh(F.col("value")) - to_wh(previous("value", back))
-        elapsed = seconds_between(previous("created_at", back), "created_at")
-        believable = rise.between(0, capacity_ceiling(elapsed, rules.capacity_kw, rules.spike_factor))
-        rejection = _outcome(back % patience, rejected=1, resets=int(back == patience))
-        outcomes.append(
-            F.when(rise.isNull(), _outcome(0))
-            .when(believable, _outcome(0, rise, accepted=1))
-            .otherwise(rejection)
-        )
-    return F.array(*outcomes)
+def _step_outcome(state: int) -> Column:
+    """What a row of :func:`_steps` does when ``state`` rejections precede it."""
+    rise, rejections = F.col(f"rise_{state}"), state + 1
+    return (
+        F.when(F.isnull("place"), _outcome(state, F.col("rise_0"), accepted=F.col("readings")))
+        .when(F.col("is_first"), _outcome(0))
+        .when(rise.isNotNull(), _outcome(0, rise, accepted=1))
+        .otherwise(_outcome(rejections % _PATIENCE, rejected=1, resets=rejections // _PATIENCE))
+    )
 
 
 def _then(first: Column, second: Column) -> Column:
@@ -67,18 +86,20 @@ def _then(first: Column, second: Column) -> Column:
     return F.transform(first, extend)
 
 
-def _chained(order: str) -> Column:
-    """Aggregate: the effect of a group's stretches, taken in ``order``."""
-    effects = F.sort_array(F.collect_list(F.struct(order, "effect")))["effect"]
-    return F.aggregate(F.slice(effects, 2, F.size(effects)), effects[0], _then).alias("effect")
+def _chain(stretches: DataFrame, keys: list[Column | str], order: str) -> DataFrame:
+    """The effect of each group's stretches, taken in ``order``."""
+    in_order = F.sort_array(F.collect_list(F.struct(order, "effect")))["effect"]
+    effects = F.col("effect")
+    chained = F.aggregate(F.slice(effects, 2, F.size(effects)), effects[0], _then)
+    return stretches.groupBy(*keys).agg(in_order.alias("effect")).withColumn("effect", chained)
 
 
-def _actual_outcomes(days: DataFrame) -> DataFrame:
-    """Walk each series' days from state 0 and keep the outcome that really applies to each.
+def _actual_outcomes(pieces: DataFrame) -> DataFrame:
+    """Walk each device's pieces from state 0 and keep the outcome that really applies to each.
 
-    The list per series has one entry per day and per cut, however many readings there are.
+    The list per device has one entry per day and per cut, however many readings there are.
     """
-    pieces = F.sort_array(F.collect_list(F.struct(SEGMENT, "local_date", "effect")))
+    in_order = F.sort_array(F.collect_list(F.struct(SEGMENT, "local_date", "effect")))
     states = F.aggregate(
         "pieces",
         F.array(F.lit(0)),
@@ -89,33 +110,21 @@ def _actual_outcomes(days: DataFrame) -> DataFrame:
         states,
         lambda piece, state: piece["effect"][state].withField("local_date", piece["local_date"]),
     )
-    series = days.groupBy(*_SERIES).agg(pieces.alias("pieces"))
-    return series.select(*_SERIES, F.inline(F.array_compact(outcomes)))
+    devices = pieces.groupBy("topic").agg(in_order.alias("pieces"))
+    return devices.select("topic", F.inline(F.array_compact(outcomes)))
+
+
+def _repair(readings: DataFrame, counter: str, rules: Rules) -> DataFrame:
+    values = filter_present(readings, counter).withColumnRenamed(counter, "value")
+    steps = _steps(values, rules).withColumn("effect", F.array(*map(_step_outcome, _STATES)))
+    block = F.floor(F.col("place") / _BLOCK_READINGS).alias("block")
+    pieces = _chain(_chain(steps, [*_PIECE, block], "place"), list(_PIECE), "block")
+    outcomes = _actual_outcomes(pieces).withColumn("counter_name", F.lit(counter))
+    days = outcomes.groupBy("topic", "counter_name", "local_date")
+    return days.agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
-def repair_meter_counters(
-    telemetry: DataFrame, rules: Rules = DEFAULT_RULES, patience: int = 3
-) -> DataFrame:
+def repair_meter_counters(telemetry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per device, grid counter and local day: the Wh recovered and how its readings fared."""
     readings = dated_readings(telemetry)
-    values = readings.unpivot(["topic", *ORDER], list(GRID_COUNTERS), "counter_name", "value")
-    history = with_previous(
-        filter_present(values, "value"),
-        ["created_at", "value"],
-        depth=patience,
-        keys=_SERIES,
-        cuts=find_cuts(readings),
-    )
-    effects = history.select(
-        *_SERIES,
-        SEGMENT,
-        local_date("created_at", rules.zone).alias("local_date"),
-        F.row_number().over(along_segment(_SERIES)).alias("place"),
-        _reading_effect(rules, patience).alias("effect"),
-    )
-    piece = (*_SERIES, SEGMENT, "local_date")
-    block = F.floor(F.col("place") / _BLOCK_READINGS).alias("block")
-    blocks = effects.groupBy(*piece, block).agg(_chained("place"))
-    days = blocks.groupBy(*piece).agg(_chained("block"))
-    outcomes = _actual_outcomes(days).groupBy(*_SERIES, "local_date")
-    return outcomes.agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    return reduce(DataFrame.union, (_repair(readings, name, rules) for name in GRID_COUNTERS))

@@ -39,7 +39,8 @@ def resample_power(telemetry: DataFrame, every_s: int = 300, max_gap_s: float =
     """
     readings = filter_present(dated_readings(telemetry), "pac").select("topic", *ORDER, "pac")
     instants = first_per_key(readings, ["topic", "created_at"], -F.col("reading_id"))
-    pairs = with_previous(instants, ["created_at", "pac"], cuts=find_cuts(readings))
+    cuts = find_cuts(instants, depth=1, raw=readings)
+    pairs = with_previous(instants, ["created_at", "pac"], cuts=cuts)
 
     since, step = previous("created_at"), F.lit(every_s * MICROS).cast("long")
     gap = seconds_between(since, "created_at")

@@ -9,7 +9,7 @@ from heliotally.sources.scratch import materialize
 
 
 def _single_device_paths(devices: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each device as a path of its own, with the registered device it would go on to as ``next``."""
+    """Each device as a path of its own, with its registered predecessor as ``next``."""
     outputs = stored_days(stored).groupBy("topic").agg(F.sum("op_kwh").alias("own_kwh"))
     registered = devices.select(F.col("topic").alias("next"))
     return (

@@ -11,7 +11,7 @@ from heliotally.operators.filters import (
     filter_possible_times,
     filter_present,
 )
-from heliotally.operators.lateness import is_late, slot_checkpoints, slot_maxima, with_slot
+from heliotally.operators.lateness import is_late, slot_checkpoints, with_checkpoint, with_slot
 from heliotally.operators.timeline import accumulate, hour_marks, with_next_mark
 from heliotally.settings import (
     DEFAULT_RULES,
@@ -60,7 +60,7 @@ def late_reading_audit(
 ) -> DataFrame:
     """Per device-day, the readings that arrived after the fleet's checkpoint had passed them."""
     readings = with_slot(filter_possible_times(filter_device_prefix(telemetry, rules)), period_s)
-    judged = readings.join(slot_checkpoints(slot_maxima(readings)), "slot")
+    judged = with_checkpoint(readings, slot_checkpoints(readings))
     lateness = F.when(is_late(), seconds_between("created_at", "checkpoint"))
     return judged.groupBy("topic", _local_date("created_at", rules.zone)).agg(
         F.count("*").alias("readings"),

@@ -60,7 +60,7 @@ def _constant_stretches(readings: DataFrame) -> DataFrame:
     at_edge = F.lag(power).over(segment).isNull() | F.lead(power).over(segment).isNull()
     so_far = segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        with_segment(readings, find_cuts(readings))
+        with_segment(readings, find_cuts(readings, depth=0))
         .withColumns({"changed": changed, "at_edge": at_edge})
         .withColumn("stretch", F.count_if("changed").over(so_far))
         .groupBy("topic", SEGMENT, "stretch")

@@ -31,8 +31,11 @@ def metrics_integrity_check(
     Balances get a tolerance because every run rounds its totals before they are added.
     """
     rows = null_non_finite(own_records(stored), TOTALS)
-    firsts = rows.groupBy("record_key").agg(F.min("metric_id").alias("first_id"), F.count("*").alias("n"))
-    repeated = firsts.where(F.col("n") > 1).drop("n")
+    repeated = (
+        rows.groupBy("record_key")
+        .agg(F.min("metric_id").alias("first_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
 
     output, exported = F.col("op_kwh"), F.col("pv_to_grid_kwh")
     load = output + F.col("grid_to_load_kwh") - exported

@@ -1,6 +1,7 @@
 """Time expressions. None of them depends on the session's or the host's time zone."""
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import cache
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -11,12 +12,26 @@ HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_MODERN_ERA_S = 100 * 365 * DAY_S
 _WALL_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
 _OFFSET = r"(Z|[+-]\d{2}:\d{2})"
 
 
+@cache
+def _steady_offset_s(zone: str) -> int | None:
+    """The zone's offset from UTC, if it is the same throughout the modern era."""
+    weeks = range(0, _MODERN_ERA_S, 7 * DAY_S)
+    offsets = {datetime.fromtimestamp(second, ZoneInfo(zone)).utcoffset() for second in weeks}
+    return int(offsets.pop().total_seconds()) if len(offsets) == 1 else None
+
+
 def _local_seconds(instant: Column | str, zone: str) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    """Looking up zone rules costs more than scanning a reading, so it is avoided where possible."""
+    by_rules = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    offset, seconds = _steady_offset_s(zone), F.unix_seconds(instant)
+    if offset is None:
+        return by_rules
+    return F.when(seconds.between(0, _MODERN_ERA_S), seconds + offset).otherwise(by_rules)
 
 
 def local_date(instant: Column | str, zone: str) -> Column:

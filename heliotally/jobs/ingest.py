@@ -1,5 +1,7 @@
 """Jobs that bring raw messages and readings into typed, checked and archived tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from heliotally.operators.documents import LOADED, MALFORMED, classify_messages
 from heliotally.operators.filters import filter_present
 from heliotally.operators.quality import first_per_key, reading_rules, split_by_rules
 from heliotally.operators.report import daily_energy_report
+from heliotally.operators.timestamps import normalize_read_times
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources import schemas
 from heliotally.sources.keyed import KeyedTable
@@ -19,6 +22,21 @@ from heliotally.sources.tables import PartitionedTable, Table
 _ARCHIVE = schemas.schema(schemas.TELEMETRY, message_id=schemas.LONG)
 
 
+def read_collection(
+    spark: SparkSession, path: str, format: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Telemetry from a source that keeps the devices' own field names, such as a document store.
+
+    Such readings have no id, so a hash of their measures orders those that share an instant.
+    """
+    time_type = schemas.STRING if format in ("json", "csv") else schemas.TIMESTAMP
+    measures = {name.upper(): schemas.DOUBLE for name in schemas.MEASURES}
+    declared = schemas.schema(Topic=schemas.STRING, createdAt=time_type, **measures)
+    documents = normalize_read_times(Table(spark, path, declared, format, options or {}).read())
+    readings = documents.toDF("topic", "created_at", *schemas.MEASURES)
+    return readings.withColumn("reading_id", F.xxhash64(*schemas.MEASURES)).to(schemas.TELEMETRY)
+
+
 def archive_table(spark: SparkSession, path: str, format: str = "parquet") -> KeyedTable:
     """Raw telemetry in one folder per local day. A reading is known by its device and time."""
     key = ("topic", "created_at")

@@ -60,7 +60,9 @@ def _fit(training: DataFrame) -> Column:
     return forecast
 
 
-def forecast_daily_output(stored: DataFrame, held_out_from: date, min_history: int = 7) -> DataFrame:
+def forecast_daily_output(
+    stored: DataFrame, held_out_from: date, min_history: int = 7
+) -> DataFrame:
     """Learn from the days before ``held_out_from`` and forecast each later day from its past."""
     features = materialize(_features(stored, min_history))
     held_out = F.col("report_date") >= held_out_from

@@ -1,6 +1,6 @@
 """Differences of the cumulative energy counters, judged reading by reading."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,123 +8,135 @@ from pyspark.sql import functions as F
 from heliotally.functions.energy import CounterStep, capacity_ceiling, to_wh
 from heliotally.functions.numbers import or_zero
 from heliotally.operators.gaps import gap_seconds
-from heliotally.operators.sequence import ORDER, Cut, previous, with_previous
+from heliotally.operators.sequence import Cut, place, previous, previous_name, with_previous
 from heliotally.settings import DEFAULT_RULES, Rules
-from heliotally.sources.schemas import COUNTERS, EXPORT_COUNTER, IMPORT_COUNTER, OUTPUT_COUNTER
-
-COUNTER_OF = {
-    "op_wh": OUTPUT_COUNTER,
-    "grid_to_load_wh": IMPORT_COUNTER,
-    "pv_to_grid_wh": EXPORT_COUNTER,
-}
+from heliotally.sources.schemas import (
+    COUNTERS,
+    DEVICE_DAY,
+    EXPORT_COUNTER,
+    IMPORT_COUNTER,
+    OUTPUT_COUNTER,
+)
 
 # A step is judged by its own change and the one before, so by the two preceding readings.
 HISTORY = 2
 
+_COUNTER_DAY = (*DEVICE_DAY, "counter_name")
 
-def with_history(
-    readings: DataFrame, *scopes: str, cuts: Sequence[Cut] | None = None
-) -> DataFrame:
-    """Fetch what :func:`steps_by_counter` needs from earlier readings, also for more scopes."""
-    names = ["created_at", "report_date", *scopes, *COUNTERS]
-    return with_previous(readings, names, HISTORY, cuts=cuts)
 
+def with_history(readings: DataFrame, *scopes: str, cuts: Sequence[Cut] | None = None) -> DataFrame:
+    """Fetch the earlier values that steps need, within days and within any further ``scopes``."""
+    return with_previous(readings, ["created_at", "report_date", *scopes, *COUNTERS], HISTORY, cuts)
 
-def steps_by_counter(
-    rules: Rules, scope: str = "report_date", grid_capacity_kw: Column | None = None
-) -> dict[str, CounterStep]:
-    """Each counter's step at a row of :func:`with_history`.
 
-    A change is 0 if either value is missing or the earlier one has another ``scope`` value.
-    ``grid_capacity_kw`` judges the grid counters by a column instead of the rules' capacity.
-    """
-    elapsed = gap_seconds(scope)
-    in_scope = [F.col(scope) == previous(scope, steps) for steps in (1, 2)]
-    grid_kw = rules.capacity_kw if grid_capacity_kw is None else grid_capacity_kw
+def _step(name: str, scope: str, ceiling_wh: Column) -> CounterStep:
+    """A change is 0 if a value is missing or the earlier one has another ``scope`` value."""
+    wh = [to_wh(previous(name, back)) for back in range(HISTORY + 1)]
 
-    def step(name: str) -> CounterStep:
-        now, before, earlier = to_wh(F.col(name)), to_wh(previous(name)), to_wh(previous(name, 2))
-        capacity_kw = rules.output_capacity_kw if name == OUTPUT_COUNTER else grid_kw
-        return CounterStep(
-            delta_wh=or_zero(F.when(in_scope[0], now - before)),
-            previous_delta_wh=or_zero(F.when(in_scope[1], before - earlier)),
-            ceiling_wh=capacity_ceiling(elapsed, capacity_kw, rules.spike_factor),
-        )
+    def change(back: int) -> Column:
+        return or_zero(F.when(F.col(scope) == previous(scope, back), wh[back - 1] - wh[back]))
 
-    return {name: step(name) for name in COUNTERS}
+    return CounterStep(change(1), change(2), ceiling_wh)
 
 
-def accepted_wh(name: str, step: CounterStep) -> Column:
-    """What the report accepts: spikes of the output are clipped, those of the grid dropped."""
-    return step.clip_spikes() if name == OUTPUT_COUNTER else step.drop_spikes()
+def counters_to_wh(readings: DataFrame) -> DataFrame:
+    """Add each counter in Wh, under the name of the energy that it measures."""
+    names = {
+        "op_wh": OUTPUT_COUNTER,
+        "grid_to_load_wh": IMPORT_COUNTER,
+        "pv_to_grid_wh": EXPORT_COUNTER,
+    }
+    return readings.withColumns({energy: to_wh(F.col(name)) for energy, name in names.items()})
 
 
 def counter_energies(
     rules: Rules, scope: str = "report_date", grid_capacity_kw: Column | None = None
 ) -> dict[str, Column]:
-    """The output, import and export that a reading adds, by the name of the report's column."""
-    steps = steps_by_counter(rules, scope, grid_capacity_kw)
-    return {energy: accepted_wh(name, steps[name]) for energy, name in COUNTER_OF.items()}
+    """The output, import and export that a row of :func:`with_history` adds to the report.
 
+    Spikes of the output are clipped and those of the grid counters are dropped.
+    ``grid_capacity_kw`` judges the latter by a column instead of the rules' capacity.
+    """
+    elapsed = gap_seconds(scope)
+    grid_kw = rules.capacity_kw if grid_capacity_kw is None else grid_capacity_kw
+    output_ceiling = capacity_ceiling(elapsed, rules.output_capacity_kw, rules.spike_factor)
+    grid_ceiling = capacity_ceiling(elapsed, grid_kw, rules.spike_factor)
+    return {
+        "op_wh": _step(OUTPUT_COUNTER, scope, output_ceiling).clip_spikes(),
+        "grid_to_load_wh": _step(IMPORT_COUNTER, scope, grid_ceiling).drop_spikes(),
+        "pv_to_grid_wh": _step(EXPORT_COUNTER, scope, grid_ceiling).drop_spikes(),
+    }
 
-Describe = Callable[[str, CounterStep], dict[str, Column]]
 
+def _is_output() -> Column:
+    return F.col("counter_name") == OUTPUT_COUNTER
 
-def _per_counter(rules: Rules, describe: Describe) -> Column:
-    """An array with one struct per counter: its name and the columns that ``describe`` gives."""
-    structs = []
-    for name, step in steps_by_counter(rules).items():
-        columns = {"counter_name": F.lit(name), **describe(name, step)}
-        structs.append(F.struct(*(value.alias(label) for label, value in columns.items())))
-    return F.array(*structs)
 
+def counter_deltas(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per reading and ``counter_name``, with its ``value`` and its step within the day.
 
-def describe_steps(
-    readings: DataFrame, describe: Describe, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """One row per reading and ``counter_name``, with the columns ``describe`` makes of a step."""
-    return with_history(readings).select(*readings.columns, F.inline(_per_counter(rules, describe)))
+    The step is in ``delta_wh``, ``previous_delta_wh`` and ``ceiling_wh``. The functions below
+    all take this table.
+    """
+    backs = range(HISTORY + 1)
+    series = [
+        F.struct(
+            F.lit(name).alias("counter_name"),
+            *(previous(name, back).alias(previous_name("value", back)) for back in backs),
+        )
+        for name in COUNTERS
+    ]
+    history = with_history(readings).withColumn("place", place())
+    capacity_kw = F.when(_is_output(), rules.output_capacity_kw).otherwise(rules.capacity_kw)
+    ceiling = capacity_ceiling(gap_seconds("report_date"), capacity_kw, rules.spike_factor)
+    step = _step("value", "report_date", ceiling)
+    return history.select("*", F.inline(F.array(*series))).withColumns(vars(step))
 
 
-def summarize_steps(
-    readings: DataFrame, summarize: Describe, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """One row per device, day and ``counter_name``, with the aggregates ``summarize`` gives."""
-    days = with_history(readings).groupBy("topic", "report_date")
-    summaries = days.agg(_per_counter(rules, summarize).alias("counters"))
-    return summaries.select("topic", "report_date", F.inline("counters"))
+def _row_step() -> CounterStep:
+    return CounterStep(F.col("delta_wh"), F.col("previous_delta_wh"), F.col("ceiling_wh"))
 
 
-def counter_steps(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Explain the totals: each counter's change at each reading, its verdict and what counted."""
+def mask_dips(deltas: DataFrame) -> DataFrame:
+    """Add ``is_dip``, and ``rise_wh`` in which dips are 0."""
+    step = _row_step()
+    return deltas.withColumns({"is_dip": step.is_dip, "rise_wh": step.mask_dips()})
 
-    def explain(name: str, step: CounterStep) -> dict[str, Column]:
-        return {
-            "delta_wh": step.delta_wh,
-            "ceiling_wh": step.ceiling_wh,
-            "verdict": step.verdict,
-            "accepted_wh": accepted_wh(name, step),
-        }
 
-    return describe_steps(readings, explain, rules).select(
-        "reading_id", "counter_name", "topic", "delta_wh", "ceiling_wh", "verdict", "accepted_wh"
-    )
+def mask_recoveries(deltas: DataFrame) -> DataFrame:
+    """Add ``follows_dip``, and ``rise_wh`` in which dips and the steps after them are 0."""
+    step = _row_step()
+    return deltas.withColumns({"follows_dip": step.follows_dip, "rise_wh": step.mask_recoveries()})
+
+
+def judge_steps(deltas: DataFrame) -> DataFrame:
+    """Add each step's ``verdict`` and the ``accepted_wh`` that the report takes from it."""
+    step = _row_step()
+    accepted = F.when(_is_output(), step.clip_spikes()).otherwise(step.drop_spikes())
+    return deltas.withColumns({"verdict": step.verdict, "accepted_wh": accepted})
+
 
+def counter_sum_drop(deltas: DataFrame) -> DataFrame:
+    """Each counter's daily ``drop_wh``, in which a spike counts as nothing."""
+    return deltas.groupBy(*_COUNTER_DAY).agg(F.sum(_row_step().drop_spikes()).alias("drop_wh"))
 
-def counter_policy_totals(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+
+def counter_sum_clip(deltas: DataFrame) -> DataFrame:
+    """Each counter's daily ``clip_wh``, in which a spike counts as the ceiling."""
+    return deltas.groupBy(*_COUNTER_DAY).agg(F.sum(_row_step().clip_spikes()).alias("clip_wh"))
+
+
+def counter_policy_totals(deltas: DataFrame) -> DataFrame:
     """Each counter's faults per day, and its total with spikes dropped, clipped or left in."""
-    position = F.struct(*ORDER)
-
-    def compare(name: str, step: CounterStep) -> dict[str, Column]:
-        verdict, known_at = step.verdict, F.when(F.isnotnull(name), position)
-        return {
-            "dips": F.count_if(verdict == "dip"),
-            "recoveries": F.count_if(verdict == "recovery"),
-            "spikes": F.count_if(verdict == "spike"),
-            "null_values": F.count_if(F.isnull(name)),
-            "drop_wh": F.sum(step.drop_spikes()),
-            "clip_wh": F.sum(step.clip_spikes()),
-            "span_wh": to_wh(F.max_by(name, known_at) - F.min_by(name, known_at)),
-        }
-
-    return summarize_steps(readings, compare, rules)
+    step, verdict = _row_step(), F.col("verdict")
+    known_at = F.when(F.isnotnull("value"), F.col("place"))
+    days = judge_steps(deltas).groupBy(*_COUNTER_DAY)
+    return days.agg(
+        F.count_if(verdict == "dip").alias("dips"),
+        F.count_if(verdict == "recovery").alias("recoveries"),
+        F.count_if(verdict == "spike").alias("spikes"),
+        F.count_if(F.isnull("value")).alias("null_values"),
+        F.sum(step.drop_spikes()).alias("drop_wh"),
+        F.sum(step.clip_spikes()).alias("clip_wh"),
+        to_wh(F.max_by("value", known_at) - F.min_by("value", known_at)).alias("span_wh"),
+    )

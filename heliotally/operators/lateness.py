@@ -4,13 +4,11 @@ A reading's *slot* is the first scheduled run at or after its arrival. That run
 newest reading time of all earlier slots, so anything older that arrives for it is late.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliotally.functions.times import DAY_S, ceil_time, floor_time
-from heliotally.operators.timeline import accumulate
+from heliotally.functions.times import ceil_time
 from heliotally.settings import RUN_PERIOD_S
-from heliotally.sources.scratch import materialize
 
 
 def with_slot(readings: DataFrame, period_s: int = RUN_PERIOD_S) -> DataFrame:
@@ -18,15 +16,22 @@ def with_slot(readings: DataFrame, period_s: int = RUN_PERIOD_S) -> DataFrame:
     return readings.withColumn("slot", ceil_time("received_at", period_s))
 
 
-def slot_maxima(readings: DataFrame) -> DataFrame:
-    """The ``newest`` reading time of each slot."""
-    return readings.groupBy("slot").agg(F.max("created_at").alias("newest"))
+def slot_checkpoints(readings: DataFrame) -> DataFrame:
+    """Each slot's ``oldest`` and ``newest`` reading time and its ``checkpoint``, if any.
 
+    Slots follow the store's own clock, so there are 144 a day whatever the size of the fleet.
+    That bound is why they can be put in order in one task, and broadcast.
+    """
+    slots = readings.groupBy("slot").agg(
+        F.min("created_at").alias("oldest"), F.max("created_at").alias("newest")
+    )
+    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    return slots.withColumn("checkpoint", F.max("newest").over(earlier))
 
-def slot_checkpoints(maxima: DataFrame) -> DataFrame:
-    """Add the ``checkpoint`` from which each slot starts; null for the first."""
-    day = floor_time("slot", DAY_S)
-    return materialize(accumulate(maxima, "slot", day, checkpoint=(F.max, F.col("newest"))))
+
+def with_checkpoint(readings: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add the ``checkpoint`` of each reading's slot, from a table of :func:`slot_checkpoints`."""
+    return readings.join(F.broadcast(slots.select("slot", "checkpoint")), "slot")
 
 
 def is_late() -> Column:

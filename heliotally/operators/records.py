@@ -12,6 +12,9 @@ from heliotally.operators.quality import first_per_key
 from heliotally.settings import KEY_SUFFIX, METRICS_TYPE, SOLAR_FLAG
 from heliotally.sources.schemas import DEVICE_DAY, TOTALS
 
+# Rows that this library inserts have no metric_id, and are newer than all that have one.
+_AFTER_ANY_ID = 2**63 - 1
+
 
 def record_key(suffix: str = KEY_SUFFIX) -> Column:
     """The key of a device-day: ``<topic>_<yyyy-MM-dd>_solar_<suffix>``."""
@@ -43,7 +46,8 @@ def stored_days(stored: DataFrame, *extra: str) -> DataFrame:
     device is safe.
     """
     rows = own_records(stored).select(*DEVICE_DAY, "metric_id", *TOTALS, *extra)
-    return first_per_key(null_non_finite(rows, TOTALS), DEVICE_DAY, "metric_id").drop("metric_id")
+    age = F.coalesce("metric_id", F.lit(_AFTER_ANY_ID))
+    return first_per_key(null_non_finite(rows, TOTALS), DEVICE_DAY, age).drop("metric_id")
 
 
 def total_sums() -> list[Column]:

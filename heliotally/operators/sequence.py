@@ -2,11 +2,11 @@
 
 A window partitioned by topic would sort all readings of a flooding device in one task. So the
 series of such a device is cut into consecutive *segments* of similar size, and each segment is
-given copies of the few readings just before it. Cuts fall on ``(created_at, reading_id)``, which
-also splits a burst of resends that share one instant. Other devices stay whole and cost nothing
-extra.
+led in by copies of the readings just before it. Cuts fall on ``(created_at, reading_id)``, which
+also splits a burst of resends that share one instant. Other devices stay whole.
 
-Cuts only balance the work: every reading is processed, and any cuts give the same result.
+Cuts only balance the work. Every reading is processed, and the result is that of a single window
+per device, from one scan and one shuffle.
 """
 
 import json
@@ -27,27 +27,33 @@ _DEFAULT_MIN_SEGMENT_ROWS = 50_000
 
 _SEGMENTS_PER_PARTITION = 4
 _MAX_CUTS = 16_384
-_PROBES_PER_SEGMENT = 32
-_CUTS_TYPE = "array<struct<topic: string, micros: bigint, reading_id: bigint>>"
+_PROBES_PER_SEGMENT = 64
+_POSITIONS_TYPE = "array<struct<topic: string, micros: bigint, reading_id: bigint>>"
 
 
-class Cut(NamedTuple):
-    """The place in a device's series at which a new segment begins."""
+class Position(NamedTuple):
+    """Where a reading stands in the order of all readings."""
 
     topic: str
     micros: int
-    reading_id: int
+    reading_id: int | None
+
+
+class Cut(NamedTuple):
+    """The reading at which a segment begins, and the earlier one at which its lead-in does."""
+
+    lead_in: Position
+    start: Position
 
 
 def _position() -> Column:
     return F.struct("topic", F.unix_micros("created_at").alias("micros"), "reading_id")
 
 
-def find_cuts(readings: DataFrame) -> list[Cut]:
-    """Choose cuts that keep each series well below the size of a shuffle partition.
+def _flooding_devices(readings: DataFrame) -> tuple[list[str], int]:
+    """The topics to split, and the segment size that keeps them below a shuffle partition's.
 
-    Their number depends on the shuffle partitions and not on the data. A device beyond the
-    ``budget`` largest holds no more than their mean, so it needs no cut.
+    A device beyond the ``budget`` largest holds no more than their mean, so it needs no cut.
     """
     conf = readings.sparkSession.conf
     min_rows = int(conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
@@ -57,68 +63,97 @@ def find_cuts(readings: DataFrame) -> list[Cut]:
     large = readings.groupBy("topic").count().where(F.col("count") > min_rows)
     sizes = dict(large.orderBy(F.desc("count")).limit(budget).collect())
     segment_rows = max(min_rows, sum(sizes.values()) // budget)
-    flooding = [topic for topic, size in sizes.items() if size > segment_rows]
+    return [topic for topic, size in sizes.items() if size > segment_rows], segment_rows
+
+
+def find_cuts(readings: DataFrame, depth: int, raw: DataFrame | None = None) -> list[Cut]:
+    """Choose cuts whose lead-ins hold at least ``depth`` readings.
+
+    They are placed by evenly spaced probes, so their number depends on the shuffle partitions
+    and not on the data. If ``readings`` is costly to compute, the flooding devices can be
+    picked from the ``raw`` rows that it is made of.
+    """
+    flooding, segment_rows = _flooding_devices(readings if raw is None else raw)
     if not flooding:
         return []
+    spacing = max(min(_PROBES_PER_SEGMENT, segment_rows), depth + 1)
+    device = Window.partitionBy("topic").orderBy("start")
+    chosen = (
+        readings.where(F.col("topic").isin(flooding))
+        .select("topic", _position().alias("start"))
+        .sample(min(spacing / segment_rows, 1.0), seed=0)
+        .repartition("topic")
+        .distinct()
+        .withColumns(
+            {"lead_in": F.lag("start", depth).over(device), "probe": F.row_number().over(device)}
+        )
+        .where(F.col("probe") % spacing == 0)
+    )
+    in_order = sorted(chosen.collect(), key=lambda row: (row.topic, row.probe))
+    return [Cut(Position(*row.lead_in), Position(*row.start)) for row in in_order]
 
-    spacing = min(_PROBES_PER_SEGMENT, segment_rows)
-    candidates = readings.where(F.col("topic").isin(flooding) & F.isnotnull("reading_id"))
-    probes = candidates.select(_position().alias("at")).sample(spacing / segment_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy("at.topic").orderBy("at"))
-    chosen = probes.withColumn("place", place).where(F.col("place") % spacing == 0)
-    return sorted(Cut(*row.at) for row in chosen.collect())
+
+def _with_rank(readings: DataFrame, name: str, bounds: Sequence[Position]) -> DataFrame:
+    """Add the number of sorted ``bounds`` at or before each reading, by binary search."""
+    ranked = readings.withColumn(name, F.lit(0))
+    if not bounds:
+        return ranked
+    table = F.from_json(F.lit(json.dumps([bound._asdict() for bound in bounds])), _POSITIONS_TYPE)
+    position, rank = _position(), F.col(name)
+    for bit in reversed(range(len(bounds).bit_length())):
+        further = rank + 2**bit
+        reached = F.get(table, further - 1) <= position
+        ranked = ranked.withColumn(name, F.when(reached, further).otherwise(rank))
+    return ranked
 
 
 def with_segment(readings: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-    """Add ``segment``: the number of cuts up to the reading, found by binary search."""
-    segmented = readings.withColumn(SEGMENT, F.lit(0))
+    """Add ``segment``, which rises along each device's series."""
+    return _with_rank(readings, SEGMENT, [cut.start for cut in cuts])
+
+
+def _with_lead_ins(readings: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+    """Add ``segment``, and copy the end of each segment into the next as its ``lead_in``."""
     if not cuts:
-        return segmented
-    bounds = F.from_json(F.lit(json.dumps([cut._asdict() for cut in cuts])), _CUTS_TYPE)
-    position, segment = _position(), F.col(SEGMENT)
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = segment + 2**bit
-        reached = F.get(bounds, further - 1) <= position
-        segmented = segmented.withColumn(SEGMENT, F.when(reached, further).otherwise(segment))
-    return segmented
+        return readings.withColumns({SEGMENT: F.lit(0), "lead_in": F.lit(False)})
+    # The bounds alternate, so an odd rank lies between a lead-in's beginning and its cut.
+    ranked = _with_rank(readings, "rank", [bound for cut in cuts for bound in cut])
+    own, last = F.shiftright("rank", 1), F.shiftright(F.col("rank") + 1, 1)
+    copied = ranked.withColumn(SEGMENT, F.explode(F.sequence(own, last)))
+    return copied.withColumn("lead_in", F.col(SEGMENT) > own).drop("rank")
 
 
-def along_segment(keys: Sequence[str] = ("topic",)) -> WindowSpec:
+def along_segment() -> WindowSpec:
     """The readings of one segment in time order."""
-    return Window.partitionBy(*keys, SEGMENT).orderBy(*ORDER)
+    return Window.partitionBy("topic", SEGMENT).orderBy(*ORDER)
 
 
-def latest_readings(readings: DataFrame, count: int, keys: Sequence[str] = ("topic",)) -> DataFrame:
-    """The last ``count`` readings per key. Spark applies the limit before it shuffles."""
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, ORDER))
-    ranked = readings.withColumn("age", F.row_number().over(newest_first))
-    return ranked.where(F.col("age") <= count).drop("age")
+def place() -> Column:
+    """A number that rises along a segmented series: a cheaper sort key than time and id."""
+    return F.shiftleft(F.col(SEGMENT).cast("long"), 32) + F.row_number().over(along_segment())
 
 
 def previous(name: str, steps: int = 1) -> Column:
     """The value that :func:`with_previous` fetched from ``steps`` readings back."""
-    return F.col(_previous_name(name, steps))
+    return F.col(previous_name(name, steps))
+
+
+def previous_name(name: str, steps: int) -> str:
+    """The column that holds a value from ``steps`` readings back; with 0, the reading's own."""
+    return f"{name}_back{steps}" if steps else name
 
 
 def with_previous(
-    readings: DataFrame,
-    names: Sequence[str],
-    depth: int = 1,
-    keys: Sequence[str] = ("topic",),
-    cuts: Sequence[Cut] | None = None,
+    readings: DataFrame, names: Sequence[str], depth: int = 1, cuts: Sequence[Cut] | None = None
 ) -> DataFrame:
-    """Give each reading the named values of the ``depth`` readings before it in its series.
+    """Give each reading its ``segment`` and the named values of the ``depth`` readings before it.
 
-    ``keys`` tell series apart and must include ``topic``. Pass ``cuts`` found on the raw input
-    when ``readings`` is costly to compute twice.
+    ``cuts`` may be passed if they have already been found for these readings and this depth.
     """
-    cuts = find_cuts(readings) if cuts is None else cuts
-    rows = with_segment(readings, cuts).withColumn("lead_in", F.lit(False))
-    if cuts:
-        rows = rows.unionByName(_lead_ins(_of_split_devices(rows, cuts), keys, depth))
-    window = along_segment(keys)
+    rows = _with_lead_ins(readings, find_cuts(readings, depth) if cuts is None else cuts)
+    window = along_segment()
     lags = {
-        _previous_name(name, steps): F.lag(name, steps).over(window)
+        previous_name(name, steps): F.lag(name, steps).over(window)
         for steps in range(1, depth + 1)
         for name in names
     }
@@ -130,8 +165,9 @@ def with_reading_no(segmented: DataFrame, readings: DataFrame, cuts: Sequence[Cu
     numbered = segmented.withColumn("reading_no", F.row_number().over(along_segment()).cast("long"))
     if not cuts:
         return numbered
+    split = readings.where(F.col("topic").isin(sorted({cut.start.topic for cut in cuts})))
+    sizes = with_segment(split, cuts).groupBy("topic", SEGMENT).count()
     before = Window.partitionBy("topic").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = with_segment(_of_split_devices(readings, cuts), cuts).groupBy("topic", SEGMENT).count()
     # At most two rows per cut, so the size of this broadcast does not depend on the data.
     offsets = F.broadcast(sizes.select("topic", SEGMENT, F.sum("count").over(before).alias("skip")))
     placed = numbered.join(offsets, ["topic", SEGMENT], "left")
@@ -140,29 +176,13 @@ def with_reading_no(segmented: DataFrame, readings: DataFrame, cuts: Sequence[Cu
 
 def order_readings(readings: DataFrame) -> DataFrame:
     """Add ``reading_no``, which numbers each device's readings from 1 in time order."""
-    cuts = find_cuts(readings)
-    return with_reading_no(with_segment(readings, cuts), readings, cuts).drop(SEGMENT)
-
-
-def _previous_name(name: str, steps: int) -> str:
-    return f"{name}_back{steps}"
-
+    cuts = find_cuts(readings, depth=0)
+    numbered = with_reading_no(with_segment(readings, cuts), readings, cuts)
+    return numbered.select(*readings.columns, "reading_no")
 
-def _of_split_devices(rows: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-    return rows.where(F.col("topic").isin(sorted({cut.topic for cut in cuts})))
 
-
-def _lead_ins(rows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
-    """Copy the end of each segment into the next ``depth`` segments that hold readings.
-
-    Reaching that far keeps the result right when a segment is shorter than ``depth``.
-    """
-    series = Window.partitionBy(*keys)
-    ends = latest_readings(rows, depth, [*keys, SEGMENT])
-    following = F.collect_set(SEGMENT).over(series.orderBy("place").rangeBetween(1, depth))
-    return (
-        ends.withColumn("place", F.dense_rank().over(series.orderBy(SEGMENT)))
-        .withColumn("following", following)
-        .withColumns({SEGMENT: F.explode("following"), "lead_in": F.lit(True)})
-        .drop("place", "following")
-    )
+def latest_readings(readings: DataFrame, count: int) -> DataFrame:
+    """Each device's last ``count`` readings. Spark applies the limit before it shuffles."""
+    newest_first = Window.partitionBy("topic").orderBy(*map(F.desc, ORDER))
+    ranked = readings.withColumn("age", F.row_number().over(newest_first))
+    return ranked.where(F.col("age") <= count).drop("age")

@@ -49,7 +49,8 @@ SELECT *, round(stored_kwh - fresh_kwh, 3) + 0e0 AS difference_kwh FROM (
 
 MISSING_REPORT_DAYS = f"""
 WITH holes AS (
-    SELECT topic, lag(report_date) OVER (PARTITION BY topic ORDER BY report_date) + 1 AS first_missing,
+    SELECT topic,
+           lag(report_date) OVER (PARTITION BY topic ORDER BY report_date) + 1 AS first_missing,
            report_date - 1 AS last_missing, last_missing - first_missing + 1 AS missing_days
     FROM {STORED_DAYS} QUALIFY missing_days > 0
 )

@@ -81,9 +81,8 @@ def used(readings: str = READINGS) -> str:
 def gaps(readings: str, series: str = "topic") -> str:
     """The readings with the ``gap`` since the previous one of their series."""
     return f"""(
-        SELECT *, coalesce((t - lag(t) OVER (PARTITION BY {series} ORDER BY t, reading_id)) / 1e6, 0)
-                  AS gap
-        FROM {readings}
+        SELECT *, coalesce((t - lag(t) OVER one_series) / 1e6, 0) AS gap
+        FROM {readings} WINDOW one_series AS (PARTITION BY {series} ORDER BY t, reading_id)
     )"""
 
 
@@ -92,12 +91,15 @@ def contributions(
 ) -> str:
     """The Wh that each reading adds, with every value of ``batch`` computed on its own."""
     counters = ("energy_today_ac", "energy_exp_in", "energy_exp_out")
+    batched = f"(SELECT *, {batch} AS batch FROM {readings})"
+    deltas = each("coalesce(@ * 1000 - lag(@) OVER one_day * 1000, 0) AS @_delta", counters)
+    rises = each("if(@_delta < 0 OR lag(@_delta) OVER one_day < 0, 0, @_delta) AS @_rise", counters)
     return f"""(
-        WITH gapped AS (FROM {gaps(f"(SELECT *, {batch} AS batch FROM {readings})", "batch, topic")}),
+        WITH gapped AS (FROM {gaps(batched, "batch, topic")}),
         ranked AS (
             SELECT *, row_number() OVER (PARTITION BY batch
                                          ORDER BY topic DESC, t DESC, reading_id DESC) AS from_end,
-                   {each("coalesce(@ * 1000 - lag(@) OVER one_day * 1000, 0) AS @_delta", counters)}
+                   {deltas}
             FROM gapped
             WINDOW one_day AS (PARTITION BY batch, topic, report_date ORDER BY t, reading_id)
         ), intervals AS (
@@ -106,9 +108,7 @@ def contributions(
             FROM ranked GROUP BY batch
         ), masked AS (
             SELECT *, CASE WHEN gap > 1.3e0 * interval_s THEN interval_s ELSE gap END AS step,
-                   {grid_watts} * gap / 3600 * 20 AS grid_ceiling,
-                   {each("if(@_delta < 0 OR lag(@_delta) OVER one_day < 0, 0, @_delta) AS @_rise",
-                         counters)}
+                   {grid_watts} * gap / 3600 * 20 AS grid_ceiling, {rises}
             FROM ranked JOIN intervals USING (batch)
             WINDOW one_day AS (PARTITION BY batch, topic, report_date ORDER BY t, reading_id)
         )

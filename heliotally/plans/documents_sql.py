@@ -21,7 +21,8 @@ _FIELDS = f"""(
                 WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
                 ELSE 'number' END AS value_kind,
            CASE WHEN value_kind = 'string' THEN member.value ->> '$' END AS text,
-           CASE WHEN value_kind = 'number' THEN try_cast(member.value ->> '$' AS DOUBLE) END AS number
+           CASE WHEN value_kind = 'number' THEN try_cast(member.value ->> '$' AS DOUBLE) END
+               AS number
     FROM {_OBJECTS} messages, json_each(try_cast(messages.body AS JSON)) member
     QUALIFY row_number() OVER (PARTITION BY message_id, member.key ORDER BY member.id DESC) = 1
 )"""

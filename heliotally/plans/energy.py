@@ -50,12 +50,16 @@ def interval_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter's change at each reading, how it was judged and how much of it counted."""
-    return counters.counter_steps(report_readings(load(spark, data_dir, "telemetry")))
+    deltas = counters.counter_deltas(report_readings(load(spark, data_dir, "telemetry")))
+    return counters.judge_steps(deltas).select(
+        "reading_id", "counter_name", "topic", "delta_wh", "ceiling_wh", "verdict", "accepted_wh"
+    )
 
 
 def counter_policy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter's daily faults, and its total with spikes dropped, clipped or left in."""
-    return counters.counter_policy_totals(report_readings(load(spark, data_dir, "telemetry")))
+    deltas = counters.counter_deltas(report_readings(load(spark, data_dir, "telemetry")))
+    return counters.counter_policy_totals(deltas)
 
 
 def batch_cut_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ LEFT JOIN {REPORT} daytime USING (topic, report_date)
 """
 
 _RATED = f"""(
-    SELECT r.*, if(isfinite(d.capacity_kw) AND d.capacity_kw > 0, d.capacity_kw, 3.3e0) AS capacity_kw
+    SELECT r.*,
+           if(isfinite(d.capacity_kw) AND d.capacity_kw > 0, d.capacity_kw, 3.3e0) AS capacity_kw
     FROM {used()} r LEFT JOIN devices d USING (topic)
 )"""
 
@@ -71,7 +72,8 @@ FROM days JOIN ranked USING (report_date) GROUP BY ALL
 """
 
 INTERVAL_ENERGY = f"""
-SELECT reading_id, topic, row_number() OVER (PARTITION BY topic ORDER BY t, reading_id) AS reading_no,
+SELECT reading_id, topic,
+       row_number() OVER (PARTITION BY topic ORDER BY t, reading_id) AS reading_no,
        gap AS gap_s, step AS step_s, pv AS pv_wh
 FROM {STEPS}
 """
@@ -95,8 +97,10 @@ FROM {JUDGED_STEPS} GROUP BY topic, report_date, counter_name
 """
 
 BATCH_CUT_LOSS = f"""
-SELECT topic, report_date, {each("whole.@_wh AS whole_@_wh", ENERGIES)},
-       {each("cut.@_wh AS cut_@_wh", ENERGIES)}
+SELECT topic, report_date, whole.pv_wh AS whole_pv_wh, whole.op_wh AS whole_op_wh,
+       whole.grid_to_load_wh AS whole_import_wh, whole.pv_to_grid_wh AS whole_export_wh,
+       cut.pv_wh AS cut_pv_wh, cut.op_wh AS cut_op_wh, cut.grid_to_load_wh AS cut_import_wh,
+       cut.pv_to_grid_wh AS cut_export_wh
 FROM {day_sums(STEPS)} whole
 JOIN {day_sums(contributions(used(), batch=floor_to("t", 600)))} cut USING (topic, report_date)
 """

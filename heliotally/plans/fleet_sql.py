@@ -47,10 +47,13 @@ WITH calendar AS (
            count(pv1_power + energy_today_ac + energy_exp_in + energy_exp_out) AS complete
     FROM calendar LEFT JOIN readings USING (topic, report_date, slot) GROUP BY ALL
 )
-SELECT topic, report_date, sum(seen)::BIGINT AS readings, sum(complete)::BIGINT AS complete_readings,
+SELECT topic, report_date, sum(seen)::BIGINT AS readings,
+       sum(complete)::BIGINT AS complete_readings,
        (count(*) FILTER (seen > 0))::INT AS covered_slots, covered_slots / 56 AS coverage,
-       list_max(list_transform(string_split(string_agg(if(seen > 0, 'x', '.'), '' ORDER BY slot), 'x'),
-                               lambda hole: length(hole)))::INT AS longest_empty_slots
+       list_max(list_transform(
+           string_split(string_agg(if(seen > 0, 'x', '.'), '' ORDER BY slot), 'x'),
+           lambda hole: length(hole)
+       ))::INT AS longest_empty_slots
 FROM slots GROUP BY topic, report_date
 """
 
@@ -70,7 +73,8 @@ SELECT topic, count(*) AS pairs, sum(imported) AS meter_import_wh, sum(exported)
        opposing > agreeing AS reversed
 FROM pairs
 WHERE gap > 0 AND gap <= 1800 AND ct_power IS NOT NULL
-  AND imported BETWEEN 0 AND 3300 * gap / 3600 * 20 AND exported BETWEEN 0 AND 3300 * gap / 3600 * 20
+  AND imported BETWEEN 0 AND 3300 * gap / 3600 * 20
+  AND exported BETWEEN 0 AND 3300 * gap / 3600 * 20
 GROUP BY topic
 """
 
@@ -89,7 +93,8 @@ HAVING readings >= 6 AND max(t) - min(t) >= 1800000000
 DAILY_PEAK_POWER = f"""
 SELECT topic, report_date AS local_date, pac AS peak_w, created_at AS peak_at,
        ct_power AS grid_at_peak_w, min(created_at) OVER one_day AS first_producing_at,
-       max(created_at) OVER one_day AS last_producing_at, count(*) OVER one_day AS producing_readings
+       max(created_at) OVER one_day AS last_producing_at,
+       count(*) OVER one_day AS producing_readings
 FROM {DATED} WHERE pac > 0 WINDOW one_day AS (PARTITION BY topic, report_date)
 QUALIFY row_number() OVER (PARTITION BY topic, report_date ORDER BY pac DESC, t, reading_id) = 1
 """
@@ -112,11 +117,13 @@ WHERE b.t - a.t <= 1800000000
 FLEET_POWER_CURVE = f"""
 WITH means AS (
     SELECT make_timestamp({floor_to("t", 900)}) AS slot_start, topic, avg(pac) AS output_w,
-           avg(if(ct_power < 0, 0, ct_power)) AS import_w, avg(if(ct_power > 0, 0, -ct_power)) AS export_w
+           avg(if(ct_power < 0, 0, ct_power)) AS import_w,
+           avg(if(ct_power > 0, 0, -ct_power)) AS export_w
     FROM {DATED} WHERE {IN_FAMILY} GROUP BY ALL
 )
 SELECT slot_start, count(*) AS device_count, coalesce(sum(output_w), 0) / 1000 AS output_kw,
-       coalesce(sum(import_w), 0) / 1000 AS import_kw, coalesce(sum(export_w), 0) / 1000 AS export_kw
+       coalesce(sum(import_w), 0) / 1000 AS import_kw,
+       coalesce(sum(export_w), 0) / 1000 AS export_kw
 FROM means GROUP BY slot_start
 """
 

@@ -8,7 +8,8 @@ PERIOD_ENERGY_TOTALS = f"""
 WITH periods AS (
     SELECT topic, period_kind, date_trunc(period_kind, report_date)::DATE AS period_start,
            count(*) AS days_stored, {_ROUNDED_SUMS}
-    FROM (SELECT *, unnest(['week', 'month', 'year']) AS period_kind FROM {STORED_DAYS}) GROUP BY ALL
+    FROM (SELECT *, unnest(['week', 'month', 'year']) AS period_kind FROM {STORED_DAYS})
+    GROUP BY ALL
 )
 SELECT *, CASE WHEN op_kwh > 0 THEN pv_to_load_kwh / op_kwh END AS self_consumption,
        CASE WHEN total_load_kwh > 0 THEN pv_to_load_kwh / total_load_kwh END AS self_sufficiency
@@ -48,11 +49,10 @@ WITH months AS (
     FROM {rated_days("op_kwh IS NOT NULL")}
     GROUP BY district, month_start, topic, capacity_kw HAVING days_stored >= 10
 )
-SELECT district, month_start,
-       (row_number() OVER (PARTITION BY district, month_start ORDER BY daily_yield DESC, topic))::INT
-           AS place,
-       topic, days_stored, daily_yield
-FROM months QUALIFY place <= 10
+SELECT district, month_start, (row_number() OVER league)::INT AS place, topic, days_stored,
+       daily_yield
+FROM months WINDOW league AS (PARTITION BY district, month_start ORDER BY daily_yield DESC, topic)
+QUALIFY place <= 10
 """
 
 UNDERPERFORMING_DEVICES = f"""

@@ -6,7 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from heliotally.functions.times import day_start
-from heliotally.models import anomalies, baselines, expected_output, forecast, inverter, load_profiles
+from heliotally.models import (
+    anomalies,
+    baselines,
+    expected_output,
+    forecast,
+    inverter,
+    load_profiles,
+)
 from heliotally.settings import LOCAL_ZONE
 from heliotally.sources.tables import load
 
@@ -33,13 +40,18 @@ def expected_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_daily_output(
     spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 2, 1)
 ) -> DataFrame:
-    """One-day-ahead forecasts of output for a held-out period, whose errors are logged."""
+    """One-day-ahead forecasts of output for a held-out period. Their errors are logged."""
     stored = load(spark, data_dir, "daily_metrics")
     forecasts = forecast.forecast_daily_output(stored, held_out_from)
     logger.info("held-out errors: %s", forecast.forecast_errors(forecasts).first().asDict())
     return forecasts
 
 
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error of the output forecast, beside that of repeating the latest day."""
+    return forecast.forecast_errors(forecast_daily_output(spark, data_dir))
+
+
 def inverter_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's conversion rate and standing loss."""
     return inverter.inverter_power_fit(load(spark, data_dir, "telemetry"))
@@ -48,7 +60,7 @@ def inverter_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_panel_power(
     spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """Panel power estimated from output for a held-out period, whose errors are logged."""
+    """Panel power estimated from output for a held-out period. Its errors are logged."""
     telemetry, devices = load(spark, data_dir, "telemetry"), load(spark, data_dir, "devices")
     trained_before = day_start(held_out_from, LOCAL_ZONE)
     estimates = inverter.estimate_panel_power(telemetry, devices, trained_before)
@@ -56,6 +68,11 @@ def estimate_panel_power(
     return estimates
 
 
+def panel_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the bad-case held-out error of the panel power estimate."""
+    return inverter.estimate_errors(estimate_panel_power(spark, data_dir))
+
+
 def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites grouped by the shape of their consumption through the day."""
     return load_profiles.load_profile_clusters(load(spark, data_dir, "telemetry"))

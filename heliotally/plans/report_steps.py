@@ -1,24 +1,21 @@
 """The daily report one step at a time, for tracing a doubtful total back to its readings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from heliotally.functions.energy import to_wh
 from heliotally.operators import counters, filters, gaps, report, sequence, timestamps
 from heliotally.settings import DEFAULT_RULES
 from heliotally.sources.tables import load
 
 _READING = ("reading_id", "topic", "created_at")
+_STEP = (*_READING, "counter_name")
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.report_readings(load(spark, data_dir, "telemetry"))
 
 
-def _per_step(spark: SparkSession, data_dir: str, describe: counters.Describe) -> DataFrame:
-    readings = _readings(spark, data_dir)
-    others = [name for name in readings.columns if name not in _READING]
-    return counters.describe_steps(readings, describe).drop(*others)
+def _deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counters.counter_deltas(_readings(spark, data_dir))
 
 
 def local_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,48 +61,39 @@ def integrate_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counters_to_wh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's counters in Wh, under the names of the energies that they measure."""
-    values = (to_wh(F.col(name)).alias(energy) for energy, name in counters.COUNTER_OF.items())
-    return _readings(spark, data_dir).select(*_READING, *values)
+    in_wh = counters.counters_to_wh(_readings(spark, data_dir))
+    return in_wh.select(*_READING, "op_wh", "grid_to_load_wh", "pv_to_grid_wh")
 
 
 def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter's change since the device's previous reading that day."""
-    return _per_step(spark, data_dir, lambda _, step: {"delta_wh": step.delta_wh})
+    return _deltas(spark, data_dir).select(*_STEP, "delta_wh")
 
 
 def mask_dips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter changes with falls flagged and set to 0."""
-    return _per_step(
-        spark, data_dir, lambda _, step: {"is_dip": step.is_dip, "rise_wh": step.mask_dips()}
-    )
+    return counters.mask_dips(_deltas(spark, data_dir)).select(*_STEP, "is_dip", "rise_wh")
 
 
 def mask_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter changes with both a fall and the step after it set to 0."""
-    return _per_step(
-        spark,
-        data_dir,
-        lambda _, step: {"follows_dip": step.follows_dip, "rise_wh": step.mask_recoveries()},
-    )
+    masked = counters.mask_recoveries(_deltas(spark, data_dir))
+    return masked.select(*_STEP, "follows_dip", "rise_wh")
 
 
 def capacity_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest believable rise of each counter at each reading."""
-    return _per_step(spark, data_dir, lambda _, step: {"ceiling_wh": step.ceiling_wh})
+    return _deltas(spark, data_dir).select(*_STEP, "ceiling_wh")
 
 
 def counter_sum_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter's daily Wh when a rise above the ceiling counts as nothing."""
-    return counters.summarize_steps(
-        _readings(spark, data_dir), lambda _, step: {"drop_wh": F.sum(step.drop_spikes())}
-    )
+    return counters.counter_sum_drop(_deltas(spark, data_dir))
 
 
 def counter_sum_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter's daily Wh when a rise above the ceiling counts as the ceiling."""
-    return counters.summarize_steps(
-        _readings(spark, data_dir), lambda _, step: {"clip_wh": F.sum(step.clip_spikes())}
-    )
+    return counters.counter_sum_clip(_deltas(spark, data_dir))
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from heliotally.plans.common_sql import (
 from heliotally.plans.energy_sql import COUNTER_POLICY_TOTALS
 
 _READING = "reading_id, topic, created_at"
+_COUNTER_DAY = "topic, report_date, counter_name"
 
 LOCAL_DATE_HOUR = f"SELECT {_READING}, report_date AS local_date, local_hour FROM {READINGS}"
 
@@ -58,9 +59,9 @@ FROM {JUDGED_STEPS}
 
 CAPACITY_CEILING = f"SELECT {_READING}, counter_name, ceiling_wh FROM {JUDGED_STEPS}"
 
-COUNTER_SUM_DROP = f"SELECT topic, report_date, counter_name, drop_wh FROM ({COUNTER_POLICY_TOTALS})"
+COUNTER_SUM_DROP = f"SELECT {_COUNTER_DAY}, drop_wh FROM ({COUNTER_POLICY_TOTALS})"
 
-COUNTER_SUM_CLIP = f"SELECT topic, report_date, counter_name, clip_wh FROM ({COUNTER_POLICY_TOTALS})"
+COUNTER_SUM_CLIP = f"SELECT {_COUNTER_DAY}, clip_wh FROM ({COUNTER_POLICY_TOTALS})"
 
 DAILY_ROLLUP = f"SELECT topic, report_date, {each('@_wh', ENERGIES)} FROM {day_sums(STEPS)}"
 

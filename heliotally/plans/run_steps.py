@@ -9,7 +9,7 @@ from heliotally.functions import times
 from heliotally.operators import extract, filters, merge, records, timestamps
 from heliotally.operators.report import daily_energy_report
 from heliotally.plans.runs import MIDNIGHT, RUN_DATE
-from heliotally.settings import LOCAL_ZONE, METRICS_TYPE, SOLAR_FLAG
+from heliotally.settings import METRICS_TYPE, SOLAR_FLAG
 from heliotally.sources import schemas, tables
 from heliotally.sources.scratch import scratch_folder
 from heliotally.sources.tables import Table, load

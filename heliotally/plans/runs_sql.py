@@ -19,7 +19,7 @@ _SUMS = each("coalesce(sum(@) FILTER (isfinite(@)), 0) AS @", TOTALS)
 
 
 def batches(*clocks: str, as_received: bool = True) -> str:
-    """The readings of consecutive runs at these UTC times, each with its ``run_no`` and ``clock``."""
+    """The readings of consecutive runs at these UTC times, with ``run_no`` and ``clock``."""
     steps = [
         f"""reached_0 AS (
             SELECT max(epoch_us(endtime)) AS t FROM run_log WHERE {IS_RUN} AND status = 'success'
@@ -41,7 +41,8 @@ def batches(*clocks: str, as_received: bool = True) -> str:
     return f"(WITH {', '.join(steps)} {every_batch})"
 
 
-def _store_after(runs: str) -> str:
+def store_after(runs: str) -> str:
+    """The stored totals per key once these :func:`batches` have been added."""
     return f"""
     WITH added AS (
         SELECT *, {KEY} AS record_key
@@ -58,15 +59,15 @@ _ONE_RUN = batches("2024-03-03 18:30:00", as_received=False)
 
 INCREMENTAL_EXTRACT = f"SELECT reading_id, topic, created_at, {each('@', MEASURES)} FROM {_ONE_RUN}"
 
-INCREMENTAL_RUN = _store_after(_ONE_RUN)
+INCREMENTAL_RUN = store_after(_ONE_RUN)
 
-SCHEDULED_RUNS = _store_after(
+SCHEDULED_RUNS = store_after(
     batches(
         "2024-03-02 06:00:00", "2024-03-02 06:10:00", "2024-03-02 06:30:00", "2024-03-03 18:20:00"
     )
 )
 
-RUN_RETRY_AFTER_CRASH = _store_after(batches("2024-03-03 06:00:00", "2024-03-03 18:20:00"))
+RUN_RETRY_AFTER_CRASH = store_after(batches("2024-03-03 06:00:00", "2024-03-03 18:20:00"))
 
 _FIRST_BATCH = f"""(
     FROM {READINGS}

@@ -27,10 +27,12 @@ FROM {READINGS} GROUP BY ALL
 APPEND_NEW_READINGS = f"""
 WITH stored AS (SELECT topic, make_timestamp(t) AS created_at FROM {DATED}),
 appended AS (
-    SELECT topic, created_at FROM {TYPED_MESSAGES} WHERE topic IS NOT NULL AND created_at IS NOT NULL
+    SELECT topic, created_at FROM {TYPED_MESSAGES}
+    WHERE topic IS NOT NULL AND created_at IS NOT NULL
     EXCEPT FROM stored
 )
-SELECT topic, {local("created_at")}::DATE AS local_date, count(*) FILTER (NOT is_new) AS rows_before,
+SELECT topic, {local("created_at")}::DATE AS local_date,
+       count(*) FILTER (NOT is_new) AS rows_before,
        count(*) FILTER (is_new) AS rows_appended, count(*) AS rows_after,
        max(created_at) AS last_created_at
 FROM (SELECT *, false AS is_new FROM stored UNION ALL SELECT *, true FROM appended) GROUP BY ALL
@@ -61,7 +63,9 @@ QUALIFY row_number() OVER (PARTITION BY topic, t ORDER BY arrived DESC, reading_
 """
 
 _LOG_TIMES = ("starttime", "endtime", "insert_datetime")
-_LOG_FIELDS = "starttime, endtime, shape, record_type, status, error_text, run_time, insert_datetime"
+_LOG_FIELDS = (
+    "starttime, endtime, shape, record_type, status, error_text, run_time, insert_datetime"
+)
 
 READABLE_ENTRIES = f"""(
     SELECT * REPLACE ({each(parse_time("@", "+05:30") + " AS @", _LOG_TIMES)}) FROM pending_logs
@@ -76,7 +80,8 @@ UNION SELECT 'appended', entry_id, {_LOG_FIELDS} FROM {READABLE_ENTRIES}
 
 UPSERT_BY_KEY = f"""
 WITH winners AS (
-    FROM metric_batches QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY batch_id DESC) = 1
+    FROM metric_batches
+    QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY batch_id DESC) = 1
 )
 SELECT record_key, coalesce(batch_id, metric_id) AS source_id, batch_id IS NOT NULL AS written,
        topic, report_date, {finite(TOTALS)}, solar_flag, insert_datetime, record_type, note

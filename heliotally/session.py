@@ -30,8 +30,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         SparkSession.builder.appName("heliotally")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # Recording a Python call site for every expression triples the time to build a plan.
+        # Recording a Python call site for every expression slows down building a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A job repeats the same stages every ten minutes, more than the default 100 can hold.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(conf or {}))
     )
     if master:

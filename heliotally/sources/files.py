@@ -13,6 +13,11 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def has_loose_files(self) -> bool:
+        """Whether this is a file, or a folder with data files directly in it."""
+        loose = self._file_system.globStatus(self._path.suffix("/[^_.]*.*"))
+        return bool(loose) or self._file_system.isFile(self._path)
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

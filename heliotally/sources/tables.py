@@ -24,7 +24,11 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class Table:
-    """Rows behind any Spark data source. ``options`` go to its reader and its writer."""
+    """Rows behind any Spark data source.
+
+    ``options`` go to its reader and its writer. A connector that is addressed by options alone,
+    such as a database's, has an empty ``path`` and supports :meth:`read` and :meth:`append`.
+    """
 
     spark: SparkSession
     path: str
@@ -37,7 +41,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. A missing table is an error."""
-        return self._reader().load(self.path)
+        return self._reader().load(self.path or None)
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table has not been written yet."""
@@ -58,7 +62,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be. A failed write raises."""
-        self._writer(rows).mode("append").save(self.path)
+        self._writer(rows).mode("append").save(self.path or None)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.format).schema(self.schema).options(**self.options)
@@ -118,6 +122,8 @@ class PartitionedTable(Table):
         return super()._reader().schema(with_folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if Location(self.spark, self.path).has_loose_files():
+            raise ValueError(f"{self.path} has files that are not divided by {self.layout.column}")
         return super()._writer(rows).partitionBy(self.layout.column)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:

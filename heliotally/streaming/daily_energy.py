@@ -15,7 +15,7 @@ from heliotally.operators.filters import (
     filter_possible_times,
     report_readings,
 )
-from heliotally.operators.lateness import is_late, slot_checkpoints, slot_maxima, with_slot
+from heliotally.operators.lateness import is_late, slot_checkpoints, with_checkpoint, with_slot
 from heliotally.operators.records import tag_records
 from heliotally.operators.report import energy_balance, reading_energy, wh_to_kwh
 from heliotally.operators.sequence import latest_readings
@@ -42,6 +42,18 @@ def _is_before(horizon: datetime | None) -> Column:
     return (F.col("created_at") < time_literal(horizon)).eqNullSafe(True)
 
 
+def _slots(batch: DataFrame, before: Row) -> DataFrame:
+    """The batch's slots. One that an earlier delivery began keeps the checkpoint it had."""
+    inherited = F.when(F.col("slot") > time_literal(before.last_slot), time_literal(before.endtime))
+    checkpoint = F.greatest("checkpoint", inherited, time_literal(before.horizon))
+    return slot_checkpoints(batch).withColumn("checkpoint", checkpoint)
+
+
+def _still_needed(readings: DataFrame, horizon: datetime | None) -> DataFrame:
+    settled = _is_before(horizon)
+    return latest_readings(readings.where(settled), HISTORY).union(readings.where(~settled))
+
+
 def _with_totals(merged: DataFrame) -> DataFrame:
     whole = {name: F.col(_SETTLED[name]) + F.col(_OPEN[name]) for name in schemas.ENERGIES}
     return wh_to_kwh(energy_balance(merged.withColumns(whole)))
@@ -73,36 +85,28 @@ class DailyEnergyStream(StreamJob):
         if before.delivery is not None and delivery <= before.delivery:
             return
         run = RunRecord(before.attempts + 1, datetime.now(UTC), extra={"delivery": F.lit(delivery)})
-        with logged(self.log, run):
-            self._add(self._with_checkpoints(batch, before), delivery, before.horizon, run)
+        with logged(self.log, run), cached(_slots(batch, before)) as slots:
+            run.starttime, run.endtime, last_slot, horizon = only_row(
+                slots.agg(
+                    F.min("oldest").alias("starttime"),
+                    F.max("newest").alias("endtime"),
+                    F.max("slot").alias("last_slot"),
+                    F.greatest(F.max("checkpoint"), time_literal(before.horizon)).alias("horizon"),
+                )
+            )
+            run.extra.update(last_slot=time_literal(last_slot), horizon=time_literal(horizon))
+            on_time = report_readings(with_checkpoint(batch, slots).where(~is_late()), self.rules)
+            carried = self._carry.before(delivery)
+            with cached(carried.union(on_time.select(*carried.columns))) as readings:
+                sums = self._sums(readings, before.horizon, horizon)
+                records = tag_records(sums, run.clock, self.rules.key_suffix)
+                run.keys_written = add_once(self.table, records, delivery, finish=_with_totals)
+                self._carry.hand_on(delivery, _still_needed(readings, horizon))
         run.check()
 
     def result(self) -> DataFrame:
         return self.table.read_or_empty().select("record_key", *schemas.REPORT.names)
 
-    def _add(
-        self, batch: DataFrame, delivery: int, old_horizon: datetime | None, run: RunRecord
-    ) -> None:
-        on_time = F.when(~is_late(), F.col("created_at"))
-        run.starttime, run.endtime, last_slot, horizon = only_row(
-            batch.agg(
-                F.min(on_time).alias("starttime"),
-                F.max(on_time).alias("endtime"),
-                F.max("slot").alias("last_slot"),
-                F.greatest(F.max("checkpoint"), time_literal(old_horizon)).alias("horizon"),
-            )
-        )
-        run.extra.update(last_slot=time_literal(last_slot), horizon=time_literal(horizon))
-
-        arrived = report_readings(batch.where(~is_late()), self.rules)
-        carried = self._carry.before(delivery)
-        with cached(carried.unionByName(arrived.select(*carried.columns))) as readings:
-            sums = self._sums(readings, old_horizon, horizon)
-            records = tag_records(sums, run.clock, self.rules.key_suffix)
-            run.keys_written = add_once(self.table, records, delivery, finish=_with_totals)
-            context = latest_readings(readings.where(_is_before(horizon)), HISTORY)
-            self._carry.hand_on(delivery, context.union(readings.where(~_is_before(horizon))))
-
     def _progress(self) -> Row:
         succeeded = F.col("status") == SUCCESS
         marks = [
@@ -111,15 +115,6 @@ class DailyEnergyStream(StreamJob):
         ]
         return only_row(self.log.read_or_empty().agg(F.count("*").alias("attempts"), *marks))
 
-    @staticmethod
-    def _with_checkpoints(batch: DataFrame, before: Row) -> DataFrame:
-        """Add each reading's ``checkpoint``. A slot that was begun earlier keeps the one it had."""
-        is_new_slot = F.col("slot") > time_literal(before.last_slot)
-        inherited = F.when(is_new_slot, time_literal(before.endtime))
-        checkpoint = F.greatest("checkpoint", inherited, time_literal(before.horizon))
-        slots = slot_checkpoints(slot_maxima(batch)).withColumn("checkpoint", checkpoint)
-        return batch.join(slots, "slot")
-
     def _sums(
         self, readings: DataFrame, old_horizon: datetime | None, horizon: datetime | None
     ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotally.functions.times import HOUR_S, local_date
-from heliotally.operators.counters import with_history
+from heliotally.operators.counters import HISTORY, with_history
 from heliotally.operators.filters import report_readings
 from heliotally.operators.quality import first_per_key
 from heliotally.operators.report import add_energies, after_context, daily_totals
@@ -69,6 +69,7 @@ class LateCorrectionsStream(StreamJob):
         days = self._readings.read_partitions(self._readings.partitions_of(affected))
         readings = days.join(affected, list(DEVICE_DAY), "left_semi")
         unique = first_per_key(readings, ["topic", "created_at"], "reading_id")
-        history = with_history(after_context(first_seen, unique), cuts=find_cuts(readings))
+        cuts = find_cuts(unique, HISTORY, raw=days)
+        history = with_history(after_context(first_seen, unique), cuts=cuts)
         energies = add_energies(history, self.rules.fixed_interval(), self.rules)
         return daily_totals(energies.where(~F.col("counted")), F.count("*").alias("readings"))

@@ -20,7 +20,11 @@ _LATEST = schemas.schema(
     last_reading_id=schemas.LONG,
     **schemas.MEASURE_TYPES,
 )
-_PERIOD_SUMS = {"readings": schemas.LONG, "idle_readings": schemas.LONG, "sum_pac_w": schemas.DOUBLE}
+_PERIOD_SUMS = {
+    "readings": schemas.LONG,
+    "idle_readings": schemas.LONG,
+    "sum_pac_w": schemas.DOUBLE,
+}
 _PERIODS = schemas.schema(
     district=schemas.STRING,
     period_start=schemas.TIMESTAMP,

@@ -1,11 +1,10 @@
 """Streams that watch devices: counter alerts and spells of contact."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heliotally.functions.energy import CounterStep
 from heliotally.functions.times import floor_time, seconds_between, time_literal
-from heliotally.operators.counters import HISTORY, describe_steps
+from heliotally.operators.counters import HISTORY, counter_deltas, judge_steps
 from heliotally.operators.filters import filter_present, report_readings
 from heliotally.operators.report import after_context
 from heliotally.operators.sequence import latest_readings
@@ -35,10 +34,6 @@ _SESSIONS = schemas.schema(
 )
 
 
-def _alert(_name: str, step: CounterStep) -> dict[str, Column]:
-    return {"alert": step.verdict, "delta_wh": step.delta_wh}
-
-
 class CounterAlertsStream(StreamJob):
     """Appends a row to ``<folder>/alerts`` for each dip or spike of a counter.
 
@@ -58,8 +53,9 @@ class CounterAlertsStream(StreamJob):
 
     def process(self, batch: DataFrame, delivery: int) -> None:
         readings = after_context(self._context.before(delivery), batch)
-        steps = describe_steps(readings, _alert, self.rules).where(~F.col("counted"))
-        with cached(steps.where(F.col("alert").isin("dip", "spike"))) as alerts:
+        steps = judge_steps(counter_deltas(readings, self.rules)).where(~F.col("counted"))
+        faults = steps.where(F.col("verdict").isin("dip", "spike"))
+        with cached(faults.withColumnRenamed("verdict", "alert").select(*_ALERTS.names)) as alerts:
             self.table.append_missing(alerts)
         self._context.hand_on(delivery, latest_readings(readings, HISTORY))
 
