@@ -8,11 +8,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from heliotally import build_session
+from heliotally.operators.sequence import MIN_SEGMENT_ROWS
+from tests.awkward_fleet import write_tables
+from tests.builders import session_setting
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -23,3 +30,18 @@ def spark() -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the tables of the made-up awkward fleet."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def tiny_segments(spark: SparkSession) -> Iterator[None]:
+    """Split the series of every device with more than a few readings."""
+    with session_setting(spark, MIN_SEGMENT_ROWS, 20):
+        yield
