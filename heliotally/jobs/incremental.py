@@ -8,7 +8,12 @@ from heliotally.functions.times import time_literal, to_micros
 from heliotally.jobs.run_log import RunRecord, logged
 from heliotally.jobs.totals import add_once
 from heliotally.operators.extract import batch_bounds, extraction_window, fetch_readings
-from heliotally.operators.filters import drop_singleton_batch, filter_dates
+from heliotally.operators.filters import (
+    REPORT_FIELDS,
+    drop_singleton_batch,
+    filter_dates,
+    project_fields,
+)
 from heliotally.operators.records import tag_records
 from heliotally.operators.report import daily_energy_report
 from heliotally.operators.timestamps import only_row
@@ -30,15 +35,16 @@ def incremental_run(
     """Read past the log's checkpoint, add that batch's energy to the totals, and log the run.
 
     A missing log or totals table counts as empty. A failure is logged and returned rather than
-    raised. It leaves the checkpoint where it was, so the next run covers the same readings, and
-    since a batch is known by its checkpoint, nothing that was already written counts twice.
+    raised. It leaves the checkpoint where it was, so the next run covers the same readings.
+    Whatever the failed or killed run had already written does not count twice.
 
     Each batch is computed on its own, so the step across a cut is lost. Use
     :class:`heliotally.jobs.seamless.SeamlessJob` where that matters.
     """
     with single_writer(totals):
         window = only_row(extraction_window(log.read_or_empty(), run_date, rules))
-        fetched = fetch_readings(telemetry, window.range_start, window.range_end, rules)
+        in_range = fetch_readings(telemetry, window.range_start, window.range_end, rules)
+        fetched = project_fields(in_range, REPORT_FIELDS)
         run = RunRecord((window.last_log_id or 0) + 1, clock)
         with logged(log, run), cached(fetched):
             bounds = only_row(batch_bounds(fetched))
@@ -46,7 +52,8 @@ def incremental_run(
                 run.starttime, run.endtime = bounds.starttime, bounds.endtime
             report = daily_energy_report(drop_singleton_batch(fetched, bounds.readings), rules)
             records = tag_records(report, clock, rules.key_suffix)
-            run.keys_written = add_once(totals, records, step=to_micros(window.range_start))
+            since, until = window.range_start, run.endtime or window.range_start
+            run.keys_written = add_once(totals, records, to_micros(since), to_micros(until))
     return run
 
 

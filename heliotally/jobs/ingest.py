@@ -12,7 +12,7 @@ from heliotally.operators.report import daily_energy_report
 from heliotally.operators.timestamps import normalize_read_times
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources import schemas
-from heliotally.sources.keyed import KeyedTable
+from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_READING_DAY, DAY_FOLDER
 from heliotally.sources.lock import single_writer
 from heliotally.sources.scratch import cached
@@ -37,19 +37,19 @@ def read_collection(
     return readings.withColumn("reading_id", F.xxhash64(*schemas.MEASURES)).to(schemas.TELEMETRY)
 
 
-def archive_table(spark: SparkSession, path: str, format: str = "parquet") -> KeyedTable:
+def archive_table(spark: SparkSession, path: str, format: str = "parquet") -> KeyedFiles:
     """Raw telemetry in one folder per local day. A reading is known by its device and time."""
     key = ("topic", "created_at")
-    return KeyedTable(spark, path, _ARCHIVE, format, layout=BY_READING_DAY, key=key)
+    return KeyedFiles(spark, path, _ARCHIVE, format, layout=BY_READING_DAY, key=key)
 
 
-def archive_telemetry(telemetry: DataFrame, archive: KeyedTable) -> None:
+def archive_telemetry(telemetry: DataFrame, archive: KeyedFiles) -> None:
     """Lay all readings out by day, unchanged. Days that are archived again are replaced whole."""
     with single_writer(archive):
         archive.replace_partitions(telemetry)
 
 
-def list_archive(archive: KeyedTable, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def list_archive(archive: KeyedFiles, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each day's folder holds, for the served device family and for all other topics."""
     in_family = F.col("topic").startswith(rules.device_prefix).eqNullSafe(True)
     folders = archive.read().groupBy(DAY_FOLDER, in_family.alias("in_family"))
@@ -66,7 +66,7 @@ def _as_readings(typed: DataFrame) -> DataFrame:
     return typed.select(*schemas.TYPED_MESSAGES.names, F.col("message_id").alias("reading_id"))
 
 
-def append_new_readings(messages: DataFrame, archive: KeyedTable) -> int:
+def append_new_readings(messages: DataFrame, archive: KeyedFiles) -> int:
     """Append the messages whose device and time the archive lacks, and count them.
 
     Of several messages for one instant the first counts. Only the days concerned are read.

@@ -1,16 +1,16 @@
 """Incremental runs that lose no energy where their batches are cut."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from heliotally.functions.times import time_literal
+from heliotally.functions.times import time_literal, to_micros
 from heliotally.jobs.run_log import RunRecord, logged
 from heliotally.jobs.totals import add_once, additive_schema, totals_table
 from heliotally.operators.counters import HISTORY
 from heliotally.operators.extract import batch_bounds, fetch_readings
-from heliotally.operators.filters import report_readings
+from heliotally.operators.filters import REPORT_FIELDS, project_fields, report_readings
 from heliotally.operators.records import tag_records
 from heliotally.operators.report import after_context, daily_totals, reading_energy
 from heliotally.operators.sequence import latest_readings
@@ -26,6 +26,7 @@ _TOTALS = additive_schema(
     schemas.schema(schemas.METRIC_RECORD, runs=schemas.LONG), (*schemas.TOTALS, "runs")
 )
 _LOG = schemas.schema(schemas.RUN_LOG, read_until=schemas.TIMESTAMP)
+_BEGINNING = datetime.min.replace(tzinfo=UTC)
 
 
 class SeamlessJob:
@@ -47,29 +48,32 @@ class SeamlessJob:
 
         Returns None, and changes nothing, if the log shows that this time is already covered.
         """
-        succeeded = F.col("status") == SUCCESS
         with single_writer(self.totals):
-            progress = only_row(
-                self.log.read_or_empty().agg(
-                    F.count("*").alias("attempts"),
-                    F.count_if(succeeded).alias("step"),
-                    F.max(F.when(succeeded, F.col("read_until"))).alias("since"),
-                )
-            )
-            if progress.since is not None and until <= progress.since:
+            attempts, step, since = self._progress()
+            if until <= since:
                 return None
-            last = until - timedelta(microseconds=1)
-            batch = fetch_readings(telemetry, progress.since, last, self.rules)
-            run = RunRecord(progress.attempts + 1, clock, extra={"read_until": time_literal(until)})
-            with logged(self.log, run), cached(batch):
-                self._add(batch, progress.step, run)
+            in_range = fetch_readings(telemetry, since, until - timedelta.resolution, self.rules)
+            run = RunRecord(attempts + 1, clock, extra={"read_until": time_literal(until)})
+            with logged(self.log, run), cached(project_fields(in_range, REPORT_FIELDS)) as batch:
+                _, run.starttime, run.endtime = only_row(batch_bounds(batch))
+                context = self._context.before(step)
+                readings = after_context(context, report_readings(batch, self.rules))
+                span = to_micros(since), to_micros(until)
+                run.keys_written = add_once(self.totals, self._records(readings, clock), *span)
+                self._context.hand_on(step, latest_readings(readings, HISTORY))
         return run
 
-    def _add(self, batch: DataFrame, step: int, run: RunRecord) -> None:
-        _, run.starttime, run.endtime = only_row(batch_bounds(batch))
-        readings = after_context(self._context.before(step), report_readings(batch, self.rules))
+    def _progress(self) -> Row:
+        covered = F.when(F.col("status") == SUCCESS, F.col("read_until"))
+        return only_row(
+            self.log.read_or_empty().agg(
+                F.count("*").alias("attempts"),
+                F.count(covered).alias("successes"),
+                F.coalesce(F.max(covered), time_literal(_BEGINNING)).alias("since"),
+            )
+        )
+
+    def _records(self, readings: DataFrame, clock: datetime) -> DataFrame:
         own = reading_energy(readings, self.rules).where(~F.col("counted"))
         report = daily_totals(own).withColumn("runs", F.lit(1))
-        records = tag_records(report, run.clock, self.rules.key_suffix)
-        run.keys_written = add_once(self.totals, records, step)
-        self._context.hand_on(step, latest_readings(readings, HISTORY))
+        return tag_records(report, clock, self.rules.key_suffix)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from heliotally.operators.merge import RECORD_KEY, merge_additive
 from heliotally.sources import schemas
-from heliotally.sources.keyed import KeyedTable
+from heliotally.sources.keyed import KeyedFiles, KeyedTable
 from heliotally.sources.layouts import BY_KEY_DAY
 
 _BEFORE = "_before"
@@ -17,7 +17,7 @@ _BEFORE = "_before"
 def additive_schema(base: StructType, additive: Iterable[str]) -> StructType:
     """Extend a schema with what :func:`add_once` keeps for the ``additive`` columns."""
     before = {name + _BEFORE: base[name].dataType for name in additive}
-    return schemas.schema(base, last_step=schemas.LONG, **before)
+    return schemas.schema(base, added_until=schemas.LONG, **before)
 
 
 # A backfill sets rebuilt_at, and an upserted row brings its batch_id and note. Files written
@@ -30,38 +30,40 @@ STORED_TOTALS = additive_schema(_RECORD, schemas.TOTALS)
 
 def totals_table(
     spark: SparkSession, path: str, schema: StructType = STORED_TOTALS, format: str = "parquet"
-) -> KeyedTable:
+) -> KeyedFiles:
     """Daily totals by ``record_key``, in one folder per day."""
-    return KeyedTable(spark, path, schema, format, layout=BY_KEY_DAY, key=RECORD_KEY)
+    return KeyedFiles(spark, path, schema, format, layout=BY_KEY_DAY, key=RECORD_KEY)
 
 
 def add_once(
     totals: KeyedTable,
     increments: DataFrame,
-    step: int,
+    since: int,
+    until: int,
     special: Mapping[str, Column] | None = None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> int:
     """Add a batch of records to the stored ones and return how many keys were written.
 
-    Each written row notes the ``step`` and its values from before it. If the same step comes
-    again, because its first attempt was never logged as a success, it starts from those values.
-    A retry therefore replaces the earlier attempt, even if it has found more readings meanwhile
-    or the attempt reached only some folders.
+    ``since`` is how far the job is known to have got, and ``until`` how far this batch takes it,
+    on any rising scale. Each written row notes ``until`` and its values from before the batch. A
+    row that is found to be ahead of ``since`` was written by an attempt that never finished, so
+    the sum starts from those earlier values. A retry thus replaces the attempt, even if it covers
+    more or fewer readings, or the attempt reached only some of the rows.
 
     ``special`` is passed to ``merge_additive``; ``finish`` may derive columns of the merged rows.
     """
     names = totals.schema.names
     additive = [name.removesuffix(_BEFORE) for name in names if name.endswith(_BEFORE)]
-    attempted = F.col("last_step") == step
+    unfinished = F.col("added_until") > since
     opening = {}
     for name in additive:
-        value = F.when(attempted, F.col(name + _BEFORE)).otherwise(F.col(name))
+        value = F.when(unfinished, F.col(name + _BEFORE)).otherwise(F.col(name))
         opening[name] = opening[name + _BEFORE] = value
 
     # Another job's record stays as it is, even if it has the same key.
     match = [name for name in names if name in (*totals.key, "record_type")]
-    special = {**(special or {}), "last_step": F.lit(step)}
+    special = {**(special or {}), "added_until": F.lit(until)}
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         old = stored.join(new, match, "left_semi").withColumns(opening)

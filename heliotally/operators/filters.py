@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from heliotally.functions.numbers import finite
 from heliotally.functions.times import day_end, day_start, local_date, local_hour, time_literal
-from heliotally.settings import DEFAULT_RULES, Rules
-from heliotally.sources.layouts import DAY_FOLDER, day_folder
-from heliotally.sources.schemas import MEASURES
+from heliotally.settings import DEFAULT_RULES, LOCAL_ZONE, Rules
+from heliotally.sources.layouts import DAY_FOLDER
+from heliotally.sources.schemas import COUNTERS, MEASURES
 
 READING_FIELDS = ("reading_id", "topic", "created_at", *MEASURES)
+REPORT_FIELDS = ("reading_id", "topic", "created_at", "pv1_power", *COUNTERS)
 
 
 def filter_equals(rows: DataFrame, **values: object) -> DataFrame:
@@ -39,12 +40,12 @@ def filter_time_range(readings: DataFrame, start: datetime | None, end: datetime
 
     On the day-by-day archive, folders outside the range are not opened.
     """
-    created, last = F.col("created_at"), time_literal(end)
-    in_range, in_folders = created <= last, F.col(DAY_FOLDER) <= day_folder(last)
+    created, folder, last = F.col("created_at"), F.try_to_date(DAY_FOLDER), time_literal(end)
+    in_range, in_folders = created <= last, folder <= local_date(last, LOCAL_ZONE)
     if start is not None:
         first = time_literal(start)
         in_range &= created >= first
-        in_folders &= F.col(DAY_FOLDER) >= day_folder(first)
+        in_folders &= folder >= local_date(first, LOCAL_ZONE)
     return readings.where(in_range & in_folders if DAY_FOLDER in readings.columns else in_range)
 
 
@@ -94,8 +95,8 @@ def drop_columns(rows: DataFrame, *names: str, suffix: str | None = None) -> Dat
 
 
 def null_non_finite(rows: DataFrame, names: Iterable[str] = MEASURES) -> DataFrame:
-    """Turn NaN and infinite values of the named columns into nulls."""
-    return rows.withColumns({name: finite(name) for name in names})
+    """Turn NaN and infinite values into nulls in the named columns, where present."""
+    return rows.withColumns({name: finite(name) for name in names if name in rows.columns})
 
 
 def dated_readings(telemetry: DataFrame) -> DataFrame:

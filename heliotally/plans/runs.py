@@ -5,6 +5,7 @@ from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +64,23 @@ class _Installation:
     log: Table
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, data_dir: str) -> "_Installation":
-        log = Table(spark, f"{scratch_folder(spark)}/log", schemas.RUN_LOG)
-        log.create(load(spark, data_dir, "run_log"))
-        return cls(load(spark, data_dir, "telemetry"), copy_of_totals(spark, data_dir), log)
+    def new(cls, spark: SparkSession, data_dir: str) -> Self:
+        """An installation that has neither totals nor a log yet."""
+        folder = scratch_folder(spark)
+        log = Table(spark, f"{folder}/log", schemas.RUN_LOG)
+        return cls(load(spark, data_dir, "telemetry"), totals_table(spark, f"{folder}/totals"), log)
+
+    @classmethod
+    def with_log(cls, spark: SparkSession, data_dir: str) -> Self:
+        """An installation with a copy of the stored log."""
+        site = cls.new(spark, data_dir)
+        site.log.create(load(spark, data_dir, "run_log"))
+        return site
+
+    @classmethod
+    def copy_of(cls, spark: SparkSession, data_dir: str) -> Self:
+        """An installation with copies of the stored log and the stored totals."""
+        return replace(cls.with_log(spark, data_dir), totals=copy_of_totals(spark, data_dir))
 
     def run_at(self, clock: datetime) -> RunRecord:
         """Run the job on the readings that had arrived by ``clock``."""
@@ -108,12 +122,9 @@ def cold_start_run(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, clock: datetime = MIDNIGHT
 ) -> DataFrame:
     """The records that the first run of a new installation stores."""
-    folder = scratch_folder(spark)
-    totals = totals_table(spark, f"{folder}/totals")
-    log = Table(spark, f"{folder}/log", schemas.RUN_LOG)
-    telemetry = load(spark, data_dir, "telemetry")
-    incremental.incremental_run(telemetry, totals, log, run_date, clock).check()
-    return totals.read().select(*schemas.METRIC_RECORD.names)
+    site = _Installation.new(spark, data_dir)
+    incremental.incremental_run(site.telemetry, site.totals, site.log, run_date, clock).check()
+    return site.totals.read().select(*schemas.METRIC_RECORD.names)
 
 
 def scheduled_runs(
@@ -130,7 +141,7 @@ def run_log_record(
     spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = _INTO_NIGHT
 ) -> DataFrame:
     """The audit rows of runs by day, at night and with nothing new to read."""
-    site = _Installation.copy_of(spark, data_dir)
+    site = _Installation.with_log(spark, data_dir)
     runs = [site.run_at(clock) for clock in clocks]
     return site.log_since(runs[0])
 

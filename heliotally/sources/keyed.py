@@ -1,30 +1,29 @@
-"""Tables that are changed by key, one folder at a time."""
+"""Tables that are changed by key. A change never rewrites the table's whole history."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heliotally.sources.scratch import cached
-from heliotally.sources.tables import PartitionedTable
+from heliotally.sources.scratch import cached, materialize
+from heliotally.sources.tables import PartitionedTable, Table
 
+# Takes some stored rows, among them all with a changed key, and the changes. Gives the rows
+# that are to stand in place of those stored ones.
+Apply = Callable[[DataFrame, DataFrame], DataFrame]
 
-@dataclass(frozen=True, kw_only=True)
-class KeyedTable(PartitionedTable):
-    """A partitioned table in which equal keys always share a folder.
 
-    A change therefore reads and rewrites only the folders of its own keys, however long the
-    table's history is. Keys are never null.
-    """
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(Table, ABC):
+    """A table whose rows are addressed by the ``key`` columns, which are never null."""
 
     key: tuple[str, ...]
 
-    def update(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Rewrite the touched folders as ``apply(their rows, changes)``; count the changes."""
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace_partitions(apply(self.read_partitions(touched), changes))
-        return sum(touched.values())
+    @abstractmethod
+    def update(self, changes: DataFrame, apply: Apply) -> int:
+        """Apply the changes to the stored rows that they concern, and return their number."""
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace every stored row that has one of these keys, or insert. Returns the keys."""
@@ -36,6 +35,19 @@ class KeyedTable(PartitionedTable):
         self.update(rows, replace)
         return rows.select(*key)
 
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedFiles(KeyedTable, PartitionedTable):
+    """Files laid out so that equal keys share a folder. Only the touched folders are opened."""
+
+    def update(self, changes: DataFrame, apply: Apply) -> int:
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            stored = self.read_partitions(touched)
+            # Without changes this writes no file, but still creates a missing table.
+            self.replace_partitions(apply(stored, changes) if touched else stored)
+        return sum(touched.values())
+
     def append_missing(self, rows: DataFrame) -> int:
         """Append the rows whose key is not stored yet and count them. Stored rows never change.
 
@@ -48,3 +60,28 @@ class KeyedTable(PartitionedTable):
             if count:
                 self.append(missing)
         return count
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedConnector(KeyedTable):
+    """A database whose connector is set up, through ``options``, to replace rows by key.
+
+    Equal keys must agree in ``lookup_column``, and a batch must have few values of it. Those are
+    pushed to the database, so that only rows which might match are read.
+    """
+
+    lease_path: str
+    lookup_column: str = "report_date"
+
+    @property
+    def lease_folder(self) -> str:
+        return self.lease_path
+
+    def update(self, changes: DataFrame, apply: Apply) -> int:
+        with cached(changes):
+            touched = dict(changes.groupBy(self.lookup_column).count().collect())
+            nearby = self.read().where(F.col(self.lookup_column).isin(list(touched)))
+            stored = nearby.join(changes, list(self.key), "left_semi")
+            # A task that is run again must not read what its first attempt has written.
+            self.append(materialize(apply(stored, changes)))
+        return sum(touched.values())

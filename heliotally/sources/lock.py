@@ -19,12 +19,12 @@ class TableBusyError(RuntimeError):
 def single_writer(table: Table, lease_s: float = LEASE_S) -> Iterator[None]:
     """Hold the table's write lease for the length of a block, or raise ``TableBusyError``.
 
-    A job first leaves a claim in the table's ``_writers`` folder and then looks for others.
+    A job first leaves a claim in the table's ``lease_folder`` and then looks for others.
     Of two racing jobs at least one sees the other, so this needs no atomic create and works
     on object stores. Claims are renewed while held; that of a killed job lapses after
     ``lease_s`` seconds on the file system's clock.
     """
-    folder, name = f"{table.path}/_writers", uuid.uuid4().hex
+    folder, name = table.lease_folder, uuid.uuid4().hex
     claim = Location(table.spark, f"{folder}/{name}")
     released = threading.Event()
 

@@ -27,7 +27,7 @@ class Table:
     """Rows behind any Spark data source.
 
     ``options`` go to its reader and its writer. A connector that is addressed by options alone,
-    such as a database's, has an empty ``path`` and supports :meth:`read` and :meth:`append`.
+    such as a database's, has an empty ``path``.
     """
 
     spark: SparkSession
@@ -39,13 +39,19 @@ class Table:
     def __post_init__(self) -> None:
         configure(self.spark)
 
+    @property
+    def lease_folder(self) -> str:
+        """Where jobs leave their claims to be the table's only writer."""
+        return f"{self.path}/_writers"
+
     def read(self) -> DataFrame:
         """All rows. A missing table is an error."""
         return self._reader().load(self.path or None)
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table has not been written yet."""
-        return self.read() if Location(self.spark, self.path).exists() else self.empty()
+        is_missing = self.path and not Location(self.spark, self.path).exists()
+        return self.empty() if is_missing else self.read()
 
     def read_stream(self) -> DataFrame:
         """The rows of files as they appear in the table's folder or beneath it."""

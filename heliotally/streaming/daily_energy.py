@@ -100,7 +100,9 @@ class DailyEnergyStream(StreamJob):
             with cached(carried.union(on_time.select(*carried.columns))) as readings:
                 sums = self._sums(readings, before.horizon, horizon)
                 records = tag_records(sums, run.clock, self.rules.key_suffix)
-                run.keys_written = add_once(self.table, records, delivery, finish=_with_totals)
+                run.keys_written = add_once(
+                    self.table, records, delivery - 1, delivery, finish=_with_totals
+                )
                 self._carry.hand_on(delivery, _still_needed(readings, horizon))
         run.check()
 

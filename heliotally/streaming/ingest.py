@@ -14,7 +14,7 @@ from heliotally.jobs.totals import add_once, additive_schema, totals_table
 from heliotally.operators.documents import LOADED, classify_messages
 from heliotally.operators.records import total_sums, totals_by_key
 from heliotally.sources import schemas
-from heliotally.sources.keyed import KeyedTable
+from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_KEY_DAY, by_local_day
 from heliotally.sources.scratch import cached
 from heliotally.sources.tables import PartitionedTable
@@ -54,10 +54,10 @@ class IngestDocumentsStream(StreamJob):
             F.count("*").alias("messages"), F.min("message_id").alias("first_message_id")
         )
 
-    def _by_arrival(self, name: str, schema: StructType) -> KeyedTable:
+    def _by_arrival(self, name: str, schema: StructType) -> KeyedFiles:
         layout = by_local_day("received_at", "received_day")
         path = f"{self.folder}/{name}"
-        return KeyedTable(self.spark, path, schema, layout=layout, key=("message_id",))
+        return KeyedFiles(self.spark, path, schema, layout=layout, key=("message_id",))
 
 
 class MergeBatchesStream(StreamJob):
@@ -84,7 +84,8 @@ class MergeBatchesStream(StreamJob):
                 F.count("*").alias("batches_added"),
                 F.max("batch_id").alias("last_batch_id"),
             )
-            add_once(self.table, increments, delivery, {"last_batch_id": F.max("last_batch_id")})
+            highest = {"last_batch_id": F.max("last_batch_id")}
+            add_once(self.table, increments, delivery - 1, delivery, special=highest)
             self._ledger.append(fresh.withColumn("delivery", F.lit(delivery)))
 
     def result(self) -> DataFrame:

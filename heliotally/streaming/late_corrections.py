@@ -12,7 +12,7 @@ from heliotally.operators.sequence import find_cuts
 from heliotally.settings import FIVE_MINUTE_RULES, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
-from heliotally.sources.keyed import KeyedTable
+from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_REPORT_DATE
 from heliotally.sources.schemas import DEVICE_DAY
 from heliotally.sources.scratch import cached
@@ -37,7 +37,7 @@ class LateCorrectionsStream(StreamJob):
         if night_s <= rules.fixed_interval() * rules.gap_tolerance:
             raise ValueError("the night must be longer than a tolerated gap")
         self.rules = rules
-        self.table = KeyedTable(
+        self.table = KeyedFiles(
             spark, f"{folder}/totals", _TOTALS, layout=BY_REPORT_DATE, key=DEVICE_DAY
         )
         self._readings = PartitionedTable(

@@ -10,7 +10,7 @@ from heliotally.operators.registry import with_device_labels
 from heliotally.operators.sequence import ORDER
 from heliotally.settings import RUN_PERIOD_S
 from heliotally.sources import schemas
-from heliotally.sources.keyed import KeyedTable
+from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import by_device, by_local_day
 from heliotally.streaming.job import StreamJob
 
@@ -45,7 +45,7 @@ class LatestStateStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         path = f"{folder}/latest"
-        self.table = KeyedTable(spark, path, _LATEST, layout=by_device(), key=("topic",))
+        self.table = KeyedFiles(spark, path, _LATEST, layout=by_device(), key=("topic",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         position = F.struct(*ORDER)
@@ -87,7 +87,7 @@ class DistrictPowerStream(StreamJob):
         self.devices = devices
         self.slide_s = slide_s
         self.period_s = slide_s * slides_per_period
-        self.table = KeyedTable(
+        self.table = KeyedFiles(
             spark,
             f"{folder}/periods",
             additive_schema(_PERIODS, _PERIOD_SUMS),
@@ -115,7 +115,7 @@ class DistrictPowerStream(StreamJob):
             .groupBy(*self.table.key)
             .agg(*(F.sum(name).alias(name) for name in _PERIOD_SUMS), highest.alias("max_pac_w"))
         )
-        add_once(self.table, periods, delivery, {"max_pac_w": highest})
+        add_once(self.table, periods, delivery - 1, delivery, special={"max_pac_w": highest})
 
     def result(self) -> DataFrame:
         mean = (F.col("sum_pac_w") / F.col("readings")).alias("mean_pac_w")

@@ -12,7 +12,7 @@ from heliotally.operators.timestamps import only_row
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
-from heliotally.sources.keyed import KeyedTable
+from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_READING_DAY, by_local_day
 from heliotally.sources.scratch import cached
 from heliotally.streaming.job import StreamJob
@@ -45,7 +45,7 @@ class CounterAlertsStream(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         key = ("reading_id", "counter_name")
-        self.table = KeyedTable(spark, f"{folder}/alerts", _ALERTS, layout=BY_READING_DAY, key=key)
+        self.table = KeyedFiles(spark, f"{folder}/alerts", _ALERTS, layout=BY_READING_DAY, key=key)
         self._context = Carry(spark, f"{folder}/context", schemas.REPORT_READINGS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ class OnlineSessionsStream(StreamJob):
         super().__init__(spark, folder)
         self.max_silence_s = max_silence_s
         layout, key = by_local_day("online_until", "end_day"), ("topic", "online_until")
-        self.table = KeyedTable(spark, f"{folder}/closed", _SESSIONS, layout=layout, key=key)
+        self.table = KeyedFiles(spark, f"{folder}/closed", _SESSIONS, layout=layout, key=key)
         self._open = Carry(spark, f"{folder}/open", _SESSIONS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

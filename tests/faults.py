@@ -1,4 +1,4 @@
-"""Stop a job at a chosen point, as the loss of its process would."""
+"""Stop a job at its most awkward point, as the loss of its process would."""
 
 from contextlib import AbstractContextManager
 from unittest.mock import patch
@@ -8,6 +8,6 @@ class Killed(BaseException):
     """Passes through every handler of ordinary errors."""
 
 
-def killed_on(owner: type, method: str) -> AbstractContextManager:
-    """Within the block, calling this method kills the job."""
-    return patch.object(owner, method, side_effect=Killed)
+def killed_before_logging() -> AbstractContextManager:
+    """Within the block, a run dies after writing its totals and before logging that it has."""
+    return patch("heliotally.jobs.run_log.run_log_record", side_effect=Killed)

@@ -5,20 +5,15 @@ from datetime import datetime
 
 import pytest
 
-from heliotally.jobs.incremental import backfill, incremental_run
+from heliotally.jobs.incremental import backfill
 from heliotally.jobs.seamless import SeamlessJob
-from heliotally.jobs.totals import totals_table
-from heliotally.operators.filters import filter_received_by
 from heliotally.plans import runs, runs_sql
-from heliotally.sources import schemas
 from heliotally.sources.lock import TableBusyError, single_writer
-from heliotally.sources.tables import Table
 from tests.builders import (
     DAY,
     MORNING,
     MORNING_TOTALS,
     A,
-    B,
     reading,
     rows_of,
     telemetry,
@@ -26,26 +21,8 @@ from tests.builders import (
     utc,
 )
 from tests.compare import run_sql
-from tests.faults import Killed, killed_on
-
-# The cut at 04:36 hides a dip of the first device, so its recovery is counted.
-TWO_BATCH_TOTALS = {A: (0.35, 1.8, 0.2, 0.2, 1.6, 1.8), B: (0.125, 5.7, 0.3, 0.1, 5.6, 5.9)}
-
-
-class Site:
-    """An installation with no totals and no log yet."""
-
-    def __init__(self, spark, folder):
-        self.telemetry = telemetry(spark, MORNING)
-        self.totals = totals_table(spark, f"{folder}/totals")
-        self.log = Table(spark, f"{folder}/log", schemas.RUN_LOG)
-
-    def run(self, clock):
-        arrived = filter_received_by(self.telemetry, utc(clock))
-        return incremental_run(arrived, self.totals, self.log, DAY, utc(clock))
-
-    def logged(self, *names):
-        return [tuple(row[name] for name in names) for row in rows_of(self.log.read(), "log_id")]
+from tests.faults import Killed, killed_before_logging
+from tests.site import TWO_BATCH_TOTALS, Site
 
 
 @pytest.fixture
@@ -63,7 +40,7 @@ def test_the_first_run_creates_the_totals_and_the_log(site):
 
 def test_a_run_that_died_before_logging_is_superseded_by_a_later_one(site):
     site.run("04:36")
-    with pytest.raises(Killed), killed_on(Table, "append"):
+    with pytest.raises(Killed), killed_before_logging():
         site.run("04:45")
     site.run("18:00")
     assert totals_by_topic(site.totals.read()) == TWO_BATCH_TOTALS
@@ -113,7 +90,7 @@ def test_seamless_runs_equal_one_pass_through_a_crash_and_a_repeat(spark, tmp_pa
     job = SeamlessJob(spark, str(tmp_path))
     readings, clock = telemetry(spark, MORNING), utc("18:00")
     job.run(readings, utc("04:40:01"), clock)
-    with pytest.raises(Killed), killed_on(Table, "append"):
+    with pytest.raises(Killed), killed_before_logging():
         job.run(readings, utc("04:46"), clock)
     job.run(readings, utc("18:00"), clock)
     assert job.run(readings, utc("04:40:01"), clock) is None

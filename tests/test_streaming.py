@@ -16,7 +16,7 @@ from heliotally.streaming.live_views import DistrictPowerStream, LatestStateStre
 from heliotally.streaming.monitoring import CounterAlertsStream, OnlineSessionsStream
 from tests.builders import MORNING, MORNING_TOTALS, A, B, reading, telemetry, totals_by_topic, utc
 from tests.compare import assert_same_rows, run_sql
-from tests.faults import Killed, killed_on
+from tests.faults import Killed, killed_before_logging
 
 # Each job with its input table, the rows of its first delivery, and its final result.
 JOBS = {
@@ -67,7 +67,7 @@ def test_totals_survive_a_crash_between_writing_and_logging(spark, tmp_path):
     early = [row for row in MORNING if row["received_at"] <= utc("04:36")]
     late = [row for row in MORNING if row not in early]
     deliver(job, 0, early)
-    with pytest.raises(Killed), killed_on(Table, "append"):
+    with pytest.raises(Killed), killed_before_logging():
         deliver(job, 1, late)
     deliver(job, 1, late)
     assert totals_by_topic(job.result()) == MORNING_TOTALS

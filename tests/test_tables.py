@@ -80,12 +80,13 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, totals):
     assert data_files(totals.path) == before
 
 
-def test_a_repeated_step_replaces_its_first_attempt(spark, totals):
-    add_once(totals, changes(spark, **{A: 10.0}), step=1)
-    add_once(totals, changes(spark, **{A: 11.0, B: 20.0}), step=1)
+def test_retries_replace_an_unfinished_attempt_whether_they_cover_more_or_less(spark, totals):
+    add_once(totals, changes(spark, **{A: 10.0}), since=0, until=5)
+    add_once(totals, changes(spark, **{A: 11.0, B: 20.0}), since=0, until=9)
+    assert outputs(totals) == [(A, 12.5), (B, 22.0), (C, 3.0)]
+    add_once(totals, changes(spark, **{A: 10.0}), since=0, until=5)
+    add_once(totals, changes(spark, **{A: 1.0, B: 20.0}), since=5, until=9)
     assert outputs(totals) == [(A, 12.5), (B, 22.0), (C, 3.0)]
-    add_once(totals, changes(spark, **{A: 11.0}), step=2)
-    assert outputs(totals) == [(A, 23.5), (B, 22.0), (C, 3.0)]
 
 
 def test_an_undivided_table_is_not_mistaken_for_an_empty_one(spark, tmp_path):
