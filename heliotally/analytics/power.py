@@ -13,7 +13,7 @@ from heliotally.operators.filters import (
 )
 from heliotally.operators.quality import first_per_key
 from heliotally.operators.registry import with_device_labels
-from heliotally.operators.sequence import ORDER, find_cuts, previous, with_previous
+from heliotally.operators.sequence import ORDER, find_cuts_between_instants, previous, with_previous
 from heliotally.settings import DEFAULT_RULES, LOCAL_ZONE, Rules
 
 
@@ -39,7 +39,7 @@ def resample_power(telemetry: DataFrame, every_s: int = 300, max_gap_s: float =
     """
     readings = filter_present(dated_readings(telemetry), "pac").select("topic", *ORDER, "pac")
     instants = first_per_key(readings, ["topic", "created_at"], -F.col("reading_id"))
-    cuts = find_cuts(instants, depth=1, raw=readings)
+    cuts = find_cuts_between_instants(readings, depth=1)
     pairs = with_previous(instants, ["created_at", "pac"], cuts=cuts)
 
     since, step = previous("created_at"), F.lit(every_s * MICROS).cast("long")

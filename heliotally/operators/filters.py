@@ -79,7 +79,7 @@ def filter_solar_hours(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 def drop_singleton_batch(batch: DataFrame, size: int | None = None) -> DataFrame:
     """Empty a batch of exactly one reading: that is only the checkpoint's own, read again."""
-    count = batch.count() if size is None else size
+    count = len(batch.take(2)) if size is None else size
     return batch if count > 1 else batch.limit(0)
 
 

@@ -40,7 +40,7 @@ def usual_gap() -> Column:
 
 def tail_readings(readings: DataFrame, count: int, keys: Sequence[str] = ()) -> DataFrame:
     """Per batch, the last ``count`` readings by topic and then time: those of the last devices."""
-    backwards = [F.desc(name) for name in ("topic", *ORDER)]
+    backwards = [F.desc(name) for name in ("topic", *ORDER) if name in readings.columns]
     if not keys:
         return readings.orderBy(*backwards).limit(count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*backwards))
@@ -50,11 +50,13 @@ def tail_readings(readings: DataFrame, count: int, keys: Sequence[str] = ()) ->
 def tail_median_interval(readings: DataFrame, count: int, keys: Sequence[str] = ()) -> DataFrame:
     """Per batch, ``tail_median_s``: the median gap of its last ``count`` readings.
 
-    One more reading than that settles all of their gaps, so the batch is never shuffled.
+    One more reading than that settles all of their gaps, so the batch is never shuffled. Nor
+    are its ids read: however readings at one instant are numbered, they give the same gaps.
     """
-    tail = tail_readings(readings.select(*keys, "topic", *ORDER), count + 1, keys)
-    earlier = F.lag("created_at").over(Window.partitionBy(*keys, "topic").orderBy(*ORDER))
-    gaps = tail.withColumn("gap_s", or_zero(seconds_between(earlier, "created_at")))
+    tail = tail_readings(readings.select(*keys, "topic", "created_at"), count + 1, keys)
+    device = Window.partitionBy(*keys, "topic").orderBy("created_at")
+    gap = or_zero(seconds_between(F.lag("created_at").over(device), "created_at"))
+    gaps = tail.withColumns({"gap_s": gap, "reading_id": F.row_number().over(device)})
     median = F.median("gap_s").alias("tail_median_s")
     return tail_readings(gaps, count, keys).groupBy(*keys).agg(median)
 

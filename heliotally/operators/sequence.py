@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heliotally.functions.numbers import or_zero
+from heliotally.sources.scratch import cached
 
 ORDER = ("created_at", "reading_id")
 SEGMENT = "segment"
 
-# Session setting: a device with no more readings than this is never split.
+# Session setting: segments are not made smaller than about this many readings.
 MIN_SEGMENT_ROWS = "spark.heliotally.minSegmentRows"
-_DEFAULT_MIN_SEGMENT_ROWS = 50_000
+_DEFAULT_MIN_SEGMENT_ROWS = 32_000
 
 _SEGMENTS_PER_PARTITION = 4
 _MAX_CUTS = 16_384
@@ -50,47 +51,55 @@ def _position() -> Column:
     return F.struct("topic", F.unix_micros("created_at").alias("micros"), "reading_id")
 
 
-def _flooding_devices(readings: DataFrame) -> tuple[list[str], int]:
-    """The topics to split, and the segment size that keeps them below a shuffle partition's.
+def _flooding_devices(probes: DataFrame, spacing: int) -> tuple[list[str], float]:
+    """The topics that fill at least two segments, and the share of their probes to place cuts by.
 
-    A device beyond the ``budget`` largest holds no more than their mean, so it needs no cut.
+    Segments grow beyond their least size once there would be more than a few per shuffle
+    partition. A device beyond the ``budget`` largest holds no more than their mean, which is one
+    segment, so it needs no cut.
     """
-    conf = readings.sparkSession.conf
-    min_rows = int(conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     budget = min(partitions * _SEGMENTS_PER_PARTITION, _MAX_CUTS)
-
-    large = readings.groupBy("topic").count().where(F.col("count") > min_rows)
+    large = probes.groupBy("topic").count().where(F.col("count") >= 2 * spacing)
     sizes = dict(large.orderBy(F.desc("count")).limit(budget).collect())
-    segment_rows = max(min_rows, sum(sizes.values()) // budget)
-    return [topic for topic, size in sizes.items() if size > segment_rows], segment_rows
+    per_segment = max(spacing, sum(sizes.values()) / budget)
+    flooding = [topic for topic, size in sizes.items() if size >= 2 * per_segment]
+    return flooding, spacing / per_segment
 
 
-def find_cuts(readings: DataFrame, depth: int, raw: DataFrame | None = None) -> list[Cut]:
+def find_cuts(readings: DataFrame, depth: int) -> list[Cut]:
     """Choose cuts whose lead-ins hold at least ``depth`` readings.
 
-    They are placed by evenly spaced probes, so their number depends on the shuffle partitions
-    and not on the data. If ``readings`` is costly to compute, the flooding devices can be
-    picked from the ``raw`` rows that it is made of.
+    One narrow scan picks random readings as probes, and a cut falls on every so many probes of
+    a flooding device. The number of cuts is bounded by the shuffle partitions, not by the data.
     """
-    flooding, segment_rows = _flooding_devices(readings if raw is None else raw)
-    if not flooding:
-        return []
-    spacing = max(min(_PROBES_PER_SEGMENT, segment_rows), depth + 1)
-    device = Window.partitionBy("topic").orderBy("start")
-    chosen = (
-        readings.where(F.col("topic").isin(flooding))
-        .select("topic", _position().alias("start"))
-        .sample(min(spacing / segment_rows, 1.0), seed=0)
-        .repartition("topic")
-        .distinct()
-        .withColumns(
-            {"lead_in": F.lag("start", depth).over(device), "probe": F.row_number().over(device)}
+    conf = readings.sparkSession.conf
+    min_rows = int(conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
+    spacing = max(min(_PROBES_PER_SEGMENT, min_rows), depth + 1)
+    positions = readings.select("topic", *ORDER)
+    with cached(positions.sample(fraction=min(spacing / min_rows, 1.0), seed=0)) as probes:
+        flooding, share = _flooding_devices(probes, spacing)
+        if not flooding:
+            return []
+        device = Window.partitionBy("topic").orderBy("start")
+        chosen = (
+            probes.where(F.col("topic").isin(flooding))
+            .sample(fraction=share, seed=1)
+            .repartition("topic")
+            .distinct()
+            .withColumn("start", _position())
+            .withColumn("lead_in", F.lag("start", depth).over(device))
+            .withColumn("probe", F.row_number().over(device))
+            .where(F.col("probe") % spacing == 0)
+            .collect()
         )
-        .where(F.col("probe") % spacing == 0)
-    )
-    in_order = sorted(chosen.collect(), key=lambda row: (row.topic, row.probe))
-    return [Cut(Position(*row.lead_in), Position(*row.start)) for row in in_order]
+    chosen.sort(key=lambda row: (row.topic, row.probe))
+    return [Cut(Position(*row.lead_in), Position(*row.start)) for row in chosen]
+
+
+def find_cuts_between_instants(readings: DataFrame, depth: int) -> list[Cut]:
+    """Cuts that still hold once ``readings`` has been reduced to one per device and instant."""
+    return find_cuts(readings.withColumn("reading_id", F.lit(None).cast("long")), depth)
 
 
 def _with_rank(readings: DataFrame, name: str, bounds: Sequence[Position]) -> DataFrame:

@@ -41,7 +41,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of a block. Lost partitions are recomputed."""
+    """Cache the rows for a block, unless they already are. Lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

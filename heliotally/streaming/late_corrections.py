@@ -8,7 +8,7 @@ from heliotally.operators.counters import HISTORY, with_history
 from heliotally.operators.filters import report_readings
 from heliotally.operators.quality import first_per_key
 from heliotally.operators.report import add_energies, after_context, daily_totals
-from heliotally.operators.sequence import find_cuts
+from heliotally.operators.sequence import find_cuts_between_instants
 from heliotally.settings import FIVE_MINUTE_RULES, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
@@ -69,7 +69,7 @@ class LateCorrectionsStream(StreamJob):
         days = self._readings.read_partitions(self._readings.partitions_of(affected))
         readings = days.join(affected, list(DEVICE_DAY), "left_semi")
         unique = first_per_key(readings, ["topic", "created_at"], "reading_id")
-        cuts = find_cuts(unique, HISTORY, raw=days)
+        cuts = find_cuts_between_instants(readings, HISTORY)
         history = with_history(after_context(first_seen, unique), cuts=cuts)
         energies = add_energies(history, self.rules.fixed_interval(), self.rules)
         return daily_totals(energies.where(~F.col("counted")), F.count("*").alias("readings"))

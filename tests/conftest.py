@@ -20,7 +20,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
-    session = build_session("local[*]", conf)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -40,6 +41,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["awkward", "sf0.01"])
+def data_dir(request: pytest.FixtureRequest, awkward_dir: str, data_root: Path) -> str:
+    """The awkward tables, and then the sample ones."""
+    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+
+
 @pytest.fixture
 def tiny_segments(spark: SparkSession) -> Iterator[None]:
     """Split the series of every device with more than a few readings."""

@@ -11,11 +11,6 @@ from heliotally.settings import METRICS_TYPE
 from tests.compare import run_sql
 
 
-@pytest.fixture(params=["awkward", "sf0.1"])
-def data_dir(request, awkward_dir, data_root):
-    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
-
-
 def sorted_values(data_dir, group, value, rows):
     statement = f"SELECT {group}, list_sort(list({value})) FROM {rows} GROUP BY 1"
     return dict(zip(*run_sql(statement, data_dir).to_pydict().values(), strict=True))

@@ -53,18 +53,20 @@ def test_factors_are_found_when_single_days_link_the_devices():
     assert balanced_products(devices, days, truth, 1e-7) == pytest.approx(truth, rel=1e-5)
 
 
-def test_expected_output_keeps_both_sets_of_sums_however_it_is_fitted(spark, sample_dir):
-    stored, devices = load(spark, sample_dir, "daily_metrics"), load(spark, sample_dir, "devices")
+def test_expected_output_keeps_both_sets_of_sums_however_it_is_fitted(spark, data_dir):
+    stored, devices = load(spark, data_dir, "daily_metrics"), load(spark, data_dir, "devices")
     in_tasks = expected_daily_output(stored, devices).toArrow()
     cells = f"""
         SELECT topic, report_date, district, op_kwh FROM {STORED_DAYS} JOIN devices USING (topic)
         WHERE op_kwh > 0 AND district IS NOT NULL
     """
-    assert_same_rows(in_tasks.drop(["expected_kwh"]), run_sql(cells, sample_dir))
+    assert_same_rows(in_tasks.drop(["expected_kwh"]), run_sql(cells, data_dir))
     for keys in (["topic"], ["district", "report_date"]):
         sums = in_tasks.to_pandas().groupby(keys)[["op_kwh", "expected_kwh"]].sum()
         np.testing.assert_allclose(sums.expected_kwh, sums.op_kwh, rtol=1e-6)
-    assert_same_rows(expected_daily_output(stored, devices, max_task_rows=600), in_tasks, 1e-4)
+    below_largest = in_tasks.to_pandas().district.value_counts().tolist()[0] - 1
+    across_cluster = expected_daily_output(stored, devices, max_task_rows=below_largest)
+    assert_same_rows(across_cluster, in_tasks, 1e-4)
 
 
 def test_the_forecast_beats_repeating_the_latest_day(spark, sample_dir):
@@ -128,15 +130,15 @@ def test_an_unseen_device_borrows_the_line_of_its_model_or_of_the_fleet(spark):
     assert by_topic == pytest.approx({A: 1120, B: 1120, C: 1070})
 
 
-def test_every_site_is_nearest_to_the_mean_of_its_own_cluster(spark, sample_dir):
-    sites = sorted(models.load_profile_clusters(spark, sample_dir).collect())
+def test_every_site_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
+    sites = sorted(models.load_profile_clusters(spark, data_dir).collect())
     means = f"""
         SELECT topic, list(load ORDER BY block) AS loads FROM (
             SELECT topic, local_hour // 3 AS block, avg(greatest(pac + ct_power, 0)) AS load
             FROM {DATED} WHERE pac + ct_power IS NOT NULL GROUP BY ALL
         ) GROUP BY topic HAVING count(*) = 8 AND sum(load) > 0 ORDER BY topic
     """
-    loads = np.array(run_sql(means, sample_dir)["loads"].to_pylist())
+    loads = np.array(run_sql(means, data_dir)["loads"].to_pylist())
     profiles = np.array([site.profile for site in sites])
     np.testing.assert_allclose(profiles, loads / loads.sum(axis=1, keepdims=True))
 

@@ -4,10 +4,12 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from heliotally.jobs.incremental import backfill
 from heliotally.jobs.seamless import SeamlessJob
 from heliotally.plans import runs, runs_sql
+from heliotally.sources import schemas
 from heliotally.sources.lock import TableBusyError, single_writer
 from tests.builders import (
     DAY,
@@ -73,6 +75,19 @@ def test_a_run_with_nothing_to_report_is_still_logged(spark, site, times, endtim
     assert site.logged("status", "shape", "endtime") == [("success", "(0, 12)", endtime)]
 
 
+def test_tasks_that_fail_once_change_nothing(site, tmp_path):
+    def fails_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise OSError("executor lost")
+
+    site.telemetry = site.telemetry.repartition(2).mapInArrow(fails_at_first, schemas.TELEMETRY)
+    site.run("18:00").check()
+    assert (tmp_path / "failed").exists()
+    assert totals_by_topic(site.totals.read()) == MORNING_TOTALS
+
+
 def test_a_second_run_cannot_start_while_one_is_writing(site):
     with single_writer(site.totals), pytest.raises(TableBusyError):
         site.run("18:00")
@@ -108,8 +123,7 @@ def expected_batches(data_dir, *clocks):
     return {row.pop("run_no"): row for row in run_sql(statement, data_dir).to_pylist()}
 
 
-def test_audit_rows_of_runs_into_the_night(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
+def test_audit_rows_of_runs_into_the_night(spark, data_dir):
     clocks = [f"2024-03-02 {time}" for time in ("06:00", "14:00", "15:00", "15:00")]
     batches = expected_batches(data_dir, *clocks)
     rows = rows_of(runs.run_log_record(spark, data_dir), "run_no")
@@ -122,8 +136,7 @@ def test_audit_rows_of_runs_into_the_night(spark, data_root):
         assert row["run_time"] > 0
 
 
-def test_a_failed_write_is_logged_and_made_good_by_the_next_run(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
+def test_a_failed_write_is_logged_and_made_good_by_the_next_run(spark, data_dir):
     failed, repaired = rows_of(runs.run_after_failed_upsert(spark, data_dir), "run_no")
     assert (failed["status"], repaired["status"]) == ("failure", "success")
     assert failed["error_text"] and repaired["error_text"] is None
