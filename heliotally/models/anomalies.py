@@ -1,9 +1,11 @@
 """Rank device-days by how far their power curve is from a normal one.
 
-A curve is the mean output in each solar hour, as a share of the system's size. The normal curve
-is learnt from the neighbours on the same day, so a cloudy day is not unusual. How much healthy
-devices scatter around it is learnt for each hour. Both use medians, which the faulty devices
-themselves cannot sway.
+A curve is the mean output in each solar hour, as a share of the system's size. What is normal is
+learnt in three steps, each with medians, which the faulty days themselves cannot sway:
+
+1. The neighbours' curve on the same day gives the weather, so a cloudy day is not unusual.
+2. The device's other days give its habit at each hour, so neither is a roof that faces east.
+3. The whole fleet gives the scatter that healthy devices show at each hour.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +24,14 @@ from heliotally.sources.scratch import materialize
 _PEER_GROUPS = (("district", "report_date", "hour"), ("report_date", "hour"), ("hour",))
 _MIN_PEERS = 5
 
+# A habit needs this many days, and beyond these limits it is a lasting fault instead.
+_MIN_HABIT_DAYS = 3
+_HABIT_LIMITS = (0.6, 1.6)
+
 _MAD_TO_SIGMA = 1.4826
 _MIN_SCATTER = 0.02
+_ODD_DISTANCE = 4
+_DEAD_RATIO = 0.05
 _RANK_BLOCKS_PER_E_FOLD = 1000
 
 
@@ -35,51 +43,93 @@ def _curves(telemetry: DataFrame, devices: DataFrame, rules: Rules) -> DataFrame
     """Hourly output as a ``share`` of the rated power, or of the best hour if that is unknown."""
     readings = filter_present(report_readings(telemetry, rules), "pac")
     hours = readings.groupBy(*DEVICE_DAY, local_hour("created_at", rules.zone).alias("hour"))
-    rated_w = finite("capacity_kw") * 1000
+    rated_w = F.when(finite("capacity_kw") > 0, F.col("capacity_kw") * 1000).alias("rated_w")
     best_w = F.max("pac").over(Window.partitionBy("topic"))
-    size_w = F.when(rated_w > 0, rated_w).otherwise(F.greatest(best_w, F.lit(1.0)))
     return (
         hours.agg(F.avg("pac").alias("pac"))
-        .join(devices, "topic", "left")
-        .select(*DEVICE_DAY, "hour", "district", (F.col("pac") / size_w).alias("share"))
+        .join(devices.select("topic", "district", rated_w), "topic", "left")
+        .withColumn("share", or_zero(ratio(F.col("pac"), F.coalesce("rated_w", best_w))))
         .fillna(UNKNOWN, ["district"])
     )
 
 
-def _residuals(curves: DataFrame) -> DataFrame:
-    """Each hour's difference from the closest group of peers that is large enough."""
-    compared = curves.withColumn("normal", F.lit(None).cast("double"))
+def _with_weather(curves: DataFrame) -> DataFrame:
+    """Add ``weather``: the median share of the closest group of peers that is large enough."""
+    compared = curves.withColumn("weather", F.lit(None).cast("double"))
     for keys in _PEER_GROUPS:
         typical = F.when(F.count("*") >= _MIN_PEERS, _median("share")).alias("typical")
         compared = compared.join(curves.groupBy(*keys).agg(typical), list(keys))
-        compared = compared.withColumn("normal", F.coalesce("normal", "typical")).drop("typical")
-    return compared.withColumn("residual", or_zero(F.col("share") - F.col("normal")))
+        compared = compared.withColumn("weather", F.coalesce("weather", "typical")).drop("typical")
+    return compared
 
 
-def unusual_device_days(
-    telemetry: DataFrame, devices: DataFrame, rules: Rules = ALL_FAMILIES
-) -> DataFrame:
-    """Every device-day with daytime output readings, with ``place`` 1 as the most unusual.
+def _with_normal(curves: DataFrame) -> DataFrame:
+    """Add the ``normal`` share for this device in this weather, and the ``residual`` from it.
 
-    ``score`` is the root mean square over the solar hours of the distance from normal, in units
-    of the usual scatter; an hour without readings counts as normal. ``worst_hour`` tells where to
-    look, and ``output_ratio`` compares the day's output with the normal one.
+    A device of unknown size first gets the one that fits the weather best. Its best hour may
+    be no more than a stray reading at dusk.
     """
-    residuals = materialize(_residuals(materialize(_curves(telemetry, devices, rules))))
+    share, weather = F.col("share"), F.col("weather")
+    device, same_hour = Window.partitionBy("topic"), Window.partitionBy("topic", "hour")
+    fitted = F.col("pac") * ratio(F.sum(weather).over(device), F.sum("pac").over(device))
+    resized = F.when(F.isnull("rated_w"), or_zero(fitted)).otherwise(share)
+
+    relative = F.when(share > 0, ratio(share, weather))
+    known = F.count(relative).over(same_hour) >= _MIN_HABIT_DAYS
+    habit = F.when(known, _median(relative).over(same_hour)).otherwise(1.0)
+    lowest, highest = map(F.lit, _HABIT_LIMITS)
+    return (
+        curves.withColumn("share", resized)
+        .withColumn("normal", weather * F.least(F.greatest(habit, lowest), highest))
+        .withColumn("residual", or_zero(share - F.col("normal")))
+    )
+
+
+def _symptom() -> Column:
+    output_ratio, odd_hours = F.col("output_ratio"), F.col("odd_hours")
+    return (
+        F.when(odd_hours == 0, "none")
+        .when(output_ratio < _DEAD_RATIO, "no_output")
+        .when(odd_hours * 2 < F.col("hours_seen"), "odd_hours")
+        .when(output_ratio < 1, "low_all_day")
+        .otherwise("high_all_day")
+    )
+
+
+def _scores(residuals: DataFrame, solar_hours: int) -> DataFrame:
     sigma = F.greatest(_median(F.abs("residual")) * _MAD_TO_SIGMA, F.lit(_MIN_SCATTER))
     # One row per hour of the day, whatever the size of the fleet.
     scatter = F.broadcast(residuals.groupBy("hour").agg(sigma.alias("sigma")))
-
     distance = F.abs("residual") / F.col("sigma")
-    score = F.sqrt(F.sum(distance**2) / (rules.end_hour - rules.first_hour))
-    days = residuals.join(scatter, "hour").groupBy(*DEVICE_DAY, "district")
-    scored = days.agg(
-        F.round(score, 6).alias("score"),
-        F.count("*").alias("hours_seen"),
-        F.max_by("hour", F.struct(distance, "hour")).alias("worst_hour"),
-        F.round(ratio(F.sum("share"), F.sum("normal")), 6).alias("output_ratio"),
+    return (
+        residuals.join(scatter, "hour")
+        .groupBy(*DEVICE_DAY, "district")
+        .agg(
+            F.round(F.sum(distance) / solar_hours, 6).alias("score"),
+            F.count("*").alias("hours_seen"),
+            F.count_if(distance > _ODD_DISTANCE).alias("odd_hours"),
+            F.max_by("hour", F.struct(distance, "hour")).alias("worst_hour"),
+            F.round(ratio(F.sum("share"), F.sum("normal")), 6).alias("output_ratio"),
+        )
+        .withColumn("symptom", _symptom())
     )
-    ordered = materialize(scored).withColumn("order", F.struct(-F.col("score"), *DEVICE_DAY))
+
+
+def unusual_device_days(
+    telemetry: DataFrame, devices: DataFrame, rules: Rules = ALL_FAMILIES
+) -> DataFrame:
+    """Every device-day with daytime output readings, with ``place`` 1 as the most unusual.
+
+    ``score`` is the mean distance from normal over the solar hours, in units of the usual scatter.
+    An hour without readings counts as normal, so a stray reading cannot lead the list.
+    ``odd_hours`` counts those that are far off, ``worst_hour`` tells where to look, and
+    ``output_ratio`` compares the day's output with the normal one. ``symptom`` sums these up as
+    ``none``, ``odd_hours``, ``low_all_day``, ``high_all_day`` or ``no_output``.
+    """
+    curves = materialize(_curves(telemetry, devices, rules))
+    residuals = materialize(_with_normal(_with_weather(curves)))
+    scored = materialize(_scores(residuals, rules.end_hour - rules.first_hour))
+    ordered = scored.withColumn("order", F.struct(-F.col("score"), *DEVICE_DAY))
     block = -F.floor(F.log1p("score") * _RANK_BLOCKS_PER_E_FOLD)
     ranked = accumulate(ordered, "order", block, ahead=(F.sum, F.lit(1).cast("long")))
     return ranked.select((or_zero("ahead") + 1).alias("place"), *scored.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ACCURACY = 10_000
-_MARGIN = 3 / _ACCURACY
+_MARGIN = 5 / _ACCURACY
 
 
 def exact_median(

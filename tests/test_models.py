@@ -163,26 +163,30 @@ def test_rare_shapes_get_clusters_of_their_own_and_size_does_not_matter(spark):
     assert {site.cluster_id for site in sites[39:]} == {0, 1, 2, 3}
 
 
-def test_faulty_days_rank_first_and_a_cloudy_day_does_not(spark):
+def test_faults_rank_above_clouds_a_roof_facing_east_and_a_stray_reading(spark):
     rng = random.Random(3)
     faults = {("d03", 0): range(24), ("d07", 1): range(11, 14), ("d11", 2): range(14, 24)}
     capacities = {f"d{n:02}": rng.choice([2.0, 3.3, 10.0]) for n in range(20)}
-    rows = []
+    rows = [reading("damaged topic", morning(7 * 3600), pac=30)]
     for topic, capacity in capacities.items():
         for day, sunshine in enumerate([0.8, 0.8, 0.7, 0.1]):
             for hour in range(6, 18):
                 share = sunshine * math.sin(math.pi * (hour - 5.5) / 12) * rng.uniform(0.95, 1.05)
                 share *= hour not in faults.get((topic, day), ())
+                if topic == "d15":
+                    share *= 1.3 if hour < 12 else 0.7
                 taken = morning(3600 * (24 * day + hour - 10))
                 rows.append(reading(topic, taken, pac=1000 * capacity * share))
     register = [{"topic": t, "district": "N", "capacity_kw": kw} for t, kw in capacities.items()]
     devices = frame(spark, schemas.DEVICES, register)
+
     ranked = sorted(unusual_device_days(telemetry(spark, rows), devices).collect())
-    assert [row.place for row in ranked] == list(range(1, 81))
+    assert [row.place for row in ranked] == list(range(1, 82))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     worst_hours = {(row.topic, (row.report_date - DAY).days): row.worst_hour for row in ranked[:3]}
     assert worst_hours.keys() == faults.keys()
     assert all(worst_hours[day] in hours for day, hours in faults.items())
+    assert [row.symptom for row in ranked] == ["no_output"] + ["odd_hours"] * 2 + ["none"] * 78
     assert ranked[2].score > 3 * ranked[3].score
 
 

@@ -80,6 +80,14 @@ def test_medians_of_small_groups_are_exact(spark):
     assert medians == pytest.approx({size: statistics.median(groups[size]) for size in groups})
 
 
+def test_medians_are_exact_at_the_sizes_where_the_sketch_starts_to_lose_detail(spark):
+    sizes = [base + extra for base in range(4_998, 30_000, 2_500) for extra in range(4)]
+    groups = spark.range(1).select(F.explode(F.lit(sizes)).alias("size"))
+    values = groups.withColumn("value", F.explode(F.sequence(F.lit(1), "size"))).repartition(7)
+    medians = dict(exact_median(values, ["size"], "value", "m").collect())
+    assert medians == {size: (size + 1) / 2 for size in sizes}
+
+
 @pytest.mark.parametrize("size", [400_000, 400_001])
 def test_the_median_of_a_large_group_of_distinct_values_is_exact(spark, size):
     values = spark.range(size, numPartitions=7).select((F.col("id") * 1.0).alias("value"))
