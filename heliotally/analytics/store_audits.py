@@ -19,6 +19,7 @@ from heliotally.operators.records import own_records, record_key, stored_days
 from heliotally.operators.report import after_context, daily_totals, reading_energy
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources.schemas import DEVICE_DAY, TOTALS
+from heliotally.sources.scratch import materialize
 
 _HALF_WH_IN_KWH = 0.0005
 
@@ -31,7 +32,7 @@ def metrics_integrity_check(
     Balances get a tolerance because every run rounds its totals before they are added.
     """
     rows = null_non_finite(own_records(stored), TOTALS)
-    repeated = (
+    repeated = materialize(
         rows.groupBy("record_key")
         .agg(F.min("metric_id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)

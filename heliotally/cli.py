@@ -11,8 +11,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliotally.jobs import incremental, ingest, publish
-from heliotally.jobs.run_log import RunRecord
+from heliotally.jobs import incremental, ingest, publish, run_log
 from heliotally.jobs.seamless import SeamlessJob
 from heliotally.jobs.totals import totals_table
 from heliotally.operators.report import daily_energy_report
@@ -56,7 +55,7 @@ def _telemetry(spark: SparkSession, args: Namespace) -> DataFrame:
     return _source(spark, args, "telemetry")
 
 
-def _finish(run: RunRecord) -> None:
+def _finish(run: run_log.RunRecord) -> None:
     print(f"run {run.log_id}: {run.status}, {run.keys_written} keys, readings until {run.endtime}")
     run.check()
 
@@ -100,6 +99,20 @@ def _import_totals(spark: SparkSession, args: Namespace) -> None:
     totals_table(spark, args.totals, format=args.format).create(stored)
 
 
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Replace stored totals with the newest prepared row for their key."""
+    totals = totals_table(spark, args.totals, format=args.format)
+    keys = publish.upsert_batches(_source(spark, args, "metric_batches"), totals)
+    print(f"{keys.count()} keys written")
+
+
+def _append_log(spark: SparkSession, args: Namespace) -> None:
+    """Append another host's log entries, setting aside those with unreadable times."""
+    log = Table(spark, args.log, run_log.SHARED_LOG, args.format)
+    rejected = Table(spark, args.rejected, run_log.REJECTED_ENTRIES, args.format)
+    run_log.append_run_log(_source(spark, args, "pending_logs"), log, rejected)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write daily totals to a new folder as JSON documents for the app's store."""
     stored = _source(spark, args, "daily_metrics")
@@ -140,6 +153,8 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that appear in the source folder."""
     job = _stream_job(spark, args)
+    if args.opening_totals and isinstance(job, MergeBatchesStream):
+        job.open_with(Table(spark, args.opening_totals, schemas.DAILY_METRICS).read())
     inbox = Table(spark, args.source, job.source_schema, args.source_format, dict(args.option))
     job.start(inbox.read_stream(), None if args.until_done else args.every).awaitTermination()
 
@@ -216,6 +231,8 @@ def _parser() -> ArgumentParser:
     add("--first", type=date.fromisoformat, required=True, help="first local date")
     add("--last", type=date.fromisoformat, required=True, help="last local date")
     command(_import_totals, "source format", "--totals")
+    command(_upsert, "source format", "--totals")
+    command(_append_log, "source format", "--log", "--rejected")
     command(_export, "source rules", "--output")
     command(_archive, "source kind format", "--archive")
     command(_load_documents, "source format", "--archive")
@@ -225,6 +242,7 @@ def _parser() -> ArgumentParser:
     add("--every", default="10 minutes", help="time between deliveries (default: 10 minutes)")
     add("--until-done", action="store_true", help="stop once the input is used up")
     add("--devices", metavar="PATH", help="the device register, for district-power")
+    add("--opening-totals", metavar="PATH", help="daily metrics, for merge-batches' first start")
     add = command(_query, "format", "--data")
     add("name", choices=named_queries(), metavar="NAME", help="one of those listed by 'queries'")
     add("--output", metavar="PATH", help="a new folder for the result")

@@ -58,7 +58,7 @@ def _with_weather(curves: DataFrame) -> DataFrame:
     compared = curves.withColumn("weather", F.lit(None).cast("double"))
     for keys in _PEER_GROUPS:
         typical = F.when(F.count("*") >= _MIN_PEERS, _median("share")).alias("typical")
-        compared = compared.join(curves.groupBy(*keys).agg(typical), list(keys))
+        compared = compared.join(materialize(curves.groupBy(*keys).agg(typical)), list(keys))
         compared = compared.withColumn("weather", F.coalesce("weather", "typical")).drop("typical")
     return compared
 

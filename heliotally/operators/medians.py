@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliotally.sources.scratch import materialize
+
 _ACCURACY = 10_000
 _MARGIN = 5 / _ACCURACY
 
@@ -23,7 +25,7 @@ def exact_median(
     middle = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)
     brackets = rows.groupBy(*keys).agg(middle.alias("bracket"))
     if keys:
-        bracketed = rows.join(brackets, list(keys))
+        bracketed = rows.join(materialize(brackets), list(keys))
     else:
         bracketed = rows.withColumn("bracket", brackets.scalar())
     bracket = F.col("bracket")

@@ -8,13 +8,15 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from heliotally.functions.numbers import finite, total
 from heliotally.operators.records import own_records
+from heliotally.sources.scratch import materialize
 
 RECORD_KEY = ("record_key",)
 
 
 def lookup_existing(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """This job's stored rows whose key occurs in the batch."""
-    return own_records(stored).join(batch.select(*RECORD_KEY).distinct(), "record_key", "left_semi")
+    keys = materialize(batch.select(*RECORD_KEY).distinct())
+    return own_records(stored).join(keys, keys.columns, "left_semi")
 
 
 def union_old_new(old: DataFrame, new: DataFrame) -> DataFrame:

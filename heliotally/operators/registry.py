@@ -41,4 +41,4 @@ def neighbour_ratios(days: DataFrame, devices: DataFrame, min_devices: int = 5)
     typical = exact_median(yields, keys, "daily_yield", "typical", F.count("*").alias("devices"))
     usable = typical.where((F.col("devices") >= min_devices) & (F.col("typical") > 0))
     ratio = F.try_divide("daily_yield", "typical").alias("ratio")
-    return yields.join(usable, keys).select("topic", *keys, ratio)
+    return yields.join(materialize(usable), keys).select("topic", *keys, ratio)

@@ -30,8 +30,10 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
 
-    This cuts lineage as ``checkpoint()`` does. Later reads can also prune columns, and Spark
-    knows the true size when it decides whether a join may broadcast the result.
+    This cuts lineage as ``checkpoint()`` does, and later reads can prune columns. It also makes
+    an aggregate safe to join back to skewed rows. Spark then knows its true size and broadcasts
+    it if it is small. If not, adaptive execution can split the hot keys, which it cannot do while
+    one side of the join is still the aggregation itself.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

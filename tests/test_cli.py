@@ -45,6 +45,27 @@ def test_backfill(spark, tmp_path, heliotally):
     assert totals_by_topic(totals_table(spark, str(tmp_path / "t")).read()) == MORNING_TOTALS
 
 
+def test_seamless_run_is_not_repeated(spark, tmp_path, heliotally, capsys):
+    for _ in range(2):
+        heliotally(f"seamless-run --source @/telemetry.parquet --folder @/job --until {DAY}T18:00Z")
+    assert "added already" in capsys.readouterr().out
+    assert totals_by_topic(spark.read.parquet(str(tmp_path / "job/totals"))) == MORNING_TOTALS
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "targets"),
+    [
+        ("upsert", "metric_batches", "--totals @/first --format orc"),
+        ("append-log", "pending_logs", "--log @/first --rejected @/second --format orc"),
+        ("load-documents", "telemetry_docs", "--archive @/first --format orc"),
+        ("validate", "telemetry", "--output @/first --quarantine @/second --format orc"),
+    ],
+)
+def test_loading_commands(spark, tmp_path, awkward_dir, heliotally, command, table, targets):
+    heliotally(f"{command} --source {awkward_dir}/{table}.parquet {targets}")
+    assert not spark.read.orc(str(tmp_path / "first")).isEmpty()
+
+
 def test_stream_until_done(spark, tmp_path, heliotally):
     heliotally("stream daily-energy --source @/telemetry.parquet --folder @/job --until-done")
     job = DailyEnergyStream(spark, str(tmp_path / "job"))
