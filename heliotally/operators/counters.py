@@ -1,14 +1,12 @@
 """Differences of the cumulative energy counters, judged reading by reading."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotally.functions.energy import CounterStep, capacity_ceiling, to_wh
 from heliotally.functions.numbers import or_zero
 from heliotally.operators.gaps import gap_seconds
-from heliotally.operators.sequence import Cut, place, previous, previous_name, with_previous
+from heliotally.operators.sequence import Cuts, place, previous, previous_name, with_previous
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources.schemas import (
     COUNTERS,
@@ -24,7 +22,7 @@ HISTORY = 2
 _COUNTER_DAY = (*DEVICE_DAY, "counter_name")
 
 
-def with_history(readings: DataFrame, *scopes: str, cuts: Sequence[Cut] | None = None) -> DataFrame:
+def with_history(readings: DataFrame, *scopes: str, cuts: Cuts | None = None) -> DataFrame:
     """Fetch the earlier values that steps need, within days and within any further ``scopes``."""
     return with_previous(readings, ["created_at", "report_date", *scopes, *COUNTERS], HISTORY, cuts)
 

@@ -9,7 +9,7 @@ from heliotally.functions.energy import clamp_gap, interval_energy
 from heliotally.functions.numbers import or_zero, total
 from heliotally.functions.times import seconds_between
 from heliotally.operators.medians import exact_median
-from heliotally.operators.sequence import ORDER, Cut, previous, with_previous
+from heliotally.operators.sequence import ORDER, Cuts, previous, with_previous
 from heliotally.settings import DEFAULT_RULES, Rules
 
 
@@ -20,7 +20,7 @@ def gap_seconds(scope: str | None = None) -> Column:
 
 
 def sample_gaps(
-    readings: DataFrame, scope: str | None = None, cuts: Sequence[Cut] | None = None
+    readings: DataFrame, scope: str | None = None, cuts: Cuts | None = None
 ) -> DataFrame:
     """Add ``gap_s``. Gaps reach across nights unless ``scope`` names a date or batch column."""
     names = ["created_at", scope] if scope else ["created_at"]
@@ -84,7 +84,7 @@ def clamp_gaps(gaps: DataFrame, interval_s: Column, rules: Rules = DEFAULT_RULES
 
 
 def panel_energy(
-    readings: DataFrame, rules: Rules = DEFAULT_RULES, cuts: Sequence[Cut] | None = None
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, cuts: Cuts | None = None
 ) -> DataFrame:
     """Add ``gap_s``, ``step_s`` and ``pv_wh`` to the readings of one batch."""
     interval = F.lit(logging_interval(readings, rules))

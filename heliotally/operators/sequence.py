@@ -9,9 +9,8 @@ Cuts only balance the work. Every reading is processed, and the result is that o
 per device, from one scan and one shuffle.
 """
 
-import json
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,26 +28,26 @@ _DEFAULT_MIN_SEGMENT_ROWS = 32_000
 _SEGMENTS_PER_PARTITION = 4
 _MAX_CUTS = 16_384
 _PROBES_PER_SEGMENT = 64
-_POSITIONS_TYPE = "array<struct<topic: string, micros: bigint, reading_id: bigint>>"
 
 
-class Position(NamedTuple):
-    """Where a reading stands in the order of all readings."""
-
-    topic: str
-    micros: int
-    reading_id: int | None
+@dataclass(frozen=True)
+class Cuts:
+    """Where the series of the flooding ``topics`` are divided; false if there is no cut.
 
+    ``table`` has one row per cut: the position of the reading at which a segment begins
+    (``start``), and that of the earlier one at which its ``lead_in`` does.
+    """
 
-class Cut(NamedTuple):
-    """The reading at which a segment begins, and the earlier one at which its lead-in does."""
+    topics: Sequence[str] = ()
+    table: DataFrame | None = None
+    count: int = 0
 
-    lead_in: Position
-    start: Position
+    def __bool__(self) -> bool:
+        return self.count > 0
 
 
 def _position() -> Column:
-    return F.struct("topic", F.unix_micros("created_at").alias("micros"), "reading_id")
+    return F.struct("topic", *ORDER)
 
 
 def _flooding_devices(probes: DataFrame, spacing: int) -> tuple[list[str], float]:
@@ -67,20 +66,20 @@ def _flooding_devices(probes: DataFrame, spacing: int) -> tuple[list[str], float
     return flooding, spacing / per_segment
 
 
-def find_cuts(readings: DataFrame, depth: int) -> list[Cut]:
+def find_cuts(readings: DataFrame, depth: int) -> Cuts:
     """Choose cuts whose lead-ins hold at least ``depth`` readings.
 
     One narrow scan picks random readings as probes, and a cut falls on every so many probes of
     a flooding device. The number of cuts is bounded by the shuffle partitions, not by the data.
     """
-    conf = readings.sparkSession.conf
-    min_rows = int(conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
+    spark = readings.sparkSession
+    min_rows = int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
     spacing = max(min(_PROBES_PER_SEGMENT, min_rows), depth + 1)
     positions = readings.select("topic", *ORDER)
     with cached(positions.sample(fraction=min(spacing / min_rows, 1.0), seed=0)) as probes:
         flooding, share = _flooding_devices(probes, spacing)
         if not flooding:
-            return []
+            return Cuts()
         device = Window.partitionBy("topic").orderBy("start")
         chosen = (
             probes.where(F.col("topic").isin(flooding))
@@ -91,42 +90,43 @@ def find_cuts(readings: DataFrame, depth: int) -> list[Cut]:
             .withColumn("lead_in", F.lag("start", depth).over(device))
             .withColumn("probe", F.row_number().over(device))
             .where(F.col("probe") % spacing == 0)
-            .collect()
+            .select("lead_in", "start")
+            .toArrow()
         )
-    chosen.sort(key=lambda row: (row.topic, row.probe))
-    return [Cut(Position(*row.lead_in), Position(*row.start)) for row in chosen]
+    return Cuts(flooding, spark.createDataFrame(chosen), chosen.num_rows)
 
 
-def find_cuts_between_instants(readings: DataFrame, depth: int) -> list[Cut]:
+def find_cuts_between_instants(readings: DataFrame, depth: int) -> Cuts:
     """Cuts that still hold once ``readings`` has been reduced to one per device and instant."""
     return find_cuts(readings.withColumn("reading_id", F.lit(None).cast("long")), depth)
 
 
-def _with_rank(readings: DataFrame, name: str, bounds: Sequence[Position]) -> DataFrame:
-    """Add the number of sorted ``bounds`` at or before each reading, by binary search."""
+def _with_rank(readings: DataFrame, name: str, cuts: Cuts, *bounds: str) -> DataFrame:
+    """Add how many of the cuts' ``bounds`` lie at or before each reading, by binary search."""
     ranked = readings.withColumn(name, F.lit(0))
-    if not bounds:
+    if not cuts:
         return ranked
-    table = F.from_json(F.lit(json.dumps([bound._asdict() for bound in bounds])), _POSITIONS_TYPE)
+    in_order = F.sort_array(F.flatten(F.collect_list(F.array(*bounds))))
+    table = cuts.table.coalesce(1).agg(in_order).scalar()
     position, rank = _position(), F.col(name)
-    for bit in reversed(range(len(bounds).bit_length())):
+    for bit in reversed(range((cuts.count * len(bounds)).bit_length())):
         further = rank + 2**bit
         reached = F.get(table, further - 1) <= position
         ranked = ranked.withColumn(name, F.when(reached, further).otherwise(rank))
     return ranked
 
 
-def with_segment(readings: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+def with_segment(readings: DataFrame, cuts: Cuts) -> DataFrame:
     """Add ``segment``, which rises along each device's series."""
-    return _with_rank(readings, SEGMENT, [cut.start for cut in cuts])
+    return _with_rank(readings, SEGMENT, cuts, "start")
 
 
-def _with_lead_ins(readings: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+def _with_lead_ins(readings: DataFrame, cuts: Cuts) -> DataFrame:
     """Add ``segment``, and copy the end of each segment into the next as its ``lead_in``."""
     if not cuts:
         return readings.withColumns({SEGMENT: F.lit(0), "lead_in": F.lit(False)})
     # The bounds alternate, so an odd rank lies between a lead-in's beginning and its cut.
-    ranked = _with_rank(readings, "rank", [bound for cut in cuts for bound in cut])
+    ranked = _with_rank(readings, "rank", cuts, "lead_in", "start")
     own, last = F.shiftright("rank", 1), F.shiftright(F.col("rank") + 1, 1)
     copied = ranked.withColumn(SEGMENT, F.explode(F.sequence(own, last)))
     return copied.withColumn("lead_in", F.col(SEGMENT) > own).drop("rank")
@@ -153,7 +153,7 @@ def previous_name(name: str, steps: int) -> str:
 
 
 def with_previous(
-    readings: DataFrame, names: Sequence[str], depth: int = 1, cuts: Sequence[Cut] | None = None
+    readings: DataFrame, names: Sequence[str], depth: int = 1, cuts: Cuts | None = None
 ) -> DataFrame:
     """Give each reading its ``segment`` and the named values of the ``depth`` readings before it.
 
@@ -169,12 +169,12 @@ def with_previous(
     return rows.withColumns(lags).where(~F.col("lead_in")).drop("lead_in")
 
 
-def with_reading_no(segmented: DataFrame, readings: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+def with_reading_no(segmented: DataFrame, readings: DataFrame, cuts: Cuts) -> DataFrame:
     """Add ``reading_no`` to ``segmented``, which holds ``readings`` divided at ``cuts``."""
     numbered = segmented.withColumn("reading_no", F.row_number().over(along_segment()).cast("long"))
     if not cuts:
         return numbered
-    split = readings.where(F.col("topic").isin(sorted({cut.start.topic for cut in cuts})))
+    split = readings.where(F.col("topic").isin(*cuts.topics))
     sizes = with_segment(split, cuts).groupBy("topic", SEGMENT).count()
     before = Window.partitionBy("topic").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     # At most two rows per cut, so the size of this broadcast does not depend on the data.

@@ -36,7 +36,7 @@ def test_a_flooding_device_costs_no_second_scan(spark, awkward_dir, plan_of):
     plan = plan_of(daily_energy_report(load(spark, awkward_dir, "telemetry")))
     assert plan.count("FileScan") == 1
     assert re.search(r"Exchange hashpartitioning\(topic#\d+, segment#\d+", plan)
-    assert "from_json" not in plan
+    assert "Join" not in plan
 
 
 def test_a_run_opens_only_its_own_days_of_the_archive(spark, tmp_path, awkward_dir, plan_of):
