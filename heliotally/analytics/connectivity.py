@@ -50,7 +50,7 @@ def registry_coverage(devices: DataFrame, telemetry: DataFrame) -> DataFrame:
 def flooding_topics(telemetry: DataFrame, min_percent: float = 2) -> DataFrame:
     """Topics that hold at least ``min_percent`` of all readings.
 
-    Counts are combined before the shuffle, which makes exact ones as cheap as a sketch.
+    The counts are exact. They are combined before the shuffle, so a flood overloads no task.
     """
     counts = materialize(filter_present(telemetry, "topic").groupBy("topic").count())
     shares = counts.select(

@@ -138,6 +138,26 @@ def zero_output_streaks(stored: DataFrame, min_days: int = 2) -> DataFrame:
     )
 
 
+def shutdown_losses(stored: DataFrame, devices: DataFrame) -> DataFrame:
+    """The energy that each device's days without output have cost, to set the order of repairs.
+
+    A lost day is worth what the neighbours made of its weather, times the device's usual ratio
+    to them on the days when it runs.
+    """
+    is_down = F.col("ratio") == 0
+    usual_ratio = F.coalesce(F.median(F.when(F.col("ratio") > 0, F.col("ratio"))), F.lit(1.0))
+    return (
+        neighbour_ratios(stored_days(stored), devices)
+        .groupBy("topic", "district")
+        .agg(
+            F.count_if(is_down).alias("days_down"),
+            F.max(F.when(is_down, F.col("report_date"))).alias("last_day_down"),
+            (F.sum(F.when(is_down, F.col("typical_kwh"))) * usual_ratio).alias("lost_kwh"),
+        )
+        .where(F.col("days_down") > 0)
+    )
+
+
 def approx_active_devices(stored: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """How many devices produced energy in the ``spans`` days up to each date, within about 1%.
 

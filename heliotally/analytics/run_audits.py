@@ -1,5 +1,7 @@
 """Audits of the schedule: how its runs went, and which readings they missed or repeated."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +57,44 @@ def run_log_health(
     )
 
 
+def _with_lateness(telemetry: DataFrame, rules: Rules, period_s: int) -> DataFrame:
+    """The schedule's readings with ``lateness_s``, which is null for those that came in time."""
+    readings = with_slot(filter_possible_times(filter_device_prefix(telemetry, rules)), period_s)
+    lateness = F.when(is_late(), seconds_between("created_at", "checkpoint"))
+    return with_checkpoint(readings, slot_checkpoints(readings)).withColumn("lateness_s", lateness)
+
+
 def late_reading_audit(
     telemetry: DataFrame, rules: Rules = DEFAULT_RULES, period_s: int = RUN_PERIOD_S
 ) -> DataFrame:
     """Per device-day, the readings that arrived after the fleet's checkpoint had passed them."""
-    readings = with_slot(filter_possible_times(filter_device_prefix(telemetry, rules)), period_s)
-    judged = with_checkpoint(readings, slot_checkpoints(readings))
-    lateness = F.when(is_late(), seconds_between("created_at", "checkpoint"))
-    return judged.groupBy("topic", _local_date("created_at", rules.zone)).agg(
+    readings = _with_lateness(telemetry, rules, period_s)
+    return readings.groupBy("topic", _local_date("created_at", rules.zone)).agg(
         F.count("*").alias("readings"),
-        F.count(lateness).alias("late_readings"),
-        F.max(lateness).alias("worst_lateness_s"),
+        F.count("lateness_s").alias("late_readings"),
+        F.max("lateness_s").alias("worst_lateness_s"),
+    )
+
+
+def look_back_tradeoff(
+    telemetry: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    minutes: Sequence[int] = (0, 10, 30, 60, 180, 360, 1440),
+) -> DataFrame:
+    """How many readings runs would still miss if they looked this far behind their checkpoint."""
+    missed = [F.count_if(F.col("lateness_s") > reach * 60) for reach in minutes]
+    by_reach = F.map_from_arrays(F.lit(list(minutes)), F.array(*missed))
+    return (
+        _with_lateness(telemetry, rules, RUN_PERIOD_S)
+        .groupBy("topic")
+        .agg(F.count("*").alias("readings"), by_reach.alias("by_reach"))
+        .select("readings", F.explode("by_reach").alias("look_back_minutes", "missed"))
+        .groupBy("look_back_minutes")
+        .agg(
+            F.sum("missed").alias("missed_readings"),
+            (F.sum("missed") / F.sum("readings")).alias("missed_share"),
+            F.count_if(F.col("missed") > 0).alias("devices_affected"),
+        )
     )
 
 

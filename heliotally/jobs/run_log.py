@@ -14,6 +14,7 @@ from heliotally.functions.times import time_literal
 from heliotally.operators.timestamps import localize_write_times, with_time_faults
 from heliotally.settings import FAILURE, LOG_TYPE, SUCCESS
 from heliotally.sources import schemas
+from heliotally.sources.lock import single_writer
 from heliotally.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -92,5 +93,6 @@ def append_run_log(pending: DataFrame, log: Table, rejected: Table) -> None:
     def append_new(table: Table, rows: DataFrame) -> None:
         table.append(rows.join(table.read_or_empty(), "entry_id", "left_anti"))
 
-    append_new(log, localize_write_times(entries.where(readable)))
-    append_new(rejected, entries.where(~readable))
+    with single_writer(log):
+        append_new(log, localize_write_times(entries.where(readable)))
+        append_new(rejected, entries.where(~readable))

@@ -46,6 +46,11 @@ def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_audits.late_reading_audit(load(spark, data_dir, "telemetry"))
 
 
+def look_back_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late readings would still be missed if runs re-read minutes or hours of the past."""
+    return run_audits.look_back_tradeoff(load(spark, data_dir, "telemetry"))
+
+
 def run_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that no successful run covered, or that several covered, per device and day."""
     telemetry, log = load(spark, data_dir, "telemetry"), load(spark, data_dir, "run_log")

@@ -103,6 +103,17 @@ SELECT topic, report_date AS local_date, count(*) AS readings,
 FROM {WITH_CHECKPOINTS} GROUP BY ALL
 """
 
+LOOK_BACK_TRADEOFF = f"""
+WITH options AS (
+    SELECT *, unnest([0, 10, 30, 60, 180, 360, 1440]) AS look_back_minutes FROM {WITH_CHECKPOINTS}
+)
+SELECT look_back_minutes, count(*) FILTER (missed) AS missed_readings,
+       missed_readings / count(*) AS missed_share,
+       count(DISTINCT topic) FILTER (missed) AS devices_affected
+FROM (SELECT *, t < checkpoint_t - look_back_minutes::BIGINT * 60000000 AS missed FROM options)
+GROUP BY look_back_minutes
+"""
+
 RUN_COVERAGE_AUDIT = f"""
 WITH covered AS (
     SELECT reading_id, topic, report_date, count(log_id) AS runs

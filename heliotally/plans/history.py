@@ -39,6 +39,12 @@ def zero_output_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.zero_output_streaks(load(spark, data_dir, "daily_metrics"))
 
 
+def shutdown_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that each device lost on days without output, going by its neighbours."""
+    stored, devices = load(spark, data_dir, "daily_metrics"), load(spark, data_dir, "devices")
+    return history.shutdown_losses(stored, devices)
+
+
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many devices produced energy each day and over the trailing week and month."""
     return history.approx_active_devices(load(spark, data_dir, "daily_metrics"))

@@ -75,6 +75,14 @@ SELECT topic, min(report_date) AS first_date, max(report_date) AS last_date, cou
 FROM zeros GROUP BY topic, streak HAVING zero_days >= 2
 """
 
+SHUTDOWN_LOSSES = f"""
+SELECT topic, district, count(*) FILTER (op_kwh = 0) AS days_down,
+       max(report_date) FILTER (op_kwh = 0) AS last_day_down,
+       sum(typical * capacity_kw) FILTER (op_kwh = 0)
+           * coalesce(median(ratio) FILTER (op_kwh > 0), 1) AS lost_kwh
+FROM {ratios("op_kwh IS NOT NULL")} GROUP BY topic, district HAVING days_down > 0
+"""
+
 REPLACEMENT_CHAIN_TOTALS = f"""
 WITH RECURSIVE own AS (
     SELECT topic, replaces_topic, coalesce(sum(op_kwh), 0) AS kwh

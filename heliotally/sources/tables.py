@@ -42,6 +42,8 @@ class Table:
     @property
     def lease_folder(self) -> str:
         """Where jobs leave their claims to be the table's only writer."""
+        if not self.path:
+            raise ValueError("a table without a path has no place for a lease")
         return f"{self.path}/_writers"
 
     def read(self) -> DataFrame:

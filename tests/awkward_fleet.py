@@ -120,7 +120,7 @@ def _messages(rng: random.Random, readings: list[dict]) -> list[dict]:
 
 
 def _totals(rng: random.Random, topic: str, day: date, strength: float) -> dict:
-    output = _maybe(rng, 0.03, [-1.0, 300.0], round(strength * rng.uniform(10, 15), 3))
+    output = _maybe(rng, 0.03, [-1.0, 0.0, 300.0], round(strength * rng.uniform(10, 15), 3))
     output = 0.0 if (day.toordinal() + len(topic)) % 29 < 3 else output
     imported, exported = round(rng.uniform(0, 5), 3), round(rng.uniform(0, 5), 3)
     six = (output * 2, output, imported, exported, output - exported, output - exported + imported)
