@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliotally.functions.energy import clamp_gap, interval_energy, is_outage
+from heliotally.functions.energy import is_outage
 from heliotally.functions.numbers import finite, or_zero, total
 from heliotally.functions.times import floor_time, local_hour
 from heliotally.operators.counters import counter_energies, with_history
@@ -20,12 +20,7 @@ from heliotally.operators.gaps import (
     usual_gap,
 )
 from heliotally.operators.medians import exact_median
-from heliotally.operators.report import (
-    add_energies,
-    daily_totals,
-    energy_sums,
-    reading_energy,
-)
+from heliotally.operators.report import add_energies, daily_totals, energy_sums, reading_energy
 from heliotally.operators.sequence import find_cuts, with_reading_no
 from heliotally.settings import DEFAULT_RULES, FIVE_MINUTE_RULES, RUN_PERIOD_S, Rules
 from heliotally.sources.schemas import DEVICE_DAY, ENERGIES, TOTALS
@@ -118,6 +113,17 @@ def daily_logging_intervals(telemetry: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
+def _with_batch_interval(gaps: DataFrame, readings: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``interval_s`` of each ``batch``, looking at all its gaps only if its tail is 0."""
+    if rules.interval_s is not None:
+        return gaps.withColumn("interval_s", F.lit(rules.interval_s))
+    tails = materialize(tail_median_interval(readings, rules.tail_size, ["batch"]))
+    undecided = gaps.join(tails.where(F.col("tail_median_s") <= 0), "batch", "left_semi")
+    overall = exact_median(undecided, ["batch"], "gap_s", "overall_median_s")
+    intervals = tails.join(overall, "batch", "left").withColumn("interval_s", _chosen_interval())
+    return gaps.join(materialize(intervals), "batch")
+
+
 def batch_cut_loss(
     telemetry: DataFrame, rules: Rules = DEFAULT_RULES, period_s: int = RUN_PERIOD_S
 ) -> DataFrame:
@@ -126,30 +132,21 @@ def batch_cut_loss(
     A reading's predecessors are the same either way, except that a batch cannot see past its
     own start. So one look back serves both, and no batch is computed on its own.
     """
-    batch = ["batch"]
     readings = report_readings(telemetry, rules)
     readings = readings.withColumn("batch", floor_time("created_at", period_s))
     whole = add_energies(with_history(readings, "batch"), logging_interval(readings, rules), rules)
     steps = materialize(
         whole.select(
             *DEVICE_DAY,
-            *batch,
+            "batch",
             "pv1_power",
             gap_seconds("batch").alias("gap_s"),
             *(F.col(name).alias(f"whole_{name}") for name in ENERGIES),
             *(wh.alias(f"cut_{name}") for name, wh in counter_energies(rules, "batch").items()),
         )
     )
-
-    tails = materialize(tail_median_interval(readings, rules.tail_size, batch))
-    undecided = steps.join(tails.where(F.col("tail_median_s") <= 0), batch, "left_semi")
-    overall = exact_median(undecided, batch, "gap_s", "overall_median_s")
-    intervals = materialize(tails.join(overall, batch, "left"))
-
-    step_s = clamp_gap(F.col("gap_s"), _chosen_interval(), rules.gap_tolerance)
-    both = steps.join(intervals, batch).withColumn(
-        "cut_pv_wh", interval_energy(F.col("pv1_power"), step_s)
-    )
+    timed = _with_batch_interval(steps, readings, rules)
+    both = clamp_gaps(timed, F.col("interval_s"), rules).withColumnRenamed("pv_wh", "cut_pv_wh")
     sums = [
         total(f"{side}_{name}").alias(f"{side}_{label}_wh")
         for side in ("whole", "cut")

@@ -39,7 +39,10 @@ def usual_gap() -> Column:
 
 
 def tail_readings(readings: DataFrame, count: int, keys: Sequence[str] = ()) -> DataFrame:
-    """Per batch, the last ``count`` readings by topic and then time: those of the last devices."""
+    """Per batch, the last ``count`` readings by topic, time and, if they have one, id.
+
+    These belong to the last devices by name. They are not the most recent readings.
+    """
     backwards = [F.desc(name) for name in ("topic", *ORDER) if name in readings.columns]
     if not keys:
         return readings.orderBy(*backwards).limit(count)

@@ -120,7 +120,7 @@ def _messages(rng: random.Random, readings: list[dict]) -> list[dict]:
 
 
 def _totals(rng: random.Random, topic: str, day: date, strength: float) -> dict:
-    output = _maybe(rng, 0.03, [-1.0, 0.0, 300.0], round(strength * rng.uniform(10, 15), 3))
+    output = _maybe(rng, 0.03, [-1.0, 300.0], round(strength * rng.uniform(10, 15), 3))
     output = 0.0 if (day.toordinal() + len(topic)) % 29 < 3 else output
     imported, exported = round(rng.uniform(0, 5), 3), round(rng.uniform(0, 5), 3)
     six = (output * 2, output, imported, exported, output - exported, output - exported + imported)
@@ -136,10 +136,17 @@ def _totals(rng: random.Random, topic: str, day: date, strength: float) -> dict:
     }
 
 
+def _strength(topic: str, day: date) -> float:
+    """One device is weak, and another is down on Sundays while its neighbours run."""
+    if topic == ORDINARY[5] and day.isoweekday() == 7:
+        return 0.0
+    return 0.4 if topic == ORDINARY[3] else 1.0
+
+
 def _daily_metrics(rng: random.Random) -> list[dict]:
     days = [date(2024, 3, 3) - timedelta(days=age) for age in [*range(30), *range(60, 67)]]
     rows = [
-        _totals(rng, topic, day, 0.4 if topic == ORDINARY[3] else 1)
+        _totals(rng, topic, day, _strength(topic, day))
         for topic in (FLOODING, *ORDINARY, *ODD_TOPICS)
         for day in days
         for _ in range(rng.choices([0, 1, 2], [1, 12, 1])[0])

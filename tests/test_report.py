@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliotally import Rules, daily_energy_report
+from heliotally.analytics.energy import batch_cut_loss
 from heliotally.functions.energy import to_kwh
 from heliotally.operators import counters, gaps
 from heliotally.operators.filters import report_readings
+from heliotally.settings import FIVE_MINUTE_RULES
 from heliotally.sources import schemas
 from heliotally.sources.tables import Table
 from tests.builders import (
@@ -105,6 +107,13 @@ def test_capacity_moves_only_the_ceiling_of_the_grid_counters(spark):
     assert totals == {A: (0.65, 0.3, 10.3, 0.3, 0.0, 10.3), B: MORNING_TOTALS[B]}
 
 
+def test_batch_cuts_lose_the_steps_across_them_and_hide_a_dip(spark):
+    days = batch_cut_loss(telemetry(spark, MORNING), FIVE_MINUTE_RULES)
+    day = days.where(F.col("topic") == A).first()
+    assert (day.whole_pv_wh, day.cut_pv_wh) == pytest.approx((650, 350))
+    assert (day.whole_op_wh, day.cut_op_wh) == pytest.approx((300, 1700))
+
+
 def test_counters_do_not_reach_across_nights(spark):
     times = (utc("13:00"), utc("2025-10-07 00:00"))
     rows = [reading(A, time, energy_exp_in=float(kwh)) for kwh, time in enumerate(times)]
