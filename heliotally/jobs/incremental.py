@@ -8,19 +8,13 @@ from heliotally.functions.times import time_literal, to_micros
 from heliotally.jobs.run_log import RunRecord, logged
 from heliotally.jobs.totals import add_once
 from heliotally.operators.extract import batch_bounds, extraction_window, fetch_readings
-from heliotally.operators.filters import (
-    REPORT_FIELDS,
-    drop_singleton_batch,
-    filter_dates,
-    project_fields,
-)
+from heliotally.operators.filters import drop_singleton_batch, filter_dates, filter_time_range
 from heliotally.operators.records import tag_records
 from heliotally.operators.report import daily_energy_report
 from heliotally.operators.timestamps import only_row
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources.keyed import KeyedTable
 from heliotally.sources.lock import single_writer
-from heliotally.sources.scratch import cached
 from heliotally.sources.tables import Table
 
 
@@ -43,16 +37,16 @@ def incremental_run(
     """
     with single_writer(totals):
         window = only_row(extraction_window(log.read_or_empty(), run_date, rules))
-        in_range = fetch_readings(telemetry, window.range_start, window.range_end, rules)
-        fetched = project_fields(in_range, REPORT_FIELDS)
+        fetched = fetch_readings(telemetry, window.range_start, window.range_end, rules)
         run = RunRecord((window.last_log_id or 0) + 1, clock)
-        with logged(log, run), cached(fetched):
+        with logged(log, run):
             bounds = only_row(batch_bounds(fetched))
             if bounds.readings > 1:
                 run.starttime, run.endtime = bounds.starttime, bounds.endtime
-            report = daily_energy_report(drop_singleton_batch(fetched, bounds.readings), rules)
-            records = tag_records(report, clock, rules.key_suffix)
             since, until = window.range_start, run.endtime or window.range_start
+            # A live source may grow meanwhile, and nothing may count beyond the logged end.
+            batch = drop_singleton_batch(filter_time_range(fetched, None, until), bounds.readings)
+            records = tag_records(daily_energy_report(batch, rules), clock, rules.key_suffix)
             run.keys_written = add_once(totals, records, to_micros(since), to_micros(until))
     return run
 

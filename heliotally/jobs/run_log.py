@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,11 @@ class RunRecord:
     def error_text(self) -> str | None:
         return None if self.error is None else str(self.error) or type(self.error).__name__
 
-    def check(self) -> None:
-        """Raise the error that made the run fail, if there was one."""
+    def check(self) -> Self:
+        """Return the record of a successful run, or raise the error that made it fail."""
         if self.error is not None:
             raise self.error
+        return self
 
 
 def run_log_record(spark: SparkSession, run: RunRecord) -> DataFrame:

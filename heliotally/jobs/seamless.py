@@ -10,7 +10,7 @@ from heliotally.jobs.run_log import RunRecord, logged
 from heliotally.jobs.totals import add_once, additive_schema, totals_table
 from heliotally.operators.counters import HISTORY
 from heliotally.operators.extract import batch_bounds, fetch_readings
-from heliotally.operators.filters import REPORT_FIELDS, project_fields, report_readings
+from heliotally.operators.filters import report_readings
 from heliotally.operators.records import tag_records
 from heliotally.operators.report import after_context, daily_totals, reading_energy
 from heliotally.operators.sequence import latest_readings
@@ -19,7 +19,6 @@ from heliotally.settings import FIVE_MINUTE_RULES, SUCCESS, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
 from heliotally.sources.lock import single_writer
-from heliotally.sources.scratch import cached
 from heliotally.sources.tables import Table
 
 _TOTALS = additive_schema(
@@ -52,9 +51,9 @@ class SeamlessJob:
             attempts, step, since = self._progress()
             if until <= since:
                 return None
-            in_range = fetch_readings(telemetry, since, until - timedelta.resolution, self.rules)
+            batch = fetch_readings(telemetry, since, until - timedelta.resolution, self.rules)
             run = RunRecord(attempts + 1, clock, extra={"read_until": time_literal(until)})
-            with logged(self.log, run), cached(project_fields(in_range, REPORT_FIELDS)) as batch:
+            with logged(self.log, run):
                 _, run.starttime, run.endtime = only_row(batch_bounds(batch))
                 context = self._context.before(step)
                 readings = after_context(context, report_readings(batch, self.rules))

@@ -142,7 +142,7 @@ def run_log_record(
 ) -> DataFrame:
     """The audit rows of runs by day, at night and with nothing new to read."""
     site = _Installation.with_log(spark, data_dir)
-    runs = [site.run_at(clock) for clock in clocks]
+    runs = [site.run_at(clock).check() for clock in clocks]
     return site.log_since(runs[0])
 
 
