@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Writing many small folders takes time per file, so even few rows should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A JSON document that repeats a name is still well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
