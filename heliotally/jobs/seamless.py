@@ -55,7 +55,8 @@ class SeamlessJob:
             run = RunRecord(attempts + 1, clock, extra={"read_until": time_literal(until)})
             with logged(self.log, run):
                 _, run.starttime, run.endtime = only_row(batch_bounds(batch))
-                context = self._context.before(step)
+                is_covered = F.col("created_at") < time_literal(since)
+                context = self._context.before(step).where(is_covered)
                 readings = after_context(context, report_readings(batch, self.rules))
                 span = to_micros(since), to_micros(until)
                 run.keys_written = add_once(self.totals, self._records(readings, clock), *span)

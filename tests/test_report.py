@@ -1,8 +1,11 @@
 """The daily report and its parts, on cases worked out by hand."""
 
 import math
+from itertools import accumulate
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from heliotally import Rules, daily_energy_report
@@ -60,11 +63,11 @@ GAP_CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def counter_sums(spark):
+def sums_of(spark, series):
+    """The dropped and the clipped sum of each named series of Wh a minute apart."""
     rows = [
-        reading(A + case, morning(60 * minute), energy_exp_in=None if wh is None else wh / 1000)
-        for case, (values, _, _) in COUNTER_CASES.items()
+        reading(A + name, morning(60 * minute), energy_exp_in=None if wh is None else wh / 1000)
+        for name, values in series.items()
         for minute, wh in enumerate(values)
     ]
     deltas = counters.counter_deltas(report_readings(telemetry(spark, rows)))
@@ -72,11 +75,28 @@ def counter_sums(spark):
     return {row.topic.removeprefix(A): (row.drop_wh, row.clip_wh) for row in sums.collect()}
 
 
+@pytest.fixture(scope="module")
+def counter_sums(spark):
+    return sums_of(spark, {case: values for case, (values, _, _) in COUNTER_CASES.items()})
+
+
 @pytest.mark.parametrize("case", COUNTER_CASES)
 def test_counter_sums(counter_sums, case):
     assert counter_sums[case] == pytest.approx(COUNTER_CASES[case][1:])
 
 
+@settings(max_examples=6, deadline=None, database=None)
+@given(
+    wild=st.lists(st.none() | st.integers(0, 5000), min_size=1, max_size=30),
+    rises=st.lists(st.integers(0, 1000), min_size=1, max_size=30),
+)
+def test_clipping_never_gives_less_and_a_sound_counter_loses_nothing(spark, wild, rises):
+    sums = sums_of(spark, {"wild": wild, "sound": list(accumulate(rises, initial=700))})
+    dropped, clipped = sums["wild"]
+    assert 0 <= dropped <= clipped <= 1100 * len(wild)
+    assert sums["sound"] == pytest.approx((sum(rises), sum(rises)))
+
+
 def test_a_rise_in_no_time_is_lost_and_ties_go_by_id(spark):
     points = [(0, 0.0, 1), (60, 0.15, 3), (60, 0.1, 2), (120, 0.25, 4)]
     rows = [reading(A, morning(s), energy_today_ac=kwh, reading_id=n) for s, kwh, n in points]

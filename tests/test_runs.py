@@ -114,6 +114,16 @@ def test_seamless_runs_equal_one_pass_through_a_crash_and_a_repeat(spark, tmp_pa
     assert job.log.read().count() == 2
 
 
+def test_a_seamless_retry_may_cover_less_than_the_run_that_died(spark, tmp_path):
+    job = SeamlessJob(spark, str(tmp_path))
+    readings, clock = telemetry(spark, MORNING), utc("18:00")
+    with pytest.raises(Killed), killed_before_logging():
+        job.run(readings, utc("04:40:01"), clock)
+    job.run(readings, utc("04:00"), clock).check()
+    job.run(readings, utc("18:00"), clock).check()
+    assert totals_by_topic(job.totals.read()) == MORNING_TOTALS
+
+
 def expected_batches(data_dir, *clocks):
     statement = f"""
         SELECT run_no, min(created_at) AS starttime, max(created_at) AS endtime,

@@ -4,6 +4,7 @@ import os
 import time
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -127,3 +128,11 @@ def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", ""))
+
+
+def test_a_cluster_must_name_a_shared_scratch_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)

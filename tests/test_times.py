@@ -64,6 +64,11 @@ def test_unreadable_text_is_null_when_read_and_an_error_when_written(spark):
         localize_write_times(texts(spark, "junk")).collect()
 
 
+def test_reading_times_twice_changes_nothing(spark):
+    once = normalize_read_times(texts(spark, "2025-10-06 04:30:00", "junk"))
+    assert instants(normalize_read_times(once)) == [utc("04:30"), None]
+
+
 def test_columns_that_are_not_time_fields_stay_as_they_are(spark):
     result = normalize_read_times(texts(spark, "2025-10-06 04:30:00"))
     assert result.dtypes == [("n", "bigint"), ("createdAt", "timestamp"), ("remark", "string")]
