@@ -1,12 +1,13 @@
 """Loading raw messages, readings and log entries."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from heliotally import daily_energy_report
 from heliotally.jobs import ingest, publish, run_log
-from heliotally.operators.documents import classify_messages
+from heliotally.operators.documents import classify_messages, field_profile
 from heliotally.sources import schemas
 from heliotally.sources.tables import Table, load
 from tests.builders import DAY, MORNING, A, frame, rows_of, telemetry, utc
@@ -53,6 +54,21 @@ def test_numbers_keep_every_digit(spark):
     assert [row["pac"] for row in rows] == [*map(float, numbers)]
 
 
+def test_the_profile_copes_with_wide_deep_and_oddly_named_documents(spark):
+    wide = {f"{letter}{number}": number for letter in "aé😀\uff25" for number in range(20)}
+    odd = {"": 1e-320, "a.b['c']": [1, "x", None, 10**37, 0.123456789, {}], "deep": [[[[[]]]]]}
+    body = json.dumps({**wide, **odd, "Topic": "first"})[:-1] + ', "PAC": 7, "Topic": "last"}'
+    profile = field_profile(messages(spark, body, "{}")).collect()
+    assert {row.field_name: row.value_kind for row in profile} == {
+        **dict.fromkeys([*wide, "", "PAC"], "number"),
+        **dict.fromkeys(["a.b['c']", "deep"], "array"),
+        "Topic": "string",
+    }
+    assert {(row.documents, row.document_share) for row in profile} == {(1, 0.5)}
+    typed = classify_messages(messages(spark, body)).first()
+    assert (typed.topic, typed.pac) == ("last", 7.0)
+
+
 def test_loading_the_same_documents_again_writes_nothing(spark, tmp_path):
     archive = ingest.archive_table(spark, str(tmp_path))
     ingest.archive_telemetry(telemetry(spark, MORNING), archive)
