@@ -1,6 +1,7 @@
 """Spark session settings that the library counts on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Writing many small folders takes time per file, so even few rows should use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Long texts reach Python workers in batches that are small beside an executor's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A JSON document that repeats a name is still well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -26,6 +29,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = (

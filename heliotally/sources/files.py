@@ -10,6 +10,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme and authority that Spark would assume."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -46,3 +50,8 @@ class Location:
             raise FileExistsError(str(self._path))
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
+        if self._file_system.cancelDeleteOnExit(self._path):
+            self._file_system.delete(self._path, True)

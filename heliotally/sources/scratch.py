@@ -4,9 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliotally.session import setting
 from heliotally.sources.files import Location
 
 
@@ -27,18 +29,44 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+class Scratch:
+    """A new folder for intermediate tables. Used in a ``with`` block, it is removed at the end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder. Its tables can no longer be read."""
+        Location(self._spark, self._folder).remove_temporary_folder()
+
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back. The shuffle files behind them are freed at once."""
+        path = self.new_path()
+        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared scratch space and read them back.
+    """Write the rows to shared scratch space, for the rest of the application, and read them back.
 
     This cuts lineage as ``checkpoint()`` does, and later reads can prune columns. It also makes
     an aggregate safe to join back to skewed rows. Spark then knows its true size and broadcasts
     it if it is small. If not, adaptive execution can split the hot keys, which it cannot do while
     one side of the join is still the aggregation itself.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).table(rows)
 
 
 @contextmanager
