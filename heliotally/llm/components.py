@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             if links.isEmpty():
                 break
             draws = (F.xxhash64(end, F.lit(len(moves))) for end in (a, b))
-            options = (F.struct(d.alias("draw"), end.alias("root")) for d, end in zip(draws, (a, b)))
+            options = (F.struct(d.alias("draw"), e.alias("root")) for d, e in zip(draws, (a, b)))
             offers = links.select(F.explode(F.array(a, b)), F.least(*options)).toDF("node", "offer")
             move = offers.groupBy("node").agg(F.min_by("offer.root", "offer.draw").alias("root"))
             moves.append(scratch.table(move))

@@ -30,7 +30,9 @@ def find_contamination(
         index = index or InvertedIndex.build(docs, scratch.new_path())
         windows = scratch.table(_windows(benchmark, window))
         phrases = scratch.table(
-            windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
+            windows.select("terms")
+            .distinct()
+            .withColumn("phrase_id", F.monotonically_increasing_id())
         )
         sources = windows.join(phrases, "terms").select(
             "phrase_id", "item_id", F.size("terms").alias("length")

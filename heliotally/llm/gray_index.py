@@ -54,7 +54,7 @@ class GrayIndex:
             low = np.maximum(nodes * _FAN_OUT**height, first[searchers])
             high = np.minimum((nodes + 1) * _FAN_OUT**height, stop[searchers]) - 1
             visits = np.flatnonzero(low <= high)
-            searchers, nodes, low, high = searchers[visits], nodes[visits], low[visits], high[visits]
+            searchers, nodes, low, high = (x[visits] for x in (searchers, nodes, low, high))
 
             masks, patterns = self._levels[height]
             unequal = (self._fingerprints[searchers] ^ patterns[nodes]) & masks[nodes]

@@ -151,7 +151,8 @@ class _Reader:
             return
         outer, is_furniture = self._stack[-1], _is_furniture(tag, attributes)
         if tag in _BLOCK_TAGS:
-            step = TagPath(outer.path, tag, is_furniture or self.page.paths[outer.path].is_furniture)
+            is_furniture |= self.page.paths[outer.path].is_furniture
+            step = TagPath(outer.path, tag, is_furniture)
             if step not in self._numbers:
                 self._numbers[step] = len(self.page.paths)
                 self.page.paths.append(step)

@@ -96,7 +96,8 @@ class InvertedIndex:
     def _intersect(self, candidates: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
         """The candidates at which all these terms of their phrase stand in place."""
         needed = F.count("*").over(Window.partitionBy("phrase_id")).alias("needed")
-        wanted = broadcast_if_few(terms.select("phrase_id", "term", "offset", needed), terms.count())
+        wanted = terms.select("phrase_id", "term", "offset", needed)
+        wanted = broadcast_if_few(wanted, terms.count())
         place = F.col("start") + F.col("offset")
         probes = candidates.join(wanted, "phrase_id").withColumn(
             "position", F.explode(F.sequence(place - slop, place + slop))

@@ -63,7 +63,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
         parts = _windows(sample["window"].combine_chunks(), training.window_bytes)
         symbols = np.concatenate([part for _, part in parts], axis=1)
         evenly = 1 / np.bincount(labels)[labels] / len(languages)
-        for chosen in random.choice(len(labels), (training.steps, training.batch_windows), p=evenly):
+        shape = training.steps, training.batch_windows
+        for chosen in random.choice(len(labels), shape, p=evenly):
             yield symbols[:, chosen], labels[chosen]
 
     if len(languages) > 1:

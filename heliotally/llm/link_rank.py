@@ -36,7 +36,8 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, walk: Walk = Walk(
     with Scratch(edges.sparkSession) as scratch:
         totals = scratch.table(edges.groupBy(*node).agg(F.sum("weight").alias("total")))
         share = walk.damping * F.col("weight") / F.col("total")
-        shares = scratch.table(edges.join(totals, node).select(*node, "target", share.alias("share")))
+        weighed = edges.join(totals, node)
+        shares = scratch.table(weighed.select(*node, "target", share.alias("share")))
         rounds = [scratch.table(seeds.select(*node, F.col("weight").cast("double").alias("mass")))]
         seeded = moving = visited = _mass_by_graph(rounds[0])
         while any(mass > walk.tolerance * seeded[graph] for graph, mass in moving.items()):
@@ -46,7 +47,7 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, walk: Walk = Walk(
             moving = _mass_by_graph(rounds[-1])
             visited = {graph: mass + moving.get(graph, 0) for graph, mass in visited.items()}
 
-        scales = (F.when(F.col("graph") == graph, seeded[graph] / visited[graph]) for graph in seeded)
+        scales = (F.when(F.col("graph") == name, seeded[name] / visited[name]) for name in seeded)
         score = F.sum("mass") * F.coalesce(*scales, F.lit(1.0))
         return materialize(reduce(DataFrame.union, rounds).groupBy(*node).agg(score.alias("score")))
 

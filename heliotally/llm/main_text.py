@@ -30,7 +30,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     """
 
     def compute(markups: pa.Array) -> pa.StructArray:
-        texts = [main_text(page.decode(errors="replace"), threshold) for page in markups.to_pylist()]
+        decoded = (markup.decode(errors="replace") for markup in markups.to_pylist())
+        texts = [main_text(markup, threshold) for markup in decoded]
         return pa.StructArray.from_arrays([pa.array(texts, pa.string())], ["text"])
 
     return with_computed(pages, compute, "text string", utf8("html"))

@@ -52,7 +52,9 @@ FEATURES = {
     "outcries": ("n_outcries", "n_words"),
 }
 # More of these never makes a document better, whatever noisy labels suggest.
-MONOTONE = dict.fromkeys(("repeated_words", "repeated_lines", "symbols", "capitals", "outcries"), -1)
+MONOTONE = dict.fromkeys(
+    ("repeated_words", "repeated_lines", "symbols", "capitals", "outcries"), -1
+)
 
 
 def fit_quality_model(
@@ -98,7 +100,7 @@ def with_statistics(docs: DataFrame, forest: Forest | None = None) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, forest: Forest, min_score: float = 0.5) -> DataFrame:
-    """Add statistics and score, ``base_failed`` if a fixed rule is broken, and the verdict ``kept``.
+    """Add statistics and score, ``base_failed`` if a fixed rule is broken, and ``kept``.
 
     Every row is judged on its own. Null and empty texts fail for having too few words. A score
     of exactly ``min_score`` is enough.

@@ -246,7 +246,8 @@ def _covered_bytes(entries: np.ndarray, repeated: np.ndarray, length: int) -> pa
     first = np.flatnonzero(run_starts(owners))
     last = np.append(first, len(owners))[1:] - 1
     ids = binary_array(entries["id"][owners[first]].view(np.uint8), np.full(len(first), _ID_BYTES))
-    return pa.record_batch({"piece_id": ids, "start": offsets[first], "end": offsets[last] + length})
+    starts, ends = offsets[first], offsets[last] + length
+    return pa.record_batch({"piece_id": ids, "start": starts, "end": ends})
 
 
 def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.StructArray:

@@ -79,7 +79,8 @@ def near_duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> D
     prints = materialize(with_fingerprints(texts, nearness.shingle_words).drop("text"))
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", *KEY)
     with Scratch(docs.sparkSession) as scratch:
-        distinct = scratch.table(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+        copies = prints.groupBy("fingerprint")
+        distinct = scratch.table(copies.agg(F.min(precedence).alias("first")))
         roots = connected_components(near_links(distinct, nearness, scratch))
         linked = scratch.table(distinct.join(roots.toDF("fingerprint", "root"), "fingerprint"))
         firsts = scratch.table(linked.groupBy("root").agg(F.min("first").alias("first")))
@@ -136,7 +137,8 @@ def near_links(distinct: DataFrame, nearness: Nearness, scratch: Scratch) -> Dat
         .select("run", "other_run")
         .repartition(distinct.sparkSession.sparkContext.defaultParallelism)
     )
-    return findings.select("a", "b").dropna().union(meetings.mapInArrow(search_runs, "a long, b long"))
+    within_pages = findings.select("a", "b").dropna()
+    return within_pages.union(meetings.mapInArrow(search_runs, "a long, b long"))
 
 
 def _fingerprint(text: bytes, size: int) -> bytes:
@@ -171,5 +173,6 @@ def _search_page(page: pa.RecordBatch, nearness: Nearness) -> Iterator[pa.Record
     for start, end in {tuple(bounds[:2]), tuple(bounds[-2:])}:
         run = fingerprints[start:end]
         shared = ~np.bitwise_or.reduce(run ^ run[0])
-        runs.append({"key_mask": masks[start], "key": keys[start], "shared_mask": shared, "run": run})
+        bucket = {"key_mask": masks[start], "key": keys[start]}
+        runs.append({**bucket, "shared_mask": shared, "run": run})
     yield pa.RecordBatch.from_pylist(runs, _FINDING_TYPE)

@@ -31,7 +31,9 @@ class Vocabulary:
     word_wise: bool
 
     @classmethod
-    def load(cls, name: str, end_id: int, word_wise: bool = False, folder: str | None = None) -> Self:
+    def load(
+        cls, name: str, end_id: int, word_wise: bool = False, folder: str | None = None
+    ) -> Self:
         """Read a tokenizer file from ``folder``, which defaults to ``$TOKENIZER_DIR``.
 
         Set ``word_wise`` if the tokenizer splits at white space and drops it. Each different word

@@ -83,14 +83,14 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def host_links(pages: DataFrame) -> DataFrame:
     """For each ``source`` host and other ``target`` host, the ``weight`` in linking pages."""
     targets = F.transform(F.regexp_extract_all("html", F.lit(_LINK), 1), ascii_lower)
-    links = pages.select(_host().alias("source"), F.explode(F.array_distinct(targets)).alias("target"))
+    links = pages.select(_host(), F.explode(F.array_distinct(targets))).toDF("source", "target")
     source, target = F.col("source"), F.col("target")
     between_hosts = links.where((source != "") & (target != "") & (source != target))
     return between_hosts.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def host_scores(links: DataFrame, seeds: DataFrame, walk: Walk = Walk()) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` that the seeds (host, verdict, weight) reach."""
+    """The ``trust`` and ``distrust`` of each ``host`` that seeds (host, verdict, weight) reach."""
     links, names = materialize(links), ("graph", "node", "target", "weight")
     along = links.select(F.lit(ALLOW), "source", "target", "weight").toDF(*names)
     against = links.select(F.lit(BLOCK), "target", "source", "weight").toDF(*names)

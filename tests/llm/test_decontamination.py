@@ -85,7 +85,8 @@ def test_a_stored_index_finds_phrases_without_any_broadcast(spark, tmp_path, mon
     index = InvertedIndex.load(spark, str(tmp_path / "index"))
     monkeypatch.setattr(F, "broadcast", lambda rows: rows)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        found = index.search(table(spark, enumerate(phrases), "phrase_id int, terms array<string>"), slop)
+        wanted = table(spark, enumerate(phrases), "phrase_id int, terms array<string>")
+        found = index.search(wanted, slop)
 
     def frequency(term):
         return sum(text.count(term) for text in texts)

@@ -39,8 +39,8 @@ def test_the_article_is_found_in_different_layouts(markup):
     ("markup", "text"),
     [
         ("<p>a &amp;lt; b &#233;&eacute;\n\t c</p>", "a &lt; b éé c"),
-        ("<P>un<b>bro</B>ken, <a href='x>y'>linked</a> text<br>next", "unbroken, linked text\nnext"),
-        ("<p><b>never closed<br><p>second</p><p>third</b></i></div>", "never closed\nsecond\nthird"),
+        ("<P>un<b>bro</B>ken, <a href='x>y'>linked</a><br>next", "unbroken, linked\nnext"),
+        ("<p><b>unclosed<br><p>second</p><p>third</b></i></div>", "unclosed\nsecond\nthird"),
         ('<title>T</title><script>x="</p>"</script><!-- <p>no --><p>1 < 2<style>p{}', "1 < 2"),
         ("<p>shown<span hidden>unseen</span></p><p style='display: none'>unseen", "shown"),
         ("no markup", "no markup"),

@@ -64,7 +64,8 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_held_out_sample_labels_are_predicted(spark, data_root):
-    docs, labels = (queries.load(spark, str(data_root / "sf0.1"), t) for t in ("documents", "labels"))
+    folder = str(data_root / "sf0.1")
+    docs, labels = (queries.load(spark, folder, name) for name in ("documents", "labels"))
     forest = fit_quality_model(docs, labels.where(~queries.is_held_out()), max_rows=2000)
     judged = judge_quality(docs.join(labels.where(queries.is_held_out()), "doc_id"), forest)
     is_right = (F.col("quality_score") >= 0.5) == (F.col("quality") == 1)

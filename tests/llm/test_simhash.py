@@ -56,7 +56,8 @@ def test_the_index_finds_the_components_of_all_near_pairs(count, distance):
 def test_no_link_is_lost_where_a_bucket_runs_over_many_pages(spark, nearness):
     prints = crowded_fingerprints(300).view(np.int64).tolist()
     with Scratch(spark) as scratch:
-        links = near_links(table(spark, zip(prints), "fingerprint long"), nearness, scratch).collect()
+        distinct = table(spark, zip(prints), "fingerprint long")
+        links = near_links(distinct, nearness, scratch).collect()
     assert components(prints, links) == near_components(prints, nearness.max_distance)
 
 

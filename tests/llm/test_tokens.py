@@ -58,7 +58,8 @@ PARTS = [*" \n\x0b\x1c\u00a0\u0301ΣİaB1.", "'s", "<|endoftext|>"]
 @given(st.lists(st.text() | st.lists(st.sampled_from(PARTS)).map("".join), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     ids, counts = encoder.encode(pa.array(["skipped", *texts])[1:])
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [*map(ids_of, texts)]
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    assert [part.tolist() for part in parts] == [ids_of(text) for text in texts]
 
 
 def test_a_full_word_memory_starts_afresh(encoder, ids_of, monkeypatch):
@@ -81,8 +82,9 @@ def test_files_hold_every_row_in_order_under_frequency_ranks(spark, tmp_path, vo
     stored = read_token_files(spark, folder).orderBy("start").collect()
     decoded = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
     assert in_order(decoded) == in_order((doc_id, ids_of(text)) for doc_id, text in ROWS)
-    assert [row.doc_id for row in stored] == [None, None, *sorted(i for i, _ in ROWS if i is not None)]
-    assert [row.start for row in stored] == np.cumsum([0] + [r.n_tokens for r in stored[:-1]]).tolist()
+    known_ids = sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None, None, *known_ids]
+    assert [row.start for row in stored] == [0, *np.cumsum([r.n_tokens for r in stored[:-1]])]
 
     counts = Counter(token for _, ids in decoded for token in ids)
     ranks = spark.read.parquet(f"{folder}/ranks").where("count > 0").orderBy("rank").collect()
@@ -132,7 +134,7 @@ def test_batches_hold_every_token_once_and_are_full(spark, vocabulary, ids_of):
         for doc_id, ids in ((doc_id, ids_of(text)) for doc_id, text in ROWS)
         for start in range(0, len(ids), 300)
     ]
-    found = ((r.doc_id, r.token_start, np.frombuffer(r.ids, vocabulary.dtype).tolist()) for r in rows)
+    found = ((r.doc_id, r.token_start, np.frombuffer(r.ids, "<u2").tolist()) for r in rows)
     assert in_order(found) == in_order(expected)
     histogram = Counter(row.n_tokens for row in rows)
     assert sum(r.padded_length for r in rows) == room(histogram, optimal_boundaries(histogram, 4))

@@ -35,7 +35,8 @@ def test_only_real_links_between_hosts_are_edges(spark):
     markup = """<a href="http://B.test/x"><A class=x HREF='//b.test'><a href=https://c.test?q>
         <a href="/local"><a href="http://a.test/self"><a data-href="http://no.test">
         <!-- <a href="http://no.test"> --><script>'<a href="http://no.test">'</script>"""
-    rows = [(1, "http://a.test/", markup + "x" * 10**6), (2, "http://a.test/", markup), (3, None, markup)]
+    url = "http://a.test/"
+    rows = [(1, url, markup + "x" * 10**6), (2, url, markup), (3, None, markup)]
     links = host_links(pages(spark, rows)).collect()
     assert in_order(links) == [("a.test", "b.test", 2), ("a.test", "c.test", 2)]
 

@@ -39,7 +39,8 @@ def test_reading_goes_no_further_than_needed():
 def test_a_record_in_the_style_of_other_crawlers():
     block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\npage"
     head = (
-        b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        b"WARC/1.0\r\nwarc-type: response\r\n"
+        b"Content-Type: application/http;\r\n msgtype=response\r\n"
         b"WARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n"
     ) % (base64.b32encode(hashlib.sha1(b"page").digest()), len(block))
     (record,) = read_records(io.BytesIO(gzip.compress(head + block + b"\r\n\r\n")))
