@@ -1,5 +1,6 @@
-"""NumPy helpers for one device's daily series, whose length is bounded by the calendar."""
+"""NumPy helpers for a single daily series, whose length is bounded by the calendar."""
 
+import math
 import sys
 
 import numpy as np
@@ -11,45 +12,43 @@ from pyspark.sql import functions as F
 # These helpers travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DIRECT_POINTS = 512
-_BISECTIONS = 80
 
+def _inversions(order: np.ndarray) -> int:
+    """Count the pairs that a permutation has in descending order, as a merge sort would.
 
-def _inversions(values: np.ndarray) -> int:
-    """Count the pairs in which the earlier value is the greater, as a merge sort would."""
-    size = len(values)
-    rank = np.argsort(np.argsort(values, kind="stable"))
-    count, width = 0, 1
-    while width < size:
-        block, offset = np.divmod(np.arange(size), 2 * width)
-        keys, left = block * size + rank, offset < width
-        smaller = np.searchsorted(np.sort(keys[left]), keys[~left])
-        count += int(((block[~left] + 1) * width - smaller).sum())
-        width *= 2
-    return count
+    In each merge, a number from the upper half moves ahead by as many places as it has inversions
+    with the lower half. All levels of merges are done at once, one per row.
+    """
+    levels = np.arange((len(order) - 1).bit_length())[:, None]
+    merged = order[np.argsort(order >> levels + 1, axis=1, kind="stable")]
+    return int(((merged - np.arange(len(order))) * (merged >> levels & 1)).sum())
 
 
 def _slope_of_rank(x: np.ndarray, y: np.ndarray, rank: int) -> float:
     """The pairwise slope with ``rank`` others below it, without forming the pairs.
 
-    A pair's slope is below ``s`` exactly when ``y - s * x`` falls from its first point to its
-    second, so counting inversions tells on which side of ``s`` the answer lies.
+    A pair's slope is below ``s`` exactly when sorting by ``y - s * x`` swaps its points. So a
+    bracket is halved until it holds one pair, or only pairs whose slopes cannot be told apart.
+    Such a pair is then found where the orders at the bracket's two ends first differ.
     """
     steps = np.diff(y) / np.diff(x)
-    low, high = steps.min(), steps.max()
-    for _ in range(_BISECTIONS):
-        middle = (low + high) / 2
-        low, high = (low, middle) if _inversions(y - middle * x) > rank else (middle, high)
-    return float(low)
+    low, low_order, below_low = steps.min(), np.arange(len(x)), 0
+    high, high_order, below_high = steps.max(), low_order[::-1], math.comb(len(x), 2)
+    resolution = np.spacing(np.median(np.abs(y))) / x[-1]
+    while below_high - below_low > 1 and low + resolution < (middle := (low + high) / 2) < high:
+        order = np.argsort(y - middle * x, kind="stable")
+        if (below := _inversions(order)) > rank:
+            high, high_order, below_high = middle, order, below
+        else:
+            low, low_order, below_low = middle, order, below
+    place = np.argmax(low_order != high_order)
+    one, other = low_order[place], high_order[place]
+    return float((y[other] - y[one]) / (x[other] - x[one]))
 
 
 def theil_sen_slope(x: np.ndarray, y: np.ndarray) -> float:
     """The median slope over all pairs of points. ``x`` must rise strictly."""
-    x = np.asarray(x, dtype=float) - x[0]
-    if len(x) <= _DIRECT_POINTS:
-        earlier, later = np.triu_indices(len(x), 1)
-        return float(np.median((y[later] - y[earlier]) / (x[later] - x[earlier])))
-    pairs = len(x) * (len(x) - 1) // 2
+    x, pairs = np.asarray(x, dtype=float) - x[0], math.comb(len(x), 2)
     return float(np.mean([_slope_of_rank(x, y, rank) for rank in {(pairs - 1) // 2, pairs // 2}]))
 
 
@@ -64,25 +63,15 @@ def sigma_clip(values: np.ndarray, sigmas: float, slack: float) -> tuple[int, in
         values, passes = values[~outlying], passes + 1
 
 
-def has_converged(change: float, previous_change: float, tolerance: float) -> bool:
-    """Whether all changes still to come add up to less than ``tolerance``, at the present rate."""
-    rate = change / previous_change
-    return not change > max(tolerance * (1 - rate), 1e-13)
-
+def extrapolate(guesses: np.ndarray, misses: np.ndarray, max_leap: float) -> np.ndarray:
+    """The next guess at a fixed point, from a column per earlier guess (Anderson acceleration).
 
-def balanced_products(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Products of a row and a column factor with the same row and column sums as ``values``."""
-    row_sums, column_sums = np.bincount(rows, values), np.bincount(columns, values)
-    products, change = np.ones(len(values)), np.inf
-    while True:
-        products *= (row_sums / np.bincount(rows, products))[rows]
-        correction = column_sums / np.bincount(columns, products)
-        products *= correction[columns]
-        previous_change, change = change, np.abs(correction - 1).max()
-        if has_converged(change, previous_change, tolerance):
-            return products
+    The guesses are mixed so that their misses cancel as far as possible. The result stays within
+    ``max_leap`` of the plain step, which is the newest guess plus its miss.
+    """
+    corrected = guesses + misses
+    leap = np.diff(corrected) @ np.linalg.lstsq(np.diff(misses), misses[:, -1], rcond=1e-10)[0]
+    return corrected[:, -1] - leap * max_leap / max(np.abs(leap).max(), max_leap)
 
 
 def median_slope(x: Column, y: Column) -> Column:

@@ -5,70 +5,76 @@ sets of factors are rescaled in turn until the expected and the real output have
 every device and for every district-day.
 """
 
-import math
+from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliotally.functions.series import balanced_products, has_converged
+from heliotally.functions.series import extrapolate
 from heliotally.operators.filters import filter_present
 from heliotally.operators.records import stored_days
-from heliotally.sources import schemas
-from heliotally.sources.scratch import cached, materialize
+from heliotally.sources.scratch import Scratch, cached, materialize
 
 _DISTRICT_DAY = ["district", "report_date"]
 _CELL = ("topic", "report_date", "district", "op_kwh")
+# Per district and day: the recent guesses at the logarithm of the weather, and by how much each
+# but the newest was off.
+_WEATHER = (
+    "district string, report_date date, guesses array<double>, misses array<double>,"
+    " settled boolean"
+)
+_REMEMBERED_SWEEPS = 12
 
 
-def _fit_in_tasks(cells: DataFrame, tolerance: float) -> DataFrame:
-    def fit(district: pd.DataFrame) -> pd.DataFrame:
-        devices, days = (pd.factorize(district[name])[0] for name in ("topic", "report_date"))
-        outputs = district["op_kwh"].to_numpy()
-        return district.assign(expected_kwh=balanced_products(devices, days, outputs, tolerance))
+def expected_daily_output(
+    stored: DataFrame, devices: DataFrame, tolerance: float = 1e-8
+) -> DataFrame:
+    """What each device should have delivered on each day on which it produced.
 
-    fitted = schemas.schema(cells.schema, expected_kwh=schemas.DOUBLE)
-    return cells.groupBy("district").applyInPandas(fit, fitted)
+    The cells stay partitioned by device, and a sweep gathers only their sums per district-day.
+    A district drops out once none of its factors moves by more than ``tolerance``.
+    """
+    spark = stored.sparkSession
+    located = filter_present(devices, "district").select("topic", "district")
+    cells = stored_days(stored).where(F.col("op_kwh") > 0).join(located, "topic").select(*_CELL)
+    start = {"guesses": F.array(F.lit(0.0)), "misses": F.array(), "settled": F.lit(False)}
+    with Scratch(spark) as scratch, cached(cells.repartition("topic")) as by_device:
+        weather = by_device.select(*_DISTRICT_DAY).distinct().withColumns(start)
+        for number in count(1):
+            moved = _sweep(by_device, weather.where(~F.col("settled")), number, tolerance)
+            weather = scratch.table(moved.union(weather.where("settled")))
+            if weather.where(~F.col("settled")).isEmpty():
+                break
+        return materialize(_with_expected(by_device, weather).select(*_CELL, "expected_kwh"))
 
 
-def _with_expected(cells: DataFrame) -> DataFrame:
+def _with_expected(cells: DataFrame, weather: DataFrame) -> DataFrame:
+    factors = weather.select(*_DISTRICT_DAY, F.exp(F.element_at("guesses", -1)).alias("weather"))
     device = Window.partitionBy("topic")
     strength = F.sum("op_kwh").over(device) / F.sum("weather").over(device)
-    return cells.withColumn("expected_kwh", strength * F.col("weather"))
+    expected = strength * F.col("weather")
+    return cells.join(factors, _DISTRICT_DAY).withColumn("expected_kwh", expected)
 
 
-def _fit_across_cluster(cells: DataFrame, tolerance: float) -> DataFrame:
-    """The cells stay partitioned by device, so a sweep shuffles only sums per district-day."""
-    correction = F.sum("op_kwh") / F.sum("expected_kwh")
-    with cached(cells.repartition("topic")) as by_device:
-        fitted, change = _with_expected(by_device.withColumn("weather", F.lit(1.0))), math.inf
-        while True:
-            weather = materialize(
-                fitted.groupBy(*_DISTRICT_DAY).agg(
-                    (F.max("weather") * correction).alias("weather"),
-                    F.abs(correction - 1).alias("change"),
-                )
-            )
-            fitted = _with_expected(by_device.join(weather, _DISTRICT_DAY))
-            previous_change, change = change, weather.agg(F.max("change")).first()[0]
-            if has_converged(change, previous_change, tolerance):
-                return fitted.select(*_CELL, "expected_kwh")
+def _sweep(cells: DataFrame, weather: DataFrame, number: int, tolerance: float) -> DataFrame:
+    """Measure the newest guesses, and make the next from one row per day of each district.
 
+    Plain rescaling takes thousands of sweeps where few devices link the days, so the guesses are
+    extrapolated. The leaps allowed have a finite sum, which keeps convergence certain.
+    """
 
-def expected_daily_output(
-    stored: DataFrame, devices: DataFrame, tolerance: float = 1e-7, max_task_rows: int = 100_000
-) -> DataFrame:
-    """What each device should have delivered on each day on which it produced.
+    def guess_again(days: pd.DataFrame) -> pd.DataFrame:
+        guesses = np.stack(days["guesses"])[:, -_REMEMBERED_SWEEPS:]
+        misses = np.stack(days["misses"])[:, -_REMEMBERED_SWEEPS:]
+        guess = extrapolate(guesses, misses, max_leap=(1 + number / 20) ** -2)
+        change = max(np.abs(guess - guesses[:, -1]).max(), np.abs(misses[:, -1]).max())
+        guesses = np.column_stack([guesses, guess])
+        return days.assign(guesses=list(guesses), misses=list(misses), settled=change <= tolerance)
 
-    Districts are independent. Small ones can take hundreds of sweeps, because few devices link
-    their days, and are each fitted within a task. Those above ``max_task_rows`` take few sweeps
-    and are fitted across the cluster.
-    """
-    located = filter_present(devices, "district").select("topic", "district")
-    producing = stored_days(stored).where(F.col("op_kwh") > 0)
-    cells = materialize(producing.join(located, "topic").select(*_CELL))
-    large = materialize(cells.groupBy("district").count().where(F.col("count") > max_task_rows))
-    if large.isEmpty():
-        return _fit_in_tasks(cells, tolerance)
-    spread = _fit_across_cluster(cells.join(large, "district", "left_semi"), tolerance)
-    return spread.unionByName(_fit_in_tasks(cells.join(large, "district", "left_anti"), tolerance))
+    miss = F.log(F.sum("op_kwh") / F.sum("expected_kwh")).alias("miss")
+    measured = _with_expected(cells, weather).groupBy(*_DISTRICT_DAY).agg(miss)
+    known = weather.join(measured, _DISTRICT_DAY)
+    known = known.withColumn("misses", F.concat("misses", F.array("miss"))).drop("miss")
+    return known.groupBy("district").applyInPandas(guess_again, _WEATHER)

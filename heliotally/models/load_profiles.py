@@ -13,6 +13,7 @@ from heliotally.sources.scratch import cached, materialize
 _BLOCK_HOURS = 3
 _BLOCKS = range(24 // _BLOCK_HOURS)
 _ATTEMPTS = 10
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def _array_sum(values: Column | str) -> Column:
@@ -38,17 +39,20 @@ def load_profiles(telemetry: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id`` by k-means, starting again in the rare case that a cluster ends empty."""
+    """Add ``cluster_id`` by k-means, run until no centre moves.
+
+    In the rare case that a cluster ends empty it starts again, and fails rather than use fewer.
+    """
     possible = profiles.select("profile").distinct().limit(clusters).count()
     if possible < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     k_means = KMeans(featuresCol="profile", predictionCol="cluster_id", k=possible)
     for attempt in range(_ATTEMPTS):
-        k_means.setParams(seed=attempt, initSteps=2 + attempt, maxIter=300, tol=1e-6)
+        k_means.setParams(seed=attempt, initSteps=2 + attempt, maxIter=_UNTIL_CONVERGED, tol=1e-6)
         model = k_means.fit(profiles)
         if min(model.summary.clusterSizes) > 0:
-            break
-    return model.transform(profiles)
+            return model.transform(profiles)
+    raise RuntimeError(f"k-means left a cluster empty from {_ATTEMPTS} different starts")
 
 
 def load_profile_clusters(telemetry: DataFrame, clusters: int = 4) -> DataFrame:
