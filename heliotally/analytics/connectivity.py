@@ -14,7 +14,7 @@ from heliotally.operators.filters import (
     in_solar_hours,
     report_readings,
 )
-from heliotally.operators.gaps import sample_gaps, usual_gap
+from heliotally.operators.gaps import sample_gaps, with_usual_gap
 from heliotally.operators.registry import with_device_labels
 from heliotally.operators.sequence import previous
 from heliotally.settings import ALL_FAMILIES, DEFAULT_RULES, RUN_PERIOD_S, Rules
@@ -73,8 +73,7 @@ def reporting_outages(
     # Short gaps are only tallied. Long ones keep their own row, but few of them fit in a day.
     tally = gaps.groupBy("topic", "gap_s", F.when(gap > min_silence_s, ends).alias("ends"))
     return (
-        tally.agg(F.count("*").alias("readings"))
-        .withColumn("usual_gap_s", usual_gap())
+        with_usual_gap(tally.agg(F.count("*").alias("readings")), "usual_gap_s")
         .where(F.isnotnull("ends") & is_outage(gap, F.col("usual_gap_s"), rules.gap_tolerance))
         .select("topic", "ends.*", "gap_s", "usual_gap_s")
     )

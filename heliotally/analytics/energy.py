@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotally.functions.energy import is_outage
-from heliotally.functions.numbers import finite, or_zero, total
+from heliotally.functions.numbers import finite, total
 from heliotally.functions.times import floor_time, local_hour
-from heliotally.operators.counters import counter_energies, with_history
+from heliotally.operators.counters import HISTORY, counter_energies, with_history
 from heliotally.operators.filters import in_solar_hours, report_readings
 from heliotally.operators.gaps import (
     clamp_gaps,
@@ -17,11 +17,11 @@ from heliotally.operators.gaps import (
     panel_energy,
     sample_gaps,
     tail_median_interval,
-    usual_gap,
+    with_usual_gap,
 )
 from heliotally.operators.medians import exact_median
 from heliotally.operators.report import add_energies, daily_totals, energy_sums, reading_energy
-from heliotally.operators.sequence import find_cuts, with_reading_no
+from heliotally.operators.sequence import SEGMENT, find_cuts, for_each_segment, with_reading_no
 from heliotally.settings import DEFAULT_RULES, FIVE_MINUTE_RULES, RUN_PERIOD_S, Rules
 from heliotally.sources.schemas import DEVICE_DAY, ENERGIES, TOTALS
 from heliotally.sources.scratch import materialize
@@ -51,7 +51,9 @@ def report_rated_capacity(
     """
     readings = report_readings(telemetry, rules)
     rated = devices.where(finite("capacity_kw") > 0).select("topic", "capacity_kw")
-    history = with_history(readings).join(rated, "topic", "left")
+    cuts = find_cuts(readings, HISTORY)
+    keys = ["topic", SEGMENT] if cuts else ["topic"]
+    history = with_history(readings, cuts=cuts).join(for_each_segment(rated, cuts), keys, "left")
     capacity = F.coalesce("capacity_kw", F.lit(rules.capacity_kw))
     energies = add_energies(history, logging_interval(readings, rules), rules, capacity)
     return daily_totals(energies, F.max(capacity).alias("capacity_kw"))
@@ -80,7 +82,7 @@ def panel_energy_own_interval(telemetry: DataFrame, rules: Rules = DEFAULT_RULES
     gap, interval, readings = F.col("gap_s"), F.col("interval_s"), F.col("readings")
     same_gap = sample_gaps(report_readings(telemetry, rules)).groupBy(*DEVICE_DAY, "gap_s")
     tally = same_gap.agg(F.count("*").alias("readings"), F.sum("pv1_power").alias("pv1_power"))
-    energies = clamp_gaps(tally.withColumn("interval_s", or_zero(usual_gap())), interval, rules)
+    energies = clamp_gaps(with_usual_gap(tally, "interval_s"), interval, rules)
     clamped = F.when(is_outage(gap, interval, rules.gap_tolerance), readings)
     return energies.groupBy(*DEVICE_DAY, "interval_s").agg(
         F.sum(readings).alias("readings"),

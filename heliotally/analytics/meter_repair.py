@@ -10,8 +10,6 @@ readings can be summed up as an *effect*: for each state it might begin in, the
 and what it adds. Effects chain associatively, which lets stretches be evaluated in parallel.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,17 +112,24 @@ def _actual_outcomes(pieces: DataFrame) -> DataFrame:
     return devices.select("topic", F.inline(F.array_compact(outcomes)))
 
 
-def _repair(readings: DataFrame, counter: str, rules: Rules) -> DataFrame:
-    values = filter_present(readings, counter).withColumnRenamed(counter, "value")
-    steps = _steps(values, rules).withColumn("effect", F.array(*map(_step_outcome, _STATES)))
-    block = F.floor(F.col("place") / _BLOCK_READINGS).alias("block")
-    pieces = _chain(_chain(steps, [*_PIECE, block], "place"), list(_PIECE), "block")
-    outcomes = _actual_outcomes(pieces).withColumn("counter_name", F.lit(counter))
-    days = outcomes.groupBy("topic", "counter_name", "local_date")
-    return days.agg(*(F.sum(name).alias(name) for name in _TALLIES))
+def _counter_series(readings: DataFrame) -> DataFrame:
+    """A row per known value. Each counter is a series of its own, under a digit and the topic."""
+    values = readings.select("*", F.posexplode(F.array(*GRID_COUNTERS)).alias("counter", "value"))
+    series = F.concat(F.col("counter").cast("string"), "topic").alias("topic")
+    return filter_present(values, "value").select(series, "created_at", "reading_id", "value")
 
 
 def repair_meter_counters(telemetry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per device, grid counter and local day: the Wh recovered and how its readings fared."""
-    readings = dated_readings(telemetry)
-    return reduce(DataFrame.union, (_repair(readings, name, rules) for name in GRID_COUNTERS))
+    steps = _steps(_counter_series(dated_readings(telemetry)), rules)
+    effects = steps.withColumn("effect", F.array(*map(_step_outcome, _STATES)))
+    block = F.floor(F.col("place") / _BLOCK_READINGS).alias("block")
+    pieces = _chain(_chain(effects, [*_PIECE, block], "place"), list(_PIECE), "block")
+    counter_name = F.lit(list(GRID_COUNTERS))[F.substring("topic", 1, 1).cast("int")]
+    days = _actual_outcomes(pieces).groupBy("topic", "local_date")
+    return days.agg(*(F.sum(name).alias(name) for name in _TALLIES)).select(
+        F.substr("topic", F.lit(2)).alias("topic"),
+        counter_name.alias("counter_name"),
+        "local_date",
+        *_TALLIES,
+    )

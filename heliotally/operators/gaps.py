@@ -11,6 +11,7 @@ from heliotally.functions.times import seconds_between
 from heliotally.operators.medians import exact_median
 from heliotally.operators.sequence import ORDER, Cuts, previous, with_previous
 from heliotally.settings import DEFAULT_RULES, Rules
+from heliotally.sources.scratch import materialize
 
 
 def gap_seconds(scope: str | None = None) -> Column:
@@ -27,15 +28,15 @@ def sample_gaps(
     return with_previous(readings, names, cuts=cuts).withColumn("gap_s", gap_seconds(scope))
 
 
-def usual_gap() -> Column:
-    """The median of a device's positive gaps, over a tally of ``readings`` per ``gap_s``.
+def with_usual_gap(tally: DataFrame, name: str) -> DataFrame:
+    """Add the median of each device's positive gaps to a tally of ``readings`` per ``gap_s``.
 
-    The tally keeps this window small however fast a device logs. Its gaps add up to the time
-    that has passed, so their number of different lengths is bounded by the calendar.
+    It is 0 for a device that has none. No device's tally is gathered in one task.
     """
-    gap = F.col("gap_s")
-    median = F.percentile(F.when(gap > 0, gap), 0.5, F.col("readings"))
-    return median.over(Window.partitionBy("topic"))
+    tally = materialize(tally)
+    positive = tally.where(F.col("gap_s") > 0)
+    usual = exact_median(positive, ["topic"], "gap_s", name, frequency="readings")
+    return tally.join(materialize(usual), "topic", "left").withColumn(name, or_zero(name))
 
 
 def tail_readings(readings: DataFrame, count: int, keys: Sequence[str] = ()) -> DataFrame:

@@ -20,7 +20,7 @@ def slot_checkpoints(readings: DataFrame) -> DataFrame:
     """Each slot's ``oldest`` and ``newest`` reading time and its ``checkpoint``, if any.
 
     Slots follow the store's own clock, so there are 144 a day whatever the size of the fleet.
-    That bound is why they can be put in order in one task, and broadcast.
+    That bound is why they can be put in order in one task.
     """
     slots = readings.groupBy("slot").agg(
         F.min("created_at").alias("oldest"), F.max("created_at").alias("newest")
@@ -31,7 +31,7 @@ def slot_checkpoints(readings: DataFrame) -> DataFrame:
 
 def with_checkpoint(readings: DataFrame, slots: DataFrame) -> DataFrame:
     """Add the ``checkpoint`` of each reading's slot, from a table of :func:`slot_checkpoints`."""
-    return readings.join(F.broadcast(slots.select("slot", "checkpoint")), "slot")
+    return readings.join(slots.select("slot", "checkpoint"), "slot")
 
 
 def is_late() -> Column:

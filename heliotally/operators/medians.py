@@ -9,25 +9,41 @@ from heliotally.sources.scratch import materialize
 
 _ACCURACY = 10_000
 _MARGIN = 5 / _ACCURACY
+_REPEATS_AT_ONCE = 4096
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, *others: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    *others: Column,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Per group, the median of the non-null values as ``name``, beside ``others`` aggregates.
 
     Spark's ``median`` gathers every distinct value of a group in one task. Here a first pass
     brackets the middle with a quantile sketch, whose rank error is bounded. Moving the values
     outside the bracket onto its ends leaves the median unchanged, and only the middle 0.1%
-    distinct. ``rows`` is read twice, and keys must not be null.
+    distinct. ``rows`` is read twice, and keys must not be null. If the rows are a tally,
+    ``frequency`` names the column that says how many values each stands for.
     """
     rows = rows.where(F.isnotnull(value))
     middle = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)
-    brackets = rows.groupBy(*keys).agg(middle.alias("bracket"))
+    values = _repeated(rows, F.col(frequency)) if frequency else rows
+    brackets = values.groupBy(*keys).agg(middle.alias("bracket"))
     if keys:
         bracketed = rows.join(materialize(brackets), list(keys))
     else:
         bracketed = rows.withColumn("bracket", brackets.scalar())
     bracket = F.col("bracket")
     squeezed = F.least(F.greatest(value, bracket[0]), bracket[1])
-    return bracketed.groupBy(*keys).agg(F.median(squeezed).alias(name), *others)
+    median = F.percentile(squeezed, 0.5, F.col(frequency) if frequency else 1)
+    return bracketed.groupBy(*keys).agg(median.alias(name), *others)
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Stream each row so many times into the sketch, which takes no frequencies."""
+    remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-_REPEATS_AT_ONCE)))
+    copies = F.sequence(F.lit(1), F.least("remaining", F.lit(_REPEATS_AT_ONCE)))
+    return rows.withColumn("remaining", remaining).withColumn("copy", F.explode(copies))

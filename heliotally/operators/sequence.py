@@ -121,6 +121,20 @@ def with_segment(readings: DataFrame, cuts: Cuts) -> DataFrame:
     return _with_rank(readings, SEGMENT, cuts, "start")
 
 
+def for_each_segment(devices: DataFrame, cuts: Cuts) -> DataFrame:
+    """Repeat each device's row with every ``segment`` of its series.
+
+    Segmented readings can be joined to the result on both columns without being shuffled again.
+    """
+    rows = devices
+    for name, bound in (("first_segment", None), ("last_segment", 2**63 - 1)):
+        edge = F.lit(bound).cast("long")
+        at_edge = rows.withColumns({"created_at": F.timestamp_micros(edge), "reading_id": edge})
+        rows = _with_rank(at_edge, name, cuts, "start")
+    segment = F.explode(F.sequence("first_segment", "last_segment")).alias(SEGMENT)
+    return rows.select(*devices.columns, segment)
+
+
 def _with_lead_ins(readings: DataFrame, cuts: Cuts) -> DataFrame:
     """Add ``segment``, and copy the end of each segment into the next as its ``lead_in``."""
     if not cuts:

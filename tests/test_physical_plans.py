@@ -8,6 +8,7 @@ from heliotally import daily_energy_report
 from heliotally.jobs import ingest
 from heliotally.operators.extract import fetch_readings
 from heliotally.plans.catalog import named_queries
+from heliotally.sources.scratch import Scratch
 from heliotally.sources.tables import load
 from tests.builders import session_setting, utc
 
@@ -39,6 +40,35 @@ def test_a_flooding_device_costs_no_second_scan(spark, awkward_dir, plan_of):
     assert "Join" not in plan
 
 
+@pytest.mark.usefixtures("tiny_segments")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "report_rated_capacity",
+        "panel_energy_own_interval",
+        "repair_meter_counters",
+        "reporting_outages",
+    ],
+)
+def test_readings_are_shuffled_once_and_never_by_device_alone(
+    spark, awkward_dir, capsys, monkeypatch, name
+):
+    write = Scratch.table
+
+    def explain_and_write(scratch, rows):
+        rows.explain("formatted")
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "table", explain_and_write)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        QUERIES[name](spark, awkward_dir).explain("formatted")
+    plans = capsys.readouterr().out
+    shuffles = re.findall(r"\) Exchange\nInput .*reading_id.*\nArguments: (.*)", plans)
+    assert plans.count("telemetry.parquet") == len(shuffles) == 1
+    assert re.match(r"hashpartitioning\(topic#\d+, segment#\d+", shuffles[0])
+    assert not re.search(r"windowspecdefinition\(topic#\d+, (?!segment)", plans)
+
+
 def test_a_run_opens_only_its_own_days_of_the_archive(spark, tmp_path, awkward_dir, plan_of):
     archive = ingest.archive_table(spark, str(tmp_path))
     readings = load(spark, awkward_dir, "telemetry")
