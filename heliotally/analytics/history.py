@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotally.functions.numbers import finite, or_zero, ratio, total
+from heliotally.operators.medians import exact_median
 from heliotally.operators.records import own_records, stored_days
 from heliotally.operators.registry import neighbour_ratios, rated_days, with_device_labels
 from heliotally.sources.schemas import DEVICE_DAY, TOTALS
+from heliotally.sources.scratch import materialize
 
 _SKETCH_BITS = 14
 
@@ -138,23 +140,37 @@ def zero_output_streaks(stored: DataFrame, min_days: int = 2) -> DataFrame:
     )
 
 
-def shutdown_losses(stored: DataFrame, devices: DataFrame) -> DataFrame:
+def shutdown_losses(stored: DataFrame, devices: DataFrame, min_peers: int = 5) -> DataFrame:
     """The energy that each device's days without output have cost, to set the order of repairs.
 
-    A lost day is worth what the neighbours made of its weather, times the device's usual ratio
-    to them on the days when it runs.
+    Every such day counts. It is worth the device's median output on days when it runs, times the
+    day's weather: the median share of their own usual output that running devices made. Those
+    are the district's, or the whole fleet's where fewer than ``min_peers`` of them ran. A day stays
+    unvalued if the device has never run, or if no device ran that day.
     """
-    is_down = F.col("ratio") == 0
-    usual_ratio = F.coalesce(F.median(F.when(F.col("ratio") > 0, F.col("ratio"))), F.lit(1.0))
+    output, district_day = F.col("op_kwh"), ["district", "report_date"]
+    usual = F.median(F.when(output > 0, output)).over(Window.partitionBy("topic"))
+    days = materialize(
+        stored_days(stored)
+        .select(*DEVICE_DAY, output, usual.alias("usual_kwh"))
+        .join(devices.select("topic", "district"), "topic", "left")
+    )
+    running = days.where(output > 0).withColumn("share", output / F.col("usual_kwh"))
+    nearby = exact_median(running, district_day, "share", "nearby", F.count("*").alias("peers"))
+    overall = exact_median(running, ["report_date"], "share", "overall")
+    lost = F.col("usual_kwh") * F.coalesce("nearby", "overall")
     return (
-        neighbour_ratios(stored_days(stored), devices)
+        days.where(output == 0)
+        .join(materialize(nearby.where(F.col("peers") >= min_peers)), district_day, "left")
+        .join(materialize(overall), "report_date", "left")
         .groupBy("topic", "district")
         .agg(
-            F.count_if(is_down).alias("days_down"),
-            F.max(F.when(is_down, F.col("report_date"))).alias("last_day_down"),
-            (F.sum(F.when(is_down, F.col("typical_kwh"))) * usual_ratio).alias("lost_kwh"),
+            F.count("*").alias("days_down"),
+            F.max("report_date").alias("last_day_down"),
+            F.sum(lost).alias("lost_kwh"),
+            F.count_if(lost.isNotNull() & F.isnull("nearby")).alias("days_valued_by_fleet"),
+            F.count_if(lost.isNull()).alias("days_unvalued"),
         )
-        .where(F.col("days_down") > 0)
     )
 
 

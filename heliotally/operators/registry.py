@@ -33,8 +33,7 @@ def neighbour_ratios(days: DataFrame, devices: DataFrame, min_devices: int = 5)
     """Each day's yield per rated kW as a ``ratio`` to the median of its district on that day.
 
     Devices of a district share their weather, so the ratio shows the state of the device.
-    ``typical_kwh`` is the output at a ratio of 1. Days with too few devices to compare, or with
-    no positive median, are left out.
+    Days with too few devices to compare, or with no positive median, are left out.
     """
     keys = ["district", "report_date"]
     daily_yield = F.try_divide("op_kwh", "capacity_kw")
@@ -42,8 +41,5 @@ def neighbour_ratios(days: DataFrame, devices: DataFrame, min_devices: int = 5)
     typical = exact_median(yields, keys, "daily_yield", "typical", F.count("*").alias("devices"))
     usable = typical.where((F.col("devices") >= min_devices) & (F.col("typical") > 0))
     return yields.join(materialize(usable), keys).select(
-        "topic",
-        *keys,
-        F.try_divide("daily_yield", "typical").alias("ratio"),
-        (F.col("typical") * F.col("capacity_kw")).alias("typical_kwh"),
+        "topic", *keys, F.try_divide("daily_yield", "typical").alias("ratio")
     )

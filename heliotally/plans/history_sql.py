@@ -76,11 +76,20 @@ FROM zeros GROUP BY topic, streak HAVING zero_days >= 2
 """
 
 SHUTDOWN_LOSSES = f"""
-SELECT topic, district, count(*) FILTER (op_kwh = 0) AS days_down,
-       max(report_date) FILTER (op_kwh = 0) AS last_day_down,
-       sum(typical * capacity_kw) FILTER (op_kwh = 0)
-           * coalesce(median(ratio) FILTER (op_kwh > 0), 1) AS lost_kwh
-FROM {ratios("op_kwh IS NOT NULL")} GROUP BY topic, district HAVING days_down > 0
+WITH days AS (
+    SELECT *, median(op_kwh) FILTER (op_kwh > 0) OVER (PARTITION BY topic) AS usual,
+           if(op_kwh > 0, op_kwh / usual, NULL) AS share
+    FROM {STORED_DAYS} LEFT JOIN devices USING (topic)
+), valued AS (
+    SELECT *, district IS NOT NULL AND count(share) OVER peers >= 5 AS has_peers,
+           usual * if(has_peers, median(share) OVER peers,
+                      median(share) OVER (PARTITION BY report_date)) AS lost
+    FROM days WINDOW peers AS (PARTITION BY district, report_date)
+)
+SELECT topic, district, count(*) AS days_down, max(report_date) AS last_day_down,
+       sum(lost) AS lost_kwh, count(lost) FILTER (NOT has_peers) AS days_valued_by_fleet,
+       count(*) - count(lost) AS days_unvalued
+FROM valued WHERE op_kwh = 0 GROUP BY topic, district
 """
 
 REPLACEMENT_CHAIN_TOTALS = f"""
