@@ -1,5 +1,6 @@
 """Time expressions. None of them depends on the session's or the host's time zone."""
 
+import re
 from datetime import UTC, date, datetime, time, timedelta
 from functools import cache
 from zoneinfo import ZoneInfo
@@ -89,6 +90,20 @@ def parse_instant(text: Column, zone: str) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def parse_spelled(text: Column, spelling: str, zone: str) -> Column:
+    """Read text that fits a Spark datetime pattern as a whole, or give null.
+
+    Omitted parts are 0, and a pattern without an offset or zone gives wall time in ``zone``.
+    """
+    # A failed parse costs an exception, so text with the wrong punctuation is not even tried.
+    plain_start = re.match(r"[yMdHhmsS/:. -]*", spelling)[0]
+    outline = r"\w+".join(map(re.escape, re.split("[A-Za-z]+", plain_start)))
+    text = F.when(text.rlike(rf"\A{outline}" + r"\z" * (plain_start == spelling)), text)
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", spelling)):
+        text, spelling = F.concat(text, F.lit(f" {zone}")), f"{spelling} VV"
+    return F.try_to_timestamp(text, F.lit(spelling))
+
+
 def to_micros(instant: datetime) -> int:
     """Microseconds since the epoch. A datetime without a zone is refused as ambiguous."""
     if instant.tzinfo is None:

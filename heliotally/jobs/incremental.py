@@ -1,20 +1,24 @@
 """The scheduled energy job, and the backfill that repairs its past days."""
 
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliotally.functions.times import time_literal, to_micros
-from heliotally.jobs.run_log import RunRecord, logged
+from heliotally.jobs.run_log import RunRecord, logged, read_progress
 from heliotally.jobs.totals import add_once
 from heliotally.operators.extract import batch_bounds, extraction_window, fetch_readings
-from heliotally.operators.filters import drop_singleton_batch, filter_dates, filter_time_range
-from heliotally.operators.records import tag_records
-from heliotally.operators.report import daily_energy_report
+from heliotally.operators.filters import drop_singleton_batch, filter_dates, report_readings
+from heliotally.operators.records import own_records, tag_records
+from heliotally.operators.report import daily_totals, reading_energy
 from heliotally.operators.timestamps import only_row
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources.keyed import KeyedTable
 from heliotally.sources.lock import single_writer
+from heliotally.sources.schemas import DEVICE_DAY, ENERGIES
+from heliotally.sources.scratch import Scratch, cached
 from heliotally.sources.tables import Table
 
 
@@ -32,25 +36,43 @@ def incremental_run(
     raised. It leaves the checkpoint where it was, so the next run covers the same readings.
     Whatever the failed or killed run had already written does not count twice.
 
-    Each batch is computed on its own, so the step across a cut is lost. Use
+    The source is read once, into scratch space, so all steps see the same readings even if it is
+    live. Each batch is computed on its own, so the step across a cut is lost. Use
     :class:`heliotally.jobs.seamless.SeamlessJob` where that matters.
     """
-    with single_writer(totals):
-        window = only_row(extraction_window(log.read_or_empty(), run_date, rules))
-        fetched = fetch_readings(telemetry, window.range_start, window.range_end, rules)
+    with single_writer(totals), Scratch(totals.spark) as scratch:
+        window = read_progress(log, lambda x: extraction_window(x, run_date, rules), "checkpoint")
         run = RunRecord((window.last_log_id or 0) + 1, clock)
         with logged(log, run):
-            bounds = only_row(batch_bounds(fetched))
+            fetched = fetch_readings(telemetry, window.range_start, window.range_end, rules)
+            batch = scratch.table(fetched.drop("pac", "ct_power"))
+            bounds = only_row(batch_bounds(batch))
+            readings = report_readings(drop_singleton_batch(batch, bounds.readings), rules)
+            energies = reading_energy(readings, rules)
             if bounds.readings > 1:
                 run.starttime, run.endtime = bounds.starttime, bounds.endtime
-            since, until = window.range_start, run.endtime or window.range_start
-            # A live source may grow meanwhile, and nothing may count beyond the logged end.
-            batch = drop_singleton_batch(filter_time_range(fetched, None, until), bounds.readings)
-            records = tag_records(daily_energy_report(batch, rules), clock, rules.key_suffix)
-            run.keys_written = add_once(totals, records, to_micros(since), to_micros(until))
+                energies = _without_rebuilt(energies, totals, run, rules.zone)
+            span = to_micros(window.range_start), to_micros(run.endtime or window.range_start)
+            with cached(tag_records(daily_totals(energies), clock, rules.key_suffix)) as records:
+                run.keys_written = records.count()
+                add_once(totals, records, *span)
     return run
 
 
+def _without_rebuilt(
+    energies: DataFrame, totals: KeyedTable, run: RunRecord, zone: str
+) -> DataFrame:
+    """Take the energy off the readings that a backfill has counted already."""
+    days = (time.astimezone(ZoneInfo(zone)).date() for time in (run.starttime, run.endtime))
+    mark = F.col("rebuilt_until")
+    ahead = own_records(totals.read_days(*days)).where(mark >= time_literal(run.starttime))
+    if ahead.isEmpty():
+        return energies
+    marked = energies.join(ahead.select(*DEVICE_DAY, mark), list(DEVICE_DAY), "left")
+    is_new = mark.isNull() | (F.col("created_at") > mark)
+    return marked.withColumns({name: F.when(is_new, F.col(name)) for name in ENERGIES})
+
+
 def backfill(
     telemetry: DataFrame,
     totals: KeyedTable,
@@ -59,12 +81,16 @@ def backfill(
     clock: datetime,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Recompute finished days and replace their stored totals. Returns the keys written.
+    """Recompute days and replace their stored totals. Returns the keys written.
 
     Device-days without readings keep what is stored. The run log is not touched, so the
-    schedule's checkpoint stays where it is, and repeating a backfill changes no total.
+    schedule's checkpoint stays where it is, and repeating a backfill changes no total. Days beyond
+    the checkpoint are safe too: each row notes its newest reading, and runs add only later ones.
     """
-    report = daily_energy_report(filter_dates(telemetry, first_date, last_date, rules.zone), rules)
-    records = tag_records(report, clock, rules.key_suffix)
     with single_writer(totals):
+        days = filter_dates(telemetry, first_date, last_date, rules.zone)
+        readings = report_readings(days, rules)
+        mark = F.max("created_at").alias("rebuilt_until")
+        report = daily_totals(reading_energy(readings, rules), mark)
+        records = tag_records(report, clock, rules.key_suffix)
         return totals.upsert(records.withColumn("rebuilt_at", time_literal(clock)))

@@ -1,42 +1,88 @@
 """Jobs that bring raw messages and readings into typed, checked and archived tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliotally.functions.times import parse_instant, parse_spelled
 from heliotally.operators.documents import LOADED, MALFORMED, classify_messages
-from heliotally.operators.filters import filter_present
+from heliotally.operators.filters import filter_present, null_non_finite
 from heliotally.operators.quality import first_per_key, reading_rules, split_by_rules
 from heliotally.operators.report import daily_energy_report
-from heliotally.operators.timestamps import normalize_read_times
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources import schemas
 from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_READING_DAY, DAY_FOLDER
 from heliotally.sources.lock import single_writer
 from heliotally.sources.scratch import cached
-from heliotally.sources.tables import PartitionedTable, Table
+from heliotally.sources.tables import PartitionedTable, Table, scan_collection
 
 # Readings that were loaded from a document also name their message.
 _ARCHIVE = schemas.schema(schemas.TELEMETRY, message_id=schemas.LONG)
 
+_DEVICE_MEASURES = {name.upper(): schemas.DOUBLE for name in schemas.MEASURES}
+_CSV_EXPORT = schemas.schema(
+    reading_id=schemas.LONG, Topic=schemas.STRING, createdAt=schemas.STRING, **_DEVICE_MEASURES
+)
+# Quoting as in RFC 4180. A header that names other columns than those declared is an error.
+_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+IMPORTED_READINGS = schemas.schema(
+    reading_id=schemas.LONG,
+    topic=schemas.STRING,
+    created_at=schemas.TIMESTAMP,
+    spelling=schemas.INT,
+    **schemas.MEASURE_TYPES,
+)
+
 
 def read_collection(
-    spark: SparkSession, path: str, format: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    format: str,
+    options: Mapping[str, str] | None = None,
+    spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Telemetry from a source that keeps the devices' own field names, such as a document store.
 
     Such readings have no id, so a hash of their measures orders those that share an instant.
     """
-    time_type = schemas.STRING if format in ("json", "csv") else schemas.TIMESTAMP
-    measures = {name.upper(): schemas.DOUBLE for name in schemas.MEASURES}
-    declared = schemas.schema(Topic=schemas.STRING, createdAt=time_type, **measures)
-    documents = normalize_read_times(Table(spark, path, declared, format, options or {}).read())
+    time_type = schemas.STRING if spellings or format in ("json", "csv") else schemas.TIMESTAMP
+    declared = schemas.schema(Topic=schemas.STRING, createdAt=time_type, **_DEVICE_MEASURES)
+    source = Table(spark, path, declared, format, options or {})
+    documents = scan_collection(source, spellings=spellings)
     readings = documents.toDF("topic", "created_at", *schemas.MEASURES)
     return readings.withColumn("reading_id", F.xxhash64(*schemas.MEASURES)).to(schemas.TELEMETRY)
 
 
+def csv_export(spark: SparkSession, folder: str) -> Table:
+    """CSV files of readings under the devices' own field names, with times as text."""
+    return Table(spark, folder, _CSV_EXPORT, "csv", _CSV_OPTIONS)
+
+
+def import_csv_readings(folder: str, typed: Table, spellings: Sequence[str] = ()) -> int:
+    """Load a ``csv_export`` into a new table, and return how many times were unreadable.
+
+    A time is read by the first of the ``spellings`` that fits, whose number is kept as
+    ``spelling``; without any it must be ISO 8601. Zoneless times are UTC. Every reading is loaded:
+    unreadable times, empty topics and measures that are no finite number become null.
+    """
+    text = F.col("createdAt")
+    tries = [parse_spelled(text, one, "UTC") for one in spellings] or [parse_instant(text, "UTC")]
+    instants = [F.col("instants")[number] for number in range(len(tries))]
+    numbers = (F.when(instant.isNotNull(), number) for number, instant in enumerate(instants))
+    rows = csv_export(typed.spark, folder).read().withColumn("instants", F.array(*tries))
+    readings = rows.select(
+        "reading_id",
+        F.nullif("Topic", F.lit("")).alias("topic"),
+        F.coalesce(*instants).alias("created_at"),
+        F.coalesce(*numbers).alias("spelling"),
+        *(F.col(name.upper()).alias(name) for name in schemas.MEASURES),
+    )
+    typed.create(null_non_finite(readings))
+    return typed.read().where(F.isnull("created_at")).count()
+
+
 def archive_table(spark: SparkSession, path: str, format: str = "parquet") -> KeyedFiles:
     """Raw telemetry in one folder per local day. A reading is known by its device and time."""
     key = ("topic", "created_at")

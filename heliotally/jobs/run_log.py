@@ -2,20 +2,21 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from heliotally.functions.times import time_literal
-from heliotally.operators.timestamps import localize_write_times, with_time_faults
+from heliotally.operators.timestamps import localize_write_times, only_row, with_time_faults
 from heliotally.settings import FAILURE, LOG_TYPE, SUCCESS
 from heliotally.sources import schemas
 from heliotally.sources.lock import single_writer
+from heliotally.sources.paged_log import IN_SEQUENCE
 from heliotally.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -27,7 +28,10 @@ REJECTED_ENTRIES = schemas.schema(schemas.PENDING_LOGS, faults=schemas.STRINGS)
 
 @dataclass
 class RunRecord:
-    """What a run did. The times are those of its first and last reading, not of its range."""
+    """What a run did. The times are those of its first and last reading, not of its range.
+
+    For a run whose write failed, ``keys_written`` counts the keys that it was writing.
+    """
 
     log_id: int
     clock: datetime
@@ -65,11 +69,21 @@ def run_log_record(spark: SparkSession, run: RunRecord) -> DataFrame:
         "error_text": F.lit(run.error_text).cast("string"),
         "run_time": F.lit(run.minutes),
         "insert_datetime": time_literal(run.clock),
+        IN_SEQUENCE: F.lit(True),
         **run.extra,
     }
     return spark.range(1, numPartitions=1).withColumns(values).drop("id")
 
 
+def read_progress(log: Table, summarize: Callable[[DataFrame], DataFrame], mark: str) -> Row:
+    """A one-row summary of the log, read back only until it has a value for ``mark``."""
+    for rows in log.newest_first():
+        progress = only_row(summarize(rows))
+        if progress[mark] is not None:
+            break
+    return progress
+
+
 @contextmanager
 def logged(log: Table, run: RunRecord) -> Iterator[None]:
     """Time a block that fills in ``run``, catch its failure, and append the outcome to the log."""

@@ -2,11 +2,11 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotally.functions.times import time_literal, to_micros
-from heliotally.jobs.run_log import RunRecord, logged
+from heliotally.jobs.run_log import RunRecord, logged, read_progress
 from heliotally.jobs.totals import add_once, additive_schema, totals_table
 from heliotally.operators.counters import HISTORY
 from heliotally.operators.extract import batch_bounds, fetch_readings
@@ -19,15 +19,25 @@ from heliotally.settings import FIVE_MINUTE_RULES, SUCCESS, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
 from heliotally.sources.lock import single_writer
-from heliotally.sources.tables import Table
+from heliotally.sources.paged_log import log_table
 
 _TOTALS = additive_schema(
     schemas.schema(schemas.METRIC_RECORD, runs=schemas.LONG), (*schemas.TOTALS, "runs")
 )
-_LOG = schemas.schema(schemas.RUN_LOG, read_until=schemas.TIMESTAMP)
+_LOG = schemas.schema(schemas.RUN_LOG, read_until=schemas.TIMESTAMP, step=schemas.LONG)
 _BEGINNING = datetime.min.replace(tzinfo=UTC)
 
 
+def _progress(log: DataFrame) -> DataFrame:
+    succeeded = F.col("status") == SUCCESS
+    next_step = F.max(F.when(succeeded, F.col("step") + 1))
+    return log.agg(
+        F.max("log_id").alias("attempts"),
+        F.coalesce(next_step, F.count_if(succeeded)).alias("step"),
+        F.max(F.when(succeeded, F.col("read_until"))).alias("since"),
+    )
+
+
 class SeamlessJob:
     """Keeps daily totals in ``<folder>/totals`` and logs its runs in ``<folder>/log``.
 
@@ -39,7 +49,7 @@ class SeamlessJob:
         rules.fixed_interval()
         self.rules = rules
         self.totals = totals_table(spark, f"{folder}/totals", _TOTALS)
-        self.log = Table(spark, f"{folder}/log", _LOG)
+        self.log = log_table(spark, f"{folder}/log", _LOG)
         self._context = Carry(spark, f"{folder}/context", schemas.REPORT_READINGS)
 
     def run(self, telemetry: DataFrame, until: datetime, clock: datetime) -> RunRecord | None:
@@ -48,11 +58,13 @@ class SeamlessJob:
         Returns None, and changes nothing, if the log shows that this time is already covered.
         """
         with single_writer(self.totals):
-            attempts, step, since = self._progress()
+            attempts, step, since = read_progress(self.log, _progress, "since")
+            since = since or _BEGINNING
             if until <= since:
                 return None
             batch = fetch_readings(telemetry, since, until - timedelta.resolution, self.rules)
-            run = RunRecord(attempts + 1, clock, extra={"read_until": time_literal(until)})
+            extra = {"read_until": time_literal(until), "step": F.lit(step)}
+            run = RunRecord((attempts or 0) + 1, clock, extra=extra)
             with logged(self.log, run):
                 _, run.starttime, run.endtime = only_row(batch_bounds(batch))
                 is_covered = F.col("created_at") < time_literal(since)
@@ -63,16 +75,6 @@ class SeamlessJob:
                 self._context.hand_on(step, latest_readings(readings, HISTORY))
         return run
 
-    def _progress(self) -> Row:
-        covered = F.when(F.col("status") == SUCCESS, F.col("read_until"))
-        return only_row(
-            self.log.read_or_empty().agg(
-                F.count("*").alias("attempts"),
-                F.count(covered).alias("successes"),
-                F.coalesce(F.max(covered), time_literal(_BEGINNING)).alias("since"),
-            )
-        )
-
     def _records(self, readings: DataFrame, clock: datetime) -> DataFrame:
         own = reading_energy(readings, self.rules).where(~F.col("counted"))
         report = daily_totals(own).withColumn("runs", F.lit(1))

@@ -20,10 +20,14 @@ def additive_schema(base: StructType, additive: Iterable[str]) -> StructType:
     return schemas.schema(base, added_until=schemas.LONG, **before)
 
 
-# A backfill sets rebuilt_at, and an upserted row brings its batch_id and note. Files written
-# without these columns read as null there.
+# A backfill notes when it ran and the newest reading that it counted, and an upserted row brings
+# its batch_id and note. Files written without these columns read as null there.
 _RECORD = schemas.schema(
-    schemas.DAILY_METRICS, rebuilt_at=schemas.TIMESTAMP, batch_id=schemas.LONG, note=schemas.STRING
+    schemas.DAILY_METRICS,
+    rebuilt_at=schemas.TIMESTAMP,
+    rebuilt_until=schemas.TIMESTAMP,
+    batch_id=schemas.LONG,
+    note=schemas.STRING,
 )
 STORED_TOTALS = additive_schema(_RECORD, schemas.TOTALS)
 

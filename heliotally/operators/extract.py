@@ -18,8 +18,12 @@ from heliotally.settings import DEFAULT_RULES, LOG_TYPE, SUCCESS, Rules
 
 
 def last_checkpoint(log: DataFrame) -> DataFrame:
-    """One row: the newest reading time that a successful run covered, and the last id in use."""
-    succeeded = (F.col("record_type") == LOG_TYPE) & (F.col("status") == SUCCESS)
+    """One row: the newest reading time that a successful run covered, and the last id in use.
+
+    Entries from another host have no ``log_id``. They say nothing about this store's totals.
+    """
+    is_own = (F.col("record_type") == LOG_TYPE) & F.isnotnull("log_id")
+    succeeded = is_own & (F.col("status") == SUCCESS)
     return log.agg(
         F.max(F.when(succeeded, F.col("endtime"))).alias("checkpoint"),
         F.max("log_id").alias("last_log_id"),

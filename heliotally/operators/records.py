@@ -22,6 +22,11 @@ def record_key(suffix: str = KEY_SUFFIX) -> Column:
     return F.concat("topic", F.lit("_"), day, F.lit(f"_{SOLAR_FLAG}_{suffix}"))
 
 
+def age() -> Column:
+    """Orders stored rows from the oldest to the newest."""
+    return F.coalesce("metric_id", F.lit(_AFTER_ANY_ID))
+
+
 def tag_records(report: DataFrame, clock: datetime, suffix: str = KEY_SUFFIX) -> DataFrame:
     """Add the flag, time, type and key with which report rows are stored."""
     return report.withColumns(
@@ -46,8 +51,7 @@ def stored_days(stored: DataFrame, *extra: str) -> DataFrame:
     device is safe.
     """
     rows = own_records(stored).select(*DEVICE_DAY, "metric_id", *TOTALS, *extra)
-    age = F.coalesce("metric_id", F.lit(_AFTER_ANY_ID))
-    return first_per_key(null_non_finite(rows, TOTALS), DEVICE_DAY, age).drop("metric_id")
+    return first_per_key(null_non_finite(rows, TOTALS), DEVICE_DAY, age()).drop("metric_id")
 
 
 def total_sums() -> list[Column]:

@@ -1,6 +1,6 @@
 """Bring time columns of any spelling to instants, on the way in and on the way out."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from heliotally.functions.times import (
     local_date,
     local_hour,
     parse_instant,
+    parse_spelled,
 )
 from heliotally.settings import LOCAL_ZONE
 
@@ -39,7 +40,9 @@ WRITE_TIME_FIELDS = (
 )
 
 
-def _instants(rows: DataFrame, names: Iterable[str], zone: str) -> dict[str, Column]:
+def _instants(
+    rows: DataFrame, names: Iterable[str], zone: str, spellings: Sequence[str] = ()
+) -> dict[str, Column]:
     """The instant in each named column that is present, with zoneless values taken in ``zone``."""
     wanted, instants = set(names), {}
     for column in rows.schema:
@@ -49,14 +52,21 @@ def _instants(rows: DataFrame, names: Iterable[str], zone: str) -> dict[str, Col
         if isinstance(column.dataType, DateType):
             value = date_to_midnight(value)
         if not isinstance(column.dataType, TimestampType):
-            value = parse_instant(value.cast("string"), zone)
+            text = value.cast("string")
+            others = (parse_spelled(text, spelling, zone) for spelling in spellings)
+            value = F.coalesce(parse_instant(text, zone), *others)
         instants[column.name] = value
     return instants
 
 
-def normalize_read_times(rows: DataFrame, names: Iterable[str] = READ_TIME_FIELDS) -> DataFrame:
-    """Read time columns leniently: zoneless values are UTC and unreadable ones become null."""
-    return rows.withColumns(_instants(rows, names, "UTC"))
+def normalize_read_times(
+    rows: DataFrame, names: Iterable[str] = READ_TIME_FIELDS, spellings: Sequence[str] = ()
+) -> DataFrame:
+    """Read time columns leniently: zoneless values are UTC and unreadable ones become null.
+
+    Text that is not ISO 8601 is tried against ``spellings``, such as ``yyyy-MM-dd``, in order.
+    """
+    return rows.withColumns(_instants(rows, names, "UTC", spellings))
 
 
 def localize_write_times(

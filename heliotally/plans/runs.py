@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heliotally.functions.numbers import finite, total
 from heliotally.jobs import incremental
-from heliotally.jobs.run_log import RunRecord
+from heliotally.jobs.run_log import REJECTED_ENTRIES, SHARED_LOG, RunRecord, append_run_log
 from heliotally.jobs.seamless import SeamlessJob
 from heliotally.jobs.totals import totals_table
 from heliotally.operators import extract
@@ -21,6 +21,7 @@ from heliotally.operators.records import own_records, totals_by_key
 from heliotally.settings import RUN_PERIOD_S
 from heliotally.sources import schemas
 from heliotally.sources.keyed import KeyedTable
+from heliotally.sources.paged_log import log_table
 from heliotally.sources.scratch import materialize, scratch_folder
 from heliotally.sources.tables import Table, load
 
@@ -35,10 +36,12 @@ _CATCH_UP = (*_utc("2024-03-02 06:00", "2024-03-02 06:10", "2024-03-02 06:30"),
 _INTO_NIGHT = _utc("2024-03-02 06:00", "2024-03-02 14:00", "2024-03-02 15:00", "2024-03-02 15:00")
 _SEAMS = _utc("2024-02-27 06:30", "2024-03-01 09:00")
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC)
+# A run that is going to die takes a short lease, so that its successor need not wait for minutes.
+_SHORT_LEASE_S = 2.0
 
 
 class _Killed(BaseException):
-    """Ends a run as the loss of its process would: past any handler of ordinary errors."""
+    """Ends a run as the loss of its process would: nothing is logged and its claim stays behind."""
 
 
 class _FatalLog(Table):
@@ -51,7 +54,7 @@ class _FatalLog(Table):
 def copy_of_totals(spark: SparkSession, data_dir: str) -> KeyedTable:
     """A totals table in scratch space that starts with the rows and columns of the stored one."""
     totals = totals_table(spark, f"{scratch_folder(spark)}/totals")
-    replace(totals, schema=schemas.DAILY_METRICS).create(load(spark, data_dir, "daily_metrics"))
+    totals.with_schema(schemas.DAILY_METRICS).create(load(spark, data_dir, "daily_metrics"))
     return totals
 
 
@@ -67,7 +70,7 @@ class _Installation:
     def new(cls, spark: SparkSession, data_dir: str) -> Self:
         """An installation that has neither totals nor a log yet."""
         folder = scratch_folder(spark)
-        log = Table(spark, f"{folder}/log", schemas.RUN_LOG)
+        log = log_table(spark, f"{folder}/log", SHARED_LOG)
         return cls(load(spark, data_dir, "telemetry"), totals_table(spark, f"{folder}/totals"), log)
 
     @classmethod
@@ -87,11 +90,18 @@ class _Installation:
         arrived = filter_received_by(self.telemetry, clock)
         return incremental.incremental_run(arrived, self.totals, self.log, clock.date(), clock)
 
+    def die_at(self, clock: datetime) -> None:
+        """Start a run that is killed between writing its totals and logging that it has."""
+        log = _FatalLog(self.log.spark, self.log.path, self.log.schema)
+        with suppress(_Killed):
+            totals = replace(self.totals, lease_s=_SHORT_LEASE_S)
+            replace(self, totals=totals, log=log).run_at(clock)
+
     def log_since(self, first: RunRecord) -> DataFrame:
         """The log's rows from this run on, numbered from 1 as ``run_no``."""
         run_no = (F.col("log_id") - first.log_id + 1).cast("int").alias("run_no")
         rows = self.log.read().where(F.col("log_id") >= first.log_id)
-        return rows.select(run_no, "*").drop("log_id")
+        return rows.select(run_no, "*").drop("log_id", "entry_id")
 
     def standing(self) -> DataFrame:
         """One row with the checkpoint and the size of the store as they are now."""
@@ -167,13 +177,22 @@ def run_retry_after_crash(
 ) -> DataFrame:
     """The stored totals per key after a run dies before logging, is retried, and one follows."""
     site = _Installation.copy_of(spark, data_dir)
-    with suppress(_Killed):
-        replace(site, log=_FatalLog(spark, site.log.path, site.log.schema)).run_at(clock)
+    site.die_at(clock)
     site.run_at(clock).check()
     site.run_at(then).check()
     return totals_by_key(site.totals.read())
 
 
+def run_retry_with_later_clock(
+    spark: SparkSession, data_dir: str, clock: datetime = MIDDAY
+) -> DataFrame:
+    """The stored totals per key after a run dies before logging and the next one makes it good."""
+    site = _Installation.copy_of(spark, data_dir)
+    site.die_at(clock)
+    site.run_at(clock + timedelta(seconds=RUN_PERIOD_S)).check()
+    return totals_by_key(site.totals.read())
+
+
 def seamless_incremental_runs(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = _SEAMS
 ) -> DataFrame:
@@ -193,5 +212,27 @@ def backfill_date_range(
     """The stored totals per key after a range of days has been rebuilt from telemetry."""
     totals, telemetry = copy_of_totals(spark, data_dir), load(spark, data_dir, "telemetry")
     incremental.backfill(telemetry, totals, first, last, datetime.now(UTC))
+    return _rebuilt_totals(totals)
+
+
+def outage_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 3, 1),
+    run_date: date = RUN_DATE,
+    rebuilt_at: datetime = MIDDAY,
+    clock: datetime = MIDNIGHT,
+) -> DataFrame:
+    """The stored totals per key after taking in another host's log, a backfill and the next run."""
+    site = _Installation.copy_of(spark, data_dir)
+    rejected = Table(spark, f"{scratch_folder(spark)}/rejected", REJECTED_ENTRIES)
+    append_run_log(load(spark, data_dir, "pending_logs"), site.log, rejected)
+    arrived = filter_received_by(site.telemetry, rebuilt_at)
+    incremental.backfill(arrived, site.totals, first, run_date, rebuilt_at)
+    incremental.incremental_run(site.telemetry, site.totals, site.log, run_date, clock).check()
+    return _rebuilt_totals(site.totals)
+
+
+def _rebuilt_totals(totals: KeyedTable) -> DataFrame:
     rebuilt = F.bool_or(F.isnotnull("rebuilt_at")).alias("rebuilt")
     return totals_by_key(totals.read(), rebuilt).drop("insert_datetime")

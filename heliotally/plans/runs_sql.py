@@ -69,6 +69,14 @@ SCHEDULED_RUNS = store_after(
 
 RUN_RETRY_AFTER_CRASH = store_after(batches("2024-03-03 06:00:00", "2024-03-03 18:20:00"))
 
+RUN_RETRY_WITH_LATER_CLOCK = f"""
+SELECT later.* REPLACE (
+    if(record_key IN (SELECT {KEY} FROM {used(batches("2024-03-03 06:00:00"))}),
+       dead.insert_datetime, later.insert_datetime) AS insert_datetime)
+FROM ({store_after(batches("2024-03-03 06:10:00"))}) AS later
+LEFT JOIN ({store_after(batches("2024-03-03 06:00:00"))}) AS dead USING (record_key)
+"""
+
 _FIRST_BATCH = f"""(
     FROM {READINGS}
     WHERE {IN_FAMILY} AND t BETWEEN {utc("2024-03-02 18:29:59")} AND {utc("2024-03-03 18:29:59")}
@@ -100,3 +108,23 @@ kept AS (FROM daily_metrics ANTI JOIN fresh USING (record_key) WHERE {IS_METRIC}
 SELECT record_key, count(metric_id) = 0 AS rebuilt, count(*) AS stored_rows, {_SUMS}
 FROM (FROM kept UNION ALL BY NAME FROM fresh) GROUP BY record_key
 """
+
+_MISSED = used(
+    f"""(FROM {READINGS} WHERE report_date BETWEEN '2024-03-01' AND '2024-03-03'
+                           AND arrived <= {utc("2024-03-03 06:00:00")})"""
+)
+
+_BEYOND_MARKS = f"""(
+    FROM {contributions(used(_ONE_RUN))} LEFT JOIN marks USING (topic, report_date)
+    WHERE mark IS NULL OR t > mark
+)"""
+
+OUTAGE_RECOVERY = f"""
+WITH marks AS (SELECT topic, report_date, max(t) AS mark FROM {_MISSED} GROUP BY ALL),
+fresh AS (SELECT *, {KEY} AS record_key, true AS is_fresh FROM {report(contributions(_MISSED))}),
+added AS (SELECT *, {KEY} AS record_key, true AS is_added FROM {report(_BEYOND_MARKS)}),
+kept AS (FROM daily_metrics ANTI JOIN fresh USING (record_key) WHERE {IS_METRIC})
+SELECT record_key, count(is_fresh) > 0 AS rebuilt,
+       if(count(is_added) > 0, 1, count(*)) AS stored_rows, {_SUMS}
+FROM (FROM kept UNION ALL BY NAME FROM fresh UNION ALL BY NAME FROM added) GROUP BY record_key
+"""

@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotally.jobs import ingest, publish, run_log
+from heliotally.jobs import ingest, publish, repair, run_log
 from heliotally.operators import merge, quality
 from heliotally.operators.filters import filter_present, null_non_finite
+from heliotally.operators.records import own_records
 from heliotally.operators.timestamps import local_date_hour
 from heliotally.plans.runs import copy_of_totals
 from heliotally.sources import schemas
+from heliotally.sources.paged_log import log_table
 from heliotally.sources.scratch import scratch_folder
 from heliotally.sources.tables import Table, load
 
@@ -58,7 +60,7 @@ def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run log after the waiting entries with readable times have been appended."""
     folder = scratch_folder(spark)
-    log = Table(spark, f"{folder}/log", run_log.SHARED_LOG)
+    log = log_table(spark, f"{folder}/log", run_log.SHARED_LOG)
     rejected = Table(spark, f"{folder}/rejected", run_log.REJECTED_ENTRIES)
     log.create(load(spark, data_dir, "run_log"))
     run_log.append_run_log(load(spark, data_dir, "pending_logs"), log, rejected)
@@ -72,9 +74,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row after the newest batch rows have replaced those with the same key."""
     totals = copy_of_totals(spark, data_dir)
     keys = publish.upsert_batches(load(spark, data_dir, "metric_batches"), totals)
-    receipt = Table(spark, f"{scratch_folder(spark)}/written_keys", keys.schema)
-    receipt.create(keys)
-    logger.info("the keys written are in %s", receipt.path)
+    logger.info("the keys written are in %s", keys.inputFiles()[0].rpartition("/")[0])
     return null_non_finite(totals.read(), schemas.TOTALS).select(
         "record_key",
         F.coalesce("batch_id", "metric_id").alias("source_id"),
@@ -91,6 +91,25 @@ def merge_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("record_key", "metric_id", *_RECORD_FIELDS, "old_rows", "new_rows")
 
 
+def repair_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored totals with repeated days merged, keys renewed and balances restored."""
+    folder = scratch_folder(spark)
+    repaired = Table(spark, f"{folder}/repaired", schemas.DAILY_METRICS)
+    originals = Table(spark, f"{folder}/originals", schemas.DAILY_METRICS)
+    stored = load(spark, data_dir, "daily_metrics")
+    counts = repair.repair_stored_totals(stored, repaired, originals)
+    logger.info("the rows that were changed or removed are kept in %s", originals.path)
+    days = own_records(repaired.read()).select(
+        *schemas.DEVICE_DAY,
+        "metric_id",
+        "record_key",
+        *schemas.TOTALS,
+        "solar_flag",
+        "insert_datetime",
+    )
+    return days.join(counts, list(schemas.DEVICE_DAY))
+
+
 def export_metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily totals as keyed JSON documents and read them back."""
     stored = load(spark, data_dir, "daily_metrics")

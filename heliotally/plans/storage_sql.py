@@ -106,3 +106,26 @@ SELECT {KEY} AS record_key, topic, report_date::TIMESTAMP AS date_midnight, {eac
        'solar' AS solar_flag, insert_datetime, record_type
 FROM {STORED_DAYS}
 """
+
+REPAIR_STORED_TOTALS = f"""
+WITH known AS (SELECT * REPLACE ({finite(TOTALS)}) FROM daily_metrics WHERE {IS_METRIC}),
+filled AS (
+    SELECT *, coalesce(op_kwh, pv_to_load_kwh + pv_to_grid_kwh) AS made,
+           coalesce(pv_to_grid_kwh, op_kwh - pv_to_load_kwh) AS sold,
+           coalesce(grid_to_load_kwh, total_load_kwh - pv_to_load_kwh) AS bought
+    FROM known
+), merged AS (
+    SELECT topic, report_date, min(metric_id) AS first_id, count(*) AS merged_rows,
+           {each("round(sum(@), 3) AS day_@", ("pv_kwh", "made", "sold", "bought"))},
+           arg_min(insert_datetime, metric_id) AS first_time,
+           count(made) + count(sold) + count(bought)
+               - count(op_kwh) - count(pv_to_grid_kwh) - count(grid_to_load_kwh) AS filled_values
+    FROM filled GROUP BY topic, report_date
+)
+SELECT topic, report_date, first_id AS metric_id, {KEY} AS record_key, day_pv_kwh AS pv_kwh,
+       day_made AS op_kwh, day_bought AS grid_to_load_kwh, day_sold AS pv_to_grid_kwh,
+       round(day_made - day_sold, 3) AS pv_to_load_kwh,
+       round(pv_to_load_kwh + day_bought, 3) AS total_load_kwh, 'solar' AS solar_flag,
+       first_time AS insert_datetime, merged_rows, filled_values
+FROM merged
+"""

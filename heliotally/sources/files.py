@@ -7,9 +7,13 @@ class Location:
     """A file or folder on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._made_here = spark, False
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self._path.toString()}/{name}")
+
     def uri(self) -> str:
         """The full address, with the scheme and authority that Spark would assume."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
@@ -22,6 +26,11 @@ class Location:
         loose = self._file_system.globStatus(self._path.suffix("/[^_.]*.*"))
         return bool(loose) or self._file_system.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """What this folder holds; nothing if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries]
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
@@ -44,14 +53,18 @@ class Location:
         """Remove one file. A folder with content is refused."""
         self._file_system.delete(self._path, False)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
+    def make_new_folder(self, temporary: bool = False) -> None:
+        """Create a folder that does not exist yet. A temporary one ends with the application."""
         if self.exists():
             raise FileExistsError(str(self._path))
         self.make_folder()
-        self._file_system.deleteOnExit(self._path)
+        self._made_here = True
+        if temporary:
+            self._file_system.deleteOnExit(self._path)
 
-    def remove_temporary_folder(self) -> None:
-        """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
-        if self._file_system.cancelDeleteOnExit(self._path):
-            self._file_system.delete(self._path, True)
+    def remove_new_folder(self) -> None:
+        """Remove the folder that this very object has made. Any other is refused."""
+        if not self._made_here:
+            raise PermissionError(f"{self._path} was not made by this job")
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)

@@ -1,19 +1,24 @@
 """Tables that are changed by key. A change never rewrites the table's whole history."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotally.sources.scratch import cached, materialize
+from heliotally.sources.files import Location
+from heliotally.sources.scratch import Scratch, cached, materialize
 from heliotally.sources.tables import PartitionedTable, Table
 
 # Takes some stored rows, among them all with a changed key, and the changes. Gives the rows
 # that are to stand in place of those stored ones.
 Apply = Callable[[DataFrame, DataFrame], DataFrame]
 
+_STAGED, _READY, _APPLIED = "_staged", "_READY", "_APPLIED"
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table, ABC):
@@ -25,29 +30,54 @@ class KeyedTable(Table, ABC):
     def update(self, changes: DataFrame, apply: Apply) -> int:
         """Apply the changes to the stored rows that they concern, and return their number."""
 
+    @abstractmethod
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The rows of these dates, as the holder of the lease is about to change them."""
+
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace every stored row that has one of these keys, or insert. Returns the keys."""
+        """Do :meth:`replace_rows` and return the keys, saved so that using them is cheap."""
+        with cached(rows):
+            self.replace_rows(rows)
+            return materialize(rows.select(*self.key))
+
+    def replace_rows(self, rows: DataFrame) -> None:
+        """Replace every stored row that has one of these keys, or insert.
+
+        Rows are stored whole, so a column that the schema lacks is an error. Once it is declared,
+        earlier rows read as null there.
+        """
         key = list(self.key)
+        if undeclared := [name for name in rows.columns if name not in self.schema.names]:
+            raise ValueError(f"the table's schema has no place for {', '.join(undeclared)}")
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, key, "left_anti").unionByName(new, allowMissingColumns=True)
 
         self.update(rows, replace)
-        return rows.select(*key)
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedFiles(KeyedTable, PartitionedTable):
-    """Files laid out so that equal keys share a folder. Only the touched folders are opened."""
+    """Files laid out so that equal keys share a folder. Only the touched folders are opened.
+
+    Swapping folders is not atomic. So their new content is staged beside them first, and if a
+    writer dies within the swap, the next one repeats it from there.
+    """
 
     def update(self, changes: DataFrame, apply: Apply) -> int:
+        self._finish_swaps()
         with cached(changes):
             touched = self.partitions_of(changes)
-            stored = self.read_partitions(touched)
-            # Without changes this writes no file, but still creates a missing table.
-            self.replace_partitions(apply(stored, changes) if touched else stored)
+            if touched:
+                self._swap_in(apply(self.read_partitions(touched), changes))
+            else:
+                Location(self.spark, self.path).make_folder()
         return sum(touched.values())
 
+    def read_days(self, first: date, last: date) -> DataFrame:
+        self._finish_swaps()
+        return self.read_partitions(x for x in self.partitions() if f"{first}" <= x <= f"{last}")
+
     def append_missing(self, rows: DataFrame) -> int:
         """Append the rows whose key is not stored yet and count them. Stored rows never change.
 
@@ -61,6 +91,32 @@ class KeyedFiles(KeyedTable, PartitionedTable):
                 self.append(missing)
         return count
 
+    def _staged(self, name: str) -> Table:
+        path = f"{self.path}/{_STAGED}/{name}"
+        return Table(self.spark, path, self.schema, self.format, self.options)
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        staged = self._staged(uuid.uuid4().hex)
+        folder = Location(self.spark, staged.path)
+        folder.make_new_folder()
+        try:
+            staged.append(rows)
+        except Exception:
+            folder.remove_new_folder()
+            raise
+        (folder / _READY).touch()
+        self.replace_partitions(staged.read())
+        # The mark goes first, so that half-removed rows are never taken for a swap to repeat.
+        (folder / _READY).remove_file()
+        folder.remove_new_folder()
+
+    def _finish_swaps(self) -> None:
+        staging = Location(self.spark, self.path) / _STAGED
+        for name in staging.names():
+            if (staging / name / _READY).exists() and not (staging / name / _APPLIED).exists():
+                self.replace_partitions(self._staged(name).read())
+                (staging / name / _APPLIED).touch()
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedConnector(KeyedTable):
@@ -78,10 +134,13 @@ class KeyedConnector(KeyedTable):
         return self.lease_path
 
     def update(self, changes: DataFrame, apply: Apply) -> int:
-        with cached(changes):
+        with cached(changes), Scratch(self.spark) as scratch:
             touched = dict(changes.groupBy(self.lookup_column).count().collect())
             nearby = self.read().where(F.col(self.lookup_column).isin(list(touched)))
             stored = nearby.join(changes, list(self.key), "left_semi")
             # A task that is run again must not read what its first attempt has written.
-            self.append(materialize(apply(stored, changes)))
+            self.append(scratch.table(apply(stored, changes)))
         return sum(touched.values())
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        return self.read().where(F.col(self.lookup_column).between(first, last))

@@ -26,14 +26,18 @@ def by_device(buckets: int = 8) -> Layout:
     return Layout("bucket", lambda: F.pmod(F.xxhash64("topic"), F.lit(buckets)).cast("string"))
 
 
-def _key_day() -> Column:
-    day = F.regexp_extract("record_key", r"(?s).*_(\d{4}-\d{2}-\d{2})", 1)
-    return F.when(day != "", day).otherwise(UNDATED)
+def by_key_day(key: str) -> Layout:
+    """One folder per date in a key, so a stored row is found even if its own date disagrees."""
+
+    def folder() -> Column:
+        day = F.regexp_extract(key, r"(?s).*_(\d{4}-\d{2}-\d{2})", 1)
+        return F.when(day != "", day).otherwise(UNDATED)
+
+    return Layout("key_day", folder)
 
 
 BY_READING_DAY = by_local_day("created_at", DAY_FOLDER)
 
 BY_REPORT_DATE = Layout("report_date", lambda: F.col("report_date"))
 
-# The date is taken from the key, so a stored row is found even if its report_date disagrees.
-BY_KEY_DAY = Layout("key_day", _key_day)
+BY_KEY_DAY = by_key_day("record_key")

@@ -1,47 +1,121 @@
 """A lease that lets only one job at a time change a table."""
 
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import TYPE_CHECKING
 
 from heliotally.sources.files import Location
-from heliotally.sources.tables import Table
+
+if TYPE_CHECKING:
+    from heliotally.sources.tables import Table
 
 LEASE_S = 300.0
+_RENEWAL_S = 2.0
+_POLL_S = 0.25
+_REVOKED = ".revoked"
 
 
 class TableBusyError(RuntimeError):
     """Another job is writing the table."""
 
 
+class LeaseLostError(RuntimeError):
+    """The job can no longer be sure that it is the table's only writer."""
+
+
+class _Claim:
+    """An empty file that its job keeps touching. Its name says how long it lasts untouched."""
+
+    def __init__(self, table: "Table", lease_s: float) -> None:
+        self._folder, self._lease_s = Location(table.spark, table.lease_folder), lease_s
+        self._name = f"{uuid.uuid4().hex}-{lease_s}"
+        self._file = self._folder / self._name
+        self._stopped = threading.Event()
+        self._renewal = threading.Thread(target=self._renew, daemon=True)
+        self._failure: Exception | None = None
+        self._file.touch()
+        self._renewal.start()
+
+    def _renew(self) -> None:
+        try:
+            while not self._stopped.wait(min(self._lease_s / 4, _RENEWAL_S)):
+                self._file.touch()
+        except Exception as error:
+            self._failure = error
+
+    def outlast_others(self) -> None:
+        """Wait until every other claim is gone or has lapsed. Give up if one is renewed."""
+        first_seen: dict[str, float] = {}
+        while True:
+            self._file.touch()
+            files = self._folder.modification_times()
+            now, is_clear = files.pop(self._name), True
+            for name, renewed in files.items():
+                if name.endswith(_REVOKED):
+                    continue
+                if renewed > first_seen.setdefault(name, renewed):
+                    raise TableBusyError(f"another job holds a claim in {self._folder.uri()}")
+                if now - renewed < float(name.partition("-")[2] or self._lease_s):
+                    is_clear = False
+                elif name + _REVOKED not in files:
+                    # Its job may only be stalled. Tell it to stop, and then look once more.
+                    (self._folder / (name + _REVOKED)).touch()
+                    is_clear = False
+            if is_clear:
+                return
+            time.sleep(_POLL_S)
+
+    def confirm(self) -> None:
+        if self._failure:
+            raise LeaseLostError("the claim could not be renewed") from self._failure
+        self._file.touch()
+        if (self._folder / (self._name + _REVOKED)).exists():
+            raise LeaseLostError("the claim lapsed and another job has taken over")
+
+    def abandon(self) -> None:
+        self._stopped.set()
+        self._renewal.join()
+
+    def withdraw(self) -> None:
+        self.abandon()
+        self._file.remove_file()
+
+
+_held: ContextVar[tuple[_Claim, ...]] = ContextVar("held", default=())
+
+
+def confirm_leases() -> None:
+    """Raise ``LeaseLostError`` unless all leases of the enclosing blocks still hold."""
+    for claim in _held.get():
+        claim.confirm()
+
+
 @contextmanager
-def single_writer(table: Table, lease_s: float = LEASE_S) -> Iterator[None]:
+def single_writer(table: "Table", lease_s: float | None = None) -> Iterator[None]:
     """Hold the table's write lease for the length of a block, or raise ``TableBusyError``.
 
     A job first leaves a claim in the table's ``lease_folder`` and then looks for others.
     Of two racing jobs at least one sees the other, so this needs no atomic create and works
-    on object stores. Claims are renewed while held; that of a killed job lapses after
-    ``lease_s`` seconds on the file system's clock.
-    """
-    folder, name = table.lease_folder, uuid.uuid4().hex
-    claim = Location(table.spark, f"{folder}/{name}")
-    released = threading.Event()
+    on object stores. The claim of a killed job lapses after ``lease_s`` seconds on the file
+    system's clock, and the next job waits for that. Every write confirms the lease first.
 
-    def renew() -> None:
-        while not released.wait(lease_s / 4):
-            claim.touch()
-
-    claim.touch()
-    renewal = threading.Thread(target=renew, daemon=True)
-    renewal.start()
+    A job that is torn down rather than failing may still have tasks writing, so it leaves its
+    claim to lapse as well.
+    """
+    claim = _Claim(table, lease_s or table.lease_s)
+    outer = _held.set((*_held.get(), claim))
     try:
-        claims = Location(table.spark, folder).modification_times()
-        now = claims.pop(name)
-        if any(now - renewed < lease_s for renewed in claims.values()):
-            raise TableBusyError(f"another job is writing {table.path}")
+        claim.outlast_others()
         yield
+    except Exception:
+        claim.withdraw()
+        raise
+    else:
+        claim.withdraw()
     finally:
-        released.set()
-        renewal.join()
-        claim.remove_file()
+        claim.abandon()
+        _held.reset(outer)

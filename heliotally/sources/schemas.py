@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
+INT = IntegerType()
 LONG = LongType()
 STRING = StringType()
 STRINGS = ArrayType(STRING)
@@ -115,6 +117,12 @@ DEVICES = schema(
     replaces_topic=STRING,
 )
 
+INSPECTIONS = schema(
+    inspection_id=LONG, topic=STRING, local_date=DATE, finding=STRING, closed_at=TIMESTAMP
+)
+
+RUN_WRITES = schema(write_id=LONG, log_id=LONG, record_keys=STRINGS)
+
 BY_TABLE = {
     "telemetry": TELEMETRY,
     "telemetry_docs": TELEMETRY_DOCS,
@@ -123,4 +131,6 @@ BY_TABLE = {
     "run_log": RUN_LOG,
     "pending_logs": PENDING_LOGS,
     "devices": DEVICES,
+    "inspections": INSPECTIONS,
+    "run_writes": RUN_WRITES,
 }

@@ -22,33 +22,24 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    path = f"{_shared_folder(spark).rstrip('/')}/heliotally-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
-
-
 class Scratch:
     """A new folder for intermediate tables. Used in a ``with`` block, it is removed at the end."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = scratch_folder(spark)
+        self.path = f"{_shared_folder(spark).rstrip('/')}/heliotally-{uuid.uuid4().hex}"
+        self._folder = Location(spark, self.path)
+        self._folder.make_new_folder(temporary=True)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.release()
-
-    def release(self) -> None:
-        """Remove the folder. Its tables can no longer be read."""
-        Location(self._spark, self._folder).remove_temporary_folder()
+        self._folder.remove_new_folder()
 
     def new_path(self) -> str:
         """An unused path in the folder."""
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        return f"{self.path}/{uuid.uuid4().hex}"
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back. The shuffle files behind them are freed at once."""
@@ -58,6 +49,11 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Scratch(spark).path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space, for the rest of the application, and read them back.
 

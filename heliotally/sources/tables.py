@@ -1,14 +1,17 @@
 """Stored tables: a location, a format and a declared schema."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from heliotally.operators.timestamps import normalize_read_times
 from heliotally.session import configure
 from heliotally.sources import schemas
 from heliotally.sources.files import Location
+from heliotally.sources.lock import LEASE_S, confirm_leases
 
 # Text formats would otherwise cut times to milliseconds and trim topics.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -27,7 +30,8 @@ class Table:
     """Rows behind any Spark data source.
 
     ``options`` go to its reader and its writer. A connector that is addressed by options alone,
-    such as a database's, has an empty ``path``.
+    such as a database's, has an empty ``path``. ``lease_s`` is how long a job that was killed
+    while writing keeps the next one waiting.
     """
 
     spark: SparkSession
@@ -35,6 +39,7 @@ class Table:
     schema: StructType
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    lease_s: float = LEASE_S
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -46,6 +51,10 @@ class Table:
             raise ValueError("a table without a path has no place for a lease")
         return f"{self.path}/_writers"
 
+    def with_schema(self, schema: StructType) -> Self:
+        """The same table, read and written with other columns."""
+        return replace(self, schema=schema)
+
     def read(self) -> DataFrame:
         """All rows. A missing table is an error."""
         return self._reader().load(self.path or None)
@@ -55,6 +64,10 @@ class Table:
         is_missing = self.path and not Location(self.spark, self.path).exists()
         return self.empty() if is_missing else self.read()
 
+    def newest_first(self) -> Iterator[DataFrame]:
+        """Ever more of the rows added last, and finally all. A plain table cannot tell which."""
+        yield self.read_or_empty()
+
     def read_stream(self) -> DataFrame:
         """The rows of files as they appear in the table's folder or beneath it."""
         reader = self.spark.readStream.format(self.format).schema(self.schema)
@@ -76,6 +89,7 @@ class Table:
         return self.spark.read.format(self.format).schema(self.schema).options(**self.options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        confirm_leases()
         options = {**_WRITE_OPTIONS.get(self.format, {}), **self.options}
         return self._arrange(rows).write.format(self.format).options(**options)
 
@@ -101,14 +115,20 @@ class PartitionedTable(Table):
 
     layout: Layout
 
+    def partitions(self) -> list[str]:
+        """The values for which there is a folder."""
+        prefix = f"{self.layout.column}="
+        names = Location(self.spark, self.path).names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of these rows belong in each folder."""
         return dict(rows.groupBy(self.layout.value().cast("string")).count().collect())
 
     def read_partitions(self, names: Iterable[str]) -> DataFrame:
-        """The rows of these folders, without listing any other."""
-        folders = (f"{self.path}/{self.layout.column}={name}" for name in names)
-        present = [folder for folder in folders if Location(self.spark, folder).exists()]
+        """The rows of these folders, without looking into any other."""
+        wanted = sorted(set(names).intersection(self.partitions()))
+        present = [f"{self.path}/{self.layout.column}={name}" for name in wanted]
         if not present:
             return self.empty()
         rows = self._reader().option("basePath", self.path).load(present)
@@ -151,7 +171,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_collection(
-    table: Table, predicate: Column, fields: Sequence[str] | None = None
+    table: Table,
+    predicate: Column | None = None,
+    fields: Sequence[str] | None = None,
+    spellings: Sequence[str] = (),
 ) -> DataFrame:
-    """Read chosen fields of the matching rows. Spark pushes both choices into the source."""
-    return table.read().where(predicate).select(*(fields or table.schema.names))
+    """Read chosen fields of the matching rows, with the known time fields as instants.
+
+    Spark pushes both choices into the source, so the predicate sees values as they are stored.
+    """
+    rows = table.read() if predicate is None else table.read().where(predicate)
+    return normalize_read_times(rows.select(*(fields or table.schema.names)), spellings=spellings)

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from heliotally.functions.numbers import total
+from heliotally.functions.numbers import or_zero, total
 from heliotally.functions.times import time_literal
-from heliotally.jobs.run_log import RunRecord, logged
+from heliotally.jobs.run_log import RunRecord, logged, read_progress
 from heliotally.jobs.totals import add_once, additive_schema, totals_table
 from heliotally.operators.counters import HISTORY
 from heliotally.operators.filters import (
@@ -23,8 +23,8 @@ from heliotally.operators.timestamps import only_row
 from heliotally.settings import FIVE_MINUTE_RULES, SUCCESS, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
+from heliotally.sources.paged_log import log_table
 from heliotally.sources.scratch import cached
-from heliotally.sources.tables import Table
 from heliotally.streaming.job import StreamJob
 
 _SETTLED = {name: f"{name}_settled" for name in schemas.ENERGIES}
@@ -33,22 +33,39 @@ _TOTALS = additive_schema(
     schemas.schema(schemas.METRIC_RECORD, **dict.fromkeys(_SETTLED.values(), schemas.DOUBLE)),
     _SETTLED.values(),
 )
+# Each log row holds the latest of these times so far, so the last success tells all of them.
+_MARKS = ("newest", "last_slot", "horizon")
 _LOG = schemas.schema(
-    schemas.RUN_LOG, delivery=schemas.LONG, last_slot=schemas.TIMESTAMP, horizon=schemas.TIMESTAMP
+    schemas.RUN_LOG, delivery=schemas.LONG, **dict.fromkeys(_MARKS, schemas.TIMESTAMP)
 )
 
 
+def _progress(log: DataFrame) -> DataFrame:
+    succeeded = F.col("status") == SUCCESS
+    marks = (F.max(F.when(succeeded, F.col(name))).alias(name) for name in ("delivery", *_MARKS))
+    return log.agg(or_zero(F.max("log_id")).alias("attempts"), *marks)
+
+
 def _is_before(horizon: datetime | None) -> Column:
     return (F.col("created_at") < time_literal(horizon)).eqNullSafe(True)
 
 
 def _slots(batch: DataFrame, before: Row) -> DataFrame:
     """The batch's slots. One that an earlier delivery began keeps the checkpoint it had."""
-    inherited = F.when(F.col("slot") > time_literal(before.last_slot), time_literal(before.endtime))
+    inherited = F.when(F.col("slot") > time_literal(before.last_slot), time_literal(before.newest))
     checkpoint = F.greatest("checkpoint", inherited, time_literal(before.horizon))
     return slot_checkpoints(batch).withColumn("checkpoint", checkpoint)
 
 
+def _reach(slots: DataFrame, before: Row) -> DataFrame:
+    """One row with the bounds of the batch's reading times, and the marks after it."""
+    marks = (
+        F.greatest(F.max(column), time_literal(before[mark])).alias(mark)
+        for mark, column in zip(_MARKS, ("newest", "slot", "checkpoint"), strict=True)
+    )
+    return slots.agg(F.min("oldest").alias("starttime"), F.max("newest").alias("endtime"), *marks)
+
+
 def _still_needed(readings: DataFrame, horizon: datetime | None) -> DataFrame:
     settled = _is_before(horizon)
     return latest_readings(readings.where(settled), HISTORY).union(readings.where(~settled))
@@ -74,27 +91,21 @@ class DailyEnergyStream(StreamJob):
         rules.fixed_interval()
         self.rules = rules
         self.table = totals_table(spark, f"{folder}/totals", _TOTALS)
-        self.log = Table(spark, f"{folder}/log", _LOG)
+        self.log = log_table(spark, f"{folder}/log", _LOG)
         self._carry = Carry(spark, f"{folder}/carry", schemas.REPORT_READINGS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_slot(filter_possible_times(filter_device_prefix(stream, self.rules)))
 
     def process(self, batch: DataFrame, delivery: int) -> None:
-        before = self._progress()
+        before = read_progress(self.log, _progress, "delivery")
         if before.delivery is not None and delivery <= before.delivery:
             return
         run = RunRecord(before.attempts + 1, datetime.now(UTC), extra={"delivery": F.lit(delivery)})
         with logged(self.log, run), cached(_slots(batch, before)) as slots:
-            run.starttime, run.endtime, last_slot, horizon = only_row(
-                slots.agg(
-                    F.min("oldest").alias("starttime"),
-                    F.max("newest").alias("endtime"),
-                    F.max("slot").alias("last_slot"),
-                    F.greatest(F.max("checkpoint"), time_literal(before.horizon)).alias("horizon"),
-                )
-            )
-            run.extra.update(last_slot=time_literal(last_slot), horizon=time_literal(horizon))
+            reached = only_row(_reach(slots, before))
+            run.starttime, run.endtime, *_, horizon = reached
+            run.extra.update({name: time_literal(reached[name]) for name in _MARKS})
             on_time = report_readings(with_checkpoint(batch, slots).where(~is_late()), self.rules)
             carried = self._carry.before(delivery)
             with cached(carried.union(on_time.select(*carried.columns))) as readings:
@@ -109,14 +120,6 @@ class DailyEnergyStream(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read_or_empty().select("record_key", *schemas.REPORT.names)
 
-    def _progress(self) -> Row:
-        succeeded = F.col("status") == SUCCESS
-        marks = [
-            F.max(F.when(succeeded, F.col(name))).alias(name)
-            for name in ("delivery", "endtime", "last_slot", "horizon")
-        ]
-        return only_row(self.log.read_or_empty().agg(F.count("*").alias("attempts"), *marks))
-
     def _sums(
         self, readings: DataFrame, old_horizon: datetime | None, horizon: datetime | None
     ) -> DataFrame:

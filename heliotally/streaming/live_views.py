@@ -62,7 +62,7 @@ class LatestStateStream(StreamJob):
 
     def process(self, batch: DataFrame, delivery: int) -> None:
         # Spark 4.1 cannot cache a batch that still carries the sort order of its state operator.
-        self.table.upsert(batch.repartition("topic"))
+        self.table.replace_rows(batch.repartition("topic"))
 
     def result(self) -> DataFrame:
         return self.table.read_or_empty().select(*_LATEST.names)

@@ -220,6 +220,30 @@ def _devices(rng: random.Random) -> list[dict]:
     ]
 
 
+def _inspections(rng: random.Random) -> list[dict]:
+    return [
+        {
+            "inspection_id": number,
+            "topic": rng.choice(ORDINARY + ODD_TOPICS),
+            "local_date": rng.choice(EDGES).date(),
+            "finding": rng.choice(["none", "none", "low_yield", "frozen_sensor", None]),
+        }
+        for number in range(120)
+    ]
+
+
+def _run_writes(rng: random.Random, log: list[dict], stored: list[dict]) -> list[dict]:
+    keys = [None, "never stored", *(row["record_key"] for row in stored[:30])]
+    return [
+        {
+            "write_id": number,
+            "log_id": _maybe(rng, 0.1, [None, -1], rng.choice(log)["log_id"]),
+            "record_keys": _maybe(rng, 0.1, [None, []], rng.choices(keys, k=12)),
+        }
+        for number in range(150)
+    ]
+
+
 def write_tables(folder: Path, seed: int = 0) -> None:
     """Write all of the fleet's tables to a folder."""
     rng = random.Random(seed)
@@ -233,5 +257,7 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         "pending_logs": _pending_logs(rng, log),
         "devices": _devices(rng),
     }
+    tables["inspections"] = _inspections(rng)
+    tables["run_writes"] = _run_writes(rng, log, tables["daily_metrics"])
     for name, rows in tables.items():
         pq.write_table(arrow_table(schemas.BY_TABLE[name], rows), folder / f"{name}.parquet")

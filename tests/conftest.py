@@ -29,7 +29,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds sf0.001, sf0.01 and sf0.1. Without it, its tests are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -42,9 +44,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(params=["awkward", "sf0.01"])
-def data_dir(request: pytest.FixtureRequest, awkward_dir: str, data_root: Path) -> str:
+def data_dir(request: pytest.FixtureRequest, awkward_dir: str) -> str:
     """The awkward tables, and then the sample ones."""
-    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+    if request.param == "awkward":
+        return awkward_dir
+    return str(request.getfixturevalue("data_root") / request.param)
 
 
 @pytest.fixture

@@ -3,6 +3,9 @@
 from contextlib import AbstractContextManager
 from unittest.mock import patch
 
+# A killed job leaves its claim behind, and the next one waits this long for it to lapse.
+SHORT_LEASE_S = 1.0
+
 
 class Killed(BaseException):
     """Passes through every handler of ordinary errors."""

@@ -1,11 +1,14 @@
 """An installation of the scheduled job with one morning's telemetry."""
 
+from dataclasses import replace
+
 from heliotally.jobs.incremental import incremental_run
+from heliotally.jobs.run_log import SHARED_LOG
 from heliotally.jobs.totals import totals_table
 from heliotally.operators.filters import filter_received_by
-from heliotally.sources import schemas
-from heliotally.sources.tables import Table
+from heliotally.sources.paged_log import log_table
 from tests.builders import DAY, MORNING, A, B, rows_of, telemetry, utc
+from tests.faults import SHORT_LEASE_S
 
 # The cut at 04:36 hides a dip of the first device, so its recovery is counted.
 TWO_BATCH_TOTALS = {A: (0.35, 1.8, 0.2, 0.2, 1.6, 1.8), B: (0.125, 5.7, 0.3, 0.1, 5.6, 5.9)}
@@ -16,8 +19,8 @@ class Site:
 
     def __init__(self, spark, folder):
         self.telemetry = telemetry(spark, MORNING)
-        self.totals = totals_table(spark, f"{folder}/totals")
-        self.log = Table(spark, f"{folder}/log", schemas.RUN_LOG)
+        self.totals = replace(totals_table(spark, f"{folder}/totals"), lease_s=SHORT_LEASE_S)
+        self.log = log_table(spark, f"{folder}/log", SHARED_LOG)
 
     def run(self, clock):
         arrived = filter_received_by(self.telemetry, utc(clock))

@@ -23,7 +23,7 @@ from tests.builders import (
     utc,
 )
 from tests.compare import run_sql
-from tests.faults import Killed, killed_before_logging
+from tests.faults import SHORT_LEASE_S, Killed, killed_before_logging
 from tests.site import TWO_BATCH_TOTALS, Site
 
 
@@ -32,6 +32,13 @@ def site(spark, tmp_path):
     return Site(spark, tmp_path)
 
 
+@pytest.fixture
+def job(spark, tmp_path):
+    seamless = SeamlessJob(spark, str(tmp_path))
+    seamless.totals = replace(seamless.totals, lease_s=SHORT_LEASE_S)
+    return seamless
+
+
 def test_the_first_run_creates_the_totals_and_the_log(site):
     site.run("18:00")
     assert totals_by_topic(site.totals.read()) == MORNING_TOTALS
@@ -101,8 +108,7 @@ def test_totals_and_log_may_be_json(site):
     assert totals_by_topic(site.totals.read()) == TWO_BATCH_TOTALS
 
 
-def test_seamless_runs_equal_one_pass_through_a_crash_and_a_repeat(spark, tmp_path):
-    job = SeamlessJob(spark, str(tmp_path))
+def test_seamless_runs_equal_one_pass_through_a_crash_and_a_repeat(spark, job):
     readings, clock = telemetry(spark, MORNING), utc("18:00")
     job.run(readings, utc("04:40:01"), clock)
     with pytest.raises(Killed), killed_before_logging():
@@ -114,8 +120,7 @@ def test_seamless_runs_equal_one_pass_through_a_crash_and_a_repeat(spark, tmp_pa
     assert job.log.read().count() == 2
 
 
-def test_a_seamless_retry_may_cover_less_than_the_run_that_died(spark, tmp_path):
-    job = SeamlessJob(spark, str(tmp_path))
+def test_a_seamless_retry_may_cover_less_than_the_run_that_died(spark, job):
     readings, clock = telemetry(spark, MORNING), utc("18:00")
     with pytest.raises(Killed), killed_before_logging():
         job.run(readings, utc("04:40:01"), clock)
