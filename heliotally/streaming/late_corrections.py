@@ -1,34 +1,70 @@
 """Daily totals from a stream in any order, corrected whenever late readings arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotally.functions.times import HOUR_S, local_date
+from heliotally.jobs.totals import add_once, additive_schema
 from heliotally.operators.counters import HISTORY, with_history
-from heliotally.operators.filters import report_readings
+from heliotally.operators.filters import filter_present, report_readings
 from heliotally.operators.quality import first_per_key
-from heliotally.operators.report import add_energies, after_context, daily_totals
-from heliotally.operators.sequence import find_cuts_between_instants
+from heliotally.operators.report import (
+    add_energies,
+    after_context,
+    daily_rollup,
+    energy_balance,
+    wh_to_kwh,
+)
+from heliotally.operators.sequence import find_cuts_between_instants, latest_readings
 from heliotally.settings import FIVE_MINUTE_RULES, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
 from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_REPORT_DATE
 from heliotally.sources.schemas import DEVICE_DAY
-from heliotally.sources.scratch import cached
+from heliotally.sources.scratch import Scratch, cached
 from heliotally.sources.tables import PartitionedTable
 from heliotally.streaming.job import StreamJob
 
-_TOTALS = schemas.schema(schemas.REPORT, readings=schemas.LONG)
-_FIRST_SEEN = schemas.schema(topic=schemas.STRING, created_at=schemas.TIMESTAMP)
+_RESULT = schemas.schema(schemas.REPORT, readings=schemas.LONG)
+_UNROUNDED = {name: f"{name}_sum" for name in schemas.ENERGIES}
+_SUMS = ("readings", *_UNROUNDED.values())
+_TOTALS = additive_schema(
+    schemas.schema(_RESULT, **dict.fromkeys(_UNROUNDED.values(), schemas.DOUBLE)), _SUMS
+)
+
+
+def _once_each(readings: DataFrame) -> DataFrame:
+    return first_per_key(readings, ["topic", "created_at"], "reading_id")
+
+
+def _next_context(context: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each device's last two readings, and a row with nothing but the time of its very first."""
+    rows = context.unionByName(batch)
+    first = rows.groupBy("topic").agg(F.min("created_at").alias("created_at"))
+    last = latest_readings(_once_each(filter_present(rows, "report_date")), HISTORY)
+    return last.unionByName(first, allowMissingColumns=True)
+
+
+def _added_or_replaced(name: str) -> Column:
+    fresh = F.sum(F.when(F.col("is_new"), F.col(name)))
+    return F.when(F.bool_or("disturbed"), fresh).otherwise(F.sum(name))
+
+
+def _with_totals(merged: DataFrame) -> DataFrame:
+    energies = {name: F.col(stored) for name, stored in _UNROUNDED.items()}
+    return wh_to_kwh(energy_balance(merged.withColumns(energies)))
 
 
 class LateCorrectionsStream(StreamJob):
-    """Keeps all readings by day and recomputes the device-days that a delivery touches.
+    """Adds readings that come in order, and recomputes the device-days that others disturb.
+
+    A reading that is newer than all of its device's needs only the two before it, which are
+    carried along. A late or resent one makes its device-day be read again from the stored
+    readings, of which the lowest id counts for each instant.
 
-    Of the readings for one device and instant, the lowest id counts. A night is always an
-    outage, so a day depends on earlier ones only through whether there are any. The one other
-    day that a late reading can change is therefore its device's former first day.
+    A night is always an outage, so a day depends on earlier ones only through whether there are
+    any. The one other day that a late reading can disturb is thus its device's former first day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = FIVE_MINUTE_RULES) -> None:
@@ -43,33 +79,46 @@ class LateCorrectionsStream(StreamJob):
         self._readings = PartitionedTable(
             spark, f"{folder}/readings", schemas.REPORT_READINGS, layout=BY_REPORT_DATE
         )
-        self._first_seen = Carry(spark, f"{folder}/first_seen", _FIRST_SEEN)
+        self._context = Carry(spark, f"{folder}/context", schemas.REPORT_READINGS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return report_readings(stream, self.rules)
+        return report_readings(stream, self.rules).select(*schemas.REPORT_READINGS.names)
 
     def process(self, batch: DataFrame, delivery: int) -> None:
-        # A repeated delivery appends its readings again, and they are dropped like any resend.
-        self._readings.append(batch)
+        context, days = self._context.before(delivery), list(DEVICE_DAY)
+        with cached(batch), Scratch(self.spark) as scratch:
+            disturbed = scratch.table(self._disturbed_days(context, batch))
+            stored = self._readings.read_partitions(self._readings.partitions_of(disturbed))
+            with cached(batch.unionByName(stored.join(disturbed, days, "left_semi"))) as readings:
+                sums = self._sums(self._outside(context, disturbed), readings)
+                changes = sums.join(disturbed.withColumn("disturbed", F.lit(True)), days, "left")
+                special = {name: _added_or_replaced(name) for name in _SUMS}
+                add_once(self.table, changes, delivery - 1, delivery, special, _with_totals)
+            # A repeated delivery appends its readings again, and they are dropped like any resend.
+            self._readings.append(batch)
+            self._context.hand_on(delivery, _next_context(context, batch))
 
-        known = self._first_seen.before(delivery)
-        times = known.unionByName(batch.select(*known.columns)).groupBy("topic")
-        self._first_seen.hand_on(delivery, times.agg(F.min("created_at").alias("created_at")))
-        first_seen = self._first_seen.before(delivery + 1)
+    def result(self) -> DataFrame:
+        return self.table.read_or_empty().select(*_RESULT.names)
 
-        displaced = known.join(first_seen, known.columns, "left_anti")
-        former_first_days = displaced.select("topic", local_date("created_at", self.rules.zone))
-        with cached(batch.select(*DEVICE_DAY).union(former_first_days).distinct()) as affected:
-            self.table.upsert(self._recompute(affected, first_seen))
+    def _disturbed_days(self, context: DataFrame, batch: DataFrame) -> DataFrame:
+        seen = context.groupBy("topic").agg(
+            F.min("created_at").alias("first"), F.max("created_at").alias("last")
+        )
+        arrived = batch.groupBy(*DEVICE_DAY).agg(F.min("created_at").alias("oldest"))
+        oldest = F.col("oldest")
+        former_first_day = F.when(oldest < F.col("first"), local_date("first", self.rules.zone))
+        days = F.explode(F.array_compact(F.array("report_date", former_first_day)))
+        late = arrived.join(seen, "topic").where(oldest <= F.col("last"))
+        return late.select("topic", days.alias("report_date")).distinct()
 
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty().select(*_TOTALS.names)
+    def _outside(self, context: DataFrame, days: DataFrame) -> DataFrame:
+        dated = context.withColumn("day", local_date("created_at", self.rules.zone))
+        return dated.join(days.toDF("topic", "day"), ["topic", "day"], "left_anti").drop("day")
 
-    def _recompute(self, affected: DataFrame, first_seen: DataFrame) -> DataFrame:
-        days = self._readings.read_partitions(self._readings.partitions_of(affected))
-        readings = days.join(affected, list(DEVICE_DAY), "left_semi")
-        unique = first_per_key(readings, ["topic", "created_at"], "reading_id")
+    def _sums(self, context: DataFrame, readings: DataFrame) -> DataFrame:
         cuts = find_cuts_between_instants(readings, HISTORY)
-        history = with_history(after_context(first_seen, unique), cuts=cuts)
+        history = with_history(after_context(context, _once_each(readings)), cuts=cuts)
         energies = add_energies(history, self.rules.fixed_interval(), self.rules)
-        return daily_totals(energies.where(~F.col("counted")), F.count("*").alias("readings"))
+        sums = daily_rollup(energies.where(~F.col("counted")), F.count("*").alias("readings"))
+        return sums.withColumnsRenamed(_UNROUNDED)

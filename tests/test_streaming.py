@@ -8,7 +8,7 @@ from heliotally import daily_energy_report
 from heliotally.plans import streams_sql
 from heliotally.settings import FIVE_MINUTE_RULES
 from heliotally.sources import schemas
-from heliotally.sources.tables import Table, load
+from heliotally.sources.tables import PartitionedTable, Table, load
 from heliotally.streaming.daily_energy import DailyEnergyStream
 from heliotally.streaming.ingest import IngestDocumentsStream, MergeBatchesStream
 from heliotally.streaming.late_corrections import LateCorrectionsStream
@@ -98,6 +98,24 @@ def test_a_late_reading_corrects_the_first_gap_of_a_later_day(spark, tmp_path):
     assert_same_rows(job.result().select(*schemas.REPORT.names), expected)
 
 
+def test_only_late_or_resent_readings_make_stored_days_be_read(spark, tmp_path, monkeypatch):
+    opened, read = [], PartitionedTable.read_partitions
+
+    def watched(table, names):
+        rows = read(table, names)
+        opened.extend(path for path in rows.inputFiles() if "/readings/" in path)
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read_partitions", watched)
+    job = LateCorrectionsStream(spark, str(tmp_path))
+    early = [row for row in MORNING if row["created_at"] <= utc("04:41")]
+    deliver(job, 0, early)
+    deliver(job, 1, [row for row in MORNING if row not in early])
+    assert not opened and totals_by_topic(job.result()) == MORNING_TOTALS
+    deliver(job, 2, [{**MORNING[2], "reading_id": 99, "pv1_power": 9000}])
+    assert opened and totals_by_topic(job.result()) == MORNING_TOTALS
+
+
 def test_a_timed_trigger_keeps_running(spark, tmp_path):
     job = LatestStateStream(spark, str(tmp_path / "job"))
     inbox = Table(spark, str(tmp_path / "inbox"), job.source_schema)
