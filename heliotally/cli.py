@@ -7,18 +7,22 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import UTC, date, datetime
+from typing import get_type_hints
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliotally.jobs import incremental, ingest, publish, run_log
+from heliotally.jobs import app_store, incremental, ingest, publish, repair, run_log
 from heliotally.jobs.seamless import SeamlessJob
-from heliotally.jobs.totals import totals_table
+from heliotally.jobs.totals import STORED_TOTALS, totals_table
+from heliotally.operators.merge import RECORD_KEY
 from heliotally.operators.report import daily_energy_report
 from heliotally.plans.catalog import named_queries
 from heliotally.session import build_session
 from heliotally.settings import DEFAULT_RULES, FIVE_MINUTE_RULES, Rules
 from heliotally.sources import schemas
+from heliotally.sources.keyed import KeyedConnector, KeyedTable
+from heliotally.sources.paged_log import log_table
 from heliotally.sources.tables import Table
 from heliotally.streaming.daily_energy import DailyEnergyStream
 from heliotally.streaming.ingest import IngestDocumentsStream, MergeBatchesStream
@@ -27,6 +31,7 @@ from heliotally.streaming.late_corrections import LateCorrectionsStream
 from heliotally.streaming.live_views import DistrictPowerStream, LatestStateStream
 from heliotally.streaming.monitoring import CounterAlertsStream, OnlineSessionsStream
 
+_FILE_FORMATS = ("parquet", "orc", "json")
 _STREAMS = {
     "daily-energy": DailyEnergyStream,
     "late-corrections": LateCorrectionsStream,
@@ -51,10 +56,42 @@ def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 
 def _telemetry(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.source_kind == "collection":
-        return ingest.read_collection(spark, args.source, args.source_format, dict(args.option))
+        source = args.source, args.source_format, dict(args.option)
+        return ingest.read_collection(spark, *source, args.spelling)
     return _source(spark, args, "telemetry")
 
 
+def _place(spark: SparkSession, args: Namespace, role: str) -> Table:
+    """Where the totals or the log lie: in files, or behind a connector and its options."""
+    path, connector, options = (getattr(args, role + end) for end in ("", "_connector", "_option"))
+    if not (path or connector):
+        raise SystemExit(f"give --{role} or --{role}-connector")
+    if args.app_documents and not connector:
+        return app_store.document_folder(spark, path, args.format)
+    return Table(spark, path, app_store.DOCUMENT, connector or args.format, dict(options))
+
+
+def _totals(spark: SparkSession, args: Namespace) -> KeyedTable:
+    place = _place(spark, args, "totals")
+    if not (args.app_documents or args.totals_connector):
+        return totals_table(spark, place.path, format=place.format)
+    if not args.state:
+        raise SystemExit("totals in a connector or as the app's documents need --state")
+    if args.app_documents:
+        return app_store.app_totals(place, args.state)
+    address = place.path, STORED_TOTALS, place.format, place.options
+    return KeyedConnector(spark, *address, key=RECORD_KEY, lease_path=f"{args.state}/_writers")
+
+
+def _log(spark: SparkSession, args: Namespace) -> Table:
+    place = _place(spark, args, "log")
+    if args.app_documents:
+        return app_store.app_log(place)
+    if args.log_connector:
+        return place.with_schema(schemas.RUN_LOG)
+    return log_table(spark, place.path, format=place.format)
+
+
 def _finish(run: run_log.RunRecord) -> None:
     print(f"run {run.log_id}: {run.status}, {run.keys_written} keys, readings until {run.endtime}")
     run.check()
@@ -69,8 +106,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Do one scheduled run: read past the checkpoint, add to the totals and log it."""
     rules = _rules(args)
-    totals = totals_table(spark, args.totals, format=args.format)
-    log = Table(spark, args.log, schemas.RUN_LOG, args.format)
+    totals, log = _totals(spark, args), _log(spark, args)
     run_date = args.run_date or args.clock.astimezone(ZoneInfo(rules.zone)).date()
     telemetry = _telemetry(spark, args)
     _finish(incremental.incremental_run(telemetry, totals, log, run_date, args.clock, rules))
@@ -87,9 +123,8 @@ def _seamless_run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Recompute a range of finished days and replace their stored totals."""
-    totals = totals_table(spark, args.totals, format=args.format)
-    telemetry = _telemetry(spark, args)
+    """Recompute a range of days and replace their stored totals."""
+    telemetry, totals = _telemetry(spark, args), _totals(spark, args)
     incremental.backfill(telemetry, totals, args.first, args.last, args.clock, _rules(args))
 
 
@@ -99,16 +134,23 @@ def _import_totals(spark: SparkSession, args: Namespace) -> None:
     totals_table(spark, args.totals, format=args.format).create(stored)
 
 
+def _repair_totals(spark: SparkSession, args: Namespace) -> None:
+    """Write mended daily metrics as a new totals table, and keep the rows that were changed."""
+    stored = _source(spark, args, "daily_metrics")
+    repaired = totals_table(spark, args.output, format=args.format)
+    originals = Table(spark, args.originals, schemas.DAILY_METRICS, args.format)
+    repair.repair_stored_totals(stored, repaired, originals, _rules(args).key_suffix)
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Replace stored totals with the newest prepared row for their key."""
-    totals = totals_table(spark, args.totals, format=args.format)
-    keys = publish.upsert_batches(_source(spark, args, "metric_batches"), totals)
+    keys = publish.upsert_batches(_source(spark, args, "metric_batches"), _totals(spark, args))
     print(f"{keys.count()} keys written")
 
 
 def _append_log(spark: SparkSession, args: Namespace) -> None:
     """Append another host's log entries, setting aside those with unreadable times."""
-    log = Table(spark, args.log, run_log.SHARED_LOG, args.format)
+    log = log_table(spark, args.log, run_log.SHARED_LOG, args.format)
     rejected = Table(spark, args.rejected, run_log.REJECTED_ENTRIES, args.format)
     run_log.append_run_log(_source(spark, args, "pending_logs"), log, rejected)
 
@@ -132,6 +174,12 @@ def _load_documents(spark: SparkSession, args: Namespace) -> None:
     print(f"{count} readings appended")
 
 
+def _import_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV exports of readings into a new table, going by a list of time spellings."""
+    typed = Table(spark, args.output, ingest.IMPORTED_READINGS, args.format)
+    print(f"{ingest.import_csv_readings(args.source, typed, args.spelling)} times were unreadable")
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Split telemetry into a new table of sound readings and a quarantine."""
     clean = Table(spark, args.output, schemas.TELEMETRY, args.format)
@@ -161,13 +209,30 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables, and write its result or show the first rows."""
-    result = named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    result = query(spark, args.data, **_query_arguments(query, dict(args.set)))
     if args.output:
         Table(spark, args.output, result.schema, args.format).create(result)
     else:
         result.show(truncate=40)
 
 
+def _query_arguments(query: Callable, given: dict[str, str]) -> dict[str, object]:
+    """A query's own parameters. Its dates and clocks must be given, as they depend on the data."""
+    readers = {
+        float: float,
+        date: date.fromisoformat,
+        datetime: _instant,
+        Sequence[datetime]: lambda text: [_instant(part) for part in text.split(",")],
+    }
+    kinds = {name: kind for name, kind in get_type_hints(query).items() if kind in readers}
+    required = {name for name, kind in kinds.items() if kind is not float}
+    if not required <= given.keys() <= kinds.keys():
+        usage = " ".join(f"--set {name}=<{kind.__name__.lower()}>" for name, kind in kinds.items())
+        raise SystemExit(f"{query.__name__} takes {usage or 'no --set'}")
+    return {name: readers[kinds[name]](text) for name, text in given.items()}
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     if instant.tzinfo is None:
@@ -181,7 +246,7 @@ def _option(text: str) -> tuple[str, str]:
 
 
 def _shared_arguments() -> dict[str, ArgumentParser]:
-    groups = ("source", "kind", "format", "rules", "clock")
+    groups = ("source", "kind", "spelling", "format", "totals", "log", "rules", "clock")
     shared = {name: ArgumentParser(add_help=False) for name in groups}
     add = shared["source"].add_argument
     add("--source", required=True, help="path of the input; empty for a connector without paths")
@@ -193,8 +258,19 @@ def _shared_arguments() -> dict[str, ArgumentParser]:
         default="table",
         help="a collection has the devices' own field names: Topic, createdAt and so on",
     )
+    shared["spelling"].add_argument(
+        "--spelling", action="append", default=[], help="of times in text, such as MM/dd/yyyy HH:mm"
+    )
+    for role in ("totals", "log"):
+        add = shared[role].add_argument
+        add(f"--{role}", default="", metavar="PATH")
+        add(f"--{role}-connector", metavar="FORMAT", help="a Spark data source in place of files")
+        add(f"--{role}-option", type=_option, action="append", default=[], metavar="NAME=VALUE")
+    add = shared["totals"].add_argument
+    add("--app-documents", action="store_true", help="use the app's field names: Topic, key, ...")
+    add("--state", metavar="PATH", help="a shared folder for what such a store cannot hold")
     shared["format"].add_argument(
-        "--format", choices=("parquet", "orc", "json"), default="parquet", help="of written tables"
+        "--format", choices=_FILE_FORMATS, default="parquet", help="of written tables"
     )
     shared["clock"].add_argument(
         "--clock", type=_instant, default=datetime.now(UTC), help="time of the run (default: now)"
@@ -222,21 +298,23 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(location, required=True, metavar="PATH")
         return subparser.add_argument
 
-    command(_report, "source kind format rules", "--output")
-    add = command(_run, "source kind format rules clock", "--totals", "--log")
+    command(_report, "source kind spelling format rules", "--output")
+    add = command(_run, "source kind spelling format totals log rules clock")
     add("--run-date", type=date.fromisoformat, help="default: the clock's local date")
-    add = command(_seamless_run, "source kind rules clock", "--folder")
+    add = command(_seamless_run, "source kind spelling rules clock", "--folder")
     add("--until", type=_instant, required=True, help="take the readings before this time")
-    add = command(_backfill, "source kind format rules clock", "--totals")
+    add = command(_backfill, "source kind spelling format totals rules clock")
     add("--first", type=date.fromisoformat, required=True, help="first local date")
     add("--last", type=date.fromisoformat, required=True, help="last local date")
     command(_import_totals, "source format", "--totals")
-    command(_upsert, "source format", "--totals")
+    command(_repair_totals, "source format rules", "--output", "--originals")
+    command(_upsert, "source format totals")
     command(_append_log, "source format", "--log", "--rejected")
     command(_export, "source rules", "--output")
-    command(_archive, "source kind format", "--archive")
+    command(_archive, "source kind spelling format", "--archive")
     command(_load_documents, "source format", "--archive")
-    command(_validate, "source kind format", "--output", "--quarantine")
+    command(_import_csv, "spelling format", "--source", "--output")
+    command(_validate, "source kind spelling format", "--output", "--quarantine")
     add = command(_stream, "source rules", "--folder")
     add("name", choices=_STREAMS)
     add("--every", default="10 minutes", help="time between deliveries (default: 10 minutes)")
@@ -245,6 +323,7 @@ def _parser() -> ArgumentParser:
     add("--opening-totals", metavar="PATH", help="daily metrics, for merge-batches' first start")
     add = command(_query, "format", "--data")
     add("name", choices=named_queries(), metavar="NAME", help="one of those listed by 'queries'")
+    add("--set", type=_option, action="append", default=[], help="NAME=VALUE for a date or clock")
     add("--output", metavar="PATH", help="a new folder for the result")
     commands.add_parser("queries", help="List the named queries.").set_defaults(action=None)
     return parser

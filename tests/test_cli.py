@@ -13,8 +13,10 @@ from tests.builders import (
     A,
     daily_metrics,
     metric,
+    rows_of,
     telemetry,
     totals_by_topic,
+    utc,
 )
 
 
@@ -56,6 +58,7 @@ def test_seamless_run_is_not_repeated(spark, tmp_path, heliotally, capsys):
     ("command", "table", "targets"),
     [
         ("upsert", "metric_batches", "--totals @/first --format orc"),
+        ("repair-totals", "daily_metrics", "--output @/first --originals @/second --format orc"),
         ("append-log", "pending_logs", "--log @/first --rejected @/second --format orc"),
         ("load-documents", "telemetry_docs", "--archive @/first --format orc"),
         ("validate", "telemetry", "--output @/first --quarantine @/second --format orc"),
@@ -79,6 +82,35 @@ def test_named_queries_are_listed_and_run(spark, tmp_path, heliotally, capsys):
     assert totals_by_topic(spark.read.json(str(tmp_path / "result"))) == MORNING_TOTALS
 
 
+def test_a_query_must_be_given_its_dates(spark, tmp_path, heliotally):
+    with pytest.raises(SystemExit, match="--set run_date=<date> --set clock=<datetime>"):
+        heliotally("query cold_start_run --data @")
+    dates = f"--set run_date={DAY} --set clock={DAY}T18:00Z"
+    heliotally(f"query cold_start_run --data @ --output @/result {dates}")
+    assert totals_by_topic(spark.read.parquet(str(tmp_path / "result"))) == MORNING_TOTALS
+
+
+def test_csv_import_by_a_list_of_spellings(spark, tmp_path, heliotally, capsys):
+    # A made-up export with an impossible date and a measure that is no number.
+    lines = [
+        "reading_id,Topic,createdAt,PAC,CT_POWER,PV1_POWER,"
+        "ENERGY_EXP_OUT,ENERGY_EXP_IN,ENERGY_TODAY_AC",
+        '1," a,""b"" ",06 Oct 2025 10:00 +05:30,5,,,,,',
+        "2,,10/06/2025,NaN,,,,,",
+        "3,c,02/30/2025,n/a,,,,,",
+    ]
+    (tmp_path / "export.csv").write_text("\r\n".join(lines))
+    spellings = ["--spelling", "MM/dd/yyyy", "--spelling", "dd MMM yyyy HH:mm XXX"]
+    main([*f"import-csv --source {tmp_path}/export.csv --output {tmp_path}/t".split(), *spellings])
+    assert "1 times were unreadable" in capsys.readouterr().out
+    loaded = spark.read.parquet(f"{tmp_path}/t").select("topic", "created_at", "spelling", "pac")
+    assert [tuple(row.values()) for row in rows_of(loaded)] == [
+        (' a,"b" ', utc("04:30"), 1, 5),
+        (None, utc("00:00"), 0, None),
+        ("c", None, None, None),
+    ]
+
+
 def test_a_clock_needs_a_zone(heliotally, capsys):
     with pytest.raises(SystemExit):
         heliotally(f"run --source @ --totals @/totals --log @/log --clock {DAY}T23:00")

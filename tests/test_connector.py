@@ -2,6 +2,9 @@
 
 import pickle
 import sys
+import uuid
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -13,36 +16,48 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from heliotally.cli import main
+from heliotally.jobs import app_store
 from heliotally.jobs.totals import STORED_TOTALS
 from heliotally.sources import schemas
 from heliotally.sources.keyed import KeyedConnector
 from heliotally.sources.tables import Table
-from tests.builders import totals_by_topic
-from tests.faults import Killed, killed_before_logging
+from tests.builders import DAY, MORNING, A, telemetry, totals_by_topic, utc
+from tests.faults import SHORT_LEASE_S, Killed, killed_before_logging
 from tests.site import TWO_BATCH_TOTALS, Site
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Documents(DataSourceReader, DataSourceWriter):
-    """A stand-in for a document store: one file per key, visible as soon as it is written."""
+    """A stand-in for a document store: one file per document, visible as soon as it is written.
 
-    def __init__(self, options):
-        self.folder, self.key = Path(options["collection"]), options["key"]
+    With the option ``key``, a document replaces the one that has the same value in that field.
+    """
+
+    def __init__(self, options, fields=()):
+        self.folder, self.key, self.fields = Path(options["collection"]), options.get("key"), fields
+
+    def find(self):
+        return [pickle.loads(path.read_bytes()) for path in self.folder.glob("*")]
+
+    def save(self, document):
+        self.folder.mkdir(exist_ok=True)
+        name = str(document[self.key]) if self.key else uuid.uuid4().hex
+        (self.folder / name).write_bytes(pickle.dumps(document))
 
     def read(self, partition):
-        return (pickle.loads(path.read_bytes()) for path in self.folder.glob("*"))
+        return (tuple(map(document.get, self.fields)) for document in self.find())
 
     def write(self, iterator):
-        self.folder.mkdir(exist_ok=True)
         for row in iterator:
-            (self.folder / str(row[self.key])).write_bytes(pickle.dumps(tuple(row)))
+            self.save(row.asDict())
         return WriterCommitMessage()
 
 
 class DocumentStore(DataSource):
     def reader(self, schema):
-        return Documents(self.options)
+        return Documents(self.options, schema.names)
 
     def writer(self, schema, overwrite):
         return Documents(self.options)
@@ -61,6 +76,7 @@ def test_runs_add_each_batch_once_although_writes_are_not_transactional(spark, t
         {"collection": str(tmp_path / "stats"), "key": "record_key"},
         key=("record_key",),
         lease_path=str(tmp_path / "lease"),
+        lease_s=SHORT_LEASE_S,
     )
     site.run("04:36").check()
     with pytest.raises(Killed), killed_before_logging():
@@ -68,3 +84,45 @@ def test_runs_add_each_batch_once_although_writes_are_not_transactional(spark, t
     site.run("18:00").check()
     assert totals_by_topic(site.totals.read()) == TWO_BATCH_TOTALS
     assert site.logged("log_id", "shape") == [(1, "(2, 12)"), (2, "(2, 12)")]
+
+
+def test_the_command_line_resumes_from_the_apps_documents_and_writes_them_back(spark, tmp_path):
+    spark.dataSource.register(DocumentStore)
+    stats, midnight = str(tmp_path / "stats"), datetime(2025, 10, 6)
+    old = {"Topic": A, "Date": midnight, "OP_kWh": 10.0, "key": f"{A}_{DAY}_solar_inv"}
+    Documents({"collection": stats, "key": "key"}).save({**old, "type": "OnGrid_report_metrics"})
+    collection = Documents({"collection": stats})
+    last_run = {"type": "OnGrid_report_metrics_log", "status": "success", "endtime": utc("04:45")}
+    collection.save(last_run)
+    telemetry(spark, MORNING).write.parquet(str(tmp_path / "telemetry"))
+
+    main(
+        f"""run --source {tmp_path}/telemetry --clock {DAY}T18:00Z
+        --app-documents --state {tmp_path}/state
+        --totals-connector DocumentStore --totals-option collection={stats} --totals-option key=key
+        --log-connector DocumentStore --log-option collection={stats}""".split()
+    )
+    documents = collection.find()
+    (total,) = (document for document in documents if document.get("Topic") == A)
+    (entry,) = (document for document in documents if "shape" in document)
+    assert (len(documents), total["Date"], total["OP_kWh"]) == (4, midnight, 10.1)
+    assert " ".join(total) == (
+        "Topic Date PV_kWh OP_kWh Grid_to_load_kWh PV_to_grid_kWh PV_to_load_kWh Total_Load_kWh"
+        " solar_flag insert_datetime type key"
+    )
+    assert " ".join(entry) == "starttime endtime shape type status error run_time insert_datetime"
+
+
+def test_documents_without_bookkeeping_fields_are_still_added_to_once(spark, tmp_path):
+    site, collection = Site(spark, tmp_path), app_store.document_folder(spark, f"{tmp_path}/stats")
+    totals = app_store.app_totals(collection, f"{tmp_path}/state")
+    site.totals = replace(totals, lease_s=SHORT_LEASE_S)
+    site.log = app_store.app_log(collection)
+    site.run("04:36").check()
+    with pytest.raises(Killed), killed_before_logging():
+        site.run("04:45")
+    site.run("18:00").check()
+    assert totals_by_topic(site.totals.read()) == TWO_BATCH_TOTALS
+    stored = spark.read.json(collection.path).drop("key_day")
+    assert stored.count() == 4
+    assert set(stored.columns) == set(app_store.DOCUMENT.names) - {"_id", "error"}
