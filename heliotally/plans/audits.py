@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliotally.analytics import run_audits, store_audits
+from heliotally.analytics import doubled_totals, run_audits, store_audits
 from heliotally.sources.tables import load
 
 
@@ -55,3 +55,9 @@ def run_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that no successful run covered, or that several covered, per device and day."""
     telemetry, log = load(spark, data_dir, "telemetry"), load(spark, data_dir, "run_log")
     return run_audits.run_coverage_audit(telemetry, log)
+
+
+def trace_doubled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored keys that two runs with overlapping ranges both added to, with those runs."""
+    tables = (load(spark, data_dir, name) for name in ("run_writes", "run_log", "daily_metrics"))
+    return doubled_totals.trace_doubled_totals(*tables)

@@ -127,3 +127,21 @@ SELECT topic, report_date AS local_date, count(*) AS readings,
        count(*) FILTER (runs > 1) AS covered_again, max(runs) AS most_runs
 FROM covered GROUP BY ALL
 """
+
+TRACE_DOUBLED_TOTALS = f"""
+WITH written AS (
+    SELECT DISTINCT log_id, starttime, endtime, status, unnest(record_keys) AS record_key
+    FROM run_writes JOIN run_log USING (log_id)
+    WHERE {IS_RUN} AND starttime IS NOT NULL AND endtime IS NOT NULL
+), outputs AS (
+    SELECT record_key, sum(op_kwh) AS stored_op_kwh FROM daily_metrics
+    WHERE {IS_METRIC} AND isfinite(op_kwh) GROUP BY record_key
+)
+SELECT record_key, a.log_id AS first_log_id, b.log_id AS second_log_id,
+       greatest(a.starttime, b.starttime) AS overlap_from,
+       least(a.endtime, b.endtime) AS overlap_until,
+       if('failure' IN (a.status, b.status), 'partial_write', 'overlapping_runs') AS cause,
+       stored_op_kwh
+FROM written a JOIN written b USING (record_key) LEFT JOIN outputs USING (record_key)
+WHERE a.log_id < b.log_id AND overlap_from < overlap_until
+"""
