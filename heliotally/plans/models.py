@@ -10,15 +10,19 @@ from heliotally.models import (
     anomalies,
     baselines,
     expected_output,
+    faults,
     forecast,
     inverter,
     load_profiles,
 )
 from heliotally.settings import LOCAL_ZONE
+from heliotally.sources.scratch import materialize
 from heliotally.sources.tables import load
 
 logger = logging.getLogger(__name__)
 
+_FEBRUARY, _MARCH = date(2024, 2, 1), date(2024, 3, 1)
+
 
 def robust_output_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's normal daily output, without doubled totals and shutdowns."""
@@ -38,7 +42,7 @@ def expected_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_daily_output(
-    spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 2, 1)
+    spark: SparkSession, data_dir: str, held_out_from: date = _FEBRUARY
 ) -> DataFrame:
     """One-day-ahead forecasts of output for a held-out period. Their errors are logged."""
     stored = load(spark, data_dir, "daily_metrics")
@@ -47,9 +51,11 @@ def forecast_daily_output(
     return forecasts
 
 
-def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_errors(
+    spark: SparkSession, data_dir: str, held_out_from: date = _FEBRUARY
+) -> DataFrame:
     """The held-out error of the output forecast, beside that of repeating the latest day."""
-    return forecast.forecast_errors(forecast_daily_output(spark, data_dir))
+    return forecast.forecast_errors(forecast_daily_output(spark, data_dir, held_out_from))
 
 
 def inverter_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def inverter_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_panel_power(
-    spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 3, 1)
+    spark: SparkSession, data_dir: str, held_out_from: date = _MARCH
 ) -> DataFrame:
     """Panel power estimated from output for a held-out period. Its errors are logged."""
     telemetry, devices = load(spark, data_dir, "telemetry"), load(spark, data_dir, "devices")
@@ -68,9 +74,11 @@ def estimate_panel_power(
     return estimates
 
 
-def panel_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_estimate_errors(
+    spark: SparkSession, data_dir: str, held_out_from: date = _MARCH
+) -> DataFrame:
     """The typical and the bad-case held-out error of the panel power estimate."""
-    return inverter.estimate_errors(estimate_panel_power(spark, data_dir))
+    return inverter.estimate_errors(estimate_panel_power(spark, data_dir, held_out_from))
 
 
 def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +90,14 @@ def unusual_device_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-days ranked by how unusual their power curve is, for service staff to inspect."""
     telemetry, devices = load(spark, data_dir, "telemetry"), load(spark, data_dir, "devices")
     return anomalies.unusual_device_days(telemetry, devices)
+
+
+def diagnose_device_faults(
+    spark: SparkSession, data_dir: str, held_out_from: date = _MARCH
+) -> DataFrame:
+    """The fault that staff are likely to find on each held-out device-day. Its hits are logged."""
+    tables = (load(spark, data_dir, name) for name in ("telemetry", "devices", "inspections"))
+    diagnoses = materialize(faults.diagnose_device_faults(*tables, held_out_from))
+    for found, predicted, count in sorted(faults.confusion_counts(diagnoses).collect()):
+        logger.info("found %s, predicted %s: %d device-days", found, predicted, count)
+    return diagnoses

@@ -3,16 +3,16 @@
 import math
 import random
 from datetime import date, timedelta
-from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from heliotally.functions.series import balanced_products, sigma_clip, theil_sen_slope
+from heliotally.functions.series import sigma_clip, theil_sen_slope
 from heliotally.functions.times import time_literal
 from heliotally.models.anomalies import unusual_device_days
 from heliotally.models.expected_output import expected_daily_output
+from heliotally.models.faults import diagnose_device_faults
 from heliotally.models.forecast import forecast_daily_output
 from heliotally.models.inverter import estimate_panel_power
 from heliotally.models.load_profiles import load_profile_clusters
@@ -20,7 +20,19 @@ from heliotally.plans import models
 from heliotally.plans.common_sql import DATED, STORED_DAYS
 from heliotally.sources import schemas
 from heliotally.sources.tables import load
-from tests.builders import DAY, A, B, C, frame, morning, reading, telemetry, utc
+from tests.builders import (
+    DAY,
+    A,
+    B,
+    C,
+    daily_metrics,
+    frame,
+    metric,
+    morning,
+    reading,
+    telemetry,
+    utc,
+)
 from tests.compare import assert_same_rows, run_sql
 
 HELD_OUT_FROM = utc("2024-02-29 18:30")
@@ -31,12 +43,13 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
-@pytest.mark.parametrize("size", [2, 21, 514, 600])
+@pytest.mark.parametrize("size", [2, 20, 21, 513, 514, 600, 3000])
 @pytest.mark.parametrize("levels", [1, 3, 10**6])
 def test_the_median_slope_equals_that_of_all_pairs(size, levels):
     rng = np.random.default_rng(size)
     x, y = np.cumsum(rng.integers(1, 4, size)), rng.integers(0, levels, size) / levels
-    slopes = [(y[j] - y[i]) / (x[j] - x[i]) for i, j in combinations(range(size), 2)]
+    earlier, later = np.triu_indices(size, 1)
+    slopes = (y[later] - y[earlier]) / (x[later] - x[earlier])
     assert theil_sen_slope(x, y) == pytest.approx(np.median(slopes), abs=1e-14)
 
 
@@ -45,28 +58,37 @@ def test_clipping_goes_on_until_nothing_is_discarded():
     assert sigma_clip(values, 3, 1e-6) == (30, 3, 10.0, 0.0)
 
 
-def test_factors_are_found_when_single_days_link_the_devices():
+def test_factors_are_found_when_single_days_link_the_devices(spark):
     rng = np.random.default_rng(0)
     devices = np.repeat(np.arange(6), 20)
     days = devices * 19 + np.tile(np.arange(20), 6)
     truth = rng.uniform(1, 9, 6)[devices] * rng.uniform(0.2, 1, days.max() + 1)[days]
-    assert balanced_products(devices, days, truth, 1e-7) == pytest.approx(truth, rel=1e-5)
+    cells = zip(devices.tolist(), days.tolist(), truth.tolist(), strict=True)
+    stored = (metric(f"d{n}", DAY + timedelta(days=day), op_kwh=kwh) for n, day, kwh in cells)
+    rows = ({"topic": f"d{n}", "district": "N"} for n in range(6))
+    register = frame(spark, schemas.DEVICES, rows)
+    fitted = sorted(expected_daily_output(daily_metrics(spark, stored), register).collect())
+    assert [row.expected_kwh for row in fitted] == pytest.approx(truth, rel=1e-5)
 
 
-def test_expected_output_keeps_both_sets_of_sums_however_it_is_fitted(spark, data_dir):
+def test_expected_output_keeps_both_sets_of_sums(spark, data_dir):
     stored, devices = load(spark, data_dir, "daily_metrics"), load(spark, data_dir, "devices")
-    in_tasks = expected_daily_output(stored, devices).toArrow()
+    fitted = expected_daily_output(stored, devices).toArrow()
     cells = f"""
         SELECT topic, report_date, district, op_kwh FROM {STORED_DAYS} JOIN devices USING (topic)
         WHERE op_kwh > 0 AND district IS NOT NULL
     """
-    assert_same_rows(in_tasks.drop(["expected_kwh"]), run_sql(cells, data_dir))
+    assert_same_rows(fitted.drop(["expected_kwh"]), run_sql(cells, data_dir))
     for keys in (["topic"], ["district", "report_date"]):
-        sums = in_tasks.to_pandas().groupby(keys)[["op_kwh", "expected_kwh"]].sum()
+        sums = fitted.to_pandas().groupby(keys)[["op_kwh", "expected_kwh"]].sum()
         np.testing.assert_allclose(sums.expected_kwh, sums.op_kwh, rtol=1e-6)
-    below_largest = in_tasks.to_pandas().district.value_counts().tolist()[0] - 1
-    across_cluster = expected_daily_output(stored, devices, max_task_rows=below_largest)
-    assert_same_rows(across_cluster, in_tasks, 1e-4)
+    for _, district in fitted.to_pandas().groupby("district"):
+        real = district.pivot(index="topic", columns="report_date", values="op_kwh").to_numpy()
+        scaled = real / real
+        for axis in (0, 1) * 2000:
+            scaled *= np.nansum(real, axis, keepdims=True) / np.nansum(scaled, axis, keepdims=True)
+        found = district.pivot(index="topic", columns="report_date", values="expected_kwh")
+        np.testing.assert_allclose(found, scaled, rtol=1e-6)
 
 
 def test_the_forecast_beats_repeating_the_latest_day(spark, sample_dir):
@@ -198,3 +220,29 @@ def test_every_device_day_with_daytime_output_is_ranked(spark, awkward_dir):
     """
     assert_same_rows(ranked.select(["topic", "report_date"]), run_sql(days, awkward_dir))
     assert all(0 <= score < math.inf for score in ranked["score"].to_pylist())
+
+
+def test_every_common_fault_is_recognised_in_the_held_out_period(spark, data_root):
+    days = models.diagnose_device_faults(spark, str(data_root / "sf0.1")).toPandas().dropna()
+    hits = (days.finding == days.predicted_finding).groupby(days.finding).agg(["mean", "size"])
+    assert len(hits) == 5 and (hits["mean"] >= 0.7).all(), hits
+
+
+def test_a_diagnosis_does_not_see_later_inspections(spark, awkward_dir):
+    names, first_day = ("telemetry", "devices", "inspections"), date(2024, 3, 1)
+    readings, devices, inspections = (load(spark, awkward_dir, name) for name in names)
+    earlier = inspections.where(F.col("local_date") < first_day)
+    full, blinded, untaught = (
+        diagnose_device_faults(readings, devices, known, first_day).toArrow()
+        for known in (inspections, earlier, inspections.limit(0))
+    )
+    assert_same_rows(full.drop(["finding"]), blinded.drop(["finding"]))
+    assert set(untaught["predicted_finding"].to_pylist()) == {"none"}
+    days = f"""
+        SELECT topic, local_date, arg_max(finding, inspection_id) AS finding
+        FROM (SELECT DISTINCT topic, report_date AS local_date FROM {DATED}
+              WHERE pac IS NOT NULL AND local_hour BETWEEN 5 AND 18
+                AND report_date >= '{first_day}')
+        LEFT JOIN inspections USING (topic, local_date) GROUP BY topic, local_date
+    """
+    assert_same_rows(full.drop(["predicted_finding"]), run_sql(days, awkward_dir))
