@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,4 +38,7 @@ def named_queries() -> dict[str, Query]:
 
 def sql_statement(query: Query) -> str | None:
     """DuckDB SQL with the same result over views of the same tables, if SQL can state it."""
-    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+    module = f"{query.__module__}_sql"
+    if not find_spec(module):
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
