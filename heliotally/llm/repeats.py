@@ -86,7 +86,7 @@ def remove_repeats(
         spans = materialize(
             pieces.join(scratch.table(covered), "piece_id")
             .groupBy(*KEY)
-            .agg(F.collect_list(F.struct("starts", "start", "end")).alias("removed"))
+            .agg(F.collect_set(F.struct("starts", "start", "end")).alias("removed"))
         )
     cut = with_computed(
         with_results(docs, spans),
