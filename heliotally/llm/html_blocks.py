@@ -39,8 +39,8 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
-# Words that turn such a label into a remark on the layout, as in "has-sidebar".
-_LAYOUT_WORDS = frozenset("has layout no with without".split())
+# Words that turn such a label into a mere remark, as in "has-sidebar" or "tag-social".
+_REMARK_WORDS = frozenset("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
@@ -54,10 +54,14 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class TagPath(NamedTuple):
-    """The last step of a path. ``parent`` is the number of the path that it continues."""
+    """The last step of a path. ``parent`` is the number of the path that it continues.
+
+    Elements of one tag are told apart by the words of their class, id and role.
+    """
 
     parent: int
     tag: str
+    labels: tuple[str, ...]
     is_furniture: bool
 
 
@@ -71,7 +75,7 @@ class Block(NamedTuple):
 class Page:
     """Paths are numbered in order of appearance, from the root at 0. Blocks are in page order."""
 
-    paths: list[TagPath] = field(default_factory=lambda: [TagPath(0, "", False)])
+    paths: list[TagPath] = field(default_factory=lambda: [TagPath(0, "", (), False)])
     blocks: list[Block] = field(default_factory=list)
 
 
@@ -96,18 +100,15 @@ def read_page(markup: str) -> Page:
     return reader.page
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in _FURNITURE_TAGS:
-        return True
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
-            return True
-        if name in ("class", "id", "role"):
-            for label in value.split():
-                words = set(re.findall("[a-z]+", label))
-                if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
-                    return True
-    return False
+def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
+    """An element's labels without their numbers, and whether it is hidden or furniture."""
+    values = dict(_ATTRIBUTE.findall(attributes.lower()))
+    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    labels = tuple(re.findall("[a-z][a-z_-]*", named))
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    words = (set(re.split("[_-]", label)) for label in labels)
+    is_labelled = any(own & _FURNITURE_WORDS and not own & _REMARK_WORDS for own in words)
+    return labels, tag in _FURNITURE_TAGS or is_hidden or is_labelled
 
 
 class _Open(NamedTuple):
@@ -149,10 +150,9 @@ class _Reader:
                 self._close_from(self._stack[-1].block_depth)
         if tag in _UNSTACKED_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
-        outer, is_furniture = self._stack[-1], _is_furniture(tag, attributes)
+        outer, (labels, is_furniture) = self._stack[-1], _describe(tag, attributes)
         if tag in _BLOCK_TAGS:
-            is_furniture |= self.page.paths[outer.path].is_furniture
-            step = TagPath(outer.path, tag, is_furniture)
+            step = TagPath(outer.path, tag, labels, is_furniture or self._lies_in_furniture(tag))
             if step not in self._numbers:
                 self._numbers[step] = len(self.page.paths)
                 self.page.paths.append(step)
@@ -173,6 +173,13 @@ class _Reader:
                 self.end_block()
             self._close_from(depth)
 
+    def _lies_in_furniture(self, tag: str) -> bool:
+        """Furniture includes all that it encloses, but for ``main`` and an article's own title."""
+        outer = self.page.paths[self._stack[-1].path]
+        if tag == "h1" and outer.tag == "header" and self._open_tags["article"]:
+            outer = self.page.paths[outer.parent]
+        return outer.is_furniture and tag != "main"
+
     def _nearest_block(self) -> str:
         return self._stack[self._stack[-1].block_depth].tag
 

@@ -16,8 +16,10 @@ from heliotally.llm.html_blocks import Page, read_page
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？।،؟]")
 # The share of a score that is passed on to a nested element, and to the enclosing one.
 _INWARD, _OUTWARD = 0.9, 0.15
+# Text in a form loses against any article, unless the whole page is wrapped in the form.
+_FORM_WEIGHT = 0.1
 # Elements that may enclose a whole article. Lists, tables and the like are only parts of one.
-_REGIONS = frozenset({"article", "main", "div", "td", "form", "center"})
+_REGIONS = frozenset({"article", "main", "section", "div", "td", "form", "center"})
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -58,25 +60,32 @@ def path_scores(page: Page) -> np.ndarray:
     length = total([len(block.text) for block in page.blocks])
     plain = length - total([block.link_chars for block in page.blocks])
     marks = 1 + total([len(_PUNCTUATION.findall(block.text)) for block in page.blocks])
-    weight = plain / np.maximum(length, 1) * [not path.is_furniture for path in page.paths]
+    weight = plain / np.maximum(length, 1) * np.where(_within(page, "form"), _FORM_WEIGHT, 1)
+    weight[[path.is_furniture for path in page.paths]] = 0
     fused = (plain * (plain / blocks) * marks * (marks / blocks)) ** 0.25
     return _smooth(page, (fused * weight).tolist()) * weight
 
 
+def _within(page: Page, tag: str) -> list[bool]:
+    """Whether each path leads through an element of this kind."""
+    inside = [False]
+    for path in page.paths[1:]:
+        inside.append(inside[path.parent] or path.tag == tag)
+    return inside
+
+
 def _smooth(page: Page, scores: list[float]) -> np.ndarray:
     """Let scores spread to nearby paths, fading with each step through the tree of paths.
 
     This lifts the headings, lists and captions among an article's paragraphs. Little gets out
-    of a region, unless that is itself part of an ``article``, and nothing gets into a form.
+    of a region, unless that is itself part of an ``article``; only a title beside it gets all.
     """
-    in_article = [False] * len(scores)
+    in_article, best = _within(page, "article"), max(scores)
     steps = list(enumerate(page.paths))[1:]
-    for number, (parent, tag, _) in steps:
-        in_article[number] = in_article[parent] or tag == "article"
-    for number, (parent, tag, _) in reversed(steps):
-        share = _OUTWARD if tag in _REGIONS and not in_article[parent] else 1
-        scores[parent] = max(scores[parent], share * scores[number])
-    for number, (parent, tag, _) in steps:
-        if tag != "form":
-            scores[number] = max(scores[number], _INWARD * scores[parent])
+    for number, path in reversed(steps):
+        share = _OUTWARD if path.tag in _REGIONS and not in_article[path.parent] else 1
+        scores[path.parent] = max(scores[path.parent], share * scores[number])
+    for number, path in steps:
+        share = _INWARD / _OUTWARD if path.tag == "h1" else _INWARD
+        scores[number] = max(scores[number], min(share * scores[path.parent], best))
     return np.array(scores)

@@ -28,8 +28,11 @@ ARTICLE = f"Title\n{FIRST}\nPart\none\ntwo\n{SECOND}\nEnd."
         <section id="comments"><p>{prose(4, 900)}</p></section><aside>{prose(5, 50)}</aside>
         <footer>{prose(6, 30)}""",
         f"<form><div>{BODY}</div></form>",
+        f"<div class=x><p>We use biscuits.</div><div class=y>{BODY}</div>",
+        f"<div>{BODY.replace('</h1>', '</h1><div>')}</div></div><section><p>Elsewhere, more.",
+        f"<div class=content-sidebar><main><article><header>{BODY.replace('</h1>', '</header>')}",
     ],
-    ids=["unlabelled", "table layout", "labelled", "inside a form"],
+    ids=["bare", "table", "labelled", "form", "meaningless classes", "title apart", "own header"],
 )
 def test_the_article_is_found_in_different_layouts(markup):
     assert main_text(markup, 0.3) == ARTICLE
