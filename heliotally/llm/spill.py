@@ -3,15 +3,17 @@
 The files have no name and vanish with the task, like those of Spark's own sorts.
 """
 
+import struct
 import tempfile
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from numpy.typing import DTypeLike
 
+_NO_EXTENT = -1
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -68,22 +70,20 @@ class Spool:
             return np.asarray(np.memmap(file, self._dtype, "r"))
 
 
-class _Extent(NamedTuple):
-    offset: int
-    size: int
-
-
 class BucketQueue:
     """A monotone priority queue of 64-bit items, backed by a file.
 
     Bucket ``b`` holds the keys from ``bounds[b]`` up to ``bounds[b + 1]``. Buckets are emptied in
     ascending order, each in the order of arrival. Meanwhile items may be added to the current
     bucket or a later one.
+
+    On disk a bucket is a chain of extents, each headed by the offset of the next and its own size,
+    so memory holds just two offsets per bucket however much has been spilled.
     """
 
     def __init__(self, bounds: np.ndarray, workspace: Workspace) -> None:
         self._bounds, self._workspace = bounds, workspace
-        self._on_disk: list[deque[_Extent]] = [deque() for _ in bounds[1:]]
+        self._first_extent, self._last_extent = ([_NO_EXTENT] * len(bounds) for _ in range(2))
         self._in_memory: list[deque[np.ndarray]] = [deque() for _ in bounds[1:]]
         self._held_bytes = 0
         self._file = None
@@ -104,30 +104,45 @@ class BucketQueue:
 
     def drain(self) -> Iterator[tuple[int, np.ndarray]]:
         """Pop bucket numbers with their items. A bucket of at most one chunk comes out whole."""
-        for bucket, (on_disk, in_memory) in enumerate(zip(self._on_disk, self._in_memory)):
-            while on_disk or in_memory:
+        for bucket in range(len(self._in_memory)):
+            while self._has_items(bucket):
                 parts, count = [], 0
-                while (on_disk or in_memory) and count < self._workspace.chunk:
-                    if on_disk:
-                        parts.append(self._read(on_disk.popleft()))
-                    else:
-                        parts.append(in_memory.popleft())
-                        self._held_bytes -= parts[-1].nbytes
+                while self._has_items(bucket) and count < self._workspace.chunk:
+                    parts.append(self._pop(bucket))
                     count += len(parts[-1])
                 yield bucket, np.concatenate(parts)
 
+    def _has_items(self, bucket: int) -> bool:
+        return self._first_extent[bucket] != _NO_EXTENT or bool(self._in_memory[bucket])
+
+    def _pop(self, bucket: int) -> np.ndarray:
+        """At most a chunk of the bucket's oldest items."""
+        if self._first_extent[bucket] != _NO_EXTENT:
+            self._file.seek(self._first_extent[bucket])
+            self._first_extent[bucket], size = struct.unpack("qq", self._file.read(16))
+            return np.frombuffer(self._file.read(size), np.int64)
+        items, chunk = self._in_memory[bucket].popleft(), self._workspace.chunk
+        if len(items) > chunk:
+            self._in_memory[bucket].appendleft(items[chunk:])
+        self._held_bytes -= items[:chunk].nbytes
+        return items[:chunk]
+
     def _spill(self) -> None:
         self._file = self._file or tempfile.TemporaryFile()
-        end = self._file.seek(0, 2)
-        for on_disk, in_memory in zip(self._on_disk, self._in_memory):
-            if in_memory:
-                items = np.concatenate(in_memory)
-                in_memory.clear()
+        for bucket, parts in enumerate(self._in_memory):
+            if parts:
+                items = np.concatenate(parts)
+                parts.clear()
                 for part in self._workspace.chunks(len(items)):
-                    on_disk.append(_Extent(end, self._file.write(items[part].data)))
-                    end += on_disk[-1].size
+                    self._add_extent(bucket, items[part])
         self._held_bytes = 0
 
-    def _read(self, extent: _Extent) -> np.ndarray:
-        self._file.seek(extent.offset)
-        return np.frombuffer(self._file.read(extent.size), np.int64)
+    def _add_extent(self, bucket: int, items: np.ndarray) -> None:
+        offset = self._file.seek(0, 2)
+        self._file.write(struct.pack("qq", _NO_EXTENT, items.nbytes) + items.tobytes())
+        if self._first_extent[bucket] == _NO_EXTENT:
+            self._first_extent[bucket] = offset
+        else:
+            self._file.seek(self._last_extent[bucket])
+            self._file.write(struct.pack("q", offset))
+        self._last_extent[bucket] = offset
