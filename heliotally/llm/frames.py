@@ -15,6 +15,7 @@ from heliotally.llm.arrays import slices
 KEY = ["id_hash", "text_hash"]
 
 _BROADCAST_ROWS = 500_000
+_TASKS_PER_SHUFFLE_PARTITION = 4
 
 
 def key_columns(names: list[str] = KEY) -> list[Column]:
@@ -38,8 +39,12 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def partitions_for(spark: SparkSession, size: int, size_per_task: int) -> int:
-    """Enough partitions to keep tasks at the given size and every core busy."""
-    return max(spark.sparkContext.defaultParallelism, -(-size // size_per_task))
+    """Enough partitions to keep tasks at the given size and every core busy.
+
+    Tasks grow instead once there would be several times more than the session's shuffles have.
+    """
+    most = _TASKS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(-(-size // size_per_task), most))
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
