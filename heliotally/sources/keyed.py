@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliotally.sources.files import Location
+from heliotally.sources.lock import confirm_leases
 from heliotally.sources.scratch import Scratch, cached, materialize
 from heliotally.sources.tables import PartitionedTable, Table
 
@@ -101,6 +102,8 @@ class KeyedFiles(KeyedTable, PartitionedTable):
         folder.make_new_folder()
         try:
             staged.append(rows)
+            # Rows staged under a lost lease are stale and must never be swapped in by anyone.
+            confirm_leases()
         except Exception:
             folder.remove_new_folder()
             raise

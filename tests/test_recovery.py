@@ -85,6 +85,19 @@ def test_a_stalled_job_writes_nothing_once_another_has_taken_over(spark, site):
     assert site.log.read_or_empty().isEmpty()
 
 
+def test_totals_staged_under_a_lost_lease_are_neither_logged_nor_swapped_in(site):
+    append = Table.append
+
+    def overtaken_meanwhile(table, rows):
+        append(table, rows)
+        for claim in Path(site.totals.lease_folder).glob("[!.]*[0-9]"):
+            claim.with_name(f"{claim.name}.revoked").touch()
+
+    with patch.object(Table, "append", overtaken_meanwhile), pytest.raises(LeaseLostError):
+        site.run("18:00")
+    assert site.totals.read_days(DAY, DAY).isEmpty() and site.log.read_or_empty().isEmpty()
+
+
 def test_a_job_that_cannot_renew_its_claim_stops(spark, site):
     with pytest.raises(LeaseLostError, match="renewed"), single_writer(site.totals, lease_s=0.4):
         with patch.object(Location, "touch", side_effect=OSError):
