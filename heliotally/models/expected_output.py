@@ -26,6 +26,7 @@ _WEATHER = (
     " settled boolean"
 )
 _REMEMBERED_SWEEPS = 12
+_ROUNDING_NOISE = 1e-12
 
 
 def expected_daily_output(
@@ -69,9 +70,10 @@ def _sweep(cells: DataFrame, weather: DataFrame, number: int, tolerance: float)
         guesses = np.stack(days["guesses"])[:, -_REMEMBERED_SWEEPS:]
         misses = np.stack(days["misses"])[:, -_REMEMBERED_SWEEPS:]
         guess = extrapolate(guesses, misses, max_leap=(1 + number / 20) ** -2)
-        change = max(np.abs(guess - guesses[:, -1]).max(), np.abs(misses[:, -1]).max())
+        miss, move = np.abs(misses[:, -1]).max(), np.abs(guess - guesses[:, -1]).max()
+        settled = max(miss, move) <= tolerance or miss <= _ROUNDING_NOISE
         guesses = np.column_stack([guesses, guess])
-        return days.assign(guesses=list(guesses), misses=list(misses), settled=change <= tolerance)
+        return days.assign(guesses=list(guesses), misses=list(misses), settled=settled)
 
     miss = F.log(F.sum("op_kwh") / F.sum("expected_kwh")).alias("miss")
     measured = _with_expected(cells, weather).groupBy(*_DISTRICT_DAY).agg(miss)
