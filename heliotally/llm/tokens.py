@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 from typing import Self
 
@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from heliotally.llm.arrays import offsets_of, ranges, slices
 
 _PROBE = " Two  words,\tit's\n12 3 Größe "
 _MAX_KNOWN_WORDS = 1_000_000
+_WORDS_PER_CALL = 64
+_WORD_END = "\n"
 # Texts are best encoded in slices of this size: each one costs a pass over the known words.
 ENCODE_BYTES = 4 << 20
 
@@ -64,6 +66,8 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._tokenizer = _tokenizer(vocabulary.definition)
+        if vocabulary.word_wise:
+            self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,12 +101,24 @@ class Encoder:
         entries[matches[known]] = known
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
-        ids, counts = _encode(self._tokenizer, words.take(new))
+        ids, ends = self._encode_new(words.take(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(counts)])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
         return entries
 
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, and where each word's end.
+
+        A text costs the library more than a word in it does, so words go to it many at a time,
+        each closed by a token that no word can contain.
+        """
+        groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        texts = pa.array((_WORD_END.join(group) + _WORD_END for group in groups), pa.string())
+        ids, _ = _encode(self._tokenizer, texts)
+        marks = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
+        return np.delete(ids, marks), marks - np.arange(len(words))
+
 
 def _tokenizer(definition: str) -> Tokenizer:
     # Spark already runs a task on every core.
