@@ -13,6 +13,7 @@ from heliotally.sources.scratch import Scratch, materialize
 _SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 # Closes every document. Its position is the document's length, and no word can equal it.
 _END = ""
+_SIEVE_WORDS = 1 << 20
 
 
 def words(text: Column | str) -> Column:
@@ -74,7 +75,7 @@ class InvertedIndex:
             rank = F.col("rank")
             rarest = terms.where(rank == 1).select("phrase_id", "term", "offset", "n_terms")
             start = (F.col("position") - F.col("offset")).alias("start")
-            found = self.postings.join(broadcast_if_few(rarest, rarest.count()), "term")
+            found = self._lists_of(rarest).join(broadcast_if_few(rarest, rarest.count()), "term")
             found = found.select("phrase_id", "n_terms", *KEY, start).distinct()
             settled = []
             for done, further in ((1, rank == 2), (2, rank > 2)):
@@ -84,11 +85,14 @@ class InvertedIndex:
                 found = self._intersect(unsettled, terms.where(further), slop)
             return materialize(found.union(settled[0]).union(settled[1]).drop("n_terms"))
 
+    def _lists_of(self, terms: DataFrame) -> DataFrame:
+        return _sift(self.postings, terms.select(F.hash("term").alias("slot")), "slot")
+
     def _terms_by_rarity(self, phrases: DataFrame, scratch: Scratch) -> DataFrame:
         """A row per term of each phrase, with its ``rank`` by frequency in the whole corpus."""
         each_term = F.posexplode("terms").alias("offset", "term")
         terms = phrases.select("phrase_id", F.size("terms").alias("n_terms"), each_term)
-        counts = _restrict(self.postings, terms, "term").groupBy("term").count()
+        counts = self._lists_of(terms).groupBy("term").count()
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranked = terms.join(counts, "term", "left")
         return scratch.table(ranked.withColumn("rank", F.row_number().over(rarest_first)))
@@ -102,7 +106,7 @@ class InvertedIndex:
         probes = candidates.join(wanted, "phrase_id").withColumn(
             "position", F.explode(F.sequence(place - slop, place + slop))
         )
-        lists = _restrict(_restrict(self.postings, candidates, "text_hash"), terms, "term")
+        lists = _sift(self._lists_of(terms), candidates, "text_hash")
         return (
             probes.join(lists, [*KEY, "position", "term"], "left_semi")
             .groupBy(*candidates.columns, "needed")
@@ -112,6 +116,15 @@ class InvertedIndex:
         )
 
 
-def _restrict(postings: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    values = rows.select(column).distinct()
-    return postings.join(broadcast_if_few(values, values.count()), column, "left_semi")
+def _sift(postings: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """Keep the postings whose hash is wanted, and a few others, ahead of an exact join.
+
+    The wanted hashes travel as a bitmap of at most ``_SIEVE_WORDS`` rows, however many they are,
+    so the bulk of the index is left out of every shuffle.
+    """
+    word = F.shiftright(hashed, 6).bitwiseAND(_SIEVE_WORDS - 1)
+    place = F.col(hashed).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return postings.join(F.broadcast(sieve), passes, "left_semi")
