@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from heliotally import build_session
 from heliotally.operators.sequence import MIN_SEGMENT_ROWS
+from heliotally.session import setting
 from tests.awkward_fleet import write_tables
-from tests.builders import session_setting
 
 
 @pytest.fixture(scope="session")
@@ -54,5 +54,5 @@ def data_dir(request: pytest.FixtureRequest, awkward_dir: str) -> str:
 @pytest.fixture
 def tiny_segments(spark: SparkSession) -> Iterator[None]:
     """Split the series of every device with more than a few readings."""
-    with session_setting(spark, MIN_SEGMENT_ROWS, 20):
+    with setting(spark, MIN_SEGMENT_ROWS, 20):
         yield

@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from heliotally.plans.catalog import named_queries, sql_statement
+from heliotally.session import setting
 from heliotally.sources.schemas import BY_TABLE
-from tests.builders import arrow_table, session_setting
+from tests.builders import arrow_table
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
@@ -26,7 +27,7 @@ def _check(spark, name, data_dir):
 @pytest.mark.usefixtures("tiny_segments")
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables_with_split_devices_in_a_foreign_session_zone(spark, awkward_dir, name):
-    with session_setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
+    with setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
         assert _check(spark, name, awkward_dir).num_rows > 0
 
 

@@ -8,9 +8,10 @@ from heliotally import daily_energy_report
 from heliotally.jobs import ingest
 from heliotally.operators.extract import fetch_readings
 from heliotally.plans.catalog import named_queries
+from heliotally.session import setting
 from heliotally.sources.scratch import Scratch
 from heliotally.sources.tables import load
-from tests.builders import session_setting, utc
+from tests.builders import utc
 
 QUERIES = named_queries()
 
@@ -18,7 +19,7 @@ QUERIES = named_queries()
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows):
-        with session_setting(spark, "spark.sql.maxMetadataStringLength", 10_000):
+        with setting(spark, "spark.sql.maxMetadataStringLength", 10_000):
             rows.explain()
         return capsys.readouterr().out
 
@@ -60,7 +61,7 @@ def test_readings_are_shuffled_once_and_never_by_device_alone(
         return write(scratch, rows)
 
     monkeypatch.setattr(Scratch, "table", explain_and_write)
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         QUERIES[name](spark, awkward_dir).explain("formatted")
     plans = capsys.readouterr().out
     shuffles = re.findall(r"\) Exchange\nInput .*reading_id.*\nArguments: (.*)", plans)
@@ -105,6 +106,6 @@ def test_the_league_table_is_cut_down_before_its_shuffle(spark, awkward_dir, pla
     ],
 )
 def test_joins_are_equi_joins_that_force_no_broadcast(spark, awkward_dir, plan_of, name):
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert not re.search("Broadcast|Cartesian", plan)

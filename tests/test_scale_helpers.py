@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from heliotally.operators import sequence
 from heliotally.operators.medians import exact_median
 from heliotally.operators.timeline import accumulate
+from heliotally.session import setting
 from heliotally.sources import schemas
-from tests.builders import A, B, frame, morning, reading, rows_of, session_setting, telemetry
+from tests.builders import A, B, frame, morning, reading, rows_of, telemetry
 
 VALUES = schemas.schema(group=schemas.LONG, value=schemas.DOUBLE)
 
@@ -37,7 +38,7 @@ def in_order_by_topic(rows):
 )
 def test_splitting_a_series_changes_no_predecessor(spark, points, segment_rows, depth):
     readings = telemetry(spark, (reading(topic, morning(second)) for topic, second in points))
-    with session_setting(spark, sequence.MIN_SEGMENT_ROWS, segment_rows):
+    with setting(spark, sequence.MIN_SEGMENT_ROWS, segment_rows):
         rows = rows_of(sequence.with_previous(readings, ["reading_id"], depth))
     assert len(rows) == len(points)
     for series in in_order_by_topic(rows):
@@ -54,7 +55,7 @@ def test_a_device_with_a_third_of_all_rows_is_spread_over_many_segments(spark, s
         F.expr(f"if(id < 30000, '{A}', 'quiet' || id div 100)").alias("topic"),
         F.expr(f"timestamp_seconds({second})").alias("created_at"),
     )
-    with session_setting(spark, sequence.MIN_SEGMENT_ROWS, 1_000):
+    with setting(spark, sequence.MIN_SEGMENT_ROWS, 1_000):
         history = sequence.with_previous(readings, ["reading_id"])
         numbered = sequence.order_readings(readings).where(F.col("topic") == A)
     segments = history.groupBy("topic", sequence.SEGMENT).count().collect()

@@ -15,8 +15,9 @@ from heliotally.operators.timestamps import (
     normalize_read_times,
     with_time_faults,
 )
+from heliotally.session import setting
 from heliotally.sources import schemas
-from tests.builders import A, frame, reading, rows_of, session_setting, telemetry, utc
+from tests.builders import A, frame, reading, rows_of, telemetry, utc
 
 TEXTS = schemas.schema(n=schemas.LONG, createdAt=schemas.STRING, remark=schemas.STRING)
 UNREADABLE = [
@@ -37,7 +38,7 @@ UNREADABLE = [
 
 @pytest.fixture(autouse=True)
 def foreign_zone(spark):
-    with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+    with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         yield
 
 
