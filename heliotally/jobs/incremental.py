@@ -18,7 +18,7 @@ from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources.keyed import KeyedTable
 from heliotally.sources.lock import single_writer
 from heliotally.sources.schemas import DEVICE_DAY, ENERGIES
-from heliotally.sources.scratch import Scratch, cached
+from heliotally.sources.scratch import Scratch
 from heliotally.sources.tables import Table
 
 
@@ -53,9 +53,12 @@ def incremental_run(
                 run.starttime, run.endtime = bounds.starttime, bounds.endtime
                 energies = _without_rebuilt(energies, totals, run, rules.zone)
             span = to_micros(window.range_start), to_micros(run.endtime or window.range_start)
-            with cached(tag_records(daily_totals(energies), clock, rules.key_suffix)) as records:
+            records = tag_records(daily_totals(energies), clock, rules.key_suffix)
+            try:
+                run.keys_written = add_once(totals, records, *span)
+            except Exception:
                 run.keys_written = records.count()
-                add_once(totals, records, *span)
+                raise
     return run
 
 
