@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotally.llm.anchors import Windows
@@ -55,7 +55,7 @@ class RepeatSearch:
 
     min_bytes: int = 200
     # Shards this small sort fastest. Larger ones need no more memory, only more local disk.
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 8 << 20
     memory_bytes: int = 128 << 20
     # An anchor with more different pieces is split over several shards.
     max_anchor_pieces: int = 2000
@@ -202,6 +202,8 @@ def _split(pieces: DataFrame, search: RepeatSearch, width: int) -> DataFrame:
 
 
 def _search_shards(pieces: DataFrame, size: int, search: RepeatSearch) -> DataFrame:
+    """Sort the suffixes of each shard. A window repeats if a neighbour in that order shares it."""
+
     def search_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         workspace = Workspace(search.memory_bytes)
         text, entries = _spool_shard(batches, workspace)
@@ -215,8 +217,13 @@ def _search_shards(pieces: DataFrame, size: int, search: RepeatSearch) -> DataFr
             yield _covered_bytes(entries[start : start + step], repeated, search.min_bytes)
 
     shards = partitions_for(pieces.sparkSession, size, search.shard_bytes)
-    return pieces.repartition(shards, "anchor").mapInArrow(
-        search_shard, "piece_id binary, start long, end long"
+    # If every piece of an anchor stands for several copies, no order could add a repeat to that.
+    is_undecided = F.min("copies").over(Window.partitionBy("anchor")) == 1
+    return (
+        pieces.repartition(shards, "anchor")
+        .withColumns({"size": F.length("piece"), "is_undecided": is_undecided})
+        .withColumn("piece", F.when(F.col("is_undecided"), F.col("piece")).otherwise(b""))
+        .mapInArrow(search_shard, "piece_id binary, start long, end long")
     )
 
 
@@ -231,7 +238,7 @@ def _spool_shard(
         added = np.empty(len(batch), _SHARD_ENTRY)
         added["id"] = flat_bytes(batch["piece_id"])[0].view(_SHARD_ENTRY["id"])
         added["at"] = size + offsets[:-1] + np.arange(len(batch))
-        added["size"], added["copies"] = np.diff(offsets), batch["copies"].to_numpy()
+        added["size"], added["copies"] = batch["size"].to_numpy(), batch["copies"].to_numpy()
         entries.append(added)
         size += len(data) + len(batch)
     return text.finish(), entries.finish()
@@ -241,7 +248,8 @@ def _covered_bytes(entries: np.ndarray, repeated: np.ndarray, length: int) -> pa
     """The windows of a piece all overlap, so the repeated ones cover a single span."""
     counts = entries["size"] - length + 1
     owners, offsets = np.repeat(np.arange(len(entries)), counts), ranges(0, counts)
-    hit = repeated[entries["at"][owners] + offsets] | (entries["copies"][owners] > 1)
+    hit = entries["copies"][owners] > 1
+    hit[~hit] = repeated[(entries["at"][owners] + offsets)[~hit]]
     owners, offsets = owners[hit], offsets[hit]
     first = np.flatnonzero(run_starts(owners))
     last = np.append(first, len(owners))[1:] - 1
