@@ -1,6 +1,9 @@
 """Turning texts into token ids with a vocabulary of the ``tokenizers`` library."""
 
 import os
+import re
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
@@ -19,8 +22,10 @@ _PROBE = " Two  words,\tit's\n12 3 Größe "
 _MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 64
 _WORD_END = "\n"
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STOPS = ".,;:!?"
 # Texts are best encoded in slices of this size: each one costs a pass over the known words.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,7 @@ class Encoder:
         self._vocabulary = vocabulary
         self._tokenizer = _tokenizer(vocabulary.definition)
         if vocabulary.word_wise:
+            self._plain_words = _PlainWords(self._tokenizer)
             self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
         self._forget()
 
@@ -100,26 +106,71 @@ class Encoder:
         entries, known = np.full(len(words), -1), np.flatnonzero(matches >= 0)
         entries[matches[known]] = known
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        ids, ends = self._encode_new(words.take(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        is_plain = self._plain_words.accepts(words.take(new))
+        ways = (new[is_plain], self._plain_words.encode), (new[~is_plain], self._encode_joined)
+        for chosen, encode in ways:
+            entries[chosen] = len(self._words) + np.arange(len(chosen))
+            ids, ends = encode(words.take(chosen).to_numpy(zero_copy_only=False))
+            self._words = pa.concat_arrays([self._words, words.take(chosen)])
+            self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+            self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_joined(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words, and where each word's end.
 
         A text costs the library more than a word in it does, so words go to it many at a time,
         each closed by a token that no word can contain.
         """
-        groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        groups = batched(words, _WORDS_PER_CALL)
         texts = pa.array((_WORD_END.join(group) + _WORD_END for group in groups), pa.string())
         ids, _ = _encode(self._tokenizer, texts)
         marks = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
         return np.delete(ids, marks), marks - np.arange(len(words))
 
 
+class _PlainWords:
+    """Sends words of Latin letters, with at most a stop after them, straight to the model.
+
+    Normalising and splitting cost the library more than merging does. On such words they usually
+    act letter by letter, so their outcome is tabulated once. If a probe with all the letters shows
+    otherwise, or an added token could occur within such a word, no word is accepted.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def ids_of(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        def as_the_model_sees(text: str) -> str:
+            normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+        self._model = tokenizer.model
+        self._letters = {ord(letter): as_the_model_sees(letter) for letter in _LETTERS}
+        self._stops = {stop: ids_of(stop) for stop in ("", *_STOPS)}
+        probes = [_LETTERS, *(letter + stop for letter in _LETTERS for stop in self._stops)]
+        probes += map("".join, batched(_LETTERS, 5))
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._is_exact = self.encode(probes)[0].tolist() == ids_of(" ".join(probes)) and not any(
+            re.fullmatch(f"[{_LETTERS}{_STOPS}]+", token) for token in added
+        )
+
+    def accepts(self, words: pa.Array) -> np.ndarray:
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_STOPS}]?$")
+        return is_plain.to_numpy(zero_copy_only=False) & self._is_exact
+
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, and where each word's end."""
+        ids, ends, merge = [], [], self._model.tokenize
+        for word in words:
+            stem = word.rstrip(_STOPS)
+            ids += [token.id for token in merge(stem.translate(self._letters))]
+            ids += self._stops[word[len(stem) :]]
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends, np.int64)
+
+
 def _tokenizer(definition: str) -> Tokenizer:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations, groupby
 from pathlib import Path
 
@@ -51,7 +52,7 @@ def test_any_values_survive_the_coding(values):
     assert varint.decode(*varint.encode(np.array(values, "u4")), len(values)).tolist() == values
 
 
-PARTS = [*" \n\x0b\x1c\u00a0\u0301ΣİaB1.", "'s", "<|endoftext|>"]
+PARTS = [*" \n\x0b\x1c\u00a0\u0301ΣİaBÉßÿ×1.,", "'s", "<|endoftext|>"]
 
 
 @settings(deadline=None)
@@ -62,6 +63,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, text
     assert [part.tolist() for part in parts] == [ids_of(text) for text in texts]
 
 
+def test_an_added_word_is_not_split_by_the_shortcut_for_plain_words(vocabulary):
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer.add_tokens(["katomi"])
+    extended = Encoder(replace(vocabulary, definition=tokenizer.to_str()))
+    ids, _ = extended.encode(pa.array(["Rukatomi, ka"]))
+    assert ids[:-1].tolist() == tokenizer.encode("Rukatomi, ka").ids
+
+
 def test_a_full_word_memory_starts_afresh(encoder, ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 30)
     for text in (prose(seed, 25) for seed in range(6)):
