@@ -1,6 +1,9 @@
 """Working through Arrow batches of texts in slices, so that a task's memory stays small."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +11,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
 
+BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, uncopied, and the offsets at which they start and end."""
@@ -58,3 +63,21 @@ def small_batches(
     for batch in batches:
         for rows in slices(batch[column], size):
             yield batch[rows]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators would keep it while the worker idles."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
+def releasing_memory(function: BatchFunction) -> BatchFunction:
+    """Make a task's function call ``release_memory`` when it is done."""
+
+    @wraps(function)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return run

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heliotally.llm.arrays import slices
+from heliotally.llm.arrays import release_memory, slices
 
 # Stands for a document in narrow tables. Unlike doc_id it is never null and tells apart
 # different texts under one id, and unlike the text it spreads a large group of copies.
@@ -75,6 +75,7 @@ def with_computed(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[part] for column in columns)) for part in slices(columns[0])]
+        release_memory()
         return pa.concat_arrays(parts)
 
     # Without the mark, a filter on one of the fields would run the function a second time.

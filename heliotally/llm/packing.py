@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heliotally.llm.arrays import binary_array, offsets_of, ranges, small_batches
+from heliotally.llm.arrays import binary_array, offsets_of, ranges, releasing_memory, small_batches
 from heliotally.llm.frames import broadcast_if_few
 from heliotally.llm.tokens import ENCODE_BYTES, Encoder, Vocabulary, encodable_text
 from heliotally.sources.scratch import materialize
@@ -109,6 +109,7 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
 
 
 def _sequences(docs: DataFrame, vocabulary: Vocabulary, batching: Batching) -> DataFrame:
+    @releasing_memory
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in small_batches(batches, "text", ENCODE_BYTES):

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotally.llm.anchors import Windows
-from heliotally.llm.arrays import binary_array, flat_bytes, ranges, run_starts, small_batches
+from heliotally.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    ranges,
+    releasing_memory,
+    run_starts,
+    small_batches,
+)
 from heliotally.llm.frames import (
     KEY,
     broadcast_if_few,
@@ -101,6 +108,7 @@ def remove_repeats(
 def _candidate_pieces(texts: DataFrame, windows: Windows, scratch: Scratch) -> DataFrame:
     """The pieces whose anchor occurs more than once. No other can hold a repeated window."""
 
+    @releasing_memory
     def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             found = windows.pieces(batch["text"])
@@ -111,6 +119,7 @@ def _candidate_pieces(texts: DataFrame, windows: Windows, scratch: Scratch) -> D
             uses = np.diff(first, append=len(rows))
             yield pa.record_batch([*keys, anchors[first], uses], [*KEY, "anchor", "uses"])
 
+    @releasing_memory
     def cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             found, data = windows.pieces(batch["text"]), batch["text"].to_pylist()
@@ -204,6 +213,7 @@ def _split(pieces: DataFrame, search: RepeatSearch, width: int) -> DataFrame:
 def _search_shards(pieces: DataFrame, size: int, search: RepeatSearch) -> DataFrame:
     """Sort the suffixes of each shard. A window repeats if a neighbour in that order shares it."""
 
+    @releasing_memory
     def search_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         workspace = Workspace(search.memory_bytes)
         text, entries = _spool_shard(batches, workspace)

@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliotally.llm import varint
-from heliotally.llm.arrays import binary_array, flat_bytes, offsets_of, small_batches
+from heliotally.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    releasing_memory,
+    small_batches,
+)
 from heliotally.llm.frames import partitions_for
 from heliotally.llm.task_files import new_folder, open_file, publish_file
 from heliotally.llm.tokens import ENCODE_BYTES, Encoder, Vocabulary, encodable_text
@@ -109,6 +115,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _encode_in_order(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int) -> DataFrame:
     """Rows with a ``place``: their shard in the upper 32 bits and their number in it below."""
 
+    @releasing_memory
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, place = Encoder(vocabulary), TaskContext.get().partitionId() << 32
         for batch in small_batches(batches, "text", ENCODE_BYTES):
