@@ -1,12 +1,19 @@
 """Personalised PageRank over a table of weighted edges, in DataFrame operations only."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotally.sources.scratch import Scratch, materialize
+from heliotally.llm.frames import broadcast_if_few, partitions_for
+from heliotally.sources.scratch import Scratch, cached, materialize
+
+_NODE = ["graph", "node"]
+_LANE = [*_NODE, "lane"]
+_EDGES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -16,10 +23,12 @@ class Walk:
     damping: float = 0.85
     # Stop once less than this share of the seeds' weight is still moving.
     tolerance: float = 1e-4
+    # The edges of a node that has more are dealt to several tasks. This does not affect results.
+    lane_edges: int = 100_000
 
     def __post_init__(self) -> None:
-        if not (0 <= self.damping < 1 and self.tolerance > 0):
-            raise ValueError("damping must be below 1 and the tolerance above 0")
+        if not (0 <= self.damping < 1 and self.tolerance > 0 and self.lane_edges > 0):
+            raise ValueError("damping must be below 1, and tolerance and lane_edges above 0")
 
 
 def personalised_pagerank(edges: DataFrame, seeds: DataFrame, walk: Walk = Walk()) -> DataFrame:
@@ -29,27 +38,52 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, walk: Walk = Walk(
     The scores of a graph add up to the weight of its seeds. A node without edges sends the walk
     back to the seeds.
 
-    Each round pushes only the mass that arrived in the round before, and adds it up before the
-    shuffle, so a node that everything links to costs one row per task.
+    The edges are laid out once and stay in place. Each round brings them only the mass that
+    arrived in the round before, and adds up what they pass on before the shuffle, so a node that
+    everything links to costs one row per task.
     """
-    node = ["graph", "node"]
-    with Scratch(edges.sparkSession) as scratch:
-        totals = scratch.table(edges.groupBy(*node).agg(F.sum("weight").alias("total")))
-        share = walk.damping * F.col("weight") / F.col("total")
-        weighed = edges.join(totals, node)
-        shares = scratch.table(weighed.select(*node, "target", share.alias("share")))
-        rounds = [scratch.table(seeds.select(*node, F.col("weight").cast("double").alias("mass")))]
+    with Scratch(edges.sparkSession) as scratch, _laid_out(edges, walk, scratch) as push:
+        rounds = [scratch.table(seeds.select(*_NODE, F.col("weight").cast("double").alias("mass")))]
         seeded = moving = visited = _mass_by_graph(rounds[0])
         while any(mass > walk.tolerance * seeded[graph] for graph, mass in moving.items()):
-            pushed = rounds[-1].join(shares, node).groupBy("graph", F.col("target").alias("node"))
-            arrived = pushed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-            rounds.append(scratch.table(arrived))
+            rounds.append(scratch.table(push(rounds[-1])))
             moving = _mass_by_graph(rounds[-1])
             visited = {graph: mass + moving.get(graph, 0) for graph, mass in visited.items()}
 
         scales = (F.when(F.col("graph") == name, seeded[name] / visited[name]) for name in seeded)
-        score = F.sum("mass") * F.coalesce(*scales, F.lit(1.0))
-        return materialize(reduce(DataFrame.union, rounds).groupBy(*node).agg(score.alias("score")))
+        score = (F.sum("mass") * F.coalesce(*scales, F.lit(1.0))).alias("score")
+        return materialize(reduce(DataFrame.union, rounds).groupBy(*_NODE).agg(score))
+
+
+@contextmanager
+def _laid_out(
+    edges: DataFrame, walk: Walk, scratch: Scratch
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep the edges partitioned and sorted, and give a function that moves mass along them.
+
+    A hub's edges are dealt to several lanes, each of which gets a copy of its mass. A partition
+    that is lost with its executor is rebuilt from the written table.
+    """
+    lanes = F.ceil(F.count("*") / walk.lane_edges).alias("lanes")
+    nodes = scratch.table(edges.groupBy(*_NODE).agg(F.sum("weight").alias("total"), lanes))
+    hubs = scratch.table(nodes.where(F.col("lanes") > 1).drop("total"))
+    hubs = broadcast_if_few(hubs, hubs.count())
+    lane = F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane")
+    share = (walk.damping * F.col("weight") / F.col("total")).alias("share")
+    shares = scratch.table(edges.join(nodes, _NODE).select(*_NODE, lane, "target", share))
+    tasks = partitions_for(edges.sparkSession, shares.count(), _EDGES_PER_TASK)
+    in_place = shares.repartition(tasks, *_LANE).sortWithinPartitions(*_LANE)
+
+    def push(masses: DataFrame) -> DataFrame:
+        each_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+        dealt = masses.join(hubs, _NODE, "left").withColumn("lane", each_lane)
+        pushed = in_place.join(dealt, _LANE).groupBy("graph", F.col("target").alias("node"))
+        return pushed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
+
+    with cached(in_place):
+        # Spark relies on a cache's partitioning only once it is filled.
+        in_place.count()
+        yield push
 
 
 def _mass_by_graph(masses: DataFrame) -> dict[str, float]:

@@ -1,14 +1,20 @@
 """URL rules by hand, and PageRank against linear algebra. All hosts are made up."""
 
+import re
+
 import numpy as np
 import pytest
 
 from heliotally.llm.link_rank import Walk, personalised_pagerank
 from heliotally.llm.queries import URL_RULES
 from heliotally.llm.url_filter import apply_rules, host_links, judge_urls
+from heliotally.session import setting
+from heliotally.sources.scratch import Scratch
 from tests.llm.corpus import in_order, pages, table
 
 RULES = "host string, path string, verdict string"
+EDGES = "graph string, node long, target long, weight long"
+SEEDS = "graph string, node long, weight double"
 
 
 def test_the_longest_rule_that_fits_wins(spark):
@@ -41,16 +47,17 @@ def test_only_real_links_between_hosts_are_edges(spark):
     assert in_order(links) == [("a.test", "b.test", 2), ("a.test", "c.test", 2)]
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+@pytest.mark.parametrize("lane_edges", [Walk.lane_edges, 2])
+def test_scores_solve_the_pagerank_equations(spark, lane_edges):
     rng = np.random.default_rng(0)
     weights = rng.integers(1, 4, (12, 12)) * (rng.random((12, 12)) < 0.25)
     weights[:, 0], weights[5] = 2, 0
     seeds = np.array([0, 1, 0.5] + [0] * 9)
     edges = (("g", int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero()))
     found = personalised_pagerank(
-        table(spark, edges, "graph string, node long, target long, weight long"),
-        table(spark, [("g", 1, 1.0), ("g", 2, 0.5)], "graph string, node long, weight double"),
-        Walk(damping=0.4, tolerance=1e-4),
+        table(spark, edges, EDGES),
+        table(spark, [("g", 1, 1.0), ("g", 2, 0.5)], SEEDS),
+        Walk(damping=0.4, tolerance=1e-4, lane_edges=lane_edges),
     )
     moves = np.where(weights.any(axis=1, keepdims=True), weights, seeds)
     moves = moves / moves.sum(axis=1, keepdims=True)
@@ -59,6 +66,28 @@ def test_scores_solve_the_pagerank_equations(spark):
     assert [scores.get(node, 0) for node in range(12)] == pytest.approx(expected, abs=2e-4)
 
 
+def test_a_round_moves_mass_and_leaves_the_edges_in_place(spark, capsys, monkeypatch):
+    write, rounds = Scratch.table, []
+
+    def explain_and_write(scratch, rows):
+        rows.explain()
+        if "InMemoryTableScan" in (plan := capsys.readouterr().out):
+            rounds.append(plan)
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "table", explain_and_write)
+    star = table(spark, (("g", 0, target, 1) for target in range(1, 101)), EDGES)
+    centre = table(spark, [("g", 0, 1.85)], SEEDS)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        found = personalised_pagerank(star, centre, Walk(lane_edges=9))
+    scores = [row.score for row in found.orderBy("node").collect()]
+    assert scores == pytest.approx([1] + [0.0085] * 100)
+    assert len(rounds) == 2
+    for plan in rounds:
+        above_edges = re.search("SortMergeJoin(.*?)InMemoryTableScan", plan, re.DOTALL)[1]
+        assert not re.search("Exchange|Sort", above_edges)
+
+
 def test_trust_flows_along_links_and_distrust_against_them(spark):
     links = {
         "good": ["vouched"],
