@@ -41,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words that turn such a label into a mere remark, as in "has-sidebar" or "tag-social".
 _REMARK_WORDS = frozenset("category has layout no tag with without".split())
+# Elements that head a section or a table, so that "header" is no label of furniture on them.
+_HEAD_TAGS = _HEADINGS | {"caption", "th", "thead", "tr"}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
@@ -56,13 +58,15 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class TagPath(NamedTuple):
     """The last step of a path. ``parent`` is the number of the path that it continues.
 
-    Elements of one tag are told apart by the words of their class, id and role.
+    Elements of one tag are told apart by the words of their class, id and role. An element
+    ``is_furniture`` by its tag or by being hidden, and ``is_labelled`` if those words say so.
     """
 
     parent: int
     tag: str
     labels: tuple[str, ...]
     is_furniture: bool
+    is_labelled: bool
 
 
 class Block(NamedTuple):
@@ -75,7 +79,7 @@ class Block(NamedTuple):
 class Page:
     """Paths are numbered in order of appearance, from the root at 0. Blocks are in page order."""
 
-    paths: list[TagPath] = field(default_factory=lambda: [TagPath(0, "", (), False)])
+    paths: list[TagPath] = field(default_factory=lambda: [TagPath(0, "", (), False, False)])
     blocks: list[Block] = field(default_factory=list)
 
 
@@ -100,15 +104,17 @@ def read_page(markup: str) -> Page:
     return reader.page
 
 
-def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """An element's labels without their numbers, and whether it is hidden or furniture."""
+def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool, bool]:
+    """An element's labels without their numbers, and the two flags of its ``TagPath``."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     labels = tuple(re.findall("[a-z][a-z_-]*", named))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     words = (set(re.split("[_-]", label)) for label in labels)
+    if tag in _HEAD_TAGS:
+        words = (own - {"header"} for own in words)
     is_labelled = any(own & _FURNITURE_WORDS and not own & _REMARK_WORDS for own in words)
-    return labels, tag in _FURNITURE_TAGS or is_hidden or is_labelled
+    return labels, tag in _FURNITURE_TAGS or is_hidden, is_labelled
 
 
 class _Open(NamedTuple):
@@ -150,15 +156,17 @@ class _Reader:
                 self._close_from(self._stack[-1].block_depth)
         if tag in _UNSTACKED_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
-        outer, (labels, is_furniture) = self._stack[-1], _describe(tag, attributes)
+        outer, (labels, is_furniture, is_labelled) = self._stack[-1], _describe(tag, attributes)
+        # In a listing, a label such as "comment" only colours the code.
+        is_labelled = is_labelled and not (self._open_tags["pre"] or self._open_tags["code"])
         if tag in _BLOCK_TAGS:
-            step = TagPath(outer.path, tag, labels, is_furniture or self._lies_in_furniture(tag))
+            step = TagPath(outer.path, tag, labels, is_furniture, is_labelled)
             if step not in self._numbers:
                 self._numbers[step] = len(self.page.paths)
                 self.page.paths.append(step)
             self._stack.append(_Open(tag, self._numbers[step], len(self._stack), outer.is_muted))
         else:
-            is_muted = outer.is_muted or is_furniture
+            is_muted = outer.is_muted or is_furniture or is_labelled
             self._stack.append(_Open(tag, outer.path, outer.block_depth, is_muted))
         self._open_tags[tag] += 1
 
@@ -173,13 +181,6 @@ class _Reader:
                 self.end_block()
             self._close_from(depth)
 
-    def _lies_in_furniture(self, tag: str) -> bool:
-        """Furniture includes all that it encloses, but for ``main`` and an article's own title."""
-        outer = self.page.paths[self._stack[-1].path]
-        if tag == "h1" and outer.tag == "header" and self._open_tags["article"]:
-            outer = self.page.paths[outer.parent]
-        return outer.is_furniture and tag != "main"
-
     def _nearest_block(self) -> str:
         return self._stack[self._stack[-1].block_depth].tag
 

@@ -20,6 +20,8 @@ _INWARD, _OUTWARD = 0.9, 0.15
 _FORM_WEIGHT = 0.1
 # Elements that may enclose a whole article. Lists, tables and the like are only parts of one.
 _REGIONS = frozenset({"article", "main", "section", "div", "td", "form", "center"})
+# More text than a masthead or a notice has under its title.
+_ARTICLE_CHARS = 400
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -61,7 +63,7 @@ def path_scores(page: Page) -> np.ndarray:
     plain = length - total([block.link_chars for block in page.blocks])
     marks = 1 + total([len(_PUNCTUATION.findall(block.text)) for block in page.blocks])
     weight = plain / np.maximum(length, 1) * np.where(_within(page, "form"), _FORM_WEIGHT, 1)
-    weight[[path.is_furniture for path in page.paths]] = 0
+    weight[_furniture(page, plain.tolist())] = 0
     fused = (plain * (plain / blocks) * marks * (marks / blocks)) ** 0.25
     return _smooth(page, (fused * weight).tolist()) * weight
 
@@ -74,6 +76,38 @@ def _within(page: Page, tag: str) -> list[bool]:
     return inside
 
 
+def _furniture(page: Page, lengths: list[float]) -> list[bool]:
+    """Whether each path lies in furniture. ``main`` and an article's own title never inherit it."""
+    in_article, wrappers = _within(page, "article"), _article_wrappers(page, lengths)
+    inside = [False]
+    for number, path in enumerate(page.paths[1:], start=1):
+        outer, inherited = page.paths[path.parent], inside[path.parent]
+        if path.tag == "h1" and in_article[number]:
+            if any(name.endswith("header") for name in (outer.tag, *outer.labels)):
+                inherited = inside[outer.parent]
+        own = path.is_furniture or (path.is_labelled and number not in wrappers)
+        inside.append(own or (inherited and path.tag != "main"))
+    return inside
+
+
+def _article_wrappers(page: Page, lengths: list[float]) -> set[int]:
+    """The paths that enclose the article, whatever a label such as "content-sidebar" suggests.
+
+    Leaving other furniture aside, they hold every title and the page's only text of that size.
+    """
+    chars, titles = list(lengths), [int(path.tag == "h1") for path in page.paths]
+    titled = set()
+    for number, path in reversed(list(enumerate(page.paths))[1:]):
+        if titles[number] and chars[number] >= _ARTICLE_CHARS:
+            titled.add(number)
+        if not path.is_furniture and (number in titled or not path.is_labelled):
+            chars[path.parent] += chars[number]
+            titles[path.parent] += titles[number]
+        elif page.paths[path.parent].tag == "article":
+            titles[path.parent] += titles[number]
+    return {n for n in titled if titles[n] == titles[0] and chars[0] - chars[n] < _ARTICLE_CHARS}
+
+
 def _smooth(page: Page, scores: list[float]) -> np.ndarray:
     """Let scores spread to nearby paths, fading with each step through the tree of paths.
 

@@ -38,6 +38,29 @@ def test_the_article_is_found_in_different_layouts(markup):
     assert main_text(markup, 0.3) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        f"<div class=content-sidebar>{BODY}<div class=sidebar>{prose(3, 900)}</div></div><p>Ours.",
+        f"<div id=header><h1>Site</h1></div><div class=nav-open><article class=comments-on>{BODY}",
+        f"<article><div class=entry-header>{BODY.replace('</h1>', '</div>')}",
+        f"<article class=share-on><header>{BODY.replace('</h1>', '</header>')}",
+        f"<div>{BODY.replace('<h2>', '<h2 class=section-header>')}",
+        f"<div>{BODY.replace('h1', 'h2')}</div><div id=comments><h1>Replies</h1><p>{prose(4, 900)}",
+        f"<div class=masthead><h1>Site</h1><p>{prose(5, 90)}</div><div>{BODY}</div>",
+    ],
+    ids=["wrapper", "nested", "title", "own header", "heading", "titled comments", "masthead"],
+)
+def test_a_label_does_not_hide_the_article_itself(markup):
+    assert main_text(markup, 0.3) == ARTICLE
+
+
+def test_table_heads_and_comments_in_code_are_content():
+    markup = """<table><tr class=header><th>Name<tr><td>Value</table>
+        <pre>x = 1 <span class=code-comment># one</span></pre>"""
+    assert main_text(markup, 0.3) == "Name\nValue\nx = 1 # one"
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
