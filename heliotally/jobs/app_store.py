@@ -5,8 +5,9 @@ as the totals table and the run log that the jobs expect. The collection is eith
 behind a Spark connector or a ``document_folder``.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from heliotally.functions.times import date_to_midnight
+from heliotally.functions.times import date_to_midnight, time_literal
 from heliotally.jobs.totals import STORED_TOTALS, totals_table
 from heliotally.operators.filters import null_non_finite
 from heliotally.operators.merge import RECORD_KEY
@@ -51,6 +52,8 @@ _LEDGER = schemas.schema(
     record_key=schemas.STRING,
     **{f.name: f.dataType for f in STORED_TOTALS if f not in schemas.DAILY_METRICS},
 )
+# How far back the log is searched for a checkpoint before all of it is.
+_LOOK_BACKS = (timedelta(days=3), timedelta(days=90))
 
 
 def document_folder(spark: SparkSession, path: str, format: str = "json") -> KeyedFiles:
@@ -82,6 +85,13 @@ class AppLog(Table):
     def read(self) -> DataFrame:
         return _records(self.collection, LOG_TYPE).withColumn("log_id", _age()).to(self.schema)
 
+    def newest_first(self, clock: datetime | None = None) -> Iterator[DataFrame]:
+        """The store does the choosing, by ``endtime``. Any success among those beats all older."""
+        rows = self.read()
+        for look_back in _LOOK_BACKS if clock else ():
+            yield rows.where(F.col("endtime") >= time_literal(clock - look_back))
+        yield rows
+
     def append(self, rows: DataFrame) -> None:
         _append(self.collection, as_documents(rows).to(_LOG_DOCUMENT))
 

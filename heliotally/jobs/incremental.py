@@ -1,6 +1,7 @@
 """The scheduled energy job, and the backfill that repairs its past days."""
 
 from datetime import date, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,8 @@ def incremental_run(
     :class:`heliotally.jobs.seamless.SeamlessJob` where that matters.
     """
     with single_writer(totals), Scratch(totals.spark) as scratch:
-        window = read_progress(log, lambda x: extraction_window(x, run_date, rules), "checkpoint")
+        next_window = partial(extraction_window, run_date=run_date, rules=rules)
+        window = read_progress(log, next_window, "checkpoint", clock)
         run = RunRecord((window.last_log_id or 0) + 1, clock)
         with logged(log, run):
             fetched = fetch_readings(telemetry, window.range_start, window.range_end, rules)

@@ -75,9 +75,14 @@ def run_log_record(spark: SparkSession, run: RunRecord) -> DataFrame:
     return spark.range(1, numPartitions=1).withColumns(values).drop("id")
 
 
-def read_progress(log: Table, summarize: Callable[[DataFrame], DataFrame], mark: str) -> Row:
+def read_progress(
+    log: Table,
+    summarize: Callable[[DataFrame], DataFrame],
+    mark: str,
+    clock: datetime | None = None,
+) -> Row:
     """A one-row summary of the log, read back only until it has a value for ``mark``."""
-    for rows in log.newest_first():
+    for rows in log.newest_first(clock):
         progress = only_row(summarize(rows))
         if progress[mark] is not None:
             break

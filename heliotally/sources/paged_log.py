@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class PagedLog(KeyedFiles):
     def read(self) -> DataFrame:
         return super().read().drop(IN_SEQUENCE, self.layout.column)
 
-    def newest_first(self) -> Iterator[DataFrame]:
+    def newest_first(self, clock: datetime | None = None) -> Iterator[DataFrame]:
         self._finish_swaps()
         pages, count = self._pages(), 1
         while count < 2 * len(pages):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -64,8 +65,11 @@ class Table:
         is_missing = self.path and not Location(self.spark, self.path).exists()
         return self.empty() if is_missing else self.read()
 
-    def newest_first(self) -> Iterator[DataFrame]:
-        """Ever more of the rows added last, and finally all. A plain table cannot tell which."""
+    def newest_first(self, clock: datetime | None = None) -> Iterator[DataFrame]:
+        """Ever more of the newest rows, and finally all. A plain table cannot tell which.
+
+        A store that finds them by their times looks back from ``clock``.
+        """
         yield self.read_or_empty()
 
     def read_stream(self) -> DataFrame:

@@ -4,7 +4,7 @@ import pickle
 import sys
 import uuid
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -18,7 +18,11 @@ from pyspark.sql.datasource import (
 
 from heliotally.cli import main
 from heliotally.jobs import app_store
+from heliotally.jobs.run_log import read_progress
 from heliotally.jobs.totals import STORED_TOTALS
+from heliotally.operators.extract import last_checkpoint
+from heliotally.session import setting
+from heliotally.settings import FAILURE, LOG_TYPE, SUCCESS
 from heliotally.sources import schemas
 from heliotally.sources.keyed import KeyedConnector
 from heliotally.sources.tables import Table
@@ -113,6 +117,32 @@ def test_the_command_line_resumes_from_the_apps_documents_and_writes_them_back(s
     assert " ".join(entry) == "starttime endtime shape type status error run_time insert_datetime"
 
 
+@pytest.mark.parametrize(
+    ("failed_days", "rows_read"), [(1, [4]), (30, [4, 91]), (500, [4, 91, 1000])]
+)
+def test_the_apps_log_is_read_back_only_to_a_success(
+    spark, tmp_path, capsys, failed_days, rows_read
+):
+    collection, clock = app_store.document_folder(spark, f"{tmp_path}/stats"), utc("18:00")
+    runs = [
+        (LOG_TYPE, FAILURE if age < failed_days else SUCCESS, clock - timedelta(days=age))
+        for age in range(1000)
+    ]
+    collection.append(spark.createDataFrame(runs, "type string, status string, endtime timestamp"))
+    seen = []
+
+    def summarize(rows):
+        seen.append(rows)
+        return last_checkpoint(rows)
+
+    progress = read_progress(app_store.app_log(collection), summarize, "checkpoint", clock)
+    assert progress.checkpoint == clock - timedelta(days=failed_days)
+    assert [rows.count() for rows in seen] == rows_read
+    with setting(spark, "spark.sql.maxMetadataStringLength", 10_000):
+        seen[0].explain()
+    assert "GreaterThanOrEqual(endtime," in capsys.readouterr().out
+
+
 def test_documents_without_bookkeeping_fields_are_still_added_to_once(spark, tmp_path):
     site, collection = Site(spark, tmp_path), app_store.document_folder(spark, f"{tmp_path}/stats")
     totals = app_store.app_totals(collection, f"{tmp_path}/state")

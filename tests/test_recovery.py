@@ -130,8 +130,8 @@ def test_after_a_thousand_runs_only_the_last_page_of_the_log_is_opened(spark, si
     site.log.create(run_log(spark, *earlier).withColumn(IN_SEQUENCE, F.lit(True)))
     opened, newest_first = set(), PagedLog.newest_first
 
-    def watched(log):
-        for rows in newest_first(log):
+    def watched(log, clock):
+        for rows in newest_first(log, clock):
             opened.update(rows.inputFiles())
             yield rows
 
