@@ -1,5 +1,6 @@
 """Files that tasks read and write themselves, on any shared store that Arrow can reach."""
 
+import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 
 from heliotally.sources.files import Location
 
+# On an object store, every read that reaches the file is a request of its own.
+_READ_AHEAD_BYTES = 4 << 20
+
 
 def new_folder(spark: SparkSession, path: str) -> str:
     """Create a folder that must not exist yet, and return a URI by which tasks can find it."""
@@ -20,10 +24,10 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri()
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Read a file's bytes from the front, as they are stored."""
+def open_file(uri: str) -> io.BufferedReader:
+    """Read a file's bytes as they are stored, fetching several megabytes at a time."""
     store, path = FileSystem.from_uri(uri)
-    return store.open_input_stream(path, compression=None)
+    return io.BufferedReader(store.open_input_file(path), _READ_AHEAD_BYTES)
 
 
 @contextmanager
