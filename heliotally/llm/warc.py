@@ -15,7 +15,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from heliotally.llm.arrays import SLICE_BYTES, small_batches
 from heliotally.llm.frames import utf8
 from heliotally.llm.task_files import new_folder, open_file, publish_file
-from heliotally.llm.warc_format import Record, WarcError, pack_record, read_records
+from heliotally.llm.warc_format import (
+    Damage,
+    Record,
+    WarcError,
+    pack_record,
+    read_records,
+    salvage_records,
+)
 from heliotally.sources.scratch import Scratch, materialize
 
 _RECORD = pa.schema(
@@ -30,6 +37,7 @@ _RECORD = pa.schema(
         "original_record_id": pa.string(),
         "payload_digest": pa.string(),
         "payload": pa.binary(),
+        "damage": pa.string(),
     }
 )
 _PAGE_ID = "Page-ID"
@@ -76,10 +84,13 @@ def write_archives(
         return records.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, salvage: bool = False) -> DataFrame:
     """A row per record of the ``*.warc.gz`` files in a folder, whoever wrote them.
 
     Each file is streamed by one task, and a damaged record fails the job with its file and offset.
+    With ``salvage``, all sound records are returned instead, and each damaged stretch gives a row
+    that has only ``file``, ``offset`` and the reason in ``damage``, which is otherwise null.
+
     ``payload_digest`` is the hexadecimal SHA-256 of the payload read. It and ``payload`` are null
     for a revisit; see ``resolve_revisits``. ``page_id`` is null in archives from elsewhere.
     """
@@ -87,7 +98,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
             try:
-                yield from _read_file(path)
+                yield from _read_file(path, salvage)
             except WarcError as fault:
                 raise WarcError(f"{path}: {fault}") from fault
 
@@ -145,12 +156,15 @@ def _page_record(
     return pack_record(headers, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload))
 
 
-def _read_file(path: str) -> Iterator[pa.RecordBatch]:
+def _read_file(path: str, salvage: bool) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     with open_file(path) as file:
-        for record in read_records(file):
-            rows.append(_record_row(path, record))
-            size += len(record.block) + len(path)
+        for found in salvage_records(file) if salvage else read_records(file):
+            if isinstance(found, Damage):
+                rows.append({"file": path, "offset": found.offset, "damage": found.reason})
+                continue
+            rows.append(_record_row(path, found))
+            size += len(found.block) + len(path)
             if size >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _RECORD)
                 rows, size = [], 0

@@ -8,7 +8,10 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _GZIP = zlib.MAX_WBITS | 16
+_MEMBER_START = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_HEAD = re.compile(rb"(?:\A|\r\n)([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _READ_BYTES = 1 << 14
 _MAX_HEADER_BYTES = 16 << 20
 
@@ -24,11 +27,26 @@ class Record(NamedTuple):
     headers: dict[str, str]
     block: bytes
 
+    @property
+    def message(self) -> tuple[bytes, bytes]:
+        """The block's HTTP header, which is empty if it has none, and its body as it was sent."""
+        if not self.headers.get("content-type", "").startswith("application/http"):
+            return b"", self.block
+        head, _, body = self.block.partition(_BLANK_LINE)
+        return head, body
+
     @property
     def payload(self) -> bytes:
-        """The block without its HTTP header, if it has one."""
-        is_http = self.headers.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        """The body, with its chunks joined if it was sent in chunks."""
+        head, body = self.message
+        return _join_chunks(body) if _CHUNKED.search(head) else body
+
+
+class Damage(NamedTuple):
+    """An unreadable stretch of an archive, from ``offset`` to the next sound record or the end."""
+
+    offset: int
+    reason: str
 
 
 def digest(data: bytes) -> str:
@@ -50,20 +68,56 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
 
     Raises ``WarcError`` at the first record with bad compression, framing or digests.
     """
-    members = _Members(file)
+    for found in salvage_records(file):
+        if isinstance(found, Damage):
+            raise WarcError(f"damaged record at byte {found.offset}: {found.reason}")
+        yield found
+
+
+def salvage_records(file: BinaryIO) -> Iterator[Record | Damage]:
+    """Read every sound record of a seekable archive, and report each damaged stretch once.
+
+    After damage, reading resumes at the next bytes that begin a gzip member. Where they only seem
+    to, the record's own checks fail and the search goes on.
+    """
+    members, is_searching = _Members(file), False
     while (offset := members.begin()) is not None:
         try:
-            headers = _parse_headers(members.read_header())
-            record = Record(offset, headers, members.read(int(headers["content-length"])))
-            if members.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:
-                raise WarcError("its Content-Length is not the length of its block")
-            _verify(headers.get("warc-block-digest"), record.block)
-            # The payload digest of these records describes content that they do not hold.
-            if headers.get("warc-type") != "revisit" and "warc-truncated" not in headers:
-                _verify(headers.get("warc-payload-digest"), record.payload)
+            record = _read_record(members, offset)
         except (WarcError, zlib.error) as fault:
-            raise WarcError(f"damaged record at byte {offset}: {fault}") from fault
-        yield record
+            if not is_searching:
+                yield Damage(offset, str(fault))
+            is_searching = True
+            members.search_from(offset + 1)
+        else:
+            is_searching = False
+            yield record
+
+
+def _read_record(members: "_Members", offset: int) -> Record:
+    headers = _parse_headers(members.read_header())
+    record = Record(offset, headers, members.read(int(headers["content-length"])))
+    if members.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:
+        raise WarcError("its Content-Length is not the length of its block")
+    _verify(headers.get("warc-block-digest"), record.block)
+    # The payload digest of these records describes content that they do not hold.
+    is_partial = "warc-truncated" in headers or "warc-segment-number" in headers
+    if headers.get("warc-type") != "revisit" and not is_partial:
+        # Crawlers differ on whether they digest a chunked body before or after joining it.
+        _verify(headers.get("warc-payload-digest"), record.payload, record.message[1])
+    return record
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """Undo chunked transfer coding. A body that is no whole series of chunks is left as it is."""
+    chunks, at = [], 0
+    while head := _CHUNK_HEAD.match(body, at):
+        size = int(head[1], 16)
+        if not size:
+            return b"".join(chunks)
+        at = min(head.end() + size, len(body))
+        chunks.append(body[head.end() : at])
+    return body
 
 
 def _parse_headers(head: bytes) -> dict[str, str]:
@@ -75,17 +129,18 @@ def _parse_headers(head: bytes) -> dict[str, str]:
     return headers
 
 
-def _verify(label: str | None, data: bytes) -> None:
-    """Check a digest that is written in base 16 or base 32."""
+def _verify(label: str | None, *readings: bytes) -> None:
+    """Check that a digest, written in base 16 or base 32, is that of one of the readings."""
     if label is None:
         return
-    algorithm, _, stated = label.lower().replace("-", "").partition(":")
+    algorithm, _, stated = label.lower().replace("-", "").rstrip("=").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         raise WarcError(f"its digest {label} is of an unknown kind")
-    actual = hashlib.new(algorithm, data).digest()
-    if stated != actual.hex():
-        if stated.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("="):
-            raise WarcError(f"its content does not match the digest {label}")
+    for data in readings:
+        actual = hashlib.new(algorithm, data).digest()
+        if stated == actual.hex() or stated.upper() == base64.b32encode(actual).decode().strip("="):
+            return
+    raise WarcError(f"its content does not match the digest {label}")
 
 
 class _Members:
@@ -101,6 +156,21 @@ class _Members:
         self._inflater = zlib.decompressobj(_GZIP)
         return self._bytes_read - len(self._compressed) if self._fill() else None
 
+    def search_from(self, offset: int) -> None:
+        """Go to the first place from the offset on where a member may start, or else to the end.
+
+        This may lead backwards, since a member that was cut short swallows those after it.
+        """
+        self._file.seek(offset)
+        self._bytes_read, self._compressed, self._inflated = offset, b"", bytearray()
+        seen = b""
+        while self._fill():
+            seen = seen[1 - len(_MEMBER_START) :] + self._compressed
+            if (at := seen.find(_MEMBER_START)) >= 0:
+                self._compressed = seen[at:]
+                return
+            self._compressed = b""
+
     def read_header(self) -> bytes:
         """Everything up to the first blank line, which is passed over."""
         while (end := self._inflated.find(_BLANK_LINE)) < 0:

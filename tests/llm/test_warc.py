@@ -7,10 +7,21 @@ import io
 import random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from heliotally.llm.warc import read_archives, resolve_revisits, write_archives
-from heliotally.llm.warc_format import WarcError, digest, pack_record, read_records
+from heliotally.llm.warc_format import (
+    Damage,
+    Record,
+    WarcError,
+    digest,
+    pack_record,
+    read_records,
+    salvage_records,
+)
 from tests.llm.corpus import in_order, pages, prose
 
 RECORD = pack_record({"WARC-Type": "resource", "WARC-Payload-Digest": digest(b"body")}, b"body")
@@ -47,6 +58,33 @@ def test_a_record_in_the_style_of_other_crawlers():
     assert record.payload == b"page"
 
 
+CHUNKS = b"2\r\npa\r\nA;note=1\r\nge\r\n0\r\n\r\n!\r\n0\r\nTrailer: x\r\n\r\n"
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        (CHUNKS, b"page\r\n0\r\n\r\n!"),
+        (b"0\r\n\r\n", b""),
+        (b"joined by the crawler", b"joined by the crawler"),
+        (b"f" * 40 + b"\r\ncut short", b"f" * 40 + b"\r\ncut short"),
+    ],
+    ids=["chunks", "empty", "already joined", "cut short"],
+)
+def test_chunks_are_joined_whichever_form_was_digested(body, payload):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body
+    for digested in (body, payload):
+        headers = {"Content-Type": "application/http", "WARC-Payload-Digest": digest(digested)}
+        (record,) = read_records(io.BytesIO(pack_record(headers, block)))
+        assert record.payload == payload
+
+
+def test_a_segment_is_not_held_to_the_digest_of_the_whole_payload():
+    headers = {"WARC-Segment-Number": 1, "WARC-Payload-Digest": digest(b"first, second")}
+    (record,) = read_records(io.BytesIO(pack_record(headers, b"first")))
+    assert record.payload == b"first"
+
+
 # Made-up records, each damaged on purpose.
 @pytest.mark.parametrize(
     ("damaged", "complaint"),
@@ -66,6 +104,27 @@ def test_a_record_in_the_style_of_other_crawlers():
 def test_damage_is_reported_with_its_offset(damaged, complaint):
     with pytest.raises(WarcError, match=f"at byte {len(RECORD)}: .*{complaint}"):
         list(read_records(io.BytesIO(RECORD + damaged)))
+    found = salvage_records(io.BytesIO(RECORD + damaged + RECORD))
+    expected = [(Record, 0), (Damage, len(RECORD)), (Record, len(RECORD + damaged))]
+    assert [(type(each), each.offset) for each in found] == expected
+
+
+@given(st.integers(1, len(RECORD) - 9), st.binary(max_size=8), st.integers(16_370, 16_390))
+def test_no_sound_record_is_lost_to_the_damage_before_it(cut, noise, size):
+    # Made-up damage: a record cut short, noise and a false start, ending near the edge of a read.
+    damaged = (RECORD[:cut] + noise + RECORD[:3]).ljust(size, b"\0")
+    found = salvage_records(io.BytesIO(damaged + RECORD + RECORD[:cut] + RECORD + RECORD[:cut]))
+    assert [type(each) for each in found] == [Damage, Record, Damage, Record, Damage]
+
+
+def test_a_damaged_file_fails_the_job_unless_it_is_salvaged(spark, tmp_path):
+    # The second record is corrupted for the test.
+    (tmp_path / "a.warc.gz").write_bytes(RECORD + RECORD[:40] + RECORD)
+    with pytest.raises(PythonException, match=f"a.warc.gz: damaged record at byte {len(RECORD)}"):
+        read_archives(spark, str(tmp_path)).collect()
+    records = resolve_revisits(read_archives(spark, str(tmp_path), salvage=True), "payload")
+    found = [(row.payload, bool(row.damage)) for row in records.orderBy("offset").collect()]
+    assert found == [(b"body", False), (None, True), (b"body", False)]
 
 
 def test_pages_come_back_whole_although_tasks_fail_and_copies_are_stored_once(spark, tmp_path):
