@@ -92,9 +92,9 @@ class InvertedIndex:
         """A row per term of each phrase, with its ``rank`` by frequency in the whole corpus."""
         each_term = F.posexplode("terms").alias("offset", "term")
         terms = phrases.select("phrase_id", F.size("terms").alias("n_terms"), each_term)
-        counts = self._lists_of(terms).groupBy("term").count()
+        counts = scratch.table(self._lists_of(terms).groupBy("term").count())
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = terms.join(counts, "term", "left")
+        ranked = terms.join(broadcast_if_few(counts, counts.count()), "term", "left")
         return scratch.table(ranked.withColumn("rank", F.row_number().over(rarest_first)))
 
     def _intersect(self, candidates: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
