@@ -31,12 +31,14 @@ _IMPLIED_ENDS = {
 }
 # Elements, and words in a class, id or role, by which pages label what surrounds their content.
 _FURNITURE_TAGS = frozenset(
-    "aside button dialog footer header label menu nav select svg template".split()
+    """aside audio button canvas datalist dialog footer header label menu nav select svg template
+    video""".split()
 )
+_FURNITURE_ROLES = frozenset("alertdialog dialog search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies footer header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
 # Words that turn such a label into a mere remark, as in "has-sidebar" or "tag-social".
@@ -52,6 +54,12 @@ _MARKUP = re.compile(
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A slash that ends a value without quotes belongs to that value.
+_SELF_CLOSED = re.compile(r"""(?:\A|[\s"'])/\Z""")
+# Only between whole words, so that generated names such as "kXaAdBc" spell no label by chance.
+_CAMEL_HUMP = re.compile("(?<=[a-z]{3})(?=[A-Z][a-z]{2})")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -84,7 +92,10 @@ class Page:
 
 
 def read_page(markup: str) -> Page:
-    """Any text is accepted. Unclosed elements end with their parent; stray end tags do nothing."""
+    """Any text is accepted. Unclosed elements end with their parent; stray end tags do nothing.
+
+    An element that closes itself, as XHTML allows any to do, is empty.
+    """
     reader, at = _Reader(), 0
     while found := _MARKUP.search(markup, at):
         reader.add_text(markup[at : found.start()])
@@ -95,6 +106,9 @@ def read_page(markup: str) -> Page:
         tag = tag.lower()
         if is_end:
             reader.end(tag)
+        elif _SELF_CLOSED.search(attributes[-2:]):
+            reader.start(tag, attributes)
+            reader.end(tag)
         elif tag in _RAW_ENDS:
             at = _RAW_ENDS[tag].search(markup, at).start()
         else:
@@ -106,15 +120,19 @@ def read_page(markup: str) -> Page:
 
 def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool, bool]:
     """An element's labels without their numbers, and the two flags of its ``TagPath``."""
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    labels = tuple(re.findall("[a-z][a-z_-]*", named))
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    if not attributes:
+        return (), tag in _FURNITURE_TAGS, False
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    named = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    spellings = f"{named} {_CAMEL_HUMP.sub('-', named)}".lower()
+    labels = tuple(dict.fromkeys(re.findall("[a-z][a-z_-]*", spellings)))
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
     words = (set(re.split("[_-]", label)) for label in labels)
     if tag in _HEAD_TAGS:
         words = (own - {"header"} for own in words)
     is_labelled = any(own & _FURNITURE_WORDS and not own & _REMARK_WORDS for own in words)
-    return labels, tag in _FURNITURE_TAGS or is_hidden, is_labelled
+    has_role = values.get("role", "").lower() in _FURNITURE_ROLES
+    return labels, tag in _FURNITURE_TAGS or is_hidden, is_labelled or has_role
 
 
 class _Open(NamedTuple):
@@ -138,7 +156,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].is_muted:
-            self._texts.append(html.unescape(raw))
+            self._texts.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)))
             if self._open_tags["a"]:
                 self._link_chars += len(self._texts[-1].strip())
 
@@ -154,7 +172,7 @@ class _Reader:
             implied = _IMPLIED_ENDS.get(tag, {"p"})
             while self._nearest_block() in implied:
                 self._close_from(self._stack[-1].block_depth)
-        if tag in _UNSTACKED_TAGS or (tag == "svg" and attributes.endswith("/")):
+        if tag in _UNSTACKED_TAGS:
             return
         outer, (labels, is_furniture, is_labelled) = self._stack[-1], _describe(tag, attributes)
         # In a listing, a label such as "comment" only colours the code.

@@ -64,6 +64,7 @@ def path_scores(page: Page) -> np.ndarray:
     marks = 1 + total([len(_PUNCTUATION.findall(block.text)) for block in page.blocks])
     weight = plain / np.maximum(length, 1) * np.where(_within(page, "form"), _FORM_WEIGHT, 1)
     weight[_furniture(page, plain.tolist())] = 0
+    weight[_beside_article(page, np.where(weight > 0, plain, 0).tolist())] = 0
     fused = (plain * (plain / blocks) * marks * (marks / blocks)) ** 0.25
     return _smooth(page, (fused * weight).tolist()) * weight
 
@@ -108,6 +109,28 @@ def _article_wrappers(page: Page, lengths: list[float]) -> set[int]:
     return {n for n in titled if titles[n] == titles[0] and chars[0] - chars[n] < _ARTICLE_CHARS}
 
 
+def _beside_article(page: Page, lengths: list[float]) -> list[bool]:
+    """Whether each path lies outside the element that the page declares to be its article.
+
+    That is the innermost ``article`` or ``main`` with every title and more text than a teaser.
+    On a page that has none, no path does.
+    """
+    chars = list(lengths)
+    titles = [int(path.tag == "h1" and size > 0) for path, size in zip(page.paths, lengths)]
+    all_titles, declared = sum(titles), 0
+    for number, path in reversed(list(enumerate(page.paths))[1:]):
+        is_whole = 0 < titles[number] == all_titles and chars[number] >= _ARTICLE_CHARS
+        if is_whole and path.tag in ("article", "main"):
+            declared = number
+            break
+        chars[path.parent] += chars[number]
+        titles[path.parent] += titles[number]
+    outside = [declared != 0]
+    for number, path in enumerate(page.paths[1:], start=1):
+        outside.append(outside[path.parent] and number != declared)
+    return outside
+
+
 def _smooth(page: Page, scores: list[float]) -> np.ndarray:
     """Let scores spread to nearby paths, fading with each step through the tree of paths.
 

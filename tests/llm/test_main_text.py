@@ -55,6 +55,36 @@ def test_a_label_does_not_hide_the_article_itself(markup):
     assert main_text(markup, 0.3) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{}</div><div id=userComments>{}",
+        "<div>{}</div><div CLASS=sideBar>{}",
+        "<div>{}</div><ol class=commentlist><li>{}",
+        "<div>{}</div><div itemprop='comment'>{}",
+        "<div>{}</div><div role='dialog'>{}",
+        "<main>{}</main><div>{}",
+        "<main><article>{}</article><section><h2>Your views</h2>{}",
+        "<div>{}<video><source src=a>{}</video>",
+    ],
+)
+def test_longer_text_beside_the_article_is_left_out(layout):
+    other = "".join(f"<p>{prose(seed, 100)}</p>" for seed in range(10, 16))
+    assert main_text(layout.format(BODY, other), 0.3) == ARTICLE
+
+
+def test_an_article_element_that_holds_only_the_title_does_not_hide_the_text():
+    markup = f"<article><h1>Title</h1></article><div><p>{FIRST}<p>{SECOND}"
+    assert main_text(markup, 0.3).endswith(f"{FIRST}\n{SECOND}")
+
+
+@pytest.mark.parametrize(
+    "empty", ["<script src=a />", "<iframe/>", "<svg><title/></svg>", "<i class='icon-menu'/>"]
+)
+def test_an_element_that_closes_itself_swallows_nothing(empty):
+    assert main_text(f"{empty}<div>{BODY}", 0.3) == ARTICLE
+
+
 def test_table_heads_and_comments_in_code_are_content():
     markup = """<table><tr class=header><th>Name<tr><td>Value</table>
         <pre>x = 1 <span class=code-comment># one</span></pre>"""
@@ -73,8 +103,11 @@ def test_table_heads_and_comments_in_code_are_content():
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>cut off" + "<a " * 20_000, "cut off"),
+        (f"a&#{'9' * 5000};b&#{'0' * 5000}65;&#0;", "a\ufffdbA\ufffd"),
+        ("<p>kept<button formaction=/send/>unseen</button>", "kept"),
+        ("<p class='kXaAdBc hasSidebar'>kept", "kept"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_markup_as_it_is_found_on_the_web(markup, text):
     assert main_text(markup, 0.3) == text
