@@ -64,8 +64,9 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
     # Rules are matched once per host. Pages then only pick among the few for their own host.
     hosts = pages.select(_host().alias("host")).distinct()
+    deepest = rules.agg(F.max(_label_count(F.col("domain")))).first()[0] or 1
     options = materialize(
-        hosts.withColumn("domain", F.explode(_domains(F.col("host"))))
+        hosts.withColumn("domain", F.explode(_domains(F.col("host"), deepest)))
         .join(rules, "domain")
         .groupBy("host")
         .agg(F.collect_set(option).alias("rule"))
@@ -118,7 +119,14 @@ def _host() -> Column:
     return ascii_lower(_url_part(1))
 
 
-def _domains(host: Column) -> Column:
-    """The host itself and every domain that it lies under."""
-    labels = F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
+def _label_count(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
+def _domains(host: Column, deepest: int) -> Column:
+    """The host and the domains that it lies under, up to the ``deepest`` that any rule names.
+
+    Longer ones could fit no rule, and their total size grows with the square of the host's.
+    """
+    labels = F.sequence(F.lit(1), F.least(_label_count(host), F.lit(deepest)))
     return F.transform(labels, lambda n: F.call_function("substring_index", host, F.lit("."), -n))

@@ -37,6 +37,12 @@ def test_the_longest_rule_that_fits_wins(spark):
     assert in_order(found) == in_order((url, *answer) for url, answer in cases.items())
 
 
+def test_a_host_with_very_many_labels_still_finds_its_rule(spark):
+    rows = [(1, f"http://{'a.' * 200_000}example.org/es/", None)]
+    ruled = apply_rules(pages(spark, rows), table(spark, URL_RULES, RULES))
+    assert ruled.select("rule", "verdict").collect() == [("example.org/es/", "block")]
+
+
 def test_only_real_links_between_hosts_are_edges(spark):
     markup = """<a href="http://B.test/x"><A class=x HREF='//b.test'><a href=https://c.test?q>
         <a href="/local"><a href="http://a.test/self"><a data-href="http://no.test">
