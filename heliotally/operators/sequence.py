@@ -5,10 +5,14 @@ series of such a device is cut into consecutive *segments* of similar size, and
 led in by copies of the readings just before it. Cuts fall on ``(created_at, reading_id)``, which
 also splits a burst of resends that share one instant. Other devices stay whole.
 
+A task sorts all the segments that it is dealt, so the number of tasks follows the number of
+readings. The memory of a task then does not depend on the size of the fleet either.
+
 Cuts only balance the work. Every reading is processed, and the result is that of a single window
 per device, from one scan and one shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +29,10 @@ SEGMENT = "segment"
 MIN_SEGMENT_ROWS = "spark.heliotally.minSegmentRows"
 _DEFAULT_MIN_SEGMENT_ROWS = 32_000
 
+# Session setting: a task is given about this many readings to sort, at most.
+TASK_ROWS = "spark.heliotally.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 _SEGMENTS_PER_PARTITION = 4
 _MAX_CUTS = 16_384
 _PROBES_PER_SEGMENT = 64
@@ -35,12 +43,14 @@ class Cuts:
     """Where the series of the flooding ``topics`` are divided; false if there is no cut.
 
     ``table`` has one row per cut: the position of the reading at which a segment begins
-    (``start``), and that of the earlier one at which its ``lead_in`` does.
+    (``start``), and that of the earlier one at which its ``lead_in`` does. ``tasks`` is how many
+    it takes to sort all the readings, whether or not any series is cut.
     """
 
     topics: Sequence[str] = ()
     table: DataFrame | None = None
     count: int = 0
+    tasks: int = 1
 
     def __bool__(self) -> bool:
         return self.count > 0
@@ -50,14 +60,18 @@ def _position() -> Column:
     return F.struct("topic", *ORDER)
 
 
-def _flooding_devices(probes: DataFrame, spacing: int) -> tuple[list[str], float]:
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _flooding_devices(probes: DataFrame, spacing: int, tasks: int) -> tuple[list[str], float]:
     """The topics that fill at least two segments, and the share of their probes to place cuts by.
 
     Segments grow beyond their least size once there would be more than a few per shuffle
     partition. A device beyond the ``budget`` largest holds no more than their mean, which is one
     segment, so it needs no cut.
     """
-    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(_shuffle_partitions(probes), tasks)
     budget = min(partitions * _SEGMENTS_PER_PARTITION, _MAX_CUTS)
     large = probes.groupBy("topic").count().where(F.col("count") >= 2 * spacing)
     sizes = dict(large.orderBy(F.desc("count")).limit(budget).collect())
@@ -70,16 +84,20 @@ def find_cuts(readings: DataFrame, depth: int) -> Cuts:
     """Choose cuts whose lead-ins hold at least ``depth`` readings.
 
     One narrow scan picks random readings as probes, and a cut falls on every so many probes of
-    a flooding device. The number of cuts is bounded by the shuffle partitions, not by the data.
+    a flooding device. The probes also tell how many tasks the readings need. There are only a
+    few cuts for each task, and never more than a fixed number.
     """
     spark = readings.sparkSession
     min_rows = int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
+    task_rows = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
     spacing = max(min(_PROBES_PER_SEGMENT, min_rows), depth + 1)
+    fraction = min(spacing / min_rows, 1.0)
     positions = readings.select("topic", *ORDER)
-    with cached(positions.sample(fraction=min(spacing / min_rows, 1.0), seed=0)) as probes:
-        flooding, share = _flooding_devices(probes, spacing)
+    with cached(positions.sample(fraction=fraction, seed=0)) as probes:
+        tasks = math.ceil(probes.count() / fraction / task_rows)
+        flooding, share = _flooding_devices(probes, spacing, tasks)
         if not flooding:
-            return Cuts()
+            return Cuts(tasks=tasks)
         device = Window.partitionBy("topic").orderBy("start")
         chosen = (
             probes.where(F.col("topic").isin(flooding))
@@ -93,7 +111,7 @@ def find_cuts(readings: DataFrame, depth: int) -> Cuts:
             .select("lead_in", "start")
             .toArrow()
         )
-    return Cuts(flooding, spark.createDataFrame(chosen), chosen.num_rows)
+    return Cuts(flooding, spark.createDataFrame(chosen), chosen.num_rows, tasks)
 
 
 def find_cuts_between_instants(readings: DataFrame, depth: int) -> Cuts:
@@ -116,9 +134,22 @@ def _with_rank(readings: DataFrame, name: str, cuts: Cuts, *bounds: str) -> Data
     return ranked
 
 
+def _dealt_out(segmented: DataFrame, cuts: Cuts) -> DataFrame:
+    """Shuffle whole segments to as many tasks as their readings need.
+
+    Left to itself, Spark uses no more tasks than the shuffle partitions, and may merge them down
+    to one per core. That suits few readings, so those are left to it.
+    """
+    cores = segmented.sparkSession.sparkContext.defaultParallelism
+    if cuts.tasks <= min(cores, _shuffle_partitions(segmented)):
+        return segmented
+    keys = ["topic", SEGMENT] if cuts else ["topic"]
+    return segmented.repartition(math.ceil(cuts.tasks / cores) * cores, *keys)
+
+
 def with_segment(readings: DataFrame, cuts: Cuts) -> DataFrame:
-    """Add ``segment``, which rises along each device's series."""
-    return _with_rank(readings, SEGMENT, cuts, "start")
+    """Add ``segment``, which rises along each device's series, ready for :func:`along_segment`."""
+    return _dealt_out(_with_rank(readings, SEGMENT, cuts, "start"), cuts)
 
 
 def for_each_segment(devices: DataFrame, cuts: Cuts) -> DataFrame:
@@ -173,7 +204,8 @@ def with_previous(
 
     ``cuts`` may be passed if they have already been found for these readings and this depth.
     """
-    rows = _with_lead_ins(readings, find_cuts(readings, depth) if cuts is None else cuts)
+    cuts = find_cuts(readings, depth) if cuts is None else cuts
+    rows = _dealt_out(_with_lead_ins(readings, cuts), cuts)
     window = along_segment()
     lags = {
         previous_name(name, steps): F.lag(name, steps).over(window)
@@ -189,7 +221,7 @@ def with_reading_no(segmented: DataFrame, readings: DataFrame, cuts: Cuts) -> Da
     if not cuts:
         return numbered
     split = readings.where(F.col("topic").isin(*cuts.topics))
-    sizes = with_segment(split, cuts).groupBy("topic", SEGMENT).count()
+    sizes = _with_rank(split, SEGMENT, cuts, "start").groupBy("topic", SEGMENT).count()
     before = Window.partitionBy("topic").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     # At most two rows per cut, so the size of this broadcast does not depend on the data.
     offsets = F.broadcast(sizes.select("topic", SEGMENT, F.sum("count").over(before).alias("skip")))

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from heliotally.analytics.sensors import stuck_power_runs
 from heliotally.operators import sequence
 from heliotally.operators.medians import exact_median
 from heliotally.operators.timeline import accumulate
@@ -65,6 +66,42 @@ def test_a_device_with_a_third_of_all_rows_is_spread_over_many_segments(spark, s
     assert numbered.where("reading_no = reading_id + 1").count() == 30_000
 
 
+@pytest.mark.parametrize("size", [12_000, 36_000])
+@pytest.mark.parametrize("floods", ["id % 3 = 0", "false"], ids=["with a flood", "without"])
+def test_more_readings_make_more_tasks_and_not_larger_ones(spark, size, floods):
+    readings = spark.range(size).select(
+        F.col("id").alias("reading_id"),
+        F.expr(f"if({floods}, '{A}', 'quiet' || id div 20)").alias("topic"),
+        F.timestamp_seconds("id").alias("created_at"),
+    )
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", 1),
+        setting(spark, sequence.MIN_SEGMENT_ROWS, 100),
+        setting(spark, sequence.TASK_ROWS, 1_000),
+    ):
+        cuts = sequence.find_cuts(readings, depth=1)
+        for rows in (
+            sequence.with_segment(readings, cuts),
+            sequence.with_previous(readings, ["created_at"], cuts=cuts),
+        ):
+            placed = rows.withColumn("place", sequence.place())
+            dealt = placed.withColumn("task", F.spark_partition_id())
+            tasks = Counter(row["task"] for row in rows_of(dealt))
+            assert tasks.total() == size
+            assert max(tasks.values()) < 2_000
+
+
+@pytest.mark.usefixtures("tiny_segments")
+def test_a_frozen_spell_stays_whole_across_tasks(spark):
+    powers = [*range(1, 41), *[700] * 200, *range(1, 41)]
+    rows = [reading(A, morning(60 * n), pv1_power=power) for n, power in enumerate(powers)]
+    with setting(spark, sequence.TASK_ROWS, 10):
+        spells = rows_of(stuck_power_runs(telemetry(spark, rows)))
+    assert [tuple(spell.values()) for spell in spells] == [
+        (41, A, morning(60 * 40), morning(60 * 239), 200, 700)
+    ]
+
+
 @pytest.mark.usefixtures("tiny_segments")
 def test_readings_without_ids_are_split_too(spark):
     rows = [reading(A, morning(n // 3), reading_id=None) for n in range(300)]
