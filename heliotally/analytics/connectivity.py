@@ -16,7 +16,7 @@ from heliotally.operators.filters import (
 )
 from heliotally.operators.gaps import sample_gaps, with_usual_gap
 from heliotally.operators.registry import with_device_labels
-from heliotally.operators.sequence import previous
+from heliotally.operators.sequence import SEGMENT, find_cuts, previous
 from heliotally.settings import ALL_FAMILIES, DEFAULT_RULES, RUN_PERIOD_S, Rules
 from heliotally.sources.schemas import COUNTERS, DEVICE_DAY
 from heliotally.sources.scratch import materialize
@@ -65,15 +65,16 @@ def reporting_outages(
     telemetry: DataFrame, rules: Rules = ALL_FAMILIES, min_silence_s: float = RUN_PERIOD_S
 ) -> DataFrame:
     """Daytime spells in which a device was silent for much longer than it usually is."""
-    gap = F.col("gap_s")
-    gaps = sample_gaps(report_readings(telemetry, rules), "report_date").where(gap > 0)
+    gap, readings = F.col("gap_s"), report_readings(telemetry, rules)
+    cuts = find_cuts(readings, depth=1)
+    gaps = sample_gaps(readings, "report_date", cuts).where(gap > 0)
     ends = F.struct(
         previous("created_at").alias("silent_from"), F.col("created_at").alias("silent_until")
     )
     # Short gaps are only tallied. Long ones keep their own row, but few of them fit in a day.
-    tally = gaps.groupBy("topic", "gap_s", F.when(gap > min_silence_s, ends).alias("ends"))
+    tally = gaps.groupBy("topic", SEGMENT, "gap_s", F.when(gap > min_silence_s, ends).alias("ends"))
     return (
-        with_usual_gap(tally.agg(F.count("*").alias("readings")), "usual_gap_s")
+        with_usual_gap(tally.agg(F.count("*").alias("readings")), "usual_gap_s", cuts)
         .where(F.isnotnull("ends") & is_outage(gap, F.col("usual_gap_s"), rules.gap_tolerance))
         .select("topic", "ends.*", "gap_s", "usual_gap_s")
     )

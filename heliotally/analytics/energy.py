@@ -80,9 +80,11 @@ def report_full_day(telemetry: DataFrame, rules: Rules = FIVE_MINUTE_RULES) -> D
 def panel_energy_own_interval(telemetry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily panel energy with each device's own median gap as its logging interval."""
     gap, interval, readings = F.col("gap_s"), F.col("interval_s"), F.col("readings")
-    same_gap = sample_gaps(report_readings(telemetry, rules)).groupBy(*DEVICE_DAY, "gap_s")
+    used = report_readings(telemetry, rules)
+    cuts = find_cuts(used, depth=1)
+    same_gap = sample_gaps(used, cuts=cuts).groupBy(*DEVICE_DAY, SEGMENT, "gap_s")
     tally = same_gap.agg(F.count("*").alias("readings"), F.sum("pv1_power").alias("pv1_power"))
-    energies = clamp_gaps(with_usual_gap(tally, "interval_s"), interval, rules)
+    energies = clamp_gaps(with_usual_gap(tally, "interval_s", cuts), interval, rules)
     clamped = F.when(is_outage(gap, interval, rules.gap_tolerance), readings)
     return energies.groupBy(*DEVICE_DAY, "interval_s").agg(
         F.sum(readings).alias("readings"),

@@ -9,7 +9,7 @@ from heliotally.functions.energy import clamp_gap, interval_energy
 from heliotally.functions.numbers import or_zero, total
 from heliotally.functions.times import seconds_between
 from heliotally.operators.medians import exact_median
-from heliotally.operators.sequence import ORDER, Cuts, previous, with_previous
+from heliotally.operators.sequence import ORDER, SEGMENT, Cuts, previous, with_previous
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources.scratch import materialize
 
@@ -28,15 +28,24 @@ def sample_gaps(
     return with_previous(readings, names, cuts=cuts).withColumn("gap_s", gap_seconds(scope))
 
 
-def with_usual_gap(tally: DataFrame, name: str) -> DataFrame:
+def with_usual_gap(tally: DataFrame, name: str, cuts: Cuts) -> DataFrame:
     """Add the median of each device's positive gaps to a tally of ``readings`` per ``gap_s``.
 
-    It is 0 for a device that has none. No device's tally is gathered in one task.
+    It is 0 for a device that has none. The tally must be kept by the ``segment`` of these
+    ``cuts``. A device that is whole gets its median in the task that already holds it, without
+    another shuffle. The tally of one that is cut is never gathered in one task.
     """
+    positive = F.col("gap_s") > 0
+    median = F.percentile(F.when(positive, F.col("gap_s")), 0.5, F.col("readings"))
+    tally = tally.withColumn(name, or_zero(median.over(Window.partitionBy("topic", SEGMENT))))
+    if not cuts:
+        return tally
     tally = materialize(tally)
-    positive = tally.where(F.col("gap_s") > 0)
-    usual = exact_median(positive, ["topic"], "gap_s", name, frequency="readings")
-    return tally.join(materialize(usual), "topic", "left").withColumn(name, or_zero(name))
+    split = tally.where(positive & F.col("topic").isin(*cuts.topics))
+    overall = exact_median(split, ["topic"], "gap_s", "overall", frequency="readings")
+    # One row per device that is cut, so the size of this broadcast does not depend on the data.
+    joined = tally.join(F.broadcast(materialize(overall)), "topic", "left")
+    return joined.withColumn(name, F.coalesce("overall", name)).drop("overall")
 
 
 def tail_readings(readings: DataFrame, count: int, keys: Sequence[str] = ()) -> DataFrame:

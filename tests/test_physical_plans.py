@@ -7,11 +7,13 @@ import pytest
 from heliotally import daily_energy_report
 from heliotally.jobs import ingest
 from heliotally.operators.extract import fetch_readings
-from heliotally.plans.catalog import named_queries
+from heliotally.operators.sequence import MIN_SEGMENT_ROWS, TASK_ROWS
+from heliotally.plans.catalog import named_queries, sql_statement
 from heliotally.session import setting
 from heliotally.sources.scratch import Scratch
 from heliotally.sources.tables import load
 from tests.builders import utc
+from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
 
@@ -70,6 +72,25 @@ def test_readings_are_shuffled_once_and_never_by_device_alone(
     assert not re.search(r"windowspecdefinition\(topic#\d+, (?!segment)", plans)
 
 
+@pytest.mark.parametrize("segment_rows", [20, 32_000], ids=["cut", "whole"])
+@pytest.mark.parametrize("name", ["panel_energy_own_interval", "reporting_outages"])
+def test_gaps_are_tallied_in_the_task_that_found_them(
+    spark, awkward_dir, capsys, monkeypatch, name, segment_rows
+):
+    write = Scratch.table
+
+    def explain_and_write(scratch, rows):
+        rows.explain("formatted")
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "table", explain_and_write)
+    with setting(spark, MIN_SEGMENT_ROWS, segment_rows), setting(spark, TASK_ROWS, 100):
+        result = QUERIES[name](spark, awkward_dir)
+    result.explain("formatted")
+    assert not re.search(r"\) Exchange\nInput .*\bgap_s#", capsys.readouterr().out)
+    assert_same_rows(result, run_sql(sql_statement(QUERIES[name]), awkward_dir))
+
+
 def test_a_run_opens_only_its_own_days_of_the_archive(spark, tmp_path, awkward_dir, plan_of):
     archive = ingest.archive_table(spark, str(tmp_path))
     readings = load(spark, awkward_dir, "telemetry")
