@@ -12,6 +12,7 @@ from heliotally.operators.quality import first_per_key, reading_rules, split_by_
 from heliotally.operators.report import daily_energy_report
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources import schemas
+from heliotally.sources.csv_files import read_csv
 from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_READING_DAY, DAY_FOLDER
 from heliotally.sources.lock import single_writer
@@ -27,6 +28,8 @@ _CSV_EXPORT = schemas.schema(
 )
 # Quoting as in RFC 4180. A header that names other columns than those declared is an error.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+# A file with a line break inside a topic cannot be divided among readers, so files are kept small.
+_CSV_FILE_SIZE = {"maxRecordsPerFile": "250000"}
 IMPORTED_READINGS = schemas.schema(
     reading_id=schemas.LONG,
     topic=schemas.STRING,
@@ -57,7 +60,7 @@ def read_collection(
 
 def csv_export(spark: SparkSession, folder: str) -> Table:
     """CSV files of readings under the devices' own field names, with times as text."""
-    return Table(spark, folder, _CSV_EXPORT, "csv", _CSV_OPTIONS)
+    return Table(spark, folder, _CSV_EXPORT, "csv", _CSV_OPTIONS | _CSV_FILE_SIZE)
 
 
 def import_csv_readings(folder: str, typed: Table, spellings: Sequence[str] = ()) -> int:
@@ -71,7 +74,7 @@ def import_csv_readings(folder: str, typed: Table, spellings: Sequence[str] = ()
     tries = [parse_spelled(text, one, "UTC") for one in spellings] or [parse_instant(text, "UTC")]
     instants = [F.col("instants")[number] for number in range(len(tries))]
     numbers = (F.when(instant.isNotNull(), number) for number, instant in enumerate(instants))
-    rows = csv_export(typed.spark, folder).read().withColumn("instants", F.array(*tries))
+    rows = read_csv(csv_export(typed.spark, folder)).withColumn("instants", F.array(*tries))
     readings = rows.select(
         "reading_id",
         F.nullif("Topic", F.lit("")).alias("topic"),

@@ -4,11 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from heliotally import daily_energy_report
 from heliotally.jobs import ingest, publish, run_log
 from heliotally.operators.documents import classify_messages, field_profile
+from heliotally.session import setting
 from heliotally.sources import schemas
+from heliotally.sources.csv_files import WHOLE_FILE_BYTES
 from heliotally.sources.tables import Table, load
 from tests.builders import DAY, MORNING, A, frame, rows_of, telemetry, utc
 from tests.compare import assert_same_rows
@@ -129,3 +132,40 @@ def test_log_entries_are_appended_or_rejected_once(spark, tmp_path, attempts):
     assert [(row["entry_id"], row["endtime"]) for row in rows_of(log.read())] == [(1, utc("04:30"))]
     faults = [(row.entry_id, row.faults) for row in rejected.read().collect()]
     assert faults == [(2, ["starttime", "insert_datetime"])]
+
+
+def test_a_large_csv_file_is_shared_among_tasks_unless_its_records_span_lines(spark, tmp_path):
+    # Made-up topics, as they are written and as they must be read, in files of so many readings.
+    files = {
+        "plain": ('" a,""b"" é"', ' a,"b" é', 3_000),
+        "broken up": ('"c\n7,d\n"', "c\n7,d\n", 400),
+        "stray": ('e"f', 'e"f', 400),
+        "small": ('"g\nh"', "g\nh", 3),
+    }
+    export = ingest.csv_export(spark, str(tmp_path / "csv"))
+    Path(export.path).mkdir()
+    expected = []
+    for name, (written, topic, count) in files.items():
+        ids = range(len(expected), len(expected) + count)
+        records = (f"{n},{written},2025-10-06T04:30:00Z,,,,,,{n}" for n in ids)
+        text = "\r\n".join([",".join(export.schema.names), *records])
+        Path(export.path, f"{name}.csv").write_bytes(text.encode())
+        expected += [(n, topic, n) for n in ids]
+
+    typed = Table(spark, str(tmp_path / "typed"), ingest.IMPORTED_READINGS)
+    with (
+        setting(spark, WHOLE_FILE_BYTES, 1_000),
+        setting(spark, "spark.sql.files.maxPartitionBytes", 8_000),
+    ):
+        assert ingest.import_csv_readings(export.path, typed) == 0
+    loaded = typed.read().select("reading_id", "topic", "energy_today_ac")
+    assert sorted(map(tuple, loaded.collect())) == expected
+    by_task = typed.read().groupBy(F.input_file_name()).count()
+    assert by_task.agg(F.max("count")).first()[0] == 400
+
+
+def test_a_csv_export_is_cut_into_files_of_bounded_size(spark, tmp_path):
+    export = ingest.csv_export(spark, str(tmp_path / "csv"))
+    export.create(spark.range(260_000, numPartitions=1).toDF("reading_id"))
+    sizes = export.read().groupBy(F.input_file_name()).count()
+    assert sorted(row["count"] for row in sizes.collect()) == [10_000, 250_000]
