@@ -22,9 +22,12 @@ HISTORY = 2
 _COUNTER_DAY = (*DEVICE_DAY, "counter_name")
 
 
-def with_history(readings: DataFrame, *scopes: str, cuts: Cuts | None = None) -> DataFrame:
+def with_history(
+    readings: DataFrame, *scopes: str, cuts: Cuts | None = None, skip: Column | None = None
+) -> DataFrame:
     """Fetch the earlier values that steps need, within days and within any further ``scopes``."""
-    return with_previous(readings, ["created_at", "report_date", *scopes, *COUNTERS], HISTORY, cuts)
+    names = ["created_at", "report_date", *scopes, *COUNTERS]
+    return with_previous(readings, names, HISTORY, cuts, skip)
 
 
 def _step(name: str, scope: str, ceiling_wh: Column) -> CounterStep:

@@ -120,18 +120,22 @@ def find_cuts_between_instants(readings: DataFrame, depth: int) -> Cuts:
 
 
 def _with_rank(readings: DataFrame, name: str, cuts: Cuts, *bounds: str) -> DataFrame:
-    """Add how many of the cuts' ``bounds`` lie at or before each reading, by binary search."""
+    """Add how many of the cuts' ``bounds`` lie at or before each reading, by binary search.
+
+    Devices that stay whole are spared the search and get 0.
+    """
     ranked = readings.withColumn(name, F.lit(0))
     if not cuts:
         return ranked
     in_order = F.sort_array(F.flatten(F.collect_list(F.array(*bounds))))
     table = cuts.table.coalesce(1).agg(in_order).scalar()
     position, rank = _position(), F.col(name)
+    ranked = ranked.withColumn("is_cut", F.col("topic").isin(*cuts.topics))
     for bit in reversed(range((cuts.count * len(bounds)).bit_length())):
         further = rank + 2**bit
-        reached = F.get(table, further - 1) <= position
+        reached = F.col("is_cut") & (F.get(table, further - 1) <= position)
         ranked = ranked.withColumn(name, F.when(reached, further).otherwise(rank))
-    return ranked
+    return ranked.drop("is_cut")
 
 
 def _dealt_out(segmented: DataFrame, cuts: Cuts) -> DataFrame:
@@ -198,14 +202,22 @@ def previous_name(name: str, steps: int) -> str:
 
 
 def with_previous(
-    readings: DataFrame, names: Sequence[str], depth: int = 1, cuts: Cuts | None = None
+    readings: DataFrame,
+    names: Sequence[str],
+    depth: int = 1,
+    cuts: Cuts | None = None,
+    skip: Column | None = None,
 ) -> DataFrame:
     """Give each reading its ``segment`` and the named values of the ``depth`` readings before it.
 
     ``cuts`` may be passed if they have already been found for these readings and this depth.
+    Readings for which ``skip`` holds are left out first. It may look :func:`along_segment`, which
+    takes no further shuffle or sort, but must leave ``depth`` readings in each lead-in.
     """
     cuts = find_cuts(readings, depth) if cuts is None else cuts
     rows = _dealt_out(_with_lead_ins(readings, cuts), cuts)
+    if skip is not None:
+        rows = rows.withColumn("skip", skip.eqNullSafe(True)).where(~F.col("skip")).drop("skip")
     window = along_segment()
     lags = {
         previous_name(name, steps): F.lag(name, steps).over(window)

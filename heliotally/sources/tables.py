@@ -115,9 +115,13 @@ class Layout:
 
 @dataclass(frozen=True, kw_only=True)
 class PartitionedTable(Table):
-    """A file table whose folders can be read and replaced on their own."""
+    """A file table whose folders can be read and replaced on their own.
+
+    Without ``rebalance`` a write needs no shuffle, but each task adds its own file to a folder.
+    """
 
     layout: Layout
+    rebalance: bool = True
 
     def partitions(self) -> list[str]:
         """The values for which there is a folder."""
@@ -161,7 +165,7 @@ class PartitionedTable(Table):
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small folder one file and spreads a large one over many tasks.
         placed = super()._arrange(rows).withColumn(self.layout.column, self.layout.value())
-        return placed.hint("rebalance", self.layout.column)
+        return placed.hint("rebalance", self.layout.column) if self.rebalance else placed
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> Table:

@@ -1,5 +1,7 @@
 """Daily totals from a stream in any order, corrected whenever late readings arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,23 @@ from heliotally.operators.report import (
     after_context,
     daily_rollup,
     energy_balance,
+    energy_sums,
     wh_to_kwh,
 )
-from heliotally.operators.sequence import find_cuts_between_instants, latest_readings
+from heliotally.operators.sequence import (
+    SEGMENT,
+    Cuts,
+    along_segment,
+    find_cuts_between_instants,
+    latest_readings,
+)
 from heliotally.settings import FIVE_MINUTE_RULES, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
 from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_REPORT_DATE
 from heliotally.sources.schemas import DEVICE_DAY
-from heliotally.sources.scratch import Scratch, cached
+from heliotally.sources.scratch import Scratch
 from heliotally.sources.tables import PartitionedTable
 from heliotally.streaming.job import StreamJob
 
@@ -38,10 +47,25 @@ def _once_each(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, ["topic", "created_at"], "reading_id")
 
 
-def _next_context(context: DataFrame, batch: DataFrame) -> DataFrame:
+def _floods_folded(readings: DataFrame, cuts: Cuts) -> DataFrame:
+    """Drop the resends of flooding devices before the shuffle, since no cut divides an instant."""
+    if not cuts.topics:
+        return readings
+    floods = F.col("topic").isin(*cuts.topics)
+    return readings.where(~floods).unionByName(_once_each(readings.where(floods)))
+
+
+def _is_resend() -> Column:
+    """Whether the row before is a reading of the same instant. A bare time has no date."""
+    time, day = (F.lag(name).over(along_segment()) for name in ("created_at", "report_date"))
+    return (time == F.col("created_at")) & day.isNotNull()
+
+
+def _next_context(context: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each device's last two readings, and a row with nothing but the time of its very first."""
-    rows = context.unionByName(batch)
-    first = rows.groupBy("topic").agg(F.min("created_at").alias("created_at"))
+    times = context.select("topic", "created_at").union(pieces.select("topic", "oldest"))
+    first = times.groupBy("topic").agg(F.min("created_at").alias("created_at"))
+    rows = context.unionByName(pieces.select("reading.*"))
     last = latest_readings(_once_each(filter_present(rows, "report_date")), HISTORY)
     return last.unionByName(first, allowMissingColumns=True)
 
@@ -86,17 +110,21 @@ class LateCorrectionsStream(StreamJob):
 
     def process(self, batch: DataFrame, delivery: int) -> None:
         context, days = self._context.before(delivery), list(DEVICE_DAY)
-        with cached(batch), Scratch(self.spark) as scratch:
+        with Scratch(self.spark) as scratch:
             disturbed = scratch.table(self._disturbed_days(context, batch))
             stored = self._readings.read_partitions(self._readings.partitions_of(disturbed))
-            with cached(batch.unionByName(stored.join(disturbed, days, "left_semi"))) as readings:
-                sums = self._sums(self._outside(context, disturbed), readings)
-                changes = sums.join(disturbed.withColumn("disturbed", F.lit(True)), days, "left")
-                special = {name: _added_or_replaced(name) for name in _SUMS}
-                add_once(self.table, changes, delivery - 1, delivery, special, _with_totals)
+            readings = batch.unionByName(scratch.table(stored.join(disturbed, days, "left_semi")))
+            cuts = find_cuts_between_instants(readings, HISTORY)
+            pieces = scratch.table(self._pieces(self._outside(context, disturbed), readings, cuts))
+            counts = F.sum("readings").alias("readings")
+            sums = daily_rollup(pieces, counts).withColumnsRenamed(_UNROUNDED)
+            changes = sums.join(disturbed.withColumn("disturbed", F.lit(True)), days, "left")
+            special = {name: _added_or_replaced(name) for name in _SUMS}
+            add_once(self.table, changes, delivery - 1, delivery, special, _with_totals)
             # A repeated delivery appends its readings again, and they are dropped like any resend.
-            self._readings.append(batch)
-            self._context.hand_on(delivery, _next_context(context, batch))
+            # Only a small one is worth a shuffle to gather it into few files.
+            replace(self._readings, rebalance=cuts.tasks <= 1).append(batch)
+            self._context.hand_on(delivery, _next_context(context, pieces))
 
     def result(self) -> DataFrame:
         return self.table.read_or_empty().select(*_RESULT.names)
@@ -116,9 +144,18 @@ class LateCorrectionsStream(StreamJob):
         dated = context.withColumn("day", local_date("created_at", self.rules.zone))
         return dated.join(days.toDF("topic", "day"), ["topic", "day"], "left_anti").drop("day")
 
-    def _sums(self, context: DataFrame, readings: DataFrame) -> DataFrame:
-        cuts = find_cuts_between_instants(readings, HISTORY)
-        history = with_history(after_context(context, _once_each(readings)), cuts=cuts)
+    def _pieces(self, context: DataFrame, readings: DataFrame, cuts: Cuts) -> DataFrame:
+        """Sums per device, segment and day, from one shuffle and one sort of the readings.
+
+        A segment's last two readings each keep a row of their own, with the whole ``reading``.
+        The next context is chosen from those, so it takes no second pass.
+        """
+        rows = after_context(context, _floods_folded(readings, cuts))
+        history = with_history(rows, cuts=cuts, skip=_is_resend()).where(~F.col("counted"))
         energies = add_energies(history, self.rules.fixed_interval(), self.rules)
-        sums = daily_rollup(energies.where(~F.col("counted")), F.count("*").alias("readings"))
-        return sums.withColumnsRenamed(_UNROUNDED)
+        at_end = F.lead("created_at", HISTORY).over(along_segment()).isNull()
+        reading = F.when(F.col("at_end"), F.struct(*schemas.REPORT_READINGS.names))
+        marked = energies.withColumn("at_end", at_end).withColumn("reading", reading)
+        return marked.groupBy(*DEVICE_DAY, SEGMENT, "reading").agg(
+            F.count("*").alias("readings"), F.min("created_at").alias("oldest"), *energy_sums()
+        )

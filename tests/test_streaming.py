@@ -9,12 +9,23 @@ from heliotally.plans import streams_sql
 from heliotally.settings import FIVE_MINUTE_RULES
 from heliotally.sources import schemas
 from heliotally.sources.tables import PartitionedTable, Table, load
+from heliotally.streaming import late_corrections
 from heliotally.streaming.daily_energy import DailyEnergyStream
 from heliotally.streaming.ingest import IngestDocumentsStream, MergeBatchesStream
 from heliotally.streaming.late_corrections import LateCorrectionsStream
 from heliotally.streaming.live_views import DistrictPowerStream, LatestStateStream
 from heliotally.streaming.monitoring import CounterAlertsStream, OnlineSessionsStream
-from tests.builders import MORNING, MORNING_TOTALS, A, B, reading, telemetry, totals_by_topic, utc
+from tests.builders import (
+    MORNING,
+    MORNING_TOTALS,
+    A,
+    B,
+    morning,
+    reading,
+    telemetry,
+    totals_by_topic,
+    utc,
+)
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import Killed, killed_before_logging
 
@@ -116,6 +127,33 @@ def test_only_late_or_resent_readings_make_stored_days_be_read(spark, tmp_path,
     assert opened and totals_by_topic(job.result()) == MORNING_TOTALS
 
 
+def test_a_delivery_is_not_grouped_by_instant_as_a_whole(spark, tmp_path, monkeypatch):
+    grouped, fold = [], late_corrections.first_per_key
+
+    def watched(rows, *arguments):
+        grouped.append(rows.count())
+        return fold(rows, *arguments)
+
+    monkeypatch.setattr(late_corrections, "first_per_key", watched)
+    rows = [reading(topic, morning(60 * n), pv1_power=600) for topic in (A, B) for n in range(101)]
+    job = LateCorrectionsStream(spark, str(tmp_path))
+    deliver(job, 0, [*rows, *({**row, "pv1_power": 9000} for row in rows)])
+    assert [(row.readings, row.pv_kwh) for row in job.result().collect()] == [(101, 1.0)] * 2
+    assert grouped == [4]
+
+
+@pytest.mark.usefixtures("tiny_segments")
+def test_the_lowest_id_is_carried_on_from_a_lone_instant_or_a_storm_of_resends(spark, tmp_path):
+    def output(topic, second, number, kwh):
+        return reading(topic, morning(second), reading_id=number, energy_today_ac=kwh)
+
+    storm = [output(B, 0, number, 0.5) for number in range(100, 400)]
+    job = LateCorrectionsStream(spark, str(tmp_path))
+    deliver(job, 0, [output(A, 0, 9, 0.5), output(A, 0, 1, 1.0), *storm, output(B, 0, 2, 1.0)])
+    deliver(job, 1, [output(A, 300, 3, 1.2), output(B, 300, 4, 1.2)])
+    assert [(row.readings, row.op_kwh) for row in job.result().collect()] == [(2, 0.2)] * 2
+
+
 def test_a_timed_trigger_keeps_running(spark, tmp_path):
     job = LatestStateStream(spark, str(tmp_path / "job"))
     inbox = Table(spark, str(tmp_path / "inbox"), job.source_schema)
