@@ -8,6 +8,7 @@ from heliotally.functions.numbers import total
 from heliotally.operators.counters import counter_energies, with_history
 from heliotally.operators.filters import drop_columns, report_readings
 from heliotally.operators.gaps import clamp_gaps, gap_seconds, logging_interval
+from heliotally.operators.sequence import Cuts
 from heliotally.settings import DEFAULT_RULES, Rules
 from heliotally.sources.schemas import DEVICE_DAY, ENERGIES
 
@@ -21,9 +22,11 @@ def add_energies(
     return clamp_gaps(gaps, F.lit(interval_s), rules)
 
 
-def reading_energy(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reading_energy(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, cuts: Cuts | None = None
+) -> DataFrame:
     """Add the four measured energies to the ``report_readings`` of one batch."""
-    return add_energies(with_history(readings), logging_interval(readings, rules), rules)
+    return add_energies(with_history(readings, cuts=cuts), logging_interval(readings, rules), rules)
 
 
 def energy_sums() -> list[Column]:

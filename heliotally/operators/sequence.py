@@ -36,6 +36,8 @@ _DEFAULT_TASK_ROWS = 500_000
 _SEGMENTS_PER_PARTITION = 4
 _MAX_CUTS = 16_384
 _PROBES_PER_SEGMENT = 64
+# Up to this many probes on one position make a segment at most as many times too large.
+_MAX_PROBES_PER_POSITION = 2
 
 
 @dataclass(frozen=True)
@@ -44,13 +46,15 @@ class Cuts:
 
     ``table`` has one row per cut: the position of the reading at which a segment begins
     (``start``), and that of the earlier one at which its ``lead_in`` does. ``tasks`` is how many
-    it takes to sort all the readings, whether or not any series is cut.
+    it takes to sort all the readings, whether or not any series is cut. ``storms`` are those of
+    the topics that repeat a position so often that no cuts divide them evenly.
     """
 
     topics: Sequence[str] = ()
     table: DataFrame | None = None
     count: int = 0
     tasks: int = 1
+    storms: Sequence[str] = ()
 
     def __bool__(self) -> bool:
         return self.count > 0
@@ -80,43 +84,68 @@ def _flooding_devices(probes: DataFrame, spacing: int, tasks: int) -> tuple[list
     return flooding, spacing / per_segment
 
 
-def find_cuts(readings: DataFrame, depth: int) -> Cuts:
+def _probe_density(readings: DataFrame, depth: int) -> tuple[int, float]:
+    """How many probes make a segment, and what fraction of the readings are probes."""
+    min_rows = int(readings.sparkSession.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
+    spacing = max(min(_PROBES_PER_SEGMENT, min_rows), depth + 1)
+    return spacing, min(spacing / min_rows, 1.0)
+
+
+def with_probe(readings: DataFrame, depth: int) -> DataFrame:
+    """Pick probes for :func:`find_cuts`. Each gets its own ``probe`` number, all others null."""
+    _, fraction = _probe_density(readings, depth)
+    number = F.when(F.rand(seed=0) < fraction, F.monotonically_increasing_id())
+    return readings.withColumn("probe", number)
+
+
+def find_cuts(readings: DataFrame, depth: int, probed: bool = False) -> Cuts:
     """Choose cuts whose lead-ins hold at least ``depth`` readings.
 
     One narrow scan picks random readings as probes, and a cut falls on every so many probes of
     a flooding device. The probes also tell how many tasks the readings need. There are only a
     few cuts for each task, and never more than a fixed number.
+
+    A caller that scans the readings anyway can pick the probes there, by :func:`with_probe`.
+    Readings that are ``probed`` in this way may lack any row but the probes.
     """
     spark = readings.sparkSession
-    min_rows = int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
     task_rows = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
-    spacing = max(min(_PROBES_PER_SEGMENT, min_rows), depth + 1)
-    fraction = min(spacing / min_rows, 1.0)
-    positions = readings.select("topic", *ORDER)
-    with cached(positions.sample(fraction=fraction, seed=0)) as probes:
+    spacing, fraction = _probe_density(readings, depth)
+    if probed:
+        probes = readings.where(F.isnotnull("probe")).select("topic", *ORDER)
+    else:
+        probes = readings.select("topic", *ORDER).sample(fraction=fraction, seed=0)
+    with cached(probes):
         tasks = math.ceil(probes.count() / fraction / task_rows)
         flooding, share = _flooding_devices(probes, spacing, tasks)
         if not flooding:
             return Cuts(tasks=tasks)
         device = Window.partitionBy("topic").orderBy("start")
+        whole = device.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        start = F.col("start")
         chosen = (
             probes.where(F.col("topic").isin(flooding))
             .sample(fraction=share, seed=1)
-            .repartition("topic")
-            .distinct()
             .withColumn("start", _position())
+            .withColumn("is_repeat", start.eqNullSafe(F.lag(start).over(device)))
+            .withColumn("is_crowded", start == F.lead(start, _MAX_PROBES_PER_POSITION).over(device))
+            .where(~F.col("is_repeat"))
             .withColumn("lead_in", F.lag("start", depth).over(device))
             .withColumn("probe", F.row_number().over(device))
+            .withColumn("is_even", F.count_if("is_crowded").over(whole) == 0)
             .where(F.col("probe") % spacing == 0)
-            .select("lead_in", "start")
+            .select("lead_in", "start", "topic", "is_even")
             .toArrow()
         )
-    return Cuts(flooding, spark.createDataFrame(chosen), chosen.num_rows, tasks)
+    even = set(chosen["topic"].filter(chosen["is_even"]).to_pylist())
+    storms = [topic for topic in flooding if topic not in even]
+    table = spark.createDataFrame(chosen.select(["lead_in", "start"]))
+    return Cuts(flooding, table, chosen.num_rows, tasks, storms)
 
 
-def find_cuts_between_instants(readings: DataFrame, depth: int) -> Cuts:
+def find_cuts_between_instants(readings: DataFrame, depth: int, probed: bool = False) -> Cuts:
     """Cuts that still hold once ``readings`` has been reduced to one per device and instant."""
-    return find_cuts(readings.withColumn("reading_id", F.lit(None).cast("long")), depth)
+    return find_cuts(readings.withColumn("reading_id", F.lit(None).cast("long")), depth, probed)
 
 
 def _with_rank(readings: DataFrame, name: str, cuts: Cuts, *bounds: str) -> DataFrame:

@@ -24,6 +24,7 @@ from heliotally.operators.sequence import (
     along_segment,
     find_cuts_between_instants,
     latest_readings,
+    with_probe,
 )
 from heliotally.settings import FIVE_MINUTE_RULES, Rules
 from heliotally.sources import schemas
@@ -47,11 +48,20 @@ def _once_each(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, ["topic", "created_at"], "reading_id")
 
 
+def _outline(batch: DataFrame) -> DataFrame:
+    """Each device-day's oldest time and the probes: enough to find disturbed days and cuts."""
+    groups = with_probe(batch, HISTORY).groupBy(*DEVICE_DAY, "probe")
+    return groups.agg(F.min("created_at").alias("created_at"))
+
+
 def _floods_folded(readings: DataFrame, cuts: Cuts) -> DataFrame:
-    """Drop the resends of flooding devices before the shuffle, since no cut divides an instant."""
-    if not cuts.topics:
+    """Drop storms of resends before the shuffle, since no cut divides an instant.
+
+    That takes a scan and a shuffle of its own, so other resends are left to the sorted pass.
+    """
+    if not cuts.storms:
         return readings
-    floods = F.col("topic").isin(*cuts.topics)
+    floods = F.col("topic").isin(*cuts.storms)
     return readings.where(~floods).unionByName(_once_each(readings.where(floods)))
 
 
@@ -111,10 +121,13 @@ class LateCorrectionsStream(StreamJob):
     def process(self, batch: DataFrame, delivery: int) -> None:
         context, days = self._context.before(delivery), list(DEVICE_DAY)
         with Scratch(self.spark) as scratch:
-            disturbed = scratch.table(self._disturbed_days(context, batch))
+            outline = scratch.table(_outline(batch))
+            disturbed = scratch.table(self._disturbed_days(context, outline))
             stored = self._readings.read_partitions(self._readings.partitions_of(disturbed))
-            readings = batch.unionByName(scratch.table(stored.join(disturbed, days, "left_semi")))
-            cuts = find_cuts_between_instants(readings, HISTORY)
+            reread = scratch.table(stored.join(disturbed, days, "left_semi"))
+            probed = outline.unionByName(with_probe(reread, HISTORY).select(*outline.columns))
+            cuts = find_cuts_between_instants(probed, HISTORY, probed=True)
+            readings = batch.unionByName(reread)
             pieces = scratch.table(self._pieces(self._outside(context, disturbed), readings, cuts))
             counts = F.sum("readings").alias("readings")
             sums = daily_rollup(pieces, counts).withColumnsRenamed(_UNROUNDED)

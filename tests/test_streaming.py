@@ -5,6 +5,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from heliotally import daily_energy_report
+from heliotally.operators.counters import HISTORY
+from heliotally.operators.sequence import find_cuts_between_instants, with_probe
 from heliotally.plans import streams_sql
 from heliotally.settings import FIVE_MINUTE_RULES
 from heliotally.sources import schemas
@@ -46,6 +48,15 @@ def deliver(job, number, rows):
     job.process(job.prepare(telemetry(job.spark, rows)), number)
 
 
+def scans_of_delivery(job, rows):
+    """Stream the rows to the job from files, and tell how many times it read them."""
+    inbox = Table(job.spark, f"{job.folder}/inbox", job.source_schema)
+    inbox.append(telemetry(job.spark, rows).coalesce(1))
+    query = job.start(inbox.read_stream())
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress) / len(rows)
+
+
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
 def test_a_delivery_replayed_after_a_crash_changes_nothing(spark, tmp_path, awkward_dir, kind):
     table, is_first, statement = JOBS[kind]
@@ -154,6 +165,34 @@ def test_the_lowest_id_is_carried_on_from_a_lone_instant_or_a_storm_of_resends(s
     assert [(row.readings, row.op_kwh) for row in job.result().collect()] == [(2, 0.2)] * 2
 
 
+@pytest.mark.usefixtures("tiny_segments")
+def test_corrections_scan_a_delivery_three_times_even_if_a_device_floods(spark, tmp_path):
+    def output(topic, minute):
+        values = {"pv1_power": 600, "energy_today_ac": minute / 100}
+        return reading(topic, morning(60 * minute), reading_id=minute, **values)
+
+    counted = [*(output(A, minute) for minute in range(150)), output(B, 200), output(B, 201)]
+    resent = [{**row, "reading_id": 999, "pv1_power": 9000} for row in counted[::4]]
+    odd = [output(None, 300), output("", 301), {**output(A, 302), "created_at": None}]
+    job = LateCorrectionsStream(spark, str(tmp_path))
+    assert scans_of_delivery(job, counted[1::2]) == 3
+    assert scans_of_delivery(job, [*resent, *counted[::2], *counted[1::4], *odd]) == 3
+    deliver(job, 2, [])
+    expected = daily_energy_report(telemetry(spark, counted), FIVE_MINUTE_RULES)
+    assert_same_rows(job.result().select(*schemas.REPORT.names), expected)
+    assert {row.topic: row.readings for row in job.result().collect()} == {A: 150, B: 2}
+
+
+@pytest.mark.usefixtures("tiny_segments")
+@pytest.mark.parametrize("instants", [1, 100])
+def test_only_a_flood_that_repeats_an_instant_is_a_storm(spark, instants):
+    steady = [reading(A, morning(second)) for second in range(100)]
+    stormy = [reading(B, morning(second)) for second in [*range(instants), *[0] * 100]]
+    readings = with_probe(telemetry(spark, steady + stormy), HISTORY)
+    cuts = find_cuts_between_instants(readings, HISTORY, probed=True)
+    assert sorted(cuts.topics) == [A, B] and cuts.storms == [B]
+
+
 def test_a_timed_trigger_keeps_running(spark, tmp_path):
     job = LatestStateStream(spark, str(tmp_path / "job"))
     inbox = Table(spark, str(tmp_path / "inbox"), job.source_schema)
