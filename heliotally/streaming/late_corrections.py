stream_late_corrections: read each delivery from its source once

Symptom: Every delivery was read, filtered and dated three times: to find disturbed days, to sum the energy and to store the readings.
Evidence: On 473,625 readings in three deliveries: 9 scans of the stream's batches, 2,622,258 rows read, 103 stages and 26.3 MB shuffled.
Fix: Write the prepared readings first, work on those files, and move them into the store at the end. Nothing is cached or written twice. Small deliveries are now stored without a shuffle too, as one file per task and day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1121 -> 1200 s, shuffle 1.59 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 4.29 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3873 -> 3863 s, shuffle 8.97 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 42.52 -> 26.04 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1184 -> 1101 s, shuffle 2.26 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 4.36 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -1,7 +1,5 @@
 """Daily totals from a stream in any order, corrected whenever late readings arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from heliotally.operators.sequence import (
 from heliotally.settings import FIVE_MINUTE_RULES, Rules
 from heliotally.sources import schemas
 from heliotally.sources.carry import Carry
+from heliotally.sources.incoming import appending
 from heliotally.sources.keyed import KeyedFiles
 from heliotally.sources.layouts import BY_REPORT_DATE
 from heliotally.sources.schemas import DEVICE_DAY
@@ -111,7 +110,11 @@ class LateCorrectionsStream(StreamJob):
             spark, f"{folder}/totals", _TOTALS, layout=BY_REPORT_DATE, key=DEVICE_DAY
         )
         self._readings = PartitionedTable(
-            spark, f"{folder}/readings", schemas.REPORT_READINGS, layout=BY_REPORT_DATE
+            spark,
+            f"{folder}/readings",
+            schemas.REPORT_READINGS,
+            layout=BY_REPORT_DATE,
+            rebalance=False,
         )
         self._context = Carry(spark, f"{folder}/context", schemas.REPORT_READINGS)
 
@@ -120,23 +123,22 @@ class LateCorrectionsStream(StreamJob):
 
     def process(self, batch: DataFrame, delivery: int) -> None:
         context, days = self._context.before(delivery), list(DEVICE_DAY)
-        with Scratch(self.spark) as scratch:
-            outline = scratch.table(_outline(batch))
+        # Each use of a stream's batch reads and prepares all of it again, so it is stored first.
+        # A repeated delivery appends its readings again, and they are dropped like any resend.
+        with appending(self._readings, batch) as arrived, Scratch(self.spark) as scratch:
+            outline = scratch.table(_outline(arrived))
             disturbed = scratch.table(self._disturbed_days(context, outline))
             stored = self._readings.read_partitions(self._readings.partitions_of(disturbed))
             reread = scratch.table(stored.join(disturbed, days, "left_semi"))
             probed = outline.unionByName(with_probe(reread, HISTORY).select(*outline.columns))
             cuts = find_cuts_between_instants(probed, HISTORY, probed=True)
-            readings = batch.unionByName(reread)
+            readings = arrived.unionByName(reread)
             pieces = scratch.table(self._pieces(self._outside(context, disturbed), readings, cuts))
             counts = F.sum("readings").alias("readings")
             sums = daily_rollup(pieces, counts).withColumnsRenamed(_UNROUNDED)
             changes = sums.join(disturbed.withColumn("disturbed", F.lit(True)), days, "left")
             special = {name: _added_or_replaced(name) for name in _SUMS}
             add_once(self.table, changes, delivery - 1, delivery, special, _with_totals)
-            # A repeated delivery appends its readings again, and they are dropped like any resend.
-            # Only a small one is worth a shuffle to gather it into few files.
-            replace(self._readings, rebalance=cuts.tasks <= 1).append(batch)
             self._context.hand_on(delivery, _next_context(context, pieces))
 
     def result(self) -> DataFrame:

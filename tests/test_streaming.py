@@ -166,7 +166,7 @@ def test_the_lowest_id_is_carried_on_from_a_lone_instant_or_a_storm_of_resends(s
 
 
 @pytest.mark.usefixtures("tiny_segments")
-def test_corrections_scan_a_delivery_three_times_even_if_a_device_floods(spark, tmp_path):
+def test_corrections_scan_a_delivery_once_even_if_a_device_floods(spark, tmp_path):
     def output(topic, minute):
         values = {"pv1_power": 600, "energy_today_ac": minute / 100}
         return reading(topic, morning(60 * minute), reading_id=minute, **values)
@@ -175,8 +175,8 @@ def test_corrections_scan_a_delivery_three_times_even_if_a_device_floods(spark,
     resent = [{**row, "reading_id": 999, "pv1_power": 9000} for row in counted[::4]]
     odd = [output(None, 300), output("", 301), {**output(A, 302), "created_at": None}]
     job = LateCorrectionsStream(spark, str(tmp_path))
-    assert scans_of_delivery(job, counted[1::2]) == 3
-    assert scans_of_delivery(job, [*resent, *counted[::2], *counted[1::4], *odd]) == 3
+    assert scans_of_delivery(job, counted[1::2]) == 1
+    assert scans_of_delivery(job, [*resent, *counted[::2], *counted[1::4], *odd]) == 1
     deliver(job, 2, [])
     expected = daily_energy_report(telemetry(spark, counted), FIVE_MINUTE_RULES)
     assert_same_rows(job.result().select(*schemas.REPORT.names), expected)
