@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heliotally.functions.times import parse_instant, parse_spelled
@@ -82,8 +82,9 @@ def import_csv_readings(folder: str, typed: Table, spellings: Sequence[str] = ()
         F.coalesce(*numbers).alias("spelling"),
         *(F.col(name.upper()).alias(name) for name in schemas.MEASURES),
     )
-    typed.create(null_non_finite(readings))
-    return typed.read().where(F.isnull("created_at")).count()
+    written, unreadable = Observation(), F.count_if(F.isnull("created_at")).alias("unreadable")
+    typed.create(null_non_finite(readings).observe(written, unreadable))
+    return written.get["unreadable"]
 
 
 def archive_table(spark: SparkSession, path: str, format: str = "parquet") -> KeyedFiles:

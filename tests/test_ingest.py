@@ -169,3 +169,25 @@ def test_a_csv_export_is_cut_into_files_of_bounded_size(spark, tmp_path):
     export.create(spark.range(260_000, numPartitions=1).toDF("reading_id"))
     sizes = export.read().groupBy(F.input_file_name()).count()
     assert sorted(row["count"] for row in sizes.collect()) == [10_000, 250_000]
+
+
+# Made-up records: a sound one, an unreadable time twice, empty fields and an impossible date.
+ODD_RECORDS = ["1,a,2025-10-06", "2,a,unknown", "2,a,unknown", ",,", "3,,2025-02-31"]
+
+
+@pytest.mark.parametrize(("records", "unreadable"), [(ODD_RECORDS, 4), ([], 0), (None, 0)])
+def test_unreadable_times_are_counted_without_reading_the_table_back(
+    spark, tmp_path, records, unreadable
+):
+    class WriteOnly(Table):
+        def read(self):
+            raise AssertionError("the table was read back")
+
+    export = ingest.csv_export(spark, str(tmp_path / "csv"))
+    Path(export.path).mkdir()
+    if records is not None:
+        lines = [",".join(export.schema.names), *(f"{record},,,,,," for record in records)]
+        Path(export.path, "odd.csv").write_text("\n".join(lines))
+    typed = WriteOnly(spark, str(tmp_path / "typed"), ingest.IMPORTED_READINGS)
+    assert ingest.import_csv_readings(export.path, typed, ["yyyy-MM-dd"]) == unreadable
+    assert spark.read.parquet(typed.path).count() == len(records or ())
